@@ -1,0 +1,15 @@
+"""Naming a value inside a column expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it.
+
+    Spark re-evaluates an expression for every element when it appears inside an array lambda,
+    which would make work on a long text quadratic.
+    """
+    return F.transform(F.array(value), body)[0]
