@@ -22,7 +22,7 @@ def _ending(endings: str | Iterable[str]) -> str:
 
 
 # Suffix tables of Porter (1980), steps 2 to 4, with the later rules bli -> ble and logi -> log.
-_DOUBLE_SUFFIXES = {
+DOUBLE_SUFFIXES = {
     "ational": "ate",
     "tional": "tion",
     "enci": "ence",
@@ -45,7 +45,7 @@ _DOUBLE_SUFFIXES = {
     "biliti": "ble",
     "logi": "log",
 }
-_DERIVING_SUFFIXES = {
+DERIVING_SUFFIXES = {
     "icate": "ic",
     "ative": "",
     "alize": "al",
@@ -54,7 +54,7 @@ _DERIVING_SUFFIXES = {
     "ful": "",
     "ness": "",
 }
-_LAST_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize"
+LAST_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize"
 
 # While a word is being stemmed, a "y" that acts as a consonant is written "Y".
 _V, _C = "[aeiouy]", "[^aeiouy]"
@@ -93,10 +93,10 @@ _PORTER_RULES = [
     (f"d(?=ee{_MEASURE_OVER_0})|{_PARTICIPLE}{_DOUBLED_CONSONANT}?", ""),
     # happy -> happi.
     (f"[yY]{_HAS_VOWEL}", "i"),
-    *_rewrites(_DOUBLE_SUFFIXES),
-    *_rewrites(_DERIVING_SUFFIXES),
+    *_rewrites(DOUBLE_SUFFIXES),
+    *_rewrites(DERIVING_SUFFIXES),
     # adjustment -> adjust, adoption -> adopt.
-    (f"(?>{_ending(_LAST_SUFFIXES)}|{_ending('ion')}(?=[st])){_MEASURE_OVER_1}", ""),
+    (f"(?>{_ending(LAST_SUFFIXES)}|{_ending('ion')}(?=[st])){_MEASURE_OVER_1}", ""),
     # probate -> probat, while rate stays.
     (f"e{_MEASURE_OVER_0}(?!{_SHORT_STEM})", ""),
     # controll -> control, while roll stays.
@@ -128,25 +128,25 @@ def porter_stem(token: Column) -> Column:
 
 # Ending classes of the Snowball Russian stemmer. A class with two lists takes the endings of the
 # first one only after "а" or "я".
-_GERUND = ("в вши вшись", "ив ивши ившись ыв ывши ывшись")
-_REFLEXIVE = "ся сь"
-_ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
-_VERBAL_ADJECTIVE = ("ем нн вш ющ щ", "ивш ывш ующ")
-_VERB = (
+GERUND = ("в вши вшись", "ив ивши ившись ыв ывши ывшись")
+REFLEXIVE = "ся сь"
+ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
+VERBAL_ADJECTIVE = ("ем нн вш ющ щ", "ивш ывш ующ")
+VERB = (
     "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно",
     "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены "
     "ить ыть ишь ую ю",
 )
-_NOUN = (
+NOUN = (
     "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь "
     "ию ью ю ия ья я"
 )
-_DERIVATIONAL = "ост ость"
-_SUPERLATIVE = "ейш ейше"
+DERIVATIONAL = "ост ость"
+SUPERLATIVE = "ейш ейше"
 
-_RUSSIAN_VOWELS = "аеиоуыэюя"
-_AFTER_FIRST_VOWEL = f"(?=.*[{_RUSSIAN_VOWELS}])"
-_AFTER_TWO_SYLLABLES = f"(?=(?>.*?[^{_RUSSIAN_VOWELS}][{_RUSSIAN_VOWELS}]){{2}})"
+RUSSIAN_VOWELS = "аеиоуыэюя"
+_AFTER_FIRST_VOWEL = f"(?=.*[{RUSSIAN_VOWELS}])"
+_AFTER_TWO_SYLLABLES = f"(?=(?>.*?[^{RUSSIAN_VOWELS}][{RUSSIAN_VOWELS}]){{2}})"
 
 
 def _russian_ending(endings: str | tuple[str, str]) -> str:
@@ -159,9 +159,9 @@ def _russian_ending(endings: str | tuple[str, str]) -> str:
 
 
 _INFLECTION = (
-    f"{_russian_ending(_GERUND)}|{_russian_ending(_REFLEXIVE)}?"
-    f"(?:{_russian_ending(_ADJECTIVE)}{_russian_ending(_VERBAL_ADJECTIVE)}?"
-    f"|{_russian_ending(_VERB)}|{_russian_ending(_NOUN)})?"
+    f"{_russian_ending(GERUND)}|{_russian_ending(REFLEXIVE)}?"
+    f"(?:{_russian_ending(ADJECTIVE)}{_russian_ending(VERBAL_ADJECTIVE)}?"
+    f"|{_russian_ending(VERB)}|{_russian_ending(NOUN)})?"
 )
 _DOUBLE_N = f"(?:н(?={_russian_ending('н')}))"
 
@@ -169,8 +169,8 @@ _DOUBLE_N = f"(?:н(?={_russian_ending('н')}))"
 _RUSSIAN_ENDINGS = (
     f"^(?:{_INFLECTION})"
     f"{_russian_ending('и')}?"
-    f"(?:{_ending(_DERIVATIONAL)}{_AFTER_TWO_SYLLABLES})?"
-    f"(?:{_russian_ending(_SUPERLATIVE)}{_DOUBLE_N}?|{_DOUBLE_N}|{_russian_ending('ь')})?"
+    f"(?:{_ending(DERIVATIONAL)}{_AFTER_TWO_SYLLABLES})?"
+    f"(?:{_russian_ending(SUPERLATIVE)}{_DOUBLE_N}?|{_DOUBLE_N}|{_russian_ending('ь')})?"
 )
 
 

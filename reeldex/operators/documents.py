@@ -50,13 +50,13 @@ def person_of_credit() -> Column:
 def genres_per_film(links: DataFrame, genres: DataFrame) -> DataFrame:
     """The distinct genre names of every linked film, ascending."""
     names = F.sort_array(F.collect_set("genre"))
-    return genre_names(links, genres).groupBy("id").agg(names.alias("genres"))
+    return genre_names(links, genres).dropna(subset="id").groupBy("id").agg(names.alias("genres"))
 
 
 def persons_per_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
     """The distinct credits of every film whose person exists, by person id and then role."""
     distinct = F.sort_array(F.collect_set(person_of_credit()))
-    return credit_names(credits, persons).groupBy("id").agg(distinct.alias("persons"))
+    return credit_names(credits, persons).dropna(subset="id").groupBy("id").agg(distinct.alias("persons"))
 
 
 def gather_films(catalog: Catalog) -> DataFrame:
