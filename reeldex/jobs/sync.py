@@ -5,10 +5,10 @@ run again from the old cursor, and its documents then replace themselves.
 """
 
 import logging
-import time
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ class Sync:
         failed = 0
         for number, source in enumerate(sources):
             if number:
-                time.sleep(pause_seconds)
+                sleep(pause_seconds)
             try:
                 self.run_cycle(source)
             except Exception:

@@ -13,10 +13,9 @@ from reeldex.search.index import (
     dictionary_with_documents,
     source_columns,
 )
-from reeldex.search.stored_index import StoredIndex
 from reeldex.sources.feed import read_feed
 from reeldex.sources.tables import read_analyzer
-from reeldex.workspace import new_folder, pin
+from reeldex.workspace import pin
 
 
 def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +26,7 @@ def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a collection, store its index and return the postings as stored."""
     stored = inputs.loaded_sync(spark, data_dir).collection.read()
-    index = StoredIndex.build(stored, read_analyzer(spark, data_dir), new_folder(spark, "index"))
-    return index.read().postings
+    return inputs.stored_index(stored, read_analyzer(spark, data_dir)).read().postings
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     collection = inputs.loaded_sync(spark, data_dir).collection
     indexed = collection.read()
-    index = StoredIndex.build(indexed, read_analyzer(spark, data_dir), new_folder(spark, "index"))
+    index = inputs.stored_index(indexed, read_analyzer(spark, data_dir))
     batch = upsert_newer(collection, feed.snapshot, feed.changes)
     return index.update(new_or_changed(batch, indexed, source_columns(INDEXED_FIELDS)))
 
@@ -61,8 +59,5 @@ def reindex_new_analyzer(
 ) -> DataFrame:
     """Store a second index under another chain, and list the terms that gain or lose matches."""
     documents, analyzer = pin(inputs.documents(spark, data_dir)), read_analyzer(spark, data_dir)
-    old, new = (
-        StoredIndex.build(documents, chain, new_folder(spark, "index")).read()
-        for chain in (analyzer, analyzer.with_steps(steps))
-    )
+    old, new = (inputs.stored_index(documents, chain).read() for chain in (analyzer, analyzer.with_steps(steps)))
     return changed_frequencies(old.dictionary, new.dictionary)

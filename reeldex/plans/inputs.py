@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeldex.functions.analyzer import Analyzer
 from reeldex.jobs.sync import Sync
 from reeldex.operators.documents import (
     build_documents,
@@ -15,6 +16,7 @@ from reeldex.operators.documents import (
 )
 from reeldex.schema import COLLECTION_NAME, DOCUMENT_FIELDS, INDEXED_FIELDS
 from reeldex.search.index import SearchIndex
+from reeldex.search.stored_index import StoredIndex
 from reeldex.sources.catalog import read_catalog, read_films
 from reeldex.sources.tables import read_analyzer, read_table
 from reeldex.workspace import new_folder
@@ -67,3 +69,11 @@ def loaded_sync(spark: SparkSession, data_dir: str) -> Sync:
     sync = sync_in(spark, new_folder(spark, "sync"))
     sync.run_cycle(read_catalog(spark, data_dir).changed_since)
     return sync
+
+
+def stored_index(indexed: DataFrame, analyzer: Analyzer) -> StoredIndex:
+    """A complete index of some documents, stored in a new folder."""
+    spark = indexed.sparkSession
+    stored = StoredIndex.create(spark, new_folder(spark, "index"), analyzer)
+    stored.update(indexed)
+    return stored

@@ -18,7 +18,6 @@ from reeldex.schema import (
 from reeldex.search import matching, related
 from reeldex.search.index import SearchIndex
 from reeldex.search.results import Results, look_up, with_documents
-from reeldex.search.stored_index import StoredIndex
 from reeldex.sources.tables import read_analyzer, read_table
 from reeldex.workspace import new_folder, pin, save_table
 
@@ -30,7 +29,7 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "search")
     stored = inputs.loaded_sync(spark, data_dir).collection.read()
-    index = StoredIndex.build(stored, read_analyzer(spark, data_dir), f"{folder}/index").read()
+    index = inputs.stored_index(stored, read_analyzer(spark, data_dir)).read()
     results = matching.search(index, inputs.requests(spark, data_dir))
     pages = save_table(with_documents(results.pages(), stored), f"{folder}/hits")
     return save_table(results.responses(pages), f"{folder}/responses")

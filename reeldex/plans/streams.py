@@ -39,8 +39,8 @@ def stream_bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term statistics of titles and descriptions after the stream of film changes."""
-    job = LiveDictionary(spark, new_folder(spark, "dictionary"), read_analyzer(spark, data_dir))
-    job.begin_with(read_films(spark, data_dir))
+    films, analyzer = read_films(spark, data_dir), read_analyzer(spark, data_dir)
+    job = LiveDictionary(films, analyzer, new_folder(spark, "dictionary"))
     _replay(spark, data_dir, job)
     return job.read()
 

@@ -1,9 +1,9 @@
 """Retries with growing waits, for calls to a database or a search service."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 log = logging.getLogger(__name__)
@@ -34,5 +34,5 @@ class Backoff:
                 return action()
             except retry_on as error:
                 log.warning("Trying again in %.1f s after: %s", wait, error)
-                time.sleep(wait)
+                sleep(wait)
         return action()

@@ -83,10 +83,12 @@ def build_postings(
 
 
 def dictionary_of(postings: DataFrame) -> DataFrame:
-    """Per field and term: the units that hold it (``df``) and its ``occurrences``."""
-    return postings.groupBy("field", "term").agg(
-        F.count("*").alias("df"), F.sum("tf").alias("occurrences")
-    )
+    """Per field and term: the units that hold it (``df``) and its ``occurrences``.
+
+    A posting with a negative ``tf`` takes one back, so this also sums up a difference.
+    """
+    df = F.sum(F.signum("tf").cast("long"))
+    return postings.groupBy("field", "term").agg(df.alias("df"), F.sum("tf").alias("occurrences"))
 
 
 def lengths_of(postings: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -8,6 +7,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Cycles and stream batches repeat the same plans. With room in the cache, and one class loader
+    # for the session and its streams, each piece of generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A service pins a few tables in every cycle; Spark removes each once it is out of use.
@@ -21,7 +24,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session or a new one; ``settings`` override the recommended ones."""
-    conf = SparkConf().setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
-    builder = SparkSession.builder.appName("reeldex").config(conf=conf)
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The running session as it is, or a new one; ``settings`` override the recommended ones."""
+    builder = SparkSession.builder.appName("reeldex").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -73,6 +73,10 @@ class Collection:
         """How many upserts have been committed."""
         return self._state().batches
 
+    def has_step(self, step: int) -> bool:
+        """Whether the write with this number, or a later one, is committed."""
+        return step <= self._state().step
+
     def read(self) -> DataFrame:
         """The live rows as of now; later writes do not change the returned DataFrame."""
         return self.read_with_batches().drop("batch_no")
@@ -128,20 +132,19 @@ class Collection:
             self._merge(state, _worth_merging(state.folders))
         return self._rows(state, list(written)).drop("batch_no")
 
-    def accumulate(self, rows: DataFrame, step: int, **totals: Column) -> None:
-        """Fold rows into the stored row of the same key, exactly once for each ``step``.
+    def add(self, amounts: DataFrame, step: int) -> None:
+        """Add to the counters stored under each key, exactly once for each ``step``.
 
-        ``totals`` gives the aggregate for every column outside the key, such as a sum.
+        ``amounts`` has one row per key, and every other column is a counter.
         """
         state = self._state()
         if step <= state.step:
             return
-        folded = [total.alias(name) for name, total in totals.items()]
-        batch = rows.groupBy(*state.key).agg(*folded)
         if state.folders:
-            batch, stored = self.pair_with_stored(batch)
-            batch = stored.unionByName(batch).groupBy(*state.key).agg(*folded)
-        self.upsert(batch, step)
+            sums = (F.sum(name).alias(name) for name in amounts.columns if name not in state.key)
+            amounts, stored = self.pair_with_stored(amounts)
+            amounts = stored.unionByName(amounts).groupBy(*state.key).agg(*sums)
+        self.upsert(amounts, step)
 
     def compact(self) -> None:
         """Rewrite the live rows into one folder. Until that is committed, the old ones count."""

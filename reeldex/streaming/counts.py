@@ -20,9 +20,9 @@ from reeldex.operators.edits import (
     reached_through_genres,
 )
 from reeldex.operators.ranking import latest_per_key
-from reeldex.operators.versions import newer_than_stored, newest_versions
+from reeldex.operators.versions import as_versions, newer_than_stored, newest_versions
 from reeldex.schema import PROSE_FIELDS, VERSION_FIELDS
-from reeldex.search.index import build_postings
+from reeldex.search.index import build_postings, dictionary_of
 from reeldex.search.stored_index import DICTIONARY_SCHEMA
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
@@ -41,42 +41,46 @@ class LiveDictionary:
 
     feed = "film_change"
 
-    def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer) -> None:
+    def __init__(self, films: DataFrame, analyzer: Analyzer, folder: str) -> None:
+        spark = films.sparkSession
         self.analyzer = analyzer
         self.terms = Collection.create(spark, f"{folder}/terms", DICTIONARY_SCHEMA, ["field", "term"])
         self.texts = Collection.create(spark, f"{folder}/texts", _TEXTS_SCHEMA)
-
-    def begin_with(self, films: DataFrame) -> None:
-        """Count the film table, unless an earlier run has done so."""
-        if not self.texts.batches:
-            self.apply(films, _FIRST_STEP)
+        if not self.texts.has_step(_FIRST_STEP):
+            texts = _texts(as_versions(films))
+            self._count(_signed(texts, 1), _FIRST_STEP)
+            self.texts.upsert(texts, _FIRST_STEP)
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``film_change`` rows."""
         return progress.run(changes, lambda batch, number: self.apply(batch, number + 1))
 
-    def apply(self, film_rows: DataFrame, step: int) -> None:
+    def apply(self, changes: DataFrame, step: int) -> None:
         """Add the terms of the versions that win, and subtract those of the versions they replace."""
-        versions = with_defaults(newest_versions(film_rows)).select("id", *PROSE_FIELDS, *VERSION_FIELDS)
-        versions, stored = self.texts.pair_with_stored(versions)
+        versions, stored = self.texts.pair_with_stored(_texts(newest_versions(changes)))
+        stored = pin(stored)
         winners = pin(newer_than_stored(versions, stored))
         replaced = stored.join(winners.select("id"), "id", "left_semi")
-
-        def signed(texts: DataFrame, sign: int) -> DataFrame:
-            return texts.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), *PROSE_FIELDS)
-
-        both = signed(winners, 1).union(signed(replaced, -1))
-        sign = F.col("id.sign")
-        difference = build_postings(both, self.analyzer, PROSE_FIELDS).select(
-            "field", "term", sign.alias("df"), (sign * F.col("tf")).alias("occurrences")
-        )
-        self.terms.accumulate(difference, step, df=F.sum("df"), occurrences=F.sum("occurrences"))
+        self._count(_signed(winners, 1).union(_signed(replaced, -1)), step)
         self.texts.upsert(winners, step)
 
     def read(self) -> DataFrame:
         """Every ``field`` and ``term`` that some film holds, with ``df`` and ``occurrences``."""
         return self.terms.read().where("df > 0")
 
+    def _count(self, texts: DataFrame, step: int) -> None:
+        postings = build_postings(texts, self.analyzer, PROSE_FIELDS)
+        self.terms.add(dictionary_of(postings.withColumn("tf", F.col("id.sign") * F.col("tf"))), step)
+
+
+def _texts(versions: DataFrame) -> DataFrame:
+    return with_defaults(versions).select("id", *PROSE_FIELDS, *VERSION_FIELDS)
+
+
+def _signed(texts: DataFrame, sign: int) -> DataFrame:
+    """Mark in each id whether the version comes or goes, so both are analysed in one pass."""
+    return texts.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), *PROSE_FIELDS)
+
 
 class LiveGenreFacet:
     """Documents per genre name while genre links are added and removed and genres are renamed."""
@@ -89,7 +93,8 @@ class LiveGenreFacet:
         self.counts = Collection.create(spark, f"{folder}/counts", _GENRE_COUNTS_SCHEMA, ["genre"])
         self.facts = Collection.create(spark, f"{folder}/facts", FACT_SCHEMA, FACT_KEY, ["edit_id"])
         at_first = listed_genres(catalog.film_work, catalog.genre_film_work, catalog.genre)
-        self._count(at_first.withColumns({"doc_count_before": F.lit(1), "doc_count": F.lit(1)}), _FIRST_STEP)
+        counts = at_first.groupBy("genre").agg(F.count("*").alias("doc_count"))
+        self.counts.add(counts.withColumn("doc_count_before", F.col("doc_count")), _FIRST_STEP)
 
     def start(self, edits: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``catalog_edit`` rows."""
@@ -106,16 +111,13 @@ class LiveGenreFacet:
 
         def signed(catalog: Catalog, sign: int) -> DataFrame:
             links = catalog.genre_film_work.join(films.toDF("film_work_id"), "film_work_id", "left_semi")
-            return listed_genres(films, links, catalog.genre).withColumn("doc_count", F.lit(sign))
+            return listed_genres(films, links, catalog.genre).withColumn("sign", F.lit(sign))
 
-        self._count(signed(after, 1).union(signed(before, -1)).withColumn("doc_count_before", F.lit(0)), step)
+        moves = signed(after, 1).union(signed(before, -1))
+        difference = moves.groupBy("genre").agg(F.sum("sign").alias("doc_count"))
+        self.counts.add(difference.withColumn("doc_count_before", F.lit(0).cast("long")), step)
         self.facts.upsert(arrived, step)
 
     def read(self) -> DataFrame:
         """Every ``genre`` that documents held at first or hold now, with both counts."""
         return self.counts.read().where("doc_count_before > 0 OR doc_count > 0")
-
-    def _count(self, rows: DataFrame, step: int) -> None:
-        self.counts.accumulate(
-            rows, step, doc_count_before=F.sum("doc_count_before"), doc_count=F.sum("doc_count")
-        )

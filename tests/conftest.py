@@ -5,6 +5,7 @@ import os
 import pytest
 
 from reeldex.session import get_session
+from tests import small_catalog
 from tests.odd_catalog import OddCatalog
 from tests.support import write_tables
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -42,3 +44,24 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def empty_dir(spark, tmp_path_factory) -> str:
     """A catalogue without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    originals = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def small_dir(spark, tmp_path_factory) -> str:
+    """Six films, few enough to work out every expected value by hand."""
+    return write_tables(tmp_path_factory.mktemp("small"), **small_catalog.TABLES)
