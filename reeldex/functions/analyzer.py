@@ -1,11 +1,12 @@
 """The analysis chain that turns English and Russian text into search terms."""
 
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeldex.functions.binding import let
+from reeldex.functions.evaluation import let
 from reeldex.functions.stemming import porter_stem, russian_stem, strip_possessive
 
 # Letters, numbers and underscores, with single apostrophes or full stops between them.
@@ -92,9 +93,9 @@ class Analyzer:
         """The part of the chain that feeds a step."""
         return self.with_steps(self.steps[: self.steps.index(step)])
 
-    def terms(self, text: Column) -> Column:
-        """The terms of a text in order, repeats kept."""
-        return self.apply(tokens(text))
+    def terms(self, text: Column | str) -> Column:
+        """The terms of a text in order, repeats kept. For a column name the expression is reused."""
+        return _terms_of_column(self, text) if isinstance(text, str) else self.apply(tokens(text))
 
     def apply(self, words: Column) -> Column:
         """Run the steps over an array of tokens."""
@@ -110,5 +111,10 @@ class Analyzer:
         return words
 
 
+@lru_cache(maxsize=32)
+def _terms_of_column(analyzer: Analyzer, name: str) -> Column:
+    return analyzer.terms(F.col(name))
+
+
 def _without(words: Column, stop_words: tuple[str, ...]) -> Column:
     return F.filter(words, lambda word: ~word.isin(*stop_words)) if stop_words else words

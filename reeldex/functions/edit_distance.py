@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeldex.functions.binding import let
+from reeldex.functions.evaluation import let
 
 MAX_EDITS = 2
 
@@ -73,24 +73,27 @@ def _for_range(first: Column, last: Column, make: Callable[[Column], Column]) ->
     return F.transform(numbers, make)
 
 
-def _with_one_deletion(words: Column) -> Column:
-    """The given words and everything that one deletion leaves of them."""
-    shortened = F.transform(
-        words,
-        lambda word: _for_range(
-            F.lit(0),
-            F.length(word),
-            lambda kept: F.concat(F.left(word, kept), F.substr(word, kept + 2)),
-        ),
-    )
-    return F.array_distinct(F.flatten(shortened))
+def _deletion_keys(term: Column, edits: Column) -> Column:
+    """Hashes of the term and of all that so many deletions leave of it.
+
+    Deleting behind the last character changes nothing, which covers fewer deletions. A second
+    deletion never comes before the first, so each pair of places is taken once.
+    """
 
+    def without(word: Column, place: Column) -> Column:
+        return F.concat(F.left(word, place), F.substr(word, place + 2))
 
-def _deletion_keys(term: Column, edits: Column) -> Column:
-    whole = F.array(term)
-    once = _with_one_deletion(whole)
-    variants = F.when(edits == 0, whole).when(edits == 1, once).otherwise(_with_one_deletion(once))
-    return F.transform(variants, lambda variant: F.xxhash64(variant))
+    def from_place(word: Column, first: Column, deletion_no: int, make: Callable[[Column], Column]) -> Column:
+        end = F.length(word)
+        return _for_range(F.when(edits >= deletion_no, first).otherwise(end), end, make)
+
+    def after_first(place: Column) -> Column:
+        return let(
+            without(term, place),
+            lambda rest: from_place(rest, place, 2, lambda second: F.xxhash64(without(rest, second))),
+        )
+
+    return F.flatten(from_place(term, F.lit(0), 1, after_first))
 
 
 def _segment_keys(text: Column, length: Column, shift: Column) -> Column:

@@ -103,6 +103,11 @@ _PORTER_RULES = [
     (f"l(?=l){_MEASURE_OVER_1}", ""),
 ]
 
+# Most names and many words end in none of these, and skip the rules altogether.
+_ANY_SUFFIX = _ending(
+    ["s", "ed", "ing", "y", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, *LAST_SUFFIXES.split(), "ion", "e", "ll"]
+)
+
 
 def _passes(rules: list[tuple[str, str]]) -> Iterable[tuple[str, str]]:
     """Join neighbouring rules that only remove letters, so one pattern consumes them in turn."""
@@ -122,7 +127,7 @@ def porter_stem(token: Column) -> Column:
     for pattern, replacement in _passes(_PORTER_RULES):
         backwards = F.regexp_replace(backwards, f"^(?:{pattern})", replacement)
     stem = F.replace(F.reverse(backwards), F.lit("Y"), F.lit("y"))
-    may_change = (F.length(token) > 2) & F.substring(token, -1, 1).between("a", "z")
+    may_change = (F.length(token) > 2) & F.reverse(token).rlike(f"^{_ANY_SUFFIX}")
     return F.when(may_change, stem).otherwise(token)
 
 

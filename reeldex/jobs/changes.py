@@ -8,7 +8,7 @@ from reeldex.operators.versions import new_or_changed, newer_than_stored, newest
 from reeldex.schema import DOCUMENT_FIELDS, VERSION_FIELDS
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
-from reeldex.workspace import pin_for_join
+from reeldex.workspace import pin
 
 
 def upsert_newer(collection: Collection, catalog: Catalog, changes: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def refresh_touched(collection: Collection, edited: Catalog, facts: DataFrame) -
     ``edited`` supplies the current persons, genres and links. The film's own fields come from the
     stored document, so a refresh adds no film and never takes one back to an older version.
     """
-    stored = collection.read().join(pin_for_join(touched_films(edited, facts)), "id", "left_semi")
+    _, stored = collection.pair_with_stored(touched_films(edited, facts))
+    stored = pin(stored)
     films = stored.select("id", "title", "description", stored.imdb_rating.alias("rating"), *VERSION_FIELDS)
     touched = narrow_to_films(edited.with_films(films))
     if touched is None:

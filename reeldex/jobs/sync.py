@@ -90,9 +90,12 @@ class Sync:
         cycle = self._next_cycle()
         cursor = None if reload else cursor_from_text(cycle.cursor_before)
         if cursor is None:
-            cycle = self._load(source(None), cycle)
-        elif changed := narrow_to_films(source(cursor - min(self.lookback, cursor - START_OF_TIME))):
-            cycle = self._load(changed, cycle)
+            catalog = source(None)
+            selected = catalog if reload or not catalog.film_work.isEmpty() else None
+        else:
+            selected = narrow_to_films(source(cursor - min(self.lookback, cursor - START_OF_TIME)))
+        if selected:
+            cycle = self._load(selected, cycle)
         self._record(cycle)
         return cycle
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeldex.learning.holdout import distinct_words, is_held_out
 from reeldex.operators.ranking import top_per_group
-from reeldex.workspace import pin, pin_and_measure, pin_for_join, spread
+from reeldex.workspace import pin, pin_and_measure, pin_for_join, spread_small_input
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def suggest(documents: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
     """
     labelled = F.size("genres") > 0
     examples, measured = pin_and_measure(
-        spread(documents, "id").select(
+        spread_small_input(documents, "id").select(
             "id",
             "genres",
             distinct_words().alias("words"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeldex.learning.holdout import distinct_words, is_held_out
 from reeldex.operators.facets import is_rated
 from reeldex.schema import PERSON_FIELDS
-from reeldex.workspace import pin_and_measure, spread
+from reeldex.workspace import pin_and_measure, spread_small_input
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def estimate(documents: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
     """
     known = F.when(F.col("training"), F.col("imdb_rating"))
     examples, ratings = pin_and_measure(
-        spread(documents, "id").select(
+        spread_small_input(documents, "id").select(
             "id",
             "imdb_rating",
             _traits().alias("traits"),

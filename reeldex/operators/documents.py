@@ -7,11 +7,13 @@ sides straight from a shuffle and is followed by a regrouping on the film.
 """
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.defaults import array_or_empty, number_or_zero, text_or
+from reeldex.functions.evaluation import built_once
 from reeldex.functions.persons import credited_person, persons_in_role, skip_reason
 from reeldex.operators.versions import as_versions
 from reeldex.schema import (
@@ -44,7 +46,7 @@ def credit_names(credits: DataFrame, persons: DataFrame, how: str = "inner") ->
 
 def person_of_credit() -> Column:
     """The person struct of a row of ``credit_names``."""
-    return credited_person(F.col("person_id"), F.col("name"), F.col("role"))
+    return built_once(credited_person, "person_id", "name", "role")
 
 
 def genres_per_film(links: DataFrame, genres: DataFrame) -> DataFrame:
@@ -80,12 +82,16 @@ def with_defaults(films: DataFrame) -> DataFrame:
 
 def to_documents(gathered: DataFrame, *extra: str | Column) -> DataFrame:
     """Shape gathered film rows into documents, followed by any extra columns."""
-    by_role = {field: persons_in_role(F.col("persons"), role) for role, field in ROLE_FIELDS.items()}
     names = {f"{field}_names": F.col(f"{field}.name") for field in PERSON_FIELDS}
-    shaped = with_defaults(gathered).withColumns(by_role).withColumns(names)
+    shaped = with_defaults(gathered).withColumns(_role_arrays()).withColumns(names)
     return shaped.select(*DOCUMENT_FIELDS, *extra)
 
 
+@cache
+def _role_arrays() -> dict[str, Column]:
+    return {field: persons_in_role(F.col("persons"), role) for role, field in ROLE_FIELDS.items()}
+
+
 def skipped_persons() -> Column:
     """An extra column for ``to_documents``: how many persons reach no role array."""
     listed = sum(F.size(field) for field in PERSON_FIELDS)

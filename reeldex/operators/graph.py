@@ -7,7 +7,7 @@ costs no more than any others with as many edges.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.workspace import (
@@ -17,15 +17,18 @@ from reeldex.workspace import (
     pin,
     pin_and_measure,
     pin_for_join,
+    pin_with_keys,
     save_table,
     size_in_bytes,
 )
 
+_HOPS_PER_STEP = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``a, b`` with one node of its ``component``.
 
-    Each step merges every node into its neighbour with the smallest hash, which shrinks even a
+    Each step draws lots and merges nodes towards their lowest neighbours, which shrinks even a
     long chain by a constant share (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The number of steps is logarithmic, and each works on a smaller graph.
     """
@@ -41,11 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def lot(node: str):
+    """Where every ``node`` ends up after a few hops, each to the lowest lot around it."""
+
+    def lot(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
+    lower = F.least(lot("a"), lot("b")).alias("lower")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
+    lowest = ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
+    targets, one_hop = pin_with_keys(lowest, "node", "target")
+    for _ in range(_HOPS_PER_STEP - 1):
+        targets = _followed(one_hop, targets)
+    return targets
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from reeldex.functions.edit_distance import one_edit_keys
 from reeldex.operators.graph import connected_components, distances
 from reeldex.operators.ranking import top_per_group
 from reeldex.operators.vocabulary import MIN_TYPO_LENGTH
-from reeldex.workspace import pin, pin_for_join, spread
+from reeldex.workspace import pin, pin_for_join, spread, spread_small_input
 
 BEST_FILMS = 10
 _ROLE_COUNTS = {"directed": "director", "acted": "actor", "wrote": "writer"}
@@ -60,12 +60,13 @@ def name_variants(persons: DataFrame) -> DataFrame:
     group as ``group_id``.
     """
     plain = F.array_join(lowercase_tokens(F.col("full_name")), " ")
-    named = pin(spread(persons, "id").select("id", plain.alias("node"))).where(F.col("node") != "")
+    named = pin(spread_small_input(persons, "id").select("id", plain.alias("node"))).where(F.col("node") != "")
     names = named.select("node").where(F.length("node") >= MIN_TYPO_LENGTH).distinct()
     # The distinct names under one key differ in one character, so the alphabet bounds a window.
     same_key = Window.partitionBy("high", "low")
     links = (
-        names.select(F.col("node").alias("a"), F.inline(one_edit_keys(F.col("node"))))
+        spread(names, "node")
+        .select(F.col("node").alias("a"), F.inline(one_edit_keys(F.col("node"))))
         .select("a", F.min("a").over(same_key).alias("b"))
         .where(F.col("a") != F.col("b"))
     )

@@ -28,25 +28,31 @@ def judge_items(items: DataFrame, collection_name: str = COLLECTION_NAME) -> Dat
     - ``unknown_field``: the body or one of its persons has an undeclared key
     - ``bad_value``: a value has another JSON type than the declared one
     """
-    action, body, reason = F.col("_action"), F.col("_body"), F.col("reason")
-    named_id = as_string(member(action, "index._id"))
-    addressed = (as_string(member(action, "index._index")) == collection_name) & (named_id != "")
-    first_reason = (
-        F.when(F.col("id").isNull(), "bad_action")
-        .when(as_object(body).isNull(), "malformed")
-        .when(has_undeclared_key(body, DOCUMENT), "unknown_field")
-        .when(has_wrong_type(body, DOCUMENT), "bad_value")
-    )
+    body, reason = F.col("_body"), F.col("reason")
     return (
-        items.withColumn("_action", parse_strictly(F.col("action_line")))
-        .withColumn("_body", parse_strictly(F.col("body_line")))
-        .withColumn("id", F.when(addressed, named_id))
-        .withColumn("reason", first_reason)
+        items.withColumn("_action", built_once(parse_strictly, "action_line"))
+        .withColumn("_body", built_once(parse_strictly, "body_line"))
+        .withColumn("id", _addressed_id(F.col("_action"), collection_name))
+        .withColumn("reason", built_once(_first_reason, "id", "_body"))
         .withColumn("document", F.when(reason.isNull(), body.try_cast(DOCUMENT)))
         .drop("_action", "_body")
     )
 
 
+def _addressed_id(action: Column, collection_name: str) -> Column:
+    collection, named_id = (as_string(member(action, f"index.{key}")) for key in ("_index", "_id"))
+    return F.when((collection == collection_name) & (named_id != ""), named_id)
+
+
+def _first_reason(addressed_id: Column, body: Column) -> Column:
+    return (
+        F.when(addressed_id.isNull(), "bad_action")
+        .when(as_object(body).isNull(), "malformed")
+        .when(has_undeclared_key(body, DOCUMENT), "unknown_field")
+        .when(has_wrong_type(body, DOCUMENT), "bad_value")
+    )
+
+
 def accepted_documents(judged: DataFrame) -> DataFrame:
     """The body of every accepted item, under the id of its action and with its ``item_id``."""
     content = (F.col("document")[field].alias(field) for field in DOCUMENT_FIELDS if field != "id")

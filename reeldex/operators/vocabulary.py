@@ -7,20 +7,20 @@ from reeldex.functions.analyzer import Analyzer, lowercase_tokens, term_counts
 from reeldex.functions.edit_distance import one_edit_keys
 from reeldex.functions.stemming import porter_stem, russian_stem, strip_possessive
 from reeldex.schema import PROSE_FIELDS
-from reeldex.workspace import pin, pin_for_join, spread
+from reeldex.workspace import pin, pin_for_join, spread, spread_small_input
 
 MIN_TYPO_LENGTH = 3
 
 
 def prose(documents: DataFrame) -> DataFrame:
     """Titles and descriptions as rows of ``id``, ``field`` and ``text``."""
-    texts = spread(documents.select("id", *PROSE_FIELDS), "id")
+    texts = spread_small_input(documents.select("id", *PROSE_FIELDS), "id")
     return texts.unpivot("id", PROSE_FIELDS, "field", "text")
 
 
 def analysed_prose(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Every document's ``title_terms`` and ``description_terms``, in order."""
-    texts = spread(documents.select("id", *PROSE_FIELDS), "id")
+    texts = spread_small_input(documents.select("id", *PROSE_FIELDS), "id")
     analysed = texts.select("id", F.transform(F.array(*PROSE_FIELDS), analyzer.terms).alias("terms"))
     columns = (F.col("terms")[n].alias(f"{field}_terms") for n, field in enumerate(PROSE_FIELDS))
     return analysed.select("id", *columns)
@@ -28,7 +28,7 @@ def analysed_prose(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def token_rows(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per ``token`` that the chain leaves of a text, with its ``position`` from 1."""
-    placed = F.posexplode(analyzer.terms(F.col("text"))).alias("position", "token")
+    placed = F.posexplode(analyzer.terms("text")).alias("position", "token")
     rows = prose(documents).select("id", "field", placed)
     return rows.withColumn("position", F.col("position") + 1)
 
@@ -44,7 +44,7 @@ def step_effect(documents: DataFrame, analyzer: Analyzer, step: str) -> DataFram
 
     The result is null for a token that the step drops.
     """
-    arriving = F.explode(analyzer.before(step).terms(F.col("text"))).alias("token")
+    arriving = F.explode(analyzer.before(step).terms("text")).alias("token")
     counted = prose(documents).select(arriving).groupBy("token").agg(F.count("*").alias("occurrences"))
     result = F.explode_outer(analyzer.with_steps((step,)).apply(F.array("token")))
     return counted.withColumn("result", result).where(~F.equal_null("token", "result"))
@@ -83,13 +83,13 @@ def stop_word_usage(documents: DataFrame, stop_words: DataFrame, analyzer: Analy
         return F.struct(F.lit(language).alias("lang"), term_counts(removed).alias("counts"))
 
     usage = (
-        spread(documents.select("id", *PROSE_FIELDS), "id")
+        spread_small_input(documents.select("id", *PROSE_FIELDS), "id")
         .select(F.inline(F.array(*map(removed_by, lists))))
         .select("lang", F.inline("counts"))
         .groupBy("lang", F.col("term").alias("word"))
         .agg(F.sum("tf").alias("dropped"), F.count("*").alias("documents"))
     )
-    return stop_words.join(usage, ["lang", "word"], "left").fillna(0)
+    return stop_words.distinct().join(usage, ["lang", "word"], "left").fillna(0)
 
 
 def likely_typos(dictionary: DataFrame, ratio: int = 10) -> DataFrame:

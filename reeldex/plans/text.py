@@ -10,7 +10,7 @@ from reeldex.operators.sketches import frequent_terms
 from reeldex.plans import inputs
 from reeldex.search.index import build_postings, dictionary_of
 from reeldex.sources.tables import read_analyzer, read_table
-from reeldex.workspace import spread
+from reeldex.workspace import spread_small_input
 
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,8 @@ def misspelled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up a thousandth or more of all descriptions: candidates for stop words."""
-    terms = read_analyzer(spark, data_dir).terms(F.col("description"))
-    documents = spread(inputs.bare_documents(spark, data_dir), "id")
+    terms = read_analyzer(spark, data_dir).terms("description")
+    documents = spread_small_input(inputs.bare_documents(spark, data_dir), "id")
     return frequent_terms(documents.select(F.explode(terms).alias("term")))
 
 

@@ -167,11 +167,11 @@ STEMMED_RUSSIAN_TOKENS = _effect_of("russian_stem")
 
 STOP_WORD_COUNTS = f"""
 SELECT lang, word, count(id) AS dropped, count(DISTINCT id) AS documents
-FROM (SELECT *, row_number() OVER () AS entry FROM stop_word) LEFT JOIN (
+FROM (SELECT DISTINCT * FROM stop_word) LEFT JOIN (
     SELECT id, 'english' AS lang, term AS word FROM {_through("lowercase")}
     UNION ALL
     SELECT id, 'russian', term FROM {_through("possessive")}) USING (lang, word)
-GROUP BY entry, lang, word"""
+GROUP BY lang, word"""
 
 
 def _stems(steps: Sequence[str], script: str, language: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import built_once, unfiltered
 from reeldex.functions.edit_distance import (
     edit_budget,
     edit_distance,
@@ -10,7 +11,7 @@ from reeldex.functions.edit_distance import (
     query_term_keys,
 )
 from reeldex.operators.ranking import top_per_group
-from reeldex.workspace import pin, pin_for_join
+from reeldex.workspace import pin_for_join, spread
 
 MAX_EXPANSIONS = 50
 
@@ -24,19 +25,19 @@ def expand_terms(wanted: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     query_term, term, length = F.col("query_term"), F.col("term"), F.length("query_term")
     budget = edit_budget(query_term)
-    asked = pin(wanted.select("field", "query_term").distinct())
-    probes = asked.withColumn("key", F.explode(query_term_keys(query_term)))
+    asked = wanted.select("field", "query_term").distinct()
+    probes = pin_for_join(asked.withColumn("key", F.explode(built_once(query_term_keys, "query_term"))))
     lengths = asked.select("field", F.explode(F.sequence(length - budget, length + budget)).alias("length"))
-    candidates = (
-        dictionary.withColumn("length", F.length(term))
-        .join(pin_for_join(lengths.distinct()), ["field", "length"], "left_semi")
-        .withColumn("key", F.explode(indexed_term_keys(term)))
-        .join(pin_for_join(probes), ["field", "key"])
+    within_reach = dictionary.withColumn("length", F.length(term)).join(
+        pin_for_join(lengths.distinct()), ["field", "length"], "left_semi"
     )
     close = (
-        candidates.groupBy("field", "query_term", "term")
-        .agg(F.max("df").alias("df"))
-        .withColumn("distance", F.explode(F.array(edit_distance(query_term, term))))
+        spread(within_reach, "term")
+        .withColumn("key", F.explode(built_once(indexed_term_keys, "term")))
+        .join(probes, ["field", "key"])
+        .select("field", "query_term", "term", "df")
+        .distinct()
+        .withColumn("distance", unfiltered(built_once(edit_distance, "query_term", "term")))
         .where(F.col("distance") <= budget)
     )
     kept = top_per_group(close, ["field", "query_term"], ["distance", "term"], MAX_EXPANSIONS)

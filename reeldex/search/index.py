@@ -7,18 +7,22 @@ person in a document. A *posting* says that a unit ``(id, field, child)`` of len
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer, term_counts
 from reeldex.functions.defaults import array_or_empty
+from reeldex.functions.evaluation import built_once
 from reeldex.functions.scoring import bm25, inverse_document_frequency
 from reeldex.schema import INDEXED_FIELDS, NAME_FIELDS, NESTED_FIELDS, TEXT_FIELDS
-from reeldex.workspace import pin, pin_for_join, spread
+from reeldex.workspace import broadcast_if_small, pin, pin_and_measure, size_in_bytes, spread_small_input
 
 POSTING_KEY = ["id", "field", "child", "term"]
 
+_FEW_TERMS = 32
+
 
 def source_columns(fields: Sequence[str]) -> list[str]:
     """The document columns that some indexed fields are read from, ``id`` first."""
@@ -27,10 +31,11 @@ def source_columns(fields: Sequence[str]) -> list[str]:
 
 def unit_values(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per unit of the given fields, with its raw ``values``."""
-    needed = spread(documents.select(*source_columns(fields)), "id")
+    needed = spread_small_input(documents.select(*source_columns(fields)), "id")
     return needed.select("id", F.inline(F.concat(*map(_units_of, fields))))
 
 
+@cache
 def _units_of(field: str) -> Column:
     def unit(child: Column, values: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), child.alias("child"), values.alias("values"))
@@ -47,24 +52,24 @@ def _units_of(field: str) -> Column:
     return F.array(unit(F.lit(""), values))
 
 
-def field_terms(field: Column, values: Column, analyzer: Analyzer) -> Column:
-    """The terms of some values: analysed in a text field, unchanged in a keyword field."""
-    analysed = analyzer.terms(F.array_join(values, " "))
-    return F.when(field.isin(TEXT_FIELDS), analysed).otherwise(F.array_compact(values))
+@lru_cache(maxsize=8)
+def field_terms(analyzer: Analyzer) -> Column:
+    """The terms of a row's ``values``: analysed in a text ``field``, unchanged in a keyword field."""
+    analysed = analyzer.terms(F.array_join("values", " "))
+    return F.when(F.col("field").isin(TEXT_FIELDS), analysed).otherwise(F.array_compact("values"))
 
 
 def analyse_units(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
     """One row per unit, with its length ``dl`` and its ``counts`` of term and tf."""
-    terms = field_terms(F.col("field"), F.col("values"), analyzer)
     return (
         unit_values(documents, fields)
-        .withColumn("terms", terms)
+        .withColumn("terms", field_terms(analyzer))
         .select(
             "id",
             "field",
             "child",
             F.size("terms").cast("long").alias("dl"),
-            term_counts(F.col("terms")).alias("counts"),
+            built_once(term_counts, "terms").alias("counts"),
         )
     )
 
@@ -182,10 +187,14 @@ class SearchIndex:
         """The postings of some rows of ``field, term, df``, each with its BM25 ``weight``.
 
         Other columns of those rows are carried along. Unless they are too many to broadcast, the
-        postings are only scanned.
+        postings are only scanned, and a few terms become a filter that skips most of their files.
         """
-        wanted = pin_for_join(self.with_rarity(terms).drop("df"))
-        return with_weight(self.postings.join(wanted, ["field", "term"]))
+        rated = self.with_rarity(terms).drop("df")
+        wanted, measured = pin_and_measure(rated, size=size_in_bytes(*rated.columns), terms=F.count("*"))
+        postings = self.postings
+        if measured["terms"] <= _FEW_TERMS:
+            postings = postings.where(F.col("term").isin([row.term for row in wanted.collect()]))
+        return with_weight(postings.join(broadcast_if_small(wanted, measured["size"]), ["field", "term"]))
 
     def weights(self) -> DataFrame:
         """Every posting's key with its BM25 ``weight``."""

@@ -5,16 +5,19 @@ their clauses and add the scores; the other kinds need one and keep the best. Re
 same thing share a ``search_key`` and are evaluated once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer, term_counts
+from reeldex.functions.evaluation import built_once
 from reeldex.schema import KEYWORD_FIELDS, NESTED_FIELDS, ROOT_FIELDS
 from reeldex.search.fuzzy import expand_terms
 from reeldex.search.index import SearchIndex, field_terms
-from reeldex.search.requests import DEFAULT_PAGE_SIZE, KINDS
-from reeldex.search.results import Results
-from reeldex.workspace import pin, pin_and_measure, pin_for_join
+from reeldex.search.requests import KINDS
+from reeldex.search.results import Askers, Results
+from reeldex.workspace import pin, pin_for_join
 
 _CRITERIA = ["kind", "query_text", "field_name", "field_names", "clauses"]
 _EVERYTHING = b"match_all"
@@ -23,24 +26,17 @@ _EVERYTHING = b"match_all"
 def search(index: SearchIndex, requests: DataFrame) -> Results:
     """Answer a table of requests. One that makes no sense has no hits and disturbs no other."""
     kind = F.col("kind")
-    keyed, seen = pin_and_measure(
-        requests.withColumns(
-            {
-                "search_key": _search_key(),
-                "page_size": F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)),
-                "supported": F.coalesce(kind.isin(KINDS), F.lit(False)),
-            }
-        ),
-        largest_page=F.greatest(F.max("page_size"), F.lit(1)),
+    askers, seen = Askers.pin(
+        requests.withColumns({"search_key": _search_key(), "supported": kind.isin(KINDS).eqNullSafe(True)}),
         fuzzy=F.count_if(kind == "fuzzy"),
         match_all=F.count_if(kind == "match_all"),
     )
-    searches = keyed.select("search_key", *_CRITERIA).distinct()
+    searches = askers.rows.select("search_key", *_CRITERIA).distinct()
     hits = _combine(term_weights(index, searches, "search_key", expand_fuzzy=seen["fuzzy"] > 0))
     if seen["match_all"]:
         one_per_document = index.postings.where(F.col("field") == "id")
         hits = hits.union(one_per_document.select(F.lit(_EVERYTHING), "id", F.lit(1.0)))
-    return Results(keyed.drop(*_CRITERIA), pin(hits), seen["largest_page"])
+    return Results(askers, pin(hits))
 
 
 def term_weights(
@@ -54,11 +50,11 @@ def term_weights(
     asked = pin_for_join(query_terms(requests, index.analyzer, key))
     is_fuzzy, repeats = F.col("kind") == "fuzzy", F.col("repeats").cast("double")
     clause_term = [key, "required", "clause_no", "field", "term"]
-    terms = (
-        asked.where(~is_fuzzy)
-        .withColumnRenamed("query_term", "term")
-        .join(index.dictionary, ["field", "term"])
-        .select(*clause_term, "df", F.when(F.col("kind") != "term", repeats).alias("factor"))
+    exact = asked.where(~is_fuzzy).withColumnRenamed("query_term", "term")
+    # Where the dictionary is not stored, the semi-join keeps other terms from being counted at all.
+    known = index.dictionary.join(exact, ["field", "term"], "left_semi")
+    terms = exact.join(known, ["field", "term"]).select(
+        *clause_term, "df", F.when(F.col("kind") != "term", repeats).alias("factor")
     )
     if expand_fuzzy:
         fuzzy = asked.where(is_fuzzy)
@@ -83,33 +79,41 @@ def query_terms(requests: DataFrame, analyzer: Analyzer, key: str) -> DataFrame:
     ``required`` is the number of clauses that a hit has to match. A clause on a field that its
     kind of request cannot search gives no rows, so it can never be met.
     """
-    kind, field, text = F.col("kind"), F.col("clause.field_name"), F.col("clause.query_text")
-    needs_all = kind.isin("must", "nested")
-    named_fields = (
+    required = F.when(_needs_all_clauses(), F.size("clauses")).otherwise(1).alias("required")
+    counted = F.inline(built_once(term_counts, "terms")).alias("query_term", "repeats")
+    return (
+        requests.select("*", F.posexplode(_clauses()).alias("clause_no", "clause"))
+        .where(_is_searchable())
+        .withColumns({"field": F.col("clause.field_name"), "values": F.array("clause.query_text")})
+        .withColumn("terms", field_terms(analyzer))
+        .select(key, "kind", required, "clause_no", "field", counted)
+    )
+
+
+def _needs_all_clauses() -> Column:
+    return F.col("kind").isin("must", "nested")
+
+
+@cache
+def _clauses() -> Column:
+    """A request's own clauses, or one with its text for each field that it names or implies."""
+    kind = F.col("kind")
+    fields = (
         F.when(kind.isin("term", "match"), F.array("field_name"))
         .when(kind.isin("multi_match", "fuzzy"), F.array_distinct("field_names"))
         .when(kind == "query_string", F.lit(ROOT_FIELDS))
     )
-    one_per_field = F.transform(named_fields, lambda name: F.struct(name.alias("field_name"), "query_text"))
-    clauses = F.when(needs_all, F.col("clauses")).otherwise(one_per_field)
+    one_per_field = F.transform(fields, lambda name: F.struct(name.alias("field_name"), "query_text"))
+    return F.when(_needs_all_clauses(), F.col("clauses")).otherwise(one_per_field)
+
 
+@cache
+def _is_searchable() -> Column:
+    """Whether a clause's field suits its request. Only an exact lookup can ask for empty text."""
+    kind, field, text = F.col("kind"), F.col("clause.field_name"), F.col("clause.query_text")
     on_path = field.isin(NESTED_FIELDS) & (F.substring_index(field, ".", 1) == F.col("field_name"))
-    searchable = F.when(kind == "term", field.isin(KEYWORD_FIELDS)).otherwise(
-        (text != "") & F.when(kind == "nested", on_path).otherwise(field.isin(ROOT_FIELDS))
-    )
-    counts = term_counts(field_terms(field, F.array(text), analyzer))
-    return (
-        requests.select("*", F.posexplode(clauses).alias("clause_no", "clause"))
-        .where(searchable)
-        .select(
-            key,
-            "kind",
-            F.when(needs_all, F.size("clauses")).otherwise(1).alias("required"),
-            "clause_no",
-            field.alias("field"),
-            F.inline(counts).alias("query_term", "repeats"),
-        )
-    )
+    rankable = F.when(kind == "nested", on_path).otherwise(field.isin(ROOT_FIELDS))
+    return F.when(kind == "term", field.isin(KEYWORD_FIELDS)).otherwise(rankable & (text != ""))
 
 
 def _search_key() -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from reeldex.functions.scoring import for_ranking
 from reeldex.operators.ranking import top_per_group
 from reeldex.search.index import SearchIndex, with_weight
-from reeldex.search.requests import DEFAULT_PAGE_SIZE
-from reeldex.search.results import Results
-from reeldex.workspace import pin, pin_and_measure, pin_for_join, spread
+from reeldex.search.results import Askers, Results
+from reeldex.workspace import broadcast_if_small, pin, pin_for_join, spread_small_input
 
 TELLING_TERMS = 25
 
@@ -22,16 +21,8 @@ def more_like(index: SearchIndex, seeds: DataFrame, field: str = "description")
 
     A document is searched for by the ``TELLING_TERMS`` terms with the greatest weight in it.
     """
-    requests, seen = pin_and_measure(
-        seeds.select(
-            "request_id",
-            F.col("id").alias("search_key"),
-            F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
-            F.lit(True).alias("supported"),
-        ),
-        largest_page=F.greatest(F.max("page_size"), F.lit(1)),
-    )
-    seed_ids = pin_for_join(requests.select(F.col("search_key").alias("id")).distinct())
+    askers, _ = Askers.pin(seeds.withColumns({"search_key": F.col("id"), "supported": F.lit(True)}))
+    seed_ids = broadcast_if_small(askers.rows.select("id"), askers.key_bytes)
     own = index.postings.where(F.col("field") == field).join(seed_ids, "id", "left_semi")
     counted = pin_for_join(own).join(index.dictionary, ["field", "term"])
     weighted = with_weight(index.with_rarity(counted))
@@ -42,7 +33,7 @@ def more_like(index: SearchIndex, seeds: DataFrame, field: str = "description")
         .groupBy("search_key", "id")
         .agg(F.sum("weight").alias("score"))
     )
-    return Results(requests, pin(hits), seen["largest_page"])
+    return Results(askers, pin(hits))
 
 
 def best_title_matches(index: SearchIndex, titles: DataFrame) -> DataFrame:
@@ -52,8 +43,8 @@ def best_title_matches(index: SearchIndex, titles: DataFrame) -> DataFrame:
     be large, so equal titles are merged on each, and a query meets only the titles that hold its
     two rarest terms. Every title with all its terms is among those.
     """
-    terms = F.sort_array(F.array_distinct(index.analyzer.terms(F.col("title"))))
-    asked = pin(spread(titles, "row_id").select("row_id", terms.alias("terms")))
+    terms = F.sort_array(F.array_distinct(index.analyzer.terms("title")))
+    asked = pin(spread_small_input(titles, "row_id").select("row_id", terms.alias("terms")))
     dictionary = pin(index.dictionary.where(F.col("field") == "title").drop("occurrences"))
 
     queries = _anchored_queries(asked.select("terms").distinct(), dictionary)

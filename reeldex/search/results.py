@@ -1,36 +1,60 @@
 """Presenting hits: exact totals, pages, other sort orders and facets."""
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.defaults import array_or_empty
 from reeldex.functions.scoring import best_first
 from reeldex.operators.facets import FACET_SIZE, facet_per_group
 from reeldex.operators.ranking import Order, top_per_group
-from reeldex.workspace import pin_for_join
+from reeldex.search.requests import DEFAULT_PAGE_SIZE
+from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, pin_with_keys, size_in_bytes
+
+_ASKER_COLUMNS = ["request_id", "search_key", "page_size"]
 
 
 @dataclass(frozen=True)
-class Results:
-    """The answer to a table of requests.
+class Askers:
+    """Pinned requests with ``request_id, search_key, page_size, supported``, and their measures."""
+
+    rows: DataFrame
+    largest_page: int
+    key_bytes: int
+
+    @classmethod
+    def pin(cls, requests: DataFrame, **metrics: Column) -> tuple["Askers", dict[str, Any]]:
+        """Pin requests, filling in the default page size, and take further measures on the way."""
+        rows, measured = pin_and_measure(
+            requests.fillna({"page_size": DEFAULT_PAGE_SIZE}),
+            largest_page=F.greatest(F.max("page_size"), F.lit(1)),
+            key_bytes=size_in_bytes(*_ASKER_COLUMNS),
+            **metrics,
+        )
+        return cls(rows, measured["largest_page"], measured["key_bytes"]), measured
+
+    def receive(self, answers: DataFrame) -> DataFrame:
+        """Hand the rows of each search to every request that asked for it."""
+        keys = broadcast_if_small(self.rows.select(*_ASKER_COLUMNS), self.key_bytes)
+        return keys.join(answers, "search_key").drop("search_key")
 
-    ``requests`` has request_id, search_key, page_size and supported. ``hits`` has one row of
-    search_key, id and score for every document that a search finds.
-    """
 
-    requests: DataFrame
+@dataclass(frozen=True)
+class Results:
+    """The answer to a table of requests: ``hits`` has a ``search_key, id, score`` for each find."""
+
+    askers: Askers
     hits: DataFrame
-    largest_page: int
 
     def all_hits(self) -> DataFrame:
         """Every hit of every request, whatever its page size."""
-        return self._per_request(self.hits).drop("page_size")
+        return self.askers.receive(self.hits).drop("page_size")
 
     def totals(self) -> DataFrame:
         """One row per request: ``supported``, the exact ``total_hits`` and the ``max_score``."""
-        answered = self.requests.join(self._totals(), "search_key", "left")
+        answered = self.askers.rows.join(self._totals(), "search_key", "left")
         total_hits = F.zeroifnull("total_hits").alias("total_hits")
         return answered.select("request_id", "supported", total_hits, "max_score")
 
@@ -56,7 +80,7 @@ class Results:
         """Each request's facet over all its hits, from distinct rows of ``id`` and a value."""
         buckets = facet_per_group(self.hits.join(values, "id"), "search_key", [column], size)
         counted = buckets.join(self._totals().drop("max_score"), "search_key")
-        return self._per_request(counted).drop("page_size")
+        return self.askers.receive(counted).drop("page_size")
 
     def _totals(self) -> DataFrame:
         return self.hits.groupBy("search_key").agg(
@@ -64,14 +88,10 @@ class Results:
         )
 
     def _page(self, hits: DataFrame, order: Order) -> DataFrame:
-        leading = top_per_group(hits, ["search_key"], order, self.largest_page)
-        page = self._per_request(leading.join(self._totals(), "search_key"))
+        leading = top_per_group(hits, ["search_key"], order, self.askers.largest_page)
+        page = self.askers.receive(leading.join(self._totals(), "search_key"))
         return page.where(F.col("rank") <= F.col("page_size"))
 
-    def _per_request(self, rows: DataFrame) -> DataFrame:
-        askers = pin_for_join(self.requests.select("request_id", "search_key", "page_size"))
-        return askers.join(rows, "search_key").drop("search_key")
-
 
 def with_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Attach to each hit its whole document. A page is small, so the collection is only scanned."""
@@ -80,6 +100,6 @@ def with_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
 
 def look_up(ids: DataFrame, documents: DataFrame) -> DataFrame:
     """The document of every distinct ``id`` and whether it was ``found``; nulls if it was not."""
-    wanted = pin_for_join(ids.select("id").distinct())
-    present = documents.join(wanted, "id", "left_semi").withColumn("found", F.lit(True))
-    return ids.select("id").distinct().join(present, "id", "left").fillna({"found": False})
+    wanted, keys = pin_with_keys(ids.select("id").distinct(), "id")
+    present = documents.join(keys, "id", "left_semi").withColumn("found", F.lit(True))
+    return wanted.join(present, "id", "left").fillna({"found": False})

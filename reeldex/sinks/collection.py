@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reeldex.operators.ranking import latest_per_key
 from reeldex.sinks.journal import Journal
-from reeldex.workspace import observed, pin_with_keys
+from reeldex.workspace import broadcast_if_small, observed, pin_and_measure, size_in_bytes
 
 # Beyond this many folders, an upsert merges the small recent ones.
 MAX_FOLDERS = 16
@@ -101,10 +101,14 @@ class Collection:
         return later.unionByName(oldest.join(keys, state.key, "left_anti"))
 
     def pair_with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Pin some rows and return them with the live rows that have the same keys."""
+        """Pin some rows and return them with the live rows that have the same keys.
+
+        The range of those keys reaches the scan, so where keys grow over time old files are skipped.
+        """
         key = self._state().key
-        pinned, keys = pin_with_keys(rows, *key)
-        return pinned, self.read().join(keys, key, "left_semi")
+        pinned, seen = pin_and_measure(rows, size=size_in_bytes(*key), low=F.min(key[0]), high=F.max(key[0]))
+        in_range = self.read().where(F.col(key[0]).between(seen["low"], seen["high"]))
+        return pinned, in_range.join(broadcast_if_small(pinned.select(*key), seen["size"]), key, "left_semi")
 
     def history(self) -> DataFrame:
         """Every stored row, live or replaced, with the ``batch_no`` that wrote it."""

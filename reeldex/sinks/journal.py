@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeldex.workspace import locate
+
 
 class Journal:
     """An append-only list of small records, such as commits or cycle reports.
@@ -18,7 +20,7 @@ class Journal:
         self.spark = spark
         self.folder = folder
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, _ = locate(spark, folder)
 
     def last(self) -> dict[str, Any] | None:
         """The record with the greatest number, or None if there is none."""

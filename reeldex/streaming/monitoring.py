@@ -1,7 +1,8 @@
 """Stateful streams over the change feed: alerts for saved searches, and hourly metrics.
 
-Both are exact however late a row or its repeat arrives, so they use no watermark and their state
-grows with the feed. Give them the RocksDB state store, as ``session.get_session`` does.
+By default both are exact however late a row or its repeat comes, so they remember every change
+they have counted; give them the RocksDB state store, as ``session.get_session`` does. A ``horizon``
+such as "7 days" bounds that memory with a watermark, and rows that come later are then ignored.
 """
 
 from functools import reduce
@@ -36,23 +37,27 @@ class SearchAlerts:
 
     feed = "film_change"
 
-    def __init__(self, requests: DataFrame, analyzer: Analyzer, path: str) -> None:
+    def __init__(self, requests: DataFrame, analyzer: Analyzer, path: str, horizon: str | None = None) -> None:
         saved = requests.where((F.col("kind") == "match") & F.col("field_name").isin(PROSE_FIELDS))
         terms = query_terms(saved, analyzer, "request_id")
         self.analyzer = analyzer
+        self.horizon = horizon
         self.watched_terms = pin_for_join(terms.select("request_id", "field", "query_term"))
         self.alerts = Collection.create(requests.sparkSession, path, _ALERT_SCHEMA, ["request_id", "id"])
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``film_change`` rows; every version counts, not only the newest."""
-        terms = F.explode(F.array_distinct(self.analyzer.terms(F.col("text"))))
-        alerts = (
+        terms = F.explode(F.array_distinct(self.analyzer.terms("text")))
+        matches = (
             with_defaults(changes.dropna(subset="modified"))
-            .unpivot(["change_id", "id"], PROSE_FIELDS, "field", "text")
-            .select("change_id", "id", "field", terms.alias("query_term"))
+            .unpivot(["change_id", "arrived_at", "id"], PROSE_FIELDS, "field", "text")
+            .select("change_id", "arrived_at", "id", "field", terms.alias("query_term"))
             .join(self.watched_terms, ["field", "query_term"])
-            .select("request_id", "change_id", "id")
-            .dropDuplicates(["request_id", "change_id"])
+            .select("request_id", "change_id", "arrived_at", "id")
+        )
+        alerts = (
+            _within(matches, "arrived_at", self.horizon)
+            .dropDuplicates(["request_id", "change_id", "arrived_at"])
             .groupBy("request_id", "id")
             .agg(F.min("change_id").alias("first_change_id"), F.count("*").alias("changes"))
         )
@@ -64,7 +69,8 @@ class FeedMetrics:
 
     feed = "film_change"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, horizon: str | None = None) -> None:
+        self.horizon = horizon
         self.hours = Collection.create(spark, path, _METRICS_SCHEMA, ["hour_start"])
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
@@ -81,9 +87,10 @@ class FeedMetrics:
             "modified",
             (lag > LATE_AFTER // MICROSECOND).alias("late"),
         )
+        rows = _within(rows, "hour_start", self.horizon)
         views = {
             "delivery": rows,
-            "change": rows.dropDuplicates(["change_id"]),
+            "change": rows.dropDuplicates(["hour_start", "change_id"]),
             "film": rows.dropDuplicates(["hour_start", "id"]),
         }
         tagged = (view.withColumn("counts_as", F.lit(name)) for name, view in views.items())
@@ -101,3 +108,7 @@ class FeedMetrics:
             )
         )
         return progress.run(hours, lambda batch, _: self.hours.upsert(batch))
+
+
+def _within(rows: DataFrame, time: str, horizon: str | None) -> DataFrame:
+    return rows.withWatermark(time, horizon) if horizon else rows

@@ -2,13 +2,17 @@
 
 import tempfile
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_FEW_FILES = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +36,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reeldex-{uuid4().hex}/{label}"
 
 
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.parquet(path)
@@ -86,9 +96,24 @@ def pin_with_keys(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows over all cores before costly per-row work, unless their files already do."""
+    """Spread rows over all cores before each of them is expanded into many.
+
+    Adaptive execution sizes tasks by their input and would leave such work to a few.
+    """
     spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, F.xxhash64(key))
+
+
+def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows over all cores before costly per-row work, if they come from a few small files.
+
+    Any larger input keeps the cores busy as it is, and is not shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(rows.inputFiles()) < cores:
+    if not 0 < len(files) < min(cores, _FEW_FILES):
         return rows
-    return rows.repartition(cores, key)
+    located = (locate(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return rows.repartition(cores, key) if size < cores * _BYTES_PER_TASK else rows
