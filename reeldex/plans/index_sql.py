@@ -37,6 +37,7 @@ def _postings(documents: str, steps: Sequence[str] = DEFAULT_STEPS) -> str:
 
 
 POSTINGS = f"SELECT * FROM {_postings(DOCUMENTS)}"
+TERM_TABLE = BUILD_SEARCH_INDEX = POSTINGS
 
 TERM_DICTIONARY = f"""
 SELECT field, term, count(*) AS df, count(DISTINCT id) AS documents, sum(tf)::BIGINT AS occurrences

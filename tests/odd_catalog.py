@@ -125,8 +125,15 @@ class OddCatalog:
         if self.random.random() < 0.2:
             return self.pick(ODD_TEXTS)
         words = self.random.choices(WORDS, k=self.random.randint(1, longest))
+        if self.random.random() < 0.15:
+            words.append(self._mistyped(self.pick(WORDS)))
         return self.pick([" ", ", ", "-", ". "]).join(words)
 
+    def _mistyped(self, word: str) -> str:
+        place = self.random.randrange(len(word))
+        rest = word[place:]
+        return word[:place] + self.pick([rest[1:], f"ж{rest}", f"q{rest[1:]}", rest[1::-1] + rest[2:]])
+
     def _film(self, film_id: str, modified: Any) -> tuple:
         title = self._text(self.pick([2, 3, 3, 30]))
         return film_id, title, self._text(45), self.pick(RATINGS), "movie", None, modified

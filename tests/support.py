@@ -1,5 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
+import importlib
+import importlib.util
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reeldex.cli import available_plans
 from reeldex.sources.tables import SCHEMAS
 
 Rows = Iterable[Sequence[Any] | Mapping[str, Any]]
@@ -75,6 +78,21 @@ def assert_same_rows(actual: list[dict[str, Any]], expected: list[dict[str, Any]
     assert len(actual) == len(expected)
 
 
+def statement_of(plan_name: str) -> str | None:
+    """The constant that has a plan's name, in the SQL module beside the plan's own."""
+    module, function = plan_name.split(".")
+    beside = f"reeldex.plans.{module}_sql"
+    if importlib.util.find_spec(beside) is None:
+        return None
+    return getattr(importlib.import_module(beside), function.upper(), None)
+
+
+def assert_matches_sql(spark: SparkSession, plan_name: str, data_dir: str) -> None:
+    """Run a plan and its SQL statement over the same tables and compare the results."""
+    result = available_plans()[plan_name](spark, data_dir)
+    assert_same_rows(records(result), run_sql(statement_of(plan_name), data_dir))
+
+
 def _comparable(value: Any) -> Any:
     if isinstance(value, dict):
         return [_comparable(item) for item in value.values()]

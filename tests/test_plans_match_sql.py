@@ -1,32 +1,14 @@
 """Every plan that has an SQL statement returns what that statement returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from reeldex.cli import available_plans
-from tests.support import assert_same_rows, records, run_sql
-
-PLANS = available_plans()
-
-
-def statement_of(plan_name: str) -> str | None:
-    """The constant that has the plan's name, in the SQL module beside the plan's own."""
-    module, function = plan_name.split(".")
-    beside = f"reeldex.plans.{module}_sql"
-    if importlib.util.find_spec(beside) is None:
-        return None
-    return getattr(importlib.import_module(beside), function.upper(), None)
-
-
-def check(spark, plan_name: str, data_dir: str) -> None:
-    assert_same_rows(records(PLANS[plan_name](spark, data_dir)), run_sql(statement_of(plan_name), data_dir))
+from tests.support import assert_matches_sql, statement_of
 
 
-@pytest.mark.parametrize("plan_name", [name for name in PLANS if statement_of(name)])
+@pytest.mark.parametrize("plan_name", [name for name in available_plans() if statement_of(name)])
 def test_on_odd_rows(spark, odd_dir, plan_name):
-    check(spark, plan_name, odd_dir)
+    assert_matches_sql(spark, plan_name, odd_dir)
 
 
 @pytest.mark.parametrize(
@@ -44,7 +26,7 @@ def test_on_odd_rows(spark, odd_dir, plan_name):
     ],
 )
 def test_on_a_realistic_catalogue(spark, sample_dir, plan_name):
-    check(spark, plan_name, sample_dir)
+    assert_matches_sql(spark, plan_name, sample_dir)
 
 
 @pytest.mark.parametrize(
@@ -61,4 +43,4 @@ def test_on_a_realistic_catalogue(spark, sample_dir, plan_name):
     ],
 )
 def test_on_empty_tables(spark, empty_dir, plan_name):
-    check(spark, plan_name, empty_dir)
+    assert_matches_sql(spark, plan_name, empty_dir)

@@ -9,6 +9,7 @@ from reeldex.sinks.journal import Journal
 from reeldex.sources.catalog import read_catalog
 from reeldex.streaming import runner
 from reeldex.streaming.documents import FilmChanges, Submissions
+from reeldex.streaming.monitoring import FeedMetrics
 from reeldex.streaming.runner import Progress, follow
 from tests.small_catalog import change
 from tests.support import assert_same_rows, at, by_id, frame, records, run_sql
@@ -69,6 +70,13 @@ def test_a_refused_item_is_one_dead_letter_however_often_it_comes(spark, tmp_pat
     assert intake.dead_letters.history().select("item_id", "reason").collect() == [(1, "bad_action")]
 
 
+def test_a_horizon_bounds_how_late_a_row_may_come(spark, tmp_path):
+    job = FeedMetrics(spark, str(tmp_path / "metrics"), horizon="1 day")
+    for number, day in enumerate(["2024-07-01", "2024-07-09", "2024-07-10", "2024-07-01"]):
+        deliver(spark, job, [change(number, "f1", None) | {"arrived_at": at(day)}], tmp_path)
+    assert [row.changes for row in job.hours.read().collect()] == [1, 1, 1]
+
+
 def test_a_polling_stream_keeps_running(spark, tmp_path):
     intake = Intake(spark, str(tmp_path / "intake"))
     (tmp_path / "inbox").mkdir()
