@@ -56,12 +56,17 @@ def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for entry in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"{plans.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and function.__annotations__.get("return") is DataFrame:
+            if function.__module__ == module.__name__ and not name.startswith("_") and _is_plan(function):
                 found[f"{entry.name}.{name}"] = function
     return found
 
 
+def _is_plan(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _sync(arguments: Arguments) -> int:
     """Poll a source for changed films and upsert their documents."""
     spark, delivery = get_session(), None
@@ -80,7 +85,8 @@ def _sync(arguments: Arguments) -> int:
 
 def _source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.source.startswith("jdbc:"):
-        return Database(spark, arguments.source, arguments.jdbc_options, readers=arguments.readers).changed_since
+        database = Database(spark, arguments.source, arguments.jdbc_options, readers=arguments.readers)
+        return database.changed_since
     return lambda cursor: read_catalog(spark, arguments.source).changed_since(cursor)
 
 
@@ -97,7 +103,8 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
         case "film-changes":
             return FilmChanges(Collection(spark, target), lambda: read_catalog(spark, data))
         case "catalog-edits":
-            return CatalogEdits(Collection(spark, target), read_catalog(spark, data), f"{arguments.state}/facts")
+            facts_path = f"{arguments.state}/facts"
+            return CatalogEdits(Collection(spark, target), read_catalog(spark, data), facts_path)
         case "submissions":
             return Submissions(Intake(spark, target))
         case "dictionary":
@@ -121,7 +128,8 @@ def _search(arguments: Arguments) -> None:
     """Print the best hits for a text, one JSON line each."""
     spark = get_session()
     ask = requests.fuzzy if arguments.fuzzy else requests.multi_match
-    table = requests.request_table(spark, [ask(arguments.field or ROOT_FIELDS, arguments.text, arguments.size)])
+    request = ask(arguments.field or ROOT_FIELDS, arguments.text, arguments.size)
+    table = requests.request_table(spark, [request])
     page = matching.search(StoredIndex(spark, arguments.index).read(), table).pages().drop("request_id")
     documents = Collection(spark, arguments.collection).read().select(*DOCUMENT_FIELDS)
     for hit in with_documents(page, documents).orderBy("rank").toLocalIterator():
@@ -131,7 +139,8 @@ def _search(arguments: Arguments) -> None:
 def _check(arguments: Arguments) -> None:
     """Run the acceptance checks on a collection and its index."""
     spark = get_session()
-    documents, index = Collection(spark, arguments.collection).read(), StoredIndex(spark, arguments.index).read()
+    documents = Collection(spark, arguments.collection).read()
+    index = StoredIndex(spark, arguments.index).read()
     checks = acceptance.run_checks(documents, index, arguments.word, arguments.actor)
     checks.show(truncate=False)
     acceptance.require(checks, arguments.expect)

@@ -69,7 +69,7 @@ def backlog(states: DataFrame, films: DataFrame) -> DataFrame:
     every other hour shrinks to one row before the shuffle.
     """
     cursors = pin(read_cursors(states))
-    cursor_hours = cursors.select(period_start(F.col("cursor"), HOUR).alias("hour"), F.lit(True).alias("exact"))
+    cursor_hours = cursors.select(period_start(F.col("cursor"), HOUR), F.lit(True)).toDF("hour", "exact")
     times = films.select("modified", period_start(F.col("modified"), HOUR).alias("hour")).dropna()
     counts = (
         times.join(pin_for_join(cursor_hours.distinct()), "hour", "left")

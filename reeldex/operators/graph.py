@@ -7,7 +7,7 @@ costs no more than any others with as many edges.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.workspace import (
@@ -16,27 +16,27 @@ from reeldex.workspace import (
     observed,
     pin,
     pin_and_measure,
-    pin_for_join,
     pin_with_keys,
     save_table,
     size_in_bytes,
 )
 
-_HOPS_PER_STEP = 4
+_HOPS_PER_STEP = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges ``a, b`` with one node of its ``component``.
 
-    Each step draws lots and merges nodes towards their lowest neighbours, which shrinks even a
-    long chain by a constant share (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The number of steps is logarithmic, and each works on a smaller graph.
+    Each step draws a lot for every node and merges nodes towards their lowest neighbours, after
+    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). A star collapses
+    at once and a chain by a constant share, so the steps are few and each has a smaller graph.
     """
     folder = new_folder(edges.sparkSession, "components")
     merges = []
     for step in count():
-        merges.append(pin_for_join(_merge_targets(edges, step)))
-        edges, remaining = observed(_contracted(edges, merges[-1]), edges=F.count("*"))
+        targets, lookup = pin_with_keys(_merge_targets(edges, step), "node", "target")
+        merges.append(targets)
+        edges, remaining = observed(_contracted(edges, lookup), edges=F.count("*"))
         # A written table has a true size, where estimates would compound from step to step.
         edges = save_table(edges, f"{folder}/{step}")
         if not remaining.get["edges"]:
@@ -44,24 +44,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """Where every ``node`` ends up after a few hops, each to the lowest lot around it."""
+    """The ``target`` that every ``node`` reaches by hopping from lowest neighbour to lowest neighbour.
 
-    def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
-
-    lower = F.least(lot("a"), lot("b")).alias("lower")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower)
-    lowest = ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
-    targets, one_hop = pin_with_keys(lowest, "node", "target")
+    Such a walk ends up swinging between two nodes, so the smaller of its last two stops counts.
+    """
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lot = F.struct(F.xxhash64(F.lit(step), "neighbour"), "neighbour")
+    lowest = both_ways.groupBy("node").agg(F.min(lot)["neighbour"].alias("stop"))
+    walks, hops = pin_with_keys(lowest, "node", "stop")
     for _ in range(_HOPS_PER_STEP - 1):
-        targets = _followed(one_hop, targets)
-    return targets
+        walks = walks.selectExpr("node", "stop AS previous").join(hops.toDF("previous", "stop"), "previous")
+    return walks.select("node", F.least("previous", "stop").alias("target"))
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = edges.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
-    between = moved.where(F.col("new_a") != F.col("new_b"))
-    return between.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b").distinct()
+    moved = edges.join(targets.toDF("a", "x"), "a").join(targets.toDF("b", "y"), "b")
+    return moved.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
 def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def name_variants(persons: DataFrame) -> DataFrame:
     group as ``group_id``.
     """
     plain = F.array_join(lowercase_tokens(F.col("full_name")), " ")
-    named = pin(spread_small_input(persons, "id").select("id", plain.alias("node"))).where(F.col("node") != "")
+    named = pin(spread_small_input(persons, "id").select("id", plain.alias("node"))).where("node != ''")
     names = named.select("node").where(F.length("node") >= MIN_TYPO_LENGTH).distinct()
     # The distinct names under one key differ in one character, so the alphabet bounds a window.
     same_key = Window.partitionBy("high", "low")

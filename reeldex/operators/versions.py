@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.defaults import array_or_empty
 from reeldex.operators.ranking import latest_per_key
 from reeldex.schema import DOCUMENT_FIELDS, VERSION_FIELDS
 
@@ -50,17 +51,22 @@ def compare_documents(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.withColumn("differing_fields", F.array_compact(F.array(*differing)))
 
 
-def merge_outcomes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every document after an upsert of the batch, with its ``outcome`` and ``changed_fields``."""
+def with_outcomes(merged: DataFrame, before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add to the rows of a collection the ``outcome`` of an upsert, and its ``changed_fields``.
+
+    Only the documents that the batch names are compared; all others were ``kept``.
+    """
+    touched = before.join(batch.select("id"), "id", "left_semi")
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("after").isNull(), "kept")
         .when(F.size("differing_fields") == 0, "unchanged")
         .otherwise("updated")
     )
-    merged = compare_documents(stored, batch).withColumn("document", F.coalesce("after", "before"))
-    return merged.select(
-        "document.*", outcome.alias("outcome"), F.col("differing_fields").alias("changed_fields")
+    outcomes = compare_documents(touched, batch).select("id", outcome.alias("outcome"), "differing_fields")
+    return merged.join(outcomes, "id", "left").select(
+        *merged.columns,
+        F.coalesce("outcome", F.lit("kept")).alias("outcome"),
+        array_or_empty(F.col("differing_fields")).alias("changed_fields"),
     )
 
 

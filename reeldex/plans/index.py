@@ -51,7 +51,8 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = collection.read()
     index = inputs.stored_index(indexed, read_analyzer(spark, data_dir))
     batch = upsert_newer(collection, feed.snapshot, feed.changes)
-    return index.update(new_or_changed(batch, indexed, source_columns(INDEXED_FIELDS)))
+    replaced = indexed.join(batch.select("id"), "id", "left_semi")
+    return index.update(new_or_changed(batch, replaced, source_columns(INDEXED_FIELDS)))
 
 
 def reindex_new_analyzer(
@@ -59,5 +60,6 @@ def reindex_new_analyzer(
 ) -> DataFrame:
     """Store a second index under another chain, and list the terms that gain or lose matches."""
     documents, analyzer = pin(inputs.documents(spark, data_dir)), read_analyzer(spark, data_dir)
-    old, new = (inputs.stored_index(documents, chain).read() for chain in (analyzer, analyzer.with_steps(steps)))
+    old = inputs.stored_index(documents, analyzer).read()
+    new = inputs.stored_index(documents, analyzer.with_steps(steps)).read()
     return changed_frequencies(old.dictionary, new.dictionary)

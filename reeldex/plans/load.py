@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeldex.jobs import extract_load
 from reeldex.operators.cursors import cut_into_batches, in_change_order
 from reeldex.operators.documents import build_documents, gather_films, narrow_to_films
-from reeldex.operators.versions import merge_outcomes, newest_versions
+from reeldex.operators.versions import newest_versions, with_outcomes
 from reeldex.plans import inputs
 from reeldex.schema import COLLECTION_NAME, DOCUMENT_FIELDS, VERSIONED_DOCUMENT
 from reeldex.sinks.collection import Collection
@@ -28,9 +28,9 @@ def extract_changed_films(
 ) -> DataFrame:
     """The film rows changed since a cursor with their genres and credits, numbered oldest first."""
     changed = read_catalog(spark, data_dir).changed_since(cursor)
-    numbered = changed.with_films(in_change_order(changed.film_work))
-    gathered = gather_films(narrow_to_films(numbered) or numbered)
-    return gathered.select(*changed.film_work.columns, "genres", "persons", "position")
+    changed = narrow_to_films(changed) or changed
+    positions = in_change_order(changed.film_work.select("id", "modified")).drop("modified")
+    return gather_films(changed).join(positions, "id")
 
 
 def ordered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = inputs.loaded_sync(spark, data_dir).collection
     before = collection.read()
     batch = collection.upsert(_documents_of(feed.changes, feed.snapshot))
-    outcomes = merge_outcomes(before, batch)
-    return outcomes.select("id", "title", "description", "imdb_rating", "outcome", "changed_fields")
+    merged = collection.read().select("id", "title", "description", "imdb_rating")
+    return with_outcomes(merged, before, batch)
 
 
 def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,7 @@ def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     path = new_folder(spark, COLLECTION_NAME)
     collection = Collection.create(spark, path, VERSIONED_DOCUMENT, version=["modified"])
+    collection.max_folders = None
     collection.upsert(build_documents(feed.snapshot.changed_since(None)))
     for day in feed.arrival_days():
         collection.upsert(_documents_of(feed.arrivals_on(day), feed.snapshot))

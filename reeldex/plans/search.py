@@ -5,21 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.ranking import with_position
 from reeldex.plans import inputs
-from reeldex.schema import (
-    DOCUMENT_FIELDS,
-    INDEXED_FIELDS,
-    KEYWORD_FIELDS,
-    NESTED_FIELDS,
-    ROOT_FIELDS,
-)
+from reeldex.schema import DOCUMENT_FIELDS, INDEXED_FIELDS, NESTED_FIELDS, ROOT_FIELDS
 from reeldex.search import matching, related
 from reeldex.search.index import SearchIndex
 from reeldex.search.results import Results, look_up, with_documents
 from reeldex.sources.tables import read_analyzer, read_table
-from reeldex.workspace import new_folder, pin, save_table
+from reeldex.workspace import new_folder, pin_with_keys, save_table
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +35,16 @@ def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first documents, by id, that hold the exact keyword of each ``term`` request."""
-    documents = pin(inputs.documents(spark, data_dir))
-    index = SearchIndex.build(documents, Analyzer(steps=()), KEYWORD_FIELDS)
-    pages = matching.search(index, inputs.requests(spark, data_dir, "term")).pages()
-    return with_documents(pages, documents).select("request_id", *DOCUMENT_FIELDS, "total_hits")
+    results = matching.look_up_terms(inputs.documents(spark, data_dir), inputs.requests(spark, data_dir))
+    pages, ids = pin_with_keys(results.pages(), "id")
+    hits = pages.join(inputs.documents_with_ids(spark, data_dir, ids), "id")
+    return hits.select("request_id", *DOCUMENT_FIELDS, "total_hits")
 
 
 def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document of every film that the change feed names, or that there is none."""
-    return look_up(read_table(spark, data_dir, "film_change"), inputs.documents(spark, data_dir))
+    wanted, ids = pin_with_keys(read_table(spark, data_dir, "film_change").select("id").distinct(), "id")
+    return look_up(wanted, inputs.documents_with_ids(spark, data_dir, ids))
 
 
 def match_search(spark: SparkSession, data_dir: str) -> DataFrame:

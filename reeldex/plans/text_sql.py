@@ -123,7 +123,8 @@ def within_edits(pairs: str) -> str:
         SELECT a, b, budget, 0 AS i, 0 AS j, 0 AS cost FROM {pairs}
         WHERE abs(length(a) - length(b)) <= budget AND length(translate(a, b, '')) <= budget
         UNION
-        SELECT a, b, budget, i + di, j + dj, cost + (NOT (di = 1 AND dj = 1 AND a[i + 1] = b[j + 1]))::INTEGER AS spent
+        SELECT a, b, budget, i + di, j + dj,
+            cost + (NOT (di = 1 AND dj = 1 AND a[i + 1] = b[j + 1]))::INTEGER AS spent
         FROM walk, (VALUES (1, 1), (1, 0), (0, 1), (2, 2)) move(di, dj)
         WHERE i + di <= length(a) AND j + dj <= length(b) AND spent <= budget
             AND (di < 2 OR (a[i + 1] = b[j + 2] AND a[i + 2] = b[j + 1])))
@@ -177,7 +178,8 @@ GROUP BY lang, word"""
 def _stems(steps: Sequence[str], script: str, language: str) -> str:
     counted = f"""(
         SELECT token AS text, token AS word, count(*) AS occurrences FROM ({TOKENIZE_TEXT})
-        WHERE token SIMILAR TO '{script}' AND token NOT IN (SELECT word FROM stop_word WHERE lang = '{language}')
+        WHERE token SIMILAR TO '{script}'
+            AND token NOT IN (SELECT word FROM stop_word WHERE lang = '{language}')
         GROUP BY token)"""
     return f"SELECT word AS token, term AS stem, occurrences FROM {terms_of(counted, steps)}"
 

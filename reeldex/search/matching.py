@@ -5,6 +5,7 @@ their clauses and add the scores; the other kinds need one and keep the best. Re
 same thing share a ``search_key`` and are evaluated once.
 """
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from reeldex.functions.analyzer import Analyzer, term_counts
 from reeldex.functions.evaluation import built_once
 from reeldex.schema import KEYWORD_FIELDS, NESTED_FIELDS, ROOT_FIELDS
 from reeldex.search.fuzzy import expand_terms
-from reeldex.search.index import SearchIndex, field_terms
+from reeldex.search.index import SearchIndex, field_terms, unit_values
 from reeldex.search.requests import KINDS
 from reeldex.search.results import Askers, Results
 from reeldex.workspace import pin, pin_for_join
@@ -23,22 +24,36 @@ _CRITERIA = ["kind", "query_text", "field_name", "field_names", "clauses"]
 _EVERYTHING = b"match_all"
 
 
-def search(index: SearchIndex, requests: DataFrame) -> Results:
-    """Answer a table of requests. One that makes no sense has no hits and disturbs no other."""
+def search(index: SearchIndex, requests: DataFrame, boosts: Mapping[str, float] | None = None) -> Results:
+    """Answer a table of requests. One that makes no sense has no hits and disturbs no other.
+
+    ``boosts`` multiplies the scores of some fields.
+    """
     kind = F.col("kind")
     askers, seen = Askers.pin(
-        requests.withColumns({"search_key": _search_key(), "supported": kind.isin(KINDS).eqNullSafe(True)}),
+        _keyed(requests),
         fuzzy=F.count_if(kind == "fuzzy"),
         match_all=F.count_if(kind == "match_all"),
     )
     searches = askers.rows.select("search_key", *_CRITERIA).distinct()
-    hits = _combine(term_weights(index, searches, "search_key", expand_fuzzy=seen["fuzzy"] > 0))
+    weights = term_weights(index, searches, "search_key", expand_fuzzy=seen["fuzzy"] > 0)
+    factors = (F.when(F.col("field") == field, boost) for field, boost in (boosts or {}).items())
+    hits = _combine(weights.withColumn("weight", F.col("weight") * F.coalesce(*factors, F.lit(1.0))))
     if seen["match_all"]:
         one_per_document = index.postings.where(F.col("field") == "id")
         hits = hits.union(one_per_document.select(F.lit(_EVERYTHING), "id", F.lit(1.0)))
     return Results(askers, pin(hits))
 
 
+def look_up_terms(documents: DataFrame, requests: DataFrame) -> Results:
+    """Answer only the ``term`` requests. They need no statistics, and so no index either."""
+    askers, _ = Askers.pin(_keyed(requests.where(F.col("kind") == "term")))
+    wanted = askers.rows.selectExpr("search_key", "field_name AS field", "query_text AS term").distinct()
+    keywords = unit_values(documents, KEYWORD_FIELDS).withColumn("term", F.explode("values"))
+    hits = keywords.join(pin_for_join(wanted), ["field", "term"]).select("search_key", "id").distinct()
+    return Results(askers, pin(hits.withColumn("score", F.lit(1.0))))
+
+
 def term_weights(
     index: SearchIndex, requests: DataFrame, key: str, expand_fuzzy: bool = False
 ) -> DataFrame:
@@ -116,9 +131,11 @@ def _is_searchable() -> Column:
     return F.when(kind == "term", field.isin(KEYWORD_FIELDS)).otherwise(rankable & (text != ""))
 
 
-def _search_key() -> Column:
+def _keyed(requests: DataFrame) -> DataFrame:
+    kind = F.col("kind")
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*_CRITERIA)), 256))
-    return F.when(F.col("kind") == "match_all", F.lit(_EVERYTHING)).otherwise(fingerprint)
+    search_key = F.when(kind == "match_all", F.lit(_EVERYTHING)).otherwise(fingerprint)
+    return requests.withColumns({"search_key": search_key, "supported": kind.isin(KINDS).eqNullSafe(True)})
 
 
 def _combine(weighted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from reeldex.functions.scoring import best_first
 from reeldex.operators.facets import FACET_SIZE, facet_per_group
 from reeldex.operators.ranking import Order, top_per_group
 from reeldex.search.requests import DEFAULT_PAGE_SIZE
-from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, pin_with_keys, size_in_bytes
+from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, size_in_bytes
 
 _ASKER_COLUMNS = ["request_id", "search_key", "page_size"]
 
@@ -99,7 +99,5 @@ def with_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def look_up(ids: DataFrame, documents: DataFrame) -> DataFrame:
-    """The document of every distinct ``id`` and whether it was ``found``; nulls if it was not."""
-    wanted, keys = pin_with_keys(ids.select("id").distinct(), "id")
-    present = documents.join(keys, "id", "left_semi").withColumn("found", F.lit(True))
-    return wanted.join(present, "id", "left").fillna({"found": False})
+    """Attach to each ``id`` its document and whether it was ``found``; nulls if it was not."""
+    return ids.join(documents.withColumn("found", F.lit(True)), "id", "left").fillna({"found": False})

@@ -18,9 +18,6 @@ from reeldex.operators.ranking import latest_per_key
 from reeldex.sinks.journal import Journal
 from reeldex.workspace import broadcast_if_small, observed, pin_and_measure, size_in_bytes
 
-# Beyond this many folders, an upsert merges the small recent ones.
-MAX_FOLDERS = 16
-
 
 class SchemaMismatch(ValueError):
     """Rows have other fields or types than the collection declares."""
@@ -43,9 +40,12 @@ class Collection:
     """A table with one live row per key.
 
     The live row is the greatest in the ``version`` columns, if there are any, and among equals
-    the one of the latest batch.
+    the one of the latest batch. Beyond ``max_folders``, an upsert also merges the small recent
+    folders; None leaves every batch as it is until ``compact`` is called.
     """
 
+    max_folders: int | None = 16
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -132,7 +132,7 @@ class Collection:
             batches=state.batches + 1,
             step=state.step if step is None else step,
         )
-        if len(state.folders) > MAX_FOLDERS:
+        if self.max_folders and len(state.folders) > self.max_folders:
             self._merge(state, _worth_merging(state.folders))
         return self._rows(state, list(written)).drop("batch_no")
 

@@ -1,13 +1,19 @@
 """Numbered JSON records in a folder on any Hadoop file system."""
 
 import json
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from reeldex.workspace import locate
 
+# Records are shelved in subfolders, so finding the last one stays quick after years of cycles.
+_RECORDS_PER_SHELF = 1000
+
 
 class Journal:
     """An append-only list of small records, such as commits or cycle reports.
@@ -24,27 +30,29 @@ class Journal:
 
     def last(self) -> dict[str, Any] | None:
         """The record with the greatest number, or None if there is none."""
-        in_order = self._files.globStatus(self._path(self.folder, "*.json"))
-        if not in_order:
+        records = (
+            record
+            for shelf in self._last_first(self.folder, "[0-9]*")
+            for record in self._last_first(shelf, "*.json")
+        )
+        if (newest := next(records, None)) is None:
             return None
-        stream = self._files.open(in_order[len(in_order) - 1].getPath())
-        try:
+        with closing(self._files.open(newest)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def append(self, number: int, record: dict[str, Any]) -> None:
         """Store a record under a number that is still free."""
-        hidden = self._path(self.folder, f"_{uuid4().hex}.partial")
-        final = self._path(self.folder, f"{number:012d}.json")
-        stream = self._files.create(hidden, False)
-        try:
+        shelf = self._path(self.folder, f"{number // _RECORDS_PER_SHELF:09d}")
+        hidden, final = self._path(shelf, f"_{uuid4().hex}"), self._path(shelf, f"{number:012d}.json")
+        with closing(self._files.create(hidden, False)) as stream:
             stream.write(f"{json.dumps(record)}\n".encode())
-        finally:
-            stream.close()
         if self._files.exists(final) or not self._files.rename(hidden, final):
             raise FileExistsError(f"Another job has written record {number} of {self.folder}")
 
     def read(self, schema: str) -> DataFrame:
         """All records as a table."""
-        return self.spark.read.schema(schema).json(self.folder)
+        return self.spark.read.schema(schema).json(self.folder, recursiveFileLookup=True)
+
+    def _last_first(self, folder: str | JavaObject, pattern: str) -> Iterator[JavaObject]:
+        in_order = self._files.globStatus(self._path(folder, pattern)) or []
+        return (in_order[place].getPath() for place in reversed(range(len(in_order))))

@@ -15,7 +15,7 @@ from reeldex.operators.edits import (
     FACT_KEY,
     FACT_SCHEMA,
     GENRE_EDIT_KINDS,
-    apply_facts,
+    apply_genre_facts,
     decided_facts,
     reached_through_genres,
 )
@@ -105,7 +105,7 @@ class LiveGenreFacet:
         """Recount only the films that the edits reach, before and after them."""
         arrived, known = pin(decided_facts(edits)), pin(self.facts.read())
         updated = pin(latest_per_key(known.unionByName(arrived), FACT_KEY, ["edit_id"]))
-        before, after = apply_facts(self.catalog, known), apply_facts(self.catalog, updated)
+        before, after = apply_genre_facts(self.catalog, known), apply_genre_facts(self.catalog, updated)
         reached = reached_through_genres(after.genre_film_work, arrived).distinct()
         films = pin_for_join(self.catalog.film_work.select("id").join(reached, "id", "left_semi"))
 

@@ -37,7 +37,9 @@ class SearchAlerts:
 
     feed = "film_change"
 
-    def __init__(self, requests: DataFrame, analyzer: Analyzer, path: str, horizon: str | None = None) -> None:
+    def __init__(
+        self, requests: DataFrame, analyzer: Analyzer, path: str, horizon: str | None = None
+    ) -> None:
         saved = requests.where((F.col("kind") == "match") & F.col("field_name").isin(PROSE_FIELDS))
         terms = query_terms(saved, analyzer, "request_id")
         self.analyzer = analyzer

@@ -110,7 +110,8 @@ def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
 
     Any larger input keeps the cores busy as it is, and is not shuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The list stays in the JVM, since a large table has far too many files to fetch their names.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < min(cores, _FEW_FILES):
         return rows

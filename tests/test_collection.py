@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reeldex.sinks import collection as collection_module
 from reeldex.sinks.collection import Collection, SchemaMismatch
 from reeldex.sinks.journal import Journal
 from tests.support import frame
@@ -99,8 +98,8 @@ def test_a_stop_during_compaction_loses_nothing(collection, monkeypatch):
     assert content(Collection(collection.spark, collection.path)) == {"a": 2, "b": 1}
 
 
-def test_small_batches_are_merged_without_rewriting_the_large_one(collection, monkeypatch):
-    monkeypatch.setattr(collection_module, "MAX_FOLDERS", 3)
+def test_small_batches_are_merged_without_rewriting_the_large_one(collection):
+    collection.max_folders = 3
     first = {f"k{number}": 0 for number in range(20)}
     put(collection, **first)
     large = set(collection.history().inputFiles())
@@ -114,8 +113,8 @@ def test_small_batches_are_merged_without_rewriting_the_large_one(collection, mo
 
 def test_a_journal_refuses_a_number_that_is_taken(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
-    for number in (9, 10, 2):
+    for number in (999, 10_000, 2):
         journal.append(number, {"text": f"запись {number}"})
     with pytest.raises(FileExistsError):
-        journal.append(10, {"text": "again"})
-    assert journal.last() == {"text": "запись 10"}
+        journal.append(10_000, {"text": "again"})
+    assert journal.last() == {"text": "запись 10000"}

@@ -11,7 +11,9 @@ from reeldex.learning import boosts, genres, ratings
 from reeldex.learning.holdout import is_held_out
 from reeldex.operators.facets import is_rated
 from reeldex.plans import facets, facets_sql, inputs, learning, sync, text, text_sql
+from reeldex.search import requests
 from reeldex.search.index import SearchIndex
+from reeldex.search.matching import search
 from reeldex.workspace import pin
 from tests.small_catalog import film
 from tests.support import assert_same_rows, by_id, frame, records, run_sql, write_tables
@@ -105,12 +107,18 @@ def test_boosts_favour_the_field_in_which_wanted_films_match(spark, tmp_path):
     indexed = inputs.documents(spark, write_tables(tmp_path, film_work=films))
     judgments = frame(spark, [(word, f"wanted-{word}") for word in words], "query_text string, wanted_id string")
 
-    learned = by_id(boosts.learn_boosts(SearchIndex.build(indexed, Analyzer()), judgments), "field")
+    index = SearchIndex.build(indexed, Analyzer())
+    learned = by_id(boosts.learn_boosts(index, judgments), "field")
     title = learned["title"]
     assert title["boost"] > learned["description"]["boost"]
     assert learned["genres"]["boost"] == 1
     assert 0 == title["held_out_first_before"] < title["held_out_first_after"] == title["held_out_queries"]
 
+    asked = requests.request_table(spark, [requests.multi_match(list(learned), "w7", page_size=1)])
+    weights = {field: row["boost"] for field, row in learned.items()}
+    assert search(index, asked).pages().first().id == "rival-w7"
+    assert search(index, asked, weights).pages().first().id == "wanted-w7"
+
 
 def test_boosts_from_saved_searches_never_do_worse_in_training(spark, sample_dir):
     learned = records(learning.learn_field_boosts(spark, sample_dir))

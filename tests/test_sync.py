@@ -43,7 +43,7 @@ def titles(sync) -> dict:
 
 
 def test_a_first_load_reports_its_counts_and_saves_the_cursor_as_text(sync, tmp_path):
-    (record,) = (json.loads(file.read_text()) for file in (tmp_path / "state/cycles").glob("*.json"))
+    (record,) = (json.loads(file.read_text()) for file in (tmp_path / "state/cycles").rglob("*.json"))
     assert record["cursor_after"] == "2024-01-04T00:00:00.000000+00:00"
     assert [record[name] for name in ("fetched", "transformed", "loaded", "skipped_credits")] == [5, 5, 5, 4]
 
