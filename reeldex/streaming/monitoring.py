@@ -63,7 +63,7 @@ class SearchAlerts:
             .groupBy("request_id", "id")
             .agg(F.min("change_id").alias("first_change_id"), F.count("*").alias("changes"))
         )
-        return progress.run(alerts, lambda batch, _: self.alerts.upsert(batch))
+        return progress.run_with_state(alerts, lambda batch, _: self.alerts.upsert(batch))
 
 
 class FeedMetrics:
@@ -109,7 +109,7 @@ class FeedMetrics:
                 F.max("modified").alias("high_water"),
             )
         )
-        return progress.run(hours, lambda batch, _: self.hours.upsert(batch))
+        return progress.run_with_state(hours, lambda batch, _: self.hours.upsert(batch))
 
 
 def _within(rows: DataFrame, time: str, horizon: str | None) -> DataFrame:

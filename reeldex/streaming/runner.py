@@ -14,6 +14,8 @@ POLL_INTERVAL = "60 seconds"
 # A backlog is worked off in batches of about this much input.
 MAX_BATCH_BYTES = 8 * 1024**3
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -25,13 +27,28 @@ class Progress:
 
     checkpoint: str
     interval: str | None = POLL_INTERVAL
+    state_partitions: int | None = None
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def run(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch and its number; after a stop, the last may come again."""
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
+    def run_with_state(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Run a stateful stream in ``state_partitions``, by default one per core.
+
+        Every partition of state is committed in every batch and none is ever merged, so the
+        session's shuffle setting would be far too fine. The first start fixes the number for good.
+        """
+        spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return self.run(stream, handle)
+        finally:
+            spark.conf.set(setting, usual)
+
 
 class StreamJob(Protocol):
     """A job that follows one feed. ``feed`` names the table whose schema its files have."""

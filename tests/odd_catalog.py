@@ -61,11 +61,15 @@ PERSON_JSON = [
     '[{}, {"id": "p", "name": null, "role": "actor"}, {"ID": "p", "name": "A", "role": "actor"}]',
     '[{"id": "z", "name": "\\u0410 \\"q\\"", "role": "director"}, {"id": "a", "name": "B", "role": "Actor"}]',
 ]
-EXTRACT_RATINGS = [None, "", "7", "-0.5", "007.50", "7", "8.1", "9", "7.", ".5", "+1", "1e3", " 7", "7\n", "NaN"]
+EXTRACT_RATINGS = [
+    *(None, "", "7", "-0.5", "007.50", "7", "8.1", "9"),
+    *("7.", ".5", "+1", "1e3", " 7", "7\n", "NaN"),
+]
 
 BODIES = [
-    *(None, "", "{", "[]", "[{}]", "null", '"{}"', "{} {}", "{},{}", "{}]", "{}}", "{'id': 'a'}", "{}", " {} "),
-    *('{"year": null}', '{"Title": "x"}', '{"year": 1, "title": 5}', '{"title": 5}', '{"title": {"en": "x"}}'),
+    *(None, "", "{", "[]", "[{}]", "null", '"{}"', "{} {}", "{},{}", "{}]", "{}}", "{'id': 'a'}"),
+    *("{}", " {} ", '{"year": null}', '{"Title": "x"}'),
+    *('{"year": 1, "title": 5}', '{"title": 5}', '{"title": {"en": "x"}}'),
     *('{"imdb_rating": "7.5"}', '{"imdb_rating": "7,5"}', '{"imdb_rating": ""}', '{"imdb_rating": true}'),
     *('{"imdb_rating": 7}', '{"imdb_rating": 1e1}', '{"imdb_rating": 8.6, "id": "other"}', '{"id": 5}'),
     *('{"genres": "Drama"}', '{"genres": [1]}', '{"genres": [["a"]]}', '{"genres": ["b", null, "b", "a"]}'),
@@ -75,7 +79,8 @@ BODIES = [
     '{"title": "\\u041a\\n\\"\\\\ \\ud83c\\udfac", "description": "Кино", "actors_names": ["", null]}',
 ]
 BAD_ACTIONS = [
-    *(None, "", "{}", '{"index": "movies"}', '{"index": {"_index": "movies"}}', '{"index": {"_index": "movies",'),
+    *(None, "", "{}", '{"index": "movies"}', '{"index": {"_index": "movies"}}'),
+    '{"index": {"_index": "movies",',
     *('{"index": {"_index": "movies", "_id": ""}}', '{"index": {"_index": "movies", "_id": 5}}'),
     *('{"index": {"_index": "Movies", "_id": "a"}}', '{"index": {"_index": "movies", "_id": "a"}} x'),
     '[{"index": {"_index": "movies", "_id": "a"}}]',

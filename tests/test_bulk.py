@@ -57,7 +57,8 @@ def test_only_the_items_that_the_service_was_too_busy_for_are_sent_again(spark,
     def takes_one_at_a_time(body: str) -> dict:
         waiting = body.count("\n") // 2
         assert waiting, "an empty request"
-        return {"items": [{"index": {"status": 200 + waiting}}] + [{"index": {"status": 429}}] * (waiting - 1)}
+        statuses = [200 + waiting] + [429] * (waiting - 1)
+        return {"items": [{"index": {"status": status}} for status in statuses]}
 
     delivery = Delivery(takes_one_at_a_time, batch_size=3, backoff=Backoff(first_wait=0))
     outcomes = delivery.send(inputs.documents(spark, small_dir).coalesce(1)).collect()
@@ -95,7 +96,8 @@ def test_the_index_is_created_only_if_it_is_absent(monkeypatch):
     sent = answer_with(monkeypatch, URLError("starting"), HTTPError("", 404, "", None, None), b"{}", b"")
     assert [service.ensure_index(backoff=patient), service.ensure_index(backoff=patient)] == [True, False]
     assert [request.method for request in sent] == ["HEAD", "HEAD", "PUT", "HEAD"]
-    assert (sent[2].full_url, json.loads(sent[2].data)) == ("http://search.invalid/movies", index_definition())
+    assert sent[2].full_url == "http://search.invalid/movies"
+    assert json.loads(sent[2].data) == index_definition()
 
 
 def test_a_bulk_request_is_posted_as_it_is(monkeypatch):

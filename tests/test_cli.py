@@ -12,7 +12,8 @@ from tests.support import frame
 
 
 def test_load_follow_index_search_and_export(spark, small_dir, tmp_path, capsys):
-    collection, index, data = f"--collection={tmp_path}/movies", f"--index={tmp_path}/index", f"--data={small_dir}"
+    collection, index = f"--collection={tmp_path}/movies", f"--index={tmp_path}/index"
+    data = f"--data={small_dir}"
     assert main(["sync", f"--source={small_dir}", collection, f"--state={tmp_path}/sync", "--cycles=1"]) == 0
 
     frame(spark, [change(1, "f2", "2024-02-01", "Storms")], "film_change").write.parquet(f"{tmp_path}/inbox")

@@ -25,15 +25,16 @@ def test_repeated_links_collapse_and_namesakes_stay_apart(spark, small_dir):
 def test_missing_values_get_defaults_but_nothing_is_trimmed(spark, small_dir):
     documents = by_id(inputs.documents(spark, small_dir))
     bare, blank = documents["f2"], documents["f4"]
-    assert (bare["title"], bare["description"], bare["imdb_rating"], bare["genres"]) == ("Untitled", "", 0, [])
+    assert (bare["title"], bare["description"], bare["imdb_rating"]) == ("Untitled", "", 0)
+    assert bare["genres"] == bare["directors"] == bare["directors_names"] == []
     assert documents["f3"]["title"] == "Untitled"
     assert (blank["title"], blank["genres"], blank["actors"], blank["writers_names"]) == (" ", [], [], [""])
     assert "f6" not in documents
 
 
 def test_skipped_credits_are_listed_with_their_reason(spark, small_dir):
-    rejects = {(row.person_id, row.role): row.reason for row in quality.credit_rejects(spark, small_dir).collect()}
-    assert rejects == {
+    rejects = quality.credit_rejects(spark, small_dir).collect()
+    assert {(row.person_id, row.role): row.reason for row in rejects} == {
         ("p4", "actor"): "incomplete",
         ("p3", None): "incomplete",
         ("p3", "producer"): "unknown_role",

@@ -1,7 +1,8 @@
 """Sketches stay within their error bounds, and models beat their baselines on held-out films."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def documents(spark, sample_dir):
 
 
 def test_people_per_genre(spark, data_dir):
-    estimated = {(row.genre, row.role): row for row in facets.approx_people_per_genre(spark, data_dir).collect()}
+    rows = facets.approx_people_per_genre(spark, data_dir).collect()
+    estimated = {(row.genre, row.role): row for row in rows}
     exact = {(row["genre"], row["role"]): row for row in run_sql(facets_sql.EXACT_PEOPLE_PER_GENRE, data_dir)}
     assert estimated.keys() == exact.keys()
     for key, row in exact.items():
@@ -51,10 +53,11 @@ def test_frequent_terms(spark, data_dir):
 def test_lag_percentiles(spark, data_dir):
     lags = defaultdict(list)
     timed = "SELECT DISTINCT change_id, arrived_at, modified FROM film_change WHERE modified IS NOT NULL"
-    for row in run_sql(f"SELECT *, make_timestamp(epoch_us(arrived_at))::DATE AS utc_day FROM ({timed})", data_dir):
-        lags[row["utc_day"]].append((row["arrived_at"] - row["modified"]) // timedelta(microseconds=1))
+    for row in run_sql(timed, data_dir):
+        arrived = row["arrived_at"].astimezone(UTC)
+        lags[arrived.date()].append((arrived - row["modified"]) // timedelta(microseconds=1))
     reported = sync.approx_lag_percentiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in reported) == [(day, share) for day in sorted(lags) for share in (50, 90, 95, 99)]
+    assert sorted(row[:2] for row in reported) == sorted(product(lags, (50, 90, 95, 99)))
     for day, percentile, changes, lag in reported:
         assert changes == len(lags[day]) and lag in lags[day]
         assert 100 * sum(other < lag for other in lags[day]) / changes <= percentile + 0.5
@@ -70,21 +73,25 @@ def test_suggested_genres_beat_the_commonest_one_without_seeing_held_out_labels(
     assert report["accuracy"] == pytest.approx(sum(right) / len(right))
     assert report["accuracy"] > report["baseline"] + 0.3
 
-    hidden = F.when(is_held_out() & (F.size("genres") > 0), F.array(F.lit("Secret"))).otherwise(F.col("genres"))
-    assert_same_rows(records(genres.suggest(documents.withColumn("genres", hidden))[0]), records(suggestions))
+    held_out = is_held_out() & (F.size("genres") > 0)
+    hidden = F.when(held_out, F.array(F.lit("Secret"))).otherwise(F.col("genres"))
+    blind, _ = genres.suggest(documents.withColumn("genres", hidden))
+    assert_same_rows(records(blind), records(suggestions))
 
 
 def test_estimated_ratings_beat_the_mean_without_seeing_held_out_ratings(documents):
     estimates, report = ratings.estimate(documents)
     known, estimated = by_id(documents), by_id(estimates)
-    assert estimated.keys() == {key for key, row in known.items() if not 0 < row["imdb_rating"] <= 10 or key[-1] in "012"}
+    true = {key: row["imdb_rating"] for key, row in known.items()}
+    assert estimated.keys() == {key for key in true if not 0 < true[key] <= 10 or key[-1] in "012"}
     assert all(0 <= row["estimate"] <= 10 for row in estimated.values())
-    squares = [(row["estimate"] - known[key]["imdb_rating"]) ** 2 for key, row in estimated.items() if row["held_out"]]
+    squares = [(row["estimate"] - true[key]) ** 2 for key, row in estimated.items() if row["held_out"]]
     assert report["error"] == pytest.approx((sum(squares) / len(squares)) ** 0.5)
     assert report["error"] < 0.9 * report["baseline"]
 
     hidden = F.when(is_held_out() & is_rated(), 1.0).otherwise(F.col("imdb_rating"))
-    assert_same_rows(records(ratings.estimate(documents.withColumn("imdb_rating", hidden))[0]), records(estimates))
+    blind, _ = ratings.estimate(documents.withColumn("imdb_rating", hidden))
+    assert_same_rows(records(blind), records(estimates))
 
 
 @pytest.mark.parametrize(("labelled_id", "genre", "estimate"), [("f0", None, None), ("f9", "Drama", 7.0)])
@@ -105,7 +112,8 @@ def test_boosts_favour_the_field_in_which_wanted_films_match(spark, tmp_path):
     films = [film(f"wanted-{word}", "2024-01-01", word, "some other text") for word in words]
     films += [film(f"rival-{word}", "2024-01-01", "Other", f"{word} {word} {word}") for word in words]
     indexed = inputs.documents(spark, write_tables(tmp_path, film_work=films))
-    judgments = frame(spark, [(word, f"wanted-{word}") for word in words], "query_text string, wanted_id string")
+    wanted = [(word, f"wanted-{word}") for word in words]
+    judgments = frame(spark, wanted, "query_text string, wanted_id string")
 
     index = SearchIndex.build(indexed, Analyzer())
     learned = by_id(boosts.learn_boosts(index, judgments), "field")

@@ -25,7 +25,8 @@ def sparse_dir(spark, tmp_path_factory):
     credits = [(f"f{draw.randrange(120)}", f"p{draw.randrange(180)}", draw.choice(ROLES)) for _ in range(190)]
     credits += [(f"f{120 + number}", f"c{number + step}", "actor") for number in range(8) for step in (0, 1)]
     films = [film(f"f{number}", None if number < 5 else "2024-01-01") for number in range(128)]
-    return write_tables(tmp_path_factory.mktemp("sparse"), film_work=films, person=persons, person_film_work=credits)
+    folder = tmp_path_factory.mktemp("sparse")
+    return write_tables(folder, film_work=films, person=persons, person_film_work=credits)
 
 
 @pytest.fixture(params=["sparse_dir", "odd_dir", "empty_dir"])
@@ -69,7 +70,8 @@ def test_collaboration_distance(spark, data_dir):
 
     def nearest(person: str) -> tuple:
         node = ("person", person)
-        return min(((steps[node] // 2, key) for key, steps in walks.items() if node in steps), default=(None, None))
+        paths = [(steps[node] // 2, key) for key, steps in walks.items() if node in steps]
+        return min(paths, default=(None, None))
 
     expected = [(person, *nearest(person)) for person in sorted(names)]
     assert sorted(people.collaboration_distance(spark, data_dir).collect()) == expected

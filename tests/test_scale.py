@@ -2,7 +2,7 @@
 
 import random
 from itertools import accumulate
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -48,7 +48,7 @@ def as_if_large(configure, monkeypatch):
 def a_third_is_hot(spark, name: str) -> DataFrame:
     """30,000 rows with a unique ``id``, of which a third share one value in the named column."""
     value = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.format_string("v%d", F.col("id") % 1000))
-    return spark.range(0, 30_000, 1, 8).select(F.md5(F.col("id").cast("string")).alias("id"), value.alias(name))
+    return spark.range(0, 30_000, 1, 8).select(F.md5(F.col("id").cast("string")), value).toDF("id", name)
 
 
 @pytest.mark.parametrize(
@@ -67,7 +67,7 @@ def test_results_do_not_depend_on_broadcasts(spark, odd_dir, as_if_large, plan_n
 
 
 def test_a_person_with_a_third_of_the_credits_is_split_over_tasks(spark, as_if_large):
-    credits = a_third_is_hot(spark, "person_id").toDF("film_work_id", "person_id").withColumn("role", F.lit("actor"))
+    credits = a_third_is_hot(spark, "person_id").selectExpr("id AS film_work_id", "person_id", "'' AS role")
     persons = pin(credits.select("person_id", "person_id").toDF("id", "full_name").distinct())
     assert "SortMergeJoin(skew=true)" in executed_plan(persons_per_film(credits, persons))
 
@@ -138,11 +138,12 @@ def test_indexing_analyses_each_text_once_without_a_shuffle_or_python(spark, sma
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_single_search_filters_the_stored_postings_by_term(spark, small_dir):
+def test_a_single_search_filters_the_stored_postings_by_term(spark, small_dir, capsys):
     index = inputs.stored_index(inputs.documents(spark, small_dir), Analyzer()).read()
     asked = requests.request_table(spark, [requests.match("title", "camping")])
     weights = term_weights(index, asked, "request_id")
-    assert "EqualTo(term,camp)" in spark._jvm.PythonSQLUtils.explainString(weights._jdf.queryExecution(), "formatted")
+    weights.explain("formatted")
+    assert "EqualTo(term,camp)" in capsys.readouterr().out
 
 
 def test_sketches_hold_their_bounds_when_they_overflow(spark):
@@ -151,16 +152,15 @@ def test_sketches_hold_their_bounds_when_they_overflow(spark):
     (reported,) = frequent_terms(numbers.select(term.otherwise(F.hex("id")).alias("term"))).collect()
     assert reported.term == "enough" and reported.occurrences == pytest.approx(1000, abs=500)
 
-    credits = numbers.select((F.col("id") % 500).alias("id"), F.hex("id").alias("person_id"), F.lit("actor").alias("role"))
+    credits = numbers.selectExpr("id % 500 AS id", "hex(id) AS person_id", "'actor' AS role")
     (estimate,) = people_per_genre(spark.range(500).withColumn("genre", F.lit("Drama")), credits).collect()
     assert estimate.documents == 500 and estimate.people == pytest.approx(1_000_000, rel=0.03)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    def session(master: str, settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
-        return SimpleNamespace(sparkContext=context, conf=settings)
+    def session(settings: dict) -> Mock:
+        return Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf=settings)
 
-    assert workspace.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert workspace.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session("yarn", {}))
+        workspace.shared_folder(session({}))

@@ -68,7 +68,8 @@ def test_scores_follow_bm25(scores):
 def test_a_page_can_hold_all_hits(spark, index):
     table = requests.request_table(spark, [requests.match_all(2**31 - 1), requests.match_all(2)])
     pages = search(index, table).pages().select("request_id", "rank", "id", "total_hits").collect()
-    assert sorted(pages) == [(request, n, f"f{n}", 5) for request, size in [(1, 5), (2, 2)] for n in range(1, size + 1)]
+    ranked = [(rank, f"f{rank}", 5) for rank in range(1, 6)]
+    assert sorted(pages) == [(1, *hit) for hit in ranked] + [(2, *hit) for hit in ranked[:2]]
 
 
 def test_acceptance_checks_compare_with_expected_values(spark, small_dir, index):
@@ -78,7 +79,7 @@ def test_acceptance_checks_compare_with_expected_values(spark, small_dir, index)
         require(checks, {"placeholder_in_page": {"observed": 0}, "typo": {"top_id": None}})
 
 
-def test_an_updated_index_equals_a_rebuilt_one_even_after_a_stop(spark, small_dir, index, tmp_path, monkeypatch):
+def test_updating_equals_rebuilding_even_after_a_stop(spark, small_dir, index, tmp_path, monkeypatch):
     collection = inputs.loaded_sync(spark, small_dir).collection
 
     def take(*changes):

@@ -83,7 +83,7 @@ def test_a_polling_stream_keeps_running(spark, tmp_path):
     progress = Progress(str(tmp_path / "checkpoint"), "200 milliseconds")
     query = follow(spark, Submissions(intake), str(tmp_path / "inbox"), progress)
     try:
-        frame(spark, [(1, at("2024-07-01"))], "bulk_item").write.mode("append").parquet(str(tmp_path / "inbox"))
+        frame(spark, [(1, at("2024-07-01"))], "bulk_item").write.parquet(f"{tmp_path}/inbox", mode="append")
         query.processAllAvailable()
         assert query.isActive and intake.receipts.read().count() == 1
     finally:

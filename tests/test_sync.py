@@ -49,8 +49,8 @@ def test_a_first_load_reports_its_counts_and_saves_the_cursor_as_text(sync, tmp_
 
 
 def test_only_films_strictly_after_the_cursor_are_rebuilt(sync, catalog):
-    changes = change(1, "f1", "2024-01-04", "Tie"), change(2, "f2", "2024-01-05", "B"), change(3, "new", "2024-01-06")
-    cycle = sync.run_cycle(source_with(catalog, *changes))
+    tied, later = change(1, "f1", "2024-01-04", "Tie"), change(2, "f2", "2024-01-05", "B")
+    cycle = sync.run_cycle(source_with(catalog, tied, later, change(3, "new", "2024-01-06")))
     assert (cycle.inserted, cycle.replaced, cycle.documents) == (1, 1, 6)
     assert (titles(sync)["f1"], titles(sync)["f2"], sync.cursor) == ("Summer Camp", "B", at("2024-01-06"))
 
@@ -113,7 +113,8 @@ def test_the_cursor_waits_for_the_search_service(spark, catalog, tmp_path):
 
 def test_a_rename_rebuilds_only_its_films_and_keeps_their_newer_fields(spark, sync, catalog):
     sync.run_cycle(source_with(catalog, change(1, "f1", "2024-02-01", "Second")))
-    facts = decided_facts(frame(spark, [edit(1, "rename_person", person_id="p1", new_name="D. Camp")], "catalog_edit"))
+    rename = edit(1, "rename_person", person_id="p1", new_name="D. Camp")
+    facts = decided_facts(frame(spark, [rename], "catalog_edit"))
     rebuilt = by_id(refresh_touched(sync.collection, apply_facts(catalog, facts), facts))
     assert list(rebuilt) == ["f1"]
     assert (rebuilt["f1"]["title"], rebuilt["f1"]["actors_names"]) == ("Second", ["D. Camp", "Dravo Camp"])

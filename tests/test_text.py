@@ -11,6 +11,7 @@ from reeldex.functions.analyzer import POSSESSIVE_FIRST_STEPS, Analyzer, term_co
 from reeldex.functions.edit_distance import edit_distance, indexed_term_keys, one_edit_keys, query_term_keys
 from reeldex.operators.segments import word_segments
 from reeldex.plans import inputs, text, text_sql
+from reeldex.schema import PROSE_FIELDS
 from tests.brute_force import alignment_distance
 from tests.small_catalog import film
 from tests.support import assert_same_rows, by_id, frame, records, run_sql, write_tables
@@ -60,13 +61,15 @@ def test_both_forms_of_the_stemmers_agree_on_stacked_endings(spark, tmp_path):
     draw = random.Random(5)
     english = [*stemming.DOUBLE_SUFFIXES, *stemming.DERIVING_SUFFIXES, *stemming.LAST_SUFFIXES.split()]
     english += "s es ies sses ed eed ing y e l ll ion sion at bl iz 's".split() * 3
-    classes = [*stemming.GERUND, *stemming.VERBAL_ADJECTIVE, *stemming.VERB, stemming.ADJECTIVE, stemming.NOUN]
-    russian = " ".join(classes + [stemming.REFLEXIVE, stemming.DERIVATIONAL, stemming.SUPERLATIVE] * 8).split()
+    classes = [*stemming.GERUND, *stemming.VERBAL_ADJECTIVE, *stemming.VERB, stemming.ADJECTIVE]
+    classes += [stemming.NOUN, *[stemming.REFLEXIVE, stemming.DERIVATIONAL, stemming.SUPERLATIVE] * 8]
+    languages = [("aeoyybtlswxz1é", english), ("аяиоёнтлсь", " ".join(classes).split())]
 
     def invent(letters: str, endings: list[str]) -> str:
-        return "".join(draw.choices(letters, k=draw.randrange(6)) + draw.choices(endings, k=draw.randrange(4)))
+        stem = draw.choices(letters, k=draw.randrange(6))
+        return "".join(stem + draw.choices(endings, k=draw.randrange(4)))
 
-    words = [invent(*language) for language in [("aeoyybtlswxz1é", english), ("аяиоёнтлсь", russian)] * 20_000]
+    words = [invent(*language) for language in languages * 20_000]
     data_dir = write_tables(tmp_path, film_work=[film("f", "2024-01-01", None, " ".join(words))])
     for plan, statement in [
         (text.stem_english_vocabulary, text_sql.STEM_ENGLISH_VOCABULARY),
@@ -123,7 +126,8 @@ def test_lookup_keys_miss_no_term_within_the_budget(spark):
     def mistype(word: str) -> str:
         place = draw.randrange(len(word))
         head, tail, letter = word[:place], word[place:], draw.choice(letters)
-        return head + draw.choice([tail[1:], letter + tail, tail + letter, letter + tail[1:], tail[1::-1] + tail[2:]])
+        swapped = tail[1::-1] + tail[2:]
+        return head + draw.choice([tail[1:], letter + tail, tail + letter, letter + tail[1:], swapped])
 
     queries = ["".join(draw.choices(letters, k=length)) for length in [*range(3, 20), 300] * 150]
     pairs = [(query, mistype(query) if len(query) < 6 else mistype(mistype(query))) for query in queries]
@@ -143,7 +147,8 @@ def test_unicode_word_boundaries(spark):
         "צה\"ל ג' ": ['צה"ל', "ג'"],
         "x" * 300: ["x" * 255, "x" * 45],
     }
-    texts = frame(spark, [(value, "title", value) for value in [*expected, None]], "id string, field string, text string")
+    rows = [(value, "title", value) for value in [*expected, None]]
+    texts = frame(spark, rows, "id string, field string, text string")
     segments = word_segments(texts).orderBy("position").collect()
     assert {value: [row.token for row in segments if row.id == value] for value in expected} == expected
     types = {row.token: row.token_type for row in segments}
@@ -159,7 +164,7 @@ def test_unicode_word_boundaries(spark):
 
 def test_segments_and_the_gaps_between_them_make_up_each_text(spark, odd_dir):
     documents = by_id(inputs.bare_documents(spark, odd_dir))
-    left_over = {(key, field): list(row[field]) for key, row in documents.items() for field in ("title", "description")}
+    left_over = {(key, field): list(row[field]) for key, row in documents.items() for field in PROSE_FIELDS}
     for row in text.unicode_word_segments(spark, odd_dir).collect():
         characters = left_over[row.id, row.field]
         assert "".join(characters[row.start_offset : row.end_offset]) == row.token
