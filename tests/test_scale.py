@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -164,3 +165,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert workspace.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session({}))
+
+
+def test_pinned_rows_live_in_the_shared_folder_and_in_no_executor(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*/part-*"))
+    pinned = pin(spark.range(0, 10, 1, 3))
+    assert len(set(folder.glob("*/rdd-*/part-*")) - before) == 3
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert pinned.count() == 10
