@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # A longer segment is cut into pieces of this many characters.
 MAX_TOKEN_LENGTH = 255
@@ -57,30 +59,34 @@ _SEGMENT = (
     rf"|(?P<hiragana>\p{{Script=Hiragana}}{_ATTACHED})"
     f"|{_CONNECTOR}+(*SKIP)(*FAIL)"
 )
-_HAS_LETTER = _one_of("ALetter", "Hebrew_Letter", "Katakana")
+# The type of a word is the first of these patterns that matches all of it.
+_WORD_TYPES = {
+    "katakana": f"{_one_of('Katakana')}+",
+    "hangul": rf"(?:\p{{Script=Hangul}}{_ATTACHED})+",
+    "number": r"[^\p{WB=ALetter}\p{WB=Hebrew_Letter}\p{WB=Katakana}]+",
+}
 
 
 def word_segments(texts: DataFrame) -> DataFrame:
     """Split rows of ``id, field, text`` into tokens, in ``SEGMENT_SCHEMA``.
 
     Tokens keep their case. ``position`` counts from 1 and the offsets count code points from 0.
-    ``token_type`` is word, number, emoji, ideograph, hiragana or southeast_asian.
+    ``token_type`` is word, number, katakana, hangul, hiragana, ideograph, southeast_asian or emoji.
     """
+    schema = to_arrow_schema(StructType.fromDDL(SEGMENT_SCHEMA))
 
+    # Defined in here so that it travels with the task, and executors need not have this package.
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, has_letter = regex.compile(_SEGMENT), regex.compile(_HAS_LETTER)
+        segment = regex.compile(_SEGMENT)
+        word_type = regex.compile("|".join(f"(?P<{name}>{whole})" for name, whole in _WORD_TYPES.items()))
 
         def pieces(text: str) -> Iterator[tuple[str, str, int, int]]:
             for found in segment.finditer(text):
-                kind = found.lastgroup
-                if kind == "word" and not has_letter.search(found[0]):
-                    kind = "number"
+                special = found.lastgroup == "word" and word_type.fullmatch(found[0])
                 for start in range(*found.span(), MAX_TOKEN_LENGTH):
                     end = min(start + MAX_TOKEN_LENGTH, found.end())
-                    yield text[start:end], kind, start, end
+                    yield text[start:end], (special or found).lastgroup, start, end
 
-        types = [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int32(), pa.int32()]
-        names = [column.split()[0] for column in SEGMENT_SCHEMA.split(",")]
         for batch in batches:
             found_rows = [
                 (row, position, *piece)
@@ -88,8 +94,8 @@ def word_segments(texts: DataFrame) -> DataFrame:
                 for position, piece in enumerate(pieces(text or ""), start=1)
             ]
             if found_rows:
-                owners, *columns = map(pa.array, zip(*found_rows), types)
-                keys = batch.select(["id", "field"]).take(owners).columns
-                yield pa.RecordBatch.from_arrays([*keys, *columns], names)
+                owners, *columns = zip(*found_rows)
+                keys = batch.select(["id", "field"]).take(list(owners)).columns
+                yield pa.record_batch([*keys, *columns], schema=schema)
 
     return texts.select("id", "field", "text").mapInArrow(split, SEGMENT_SCHEMA)

@@ -48,7 +48,7 @@ class LiveDictionary:
         self.texts = Collection.create(spark, f"{folder}/texts", _TEXTS_SCHEMA)
         if not self.texts.has_step(_FIRST_STEP):
             texts = _texts(as_versions(films))
-            self._count(_signed(texts, 1), _FIRST_STEP)
+            self.terms.add(dictionary_of(self._postings(texts)), _FIRST_STEP)
             self.texts.upsert(texts, _FIRST_STEP)
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
@@ -61,27 +61,22 @@ class LiveDictionary:
         stored = pin(stored)
         winners = pin(newer_than_stored(versions, stored))
         replaced = stored.join(winners.select("id"), "id", "left_semi")
-        self._count(_signed(winners, 1).union(_signed(replaced, -1)), step)
+        taken_back = self._postings(replaced).withColumn("tf", -F.col("tf"))
+        self.terms.add(dictionary_of(self._postings(winners).union(taken_back)), step)
         self.texts.upsert(winners, step)
 
     def read(self) -> DataFrame:
         """Every ``field`` and ``term`` that some film holds, with ``df`` and ``occurrences``."""
         return self.terms.read().where("df > 0")
 
-    def _count(self, texts: DataFrame, step: int) -> None:
-        postings = build_postings(texts, self.analyzer, PROSE_FIELDS)
-        self.terms.add(dictionary_of(postings.withColumn("tf", F.col("id.sign") * F.col("tf"))), step)
+    def _postings(self, texts: DataFrame) -> DataFrame:
+        return build_postings(texts, self.analyzer, PROSE_FIELDS)
 
 
 def _texts(versions: DataFrame) -> DataFrame:
     return with_defaults(versions).select("id", *PROSE_FIELDS, *VERSION_FIELDS)
 
 
-def _signed(texts: DataFrame, sign: int) -> DataFrame:
-    """Mark in each id whether the version comes or goes, so both are analysed in one pass."""
-    return texts.select(F.struct("id", F.lit(sign).alias("sign")).alias("id"), *PROSE_FIELDS)
-
-
 class LiveGenreFacet:
     """Documents per genre name while genre links are added and removed and genres are renamed."""
 

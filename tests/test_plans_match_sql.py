@@ -1,14 +1,25 @@
 """Every plan that has an SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reeldex.cli import available_plans
 from tests.support import assert_matches_sql, statement_of
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons on odd rows, run a few at a time: on so few rows one keeps no core busy."""
+    selected = [item for item in request.session.items if item.function is test_on_odd_rows]
+    names = [item.callspec.params["plan_name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(assert_matches_sql, spark, name, odd_dir) for name in names}
+
+
 @pytest.mark.parametrize("plan_name", [name for name in available_plans() if statement_of(name)])
-def test_on_odd_rows(spark, odd_dir, plan_name):
-    assert_matches_sql(spark, plan_name, odd_dir)
+def test_on_odd_rows(comparisons, plan_name):
+    comparisons[plan_name].result()
 
 
 @pytest.mark.parametrize(

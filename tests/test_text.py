@@ -151,15 +151,17 @@ def test_unicode_word_boundaries(spark):
     texts = frame(spark, rows, "id string, field string, text string")
     segments = word_segments(texts).orderBy("position").collect()
     assert {value: [row.token for row in segments if row.id == value] for value in expected} == expected
-    types = {row.token: row.token_type for row in segments}
-    assert [types[token] for token in ("S02E05", "1,000.5", "夜", "の", "ภาษาไทย", family)] == [
-        "word",
-        "number",
-        "ideograph",
-        "hiragana",
-        "southeast_asian",
-        "emoji",
-    ]
+    examples = {
+        "S02E05": "word",
+        "1,000.5": "number",
+        "カタカナ": "katakana",
+        "한국어": "hangul",
+        "の": "hiragana",
+        "夜": "ideograph",
+        "ภาษาไทย": "southeast_asian",
+        family: "emoji",
+    }
+    assert {row.token: row.token_type for row in segments if row.token in examples} == examples
 
 
 def test_segments_and_the_gaps_between_them_make_up_each_text(spark, odd_dir):
