@@ -47,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reeldex").setLevel(logging.INFO)
+    if arguments.conf:
+        get_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
     return arguments.command(arguments) or 0
 
 
@@ -189,6 +191,7 @@ def _json_file(path: str) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reeldex", description=__doc__)
+    parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Arguments], int | None], *locations: str) -> Callable[..., object]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeldex.learning.holdout import distinct_words, is_held_out
 from reeldex.operators.ranking import top_per_group
-from reeldex.workspace import pin, pin_and_measure, pin_for_join, spread_small_input
+from reeldex.workspace import pin_and_measure, pin_for_join, pin_with_keys, spread_small_input
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +41,12 @@ def suggest(documents: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
         training=F.count_if("training"),
     )
     training, unknown = examples.where("training"), examples.where(~F.col("training"))
-    shares = pin(
-        training.select(F.explode("genres").alias("genre"))
-        .groupBy("genre")
-        .agg((F.count("*") / (measured["training"] + 1)).alias("share"))
-    )
+    share = (F.count("*") / (measured["training"] + 1)).alias("share")
+    labels = training.select(F.explode("genres").alias("genre"))
+    shares, shares_for_join = pin_with_keys(labels.groupBy("genre").agg(share), "genre", "share")
     commonest = shares.orderBy(F.desc("share"), "genre").limit(1)
     fallback = commonest.withColumns({"word": F.lit(_NO_WORD), "evidence": F.lit(0.0)})
-    best = _best_genres(unknown, _evidence(training, shares).unionByName(fallback))
+    best = _best_genres(unknown, _evidence(training, shares_for_join).unionByName(fallback))
 
     def share_right(genre: str) -> Column:
         right = F.coalesce(F.array_contains("genres", F.col(genre)), F.lit(False))

@@ -28,6 +28,16 @@ from reeldex.sources.catalog import Catalog
 from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, size_in_bytes
 
 
+def films_with_links(films: DataFrame, links: DataFrame) -> DataFrame:
+    """Every film's ``id`` with each of its links, or with nulls if it has none.
+
+    This is a left join in two halves, because Spark cannot split a hot key on the optional side.
+    """
+    ids, links = films.select("id"), links.withColumnRenamed("film_work_id", "id")
+    unlinked = ids.join(links.select("id").distinct(), "id", "left_anti")
+    return links.join(ids, "id", "left_semi").unionByName(unlinked, allowMissingColumns=True)
+
+
 def genre_names(links: DataFrame, genres: DataFrame, how: str = "inner") -> DataFrame:
     """Genre links as the film's ``id`` and the ``genre`` name; ``left`` keeps dangling links."""
     names = genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))

@@ -16,6 +16,7 @@ from reeldex.workspace import (
     observed,
     pin,
     pin_and_measure,
+    pin_for_join,
     pin_with_keys,
     save_table,
     size_in_bytes,
@@ -84,5 +85,9 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, levels)
         marked = pin(memberships.join(broadcast_if_small(frontier, measured["size"]), "member", "left"))
         memberships = marked.where(F.col("nearest").isNull()).drop("nearest")
-        entered = marked.dropna(subset="nearest").groupBy("group").agg(F.min("nearest").alias("nearest"))
-        found = memberships.join(entered, "group").groupBy("member").agg(F.min("nearest").alias("nearest"))
+        entered = pin_for_join(_nearest_per(marked.dropna(subset="nearest"), "group"))
+        found = _nearest_per(memberships.join(entered, "group"), "member")
+
+
+def _nearest_per(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("nearest").alias("nearest"))

@@ -179,8 +179,7 @@ def first_page_by_title(spark: SparkSession, data_dir: str, size: int = DEFAULT_
 
 
 def _films_with_links(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    links = read_table(spark, data_dir, table).withColumnRenamed("film_work_id", "id")
-    return film_rows(spark, data_dir).select("id").join(links, "id", "left")
+    return documents.films_with_links(film_rows(spark, data_dir), read_table(spark, data_dir, table))
 
 
 def _profile(table: DataFrame, name: str) -> DataFrame:

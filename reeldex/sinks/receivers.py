@@ -14,6 +14,8 @@ from reeldex.functions.analyzer import DEFAULT_STEPS
 from reeldex.retry import Backoff
 from reeldex.schema import COLLECTION_NAME, DOCUMENT, KEYWORD_FIELDS, TEXT_FIELDS
 
+_WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+
 _ANALYZER_NAME = "ru_en"
 
 # The service's built-in token filters that do what the steps of the analysis chain do.
@@ -54,6 +56,14 @@ def _mapping(path: str, data_type: DataType) -> dict[str, Any]:
     return {"type": "text", "analyzer": _ANALYZER_NAME, **unanalysed}
 
 
+class RequestRefused(RuntimeError):
+    """The service turned a request down, so sending it again would not help."""
+
+    def __init__(self, status: int, detail: str) -> None:
+        super().__init__(status, detail)
+        self.status = status
+
+
 @dataclass(frozen=True)
 class SearchService:
     """A search service's HTTP interface. ``headers`` can carry its authorization."""
@@ -73,8 +83,8 @@ class SearchService:
             try:
                 self._request("HEAD", name)
                 return False
-            except HTTPError as error:
-                if error.code != HTTPStatus.NOT_FOUND:
+            except RequestRefused as refusal:
+                if refusal.status != HTTPStatus.NOT_FOUND:
                     raise
             self._request("PUT", name, json.dumps(index_definition()))
             return True
@@ -87,8 +97,13 @@ class SearchService:
         headers = {"Content-Type": content_type, **self.headers}
         address = f"{self.url.rstrip('/')}/{path}"
         request = Request(address, body.encode() or None, headers, method=method)
-        with urlopen(request, timeout=self.timeout_seconds) as response:
-            return response.read()
+        try:
+            with urlopen(request, timeout=self.timeout_seconds) as response:
+                return response.read()
+        except HTTPError as error:
+            if error.code >= HTTPStatus.INTERNAL_SERVER_ERROR or error.code in _WORTH_RETRYING:
+                raise
+            raise RequestRefused(error.code, error.read().decode(errors="replace")) from error
 
 
 class DryRunReceiver:

@@ -13,7 +13,7 @@ from reeldex.plans import bulk, inputs
 from reeldex.retry import Backoff
 from reeldex.sinks.bulk_files import write_bulk_files
 from reeldex.sinks.delivery import Delivery
-from reeldex.sinks.receivers import SearchService, index_definition
+from reeldex.sinks.receivers import RequestRefused, SearchService, index_definition
 from reeldex.sources.bulk_files import read_bulk_files
 from reeldex.sources.tables import read_table
 from tests.support import assert_same_rows, by_id, frame, records
@@ -100,6 +100,12 @@ def test_the_index_is_created_only_if_it_is_absent(monkeypatch):
     assert json.loads(sent[2].data) == index_definition()
 
 
+def test_a_refusal_is_not_retried_but_an_outage_is(monkeypatch):
+    answer_with(monkeypatch, *(HTTPError("", code, "", None, io.BytesIO(b"why")) for code in (503, 429, 401)))
+    with pytest.raises(RequestRefused, match="401.*why"):
+        SearchService("http://search.invalid").ensure_index(backoff=Backoff(first_wait=0))
+
+
 def test_a_bulk_request_is_posted_as_it_is(monkeypatch):
     sent = answer_with(monkeypatch, b'{"items": []}')
     assert SearchService("http://search.invalid", {"X-Team": "films"})("ё\n") == {"items": []}
