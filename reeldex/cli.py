@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeldex import plans
 from reeldex.jobs import acceptance
 from reeldex.jobs.intake import Intake
+from reeldex.jobs.publish import publish_new
 from reeldex.jobs.sync import POLL_SECONDS, Sync
 from reeldex.schema import DOCUMENT_FIELDS, ROOT_FIELDS
 from reeldex.search import matching, requests
@@ -71,18 +72,22 @@ def _is_plan(function: Callable) -> bool:
 
 def _sync(arguments: Arguments) -> int:
     """Poll a source for changed films and upsert their documents."""
-    spark, delivery = get_session(), None
-    if arguments.search_url:
-        service = SearchService(arguments.search_url, arguments.search_headers)
-        service.ensure_index()
-        delivery = Delivery(service)
-    lookback = timedelta(seconds=arguments.lookback)
-    sync = Sync(spark, arguments.collection, arguments.state, lookback, delivery)
-    source = _source(spark, arguments)
-    if arguments.reload:
-        sync.run_cycle(source, reload=True)
-        return 0
-    return 1 if sync.serve(islice(repeat(source), arguments.cycles), arguments.pause) else 0
+    spark = get_session()
+    delivery = _delivery(arguments) if arguments.search_url else None
+    sync = Sync(spark, arguments.collection, arguments.state, timedelta(seconds=arguments.lookback), delivery)
+    sources = islice(repeat(_source(spark, arguments)), arguments.cycles)
+    return 1 if sync.serve(sources, arguments.pause, arguments.reload) else 0
+
+
+def _deliver(arguments: Arguments) -> None:
+    """Send the documents written since the last delivery to a search service."""
+    publish_new(Collection(get_session(), arguments.collection), _delivery(arguments), arguments.state)
+
+
+def _delivery(arguments: Arguments) -> Delivery:
+    service = SearchService(arguments.search_url, arguments.search_headers)
+    service.ensure_index()
+    return Delivery(service)
 
 
 def _source(spark: SparkSession, arguments: Arguments) -> Source:
@@ -181,6 +186,7 @@ _LOCATIONS = {
     "index": "where the search index is stored",
     "inbox": "the folder in which feed files appear",
     "target": "the collection or folder that the job keeps current",
+    "search-url": "the address of a search service",
     "output": "a new folder for the result",
 }
 
@@ -207,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--cycles", type=int, help="stop after this many cycles instead of polling for ever")
     option("--pause", type=float, default=POLL_SECONDS, help="seconds between cycles")
     option("--lookback", type=float, default=0, help="seconds to read behind the cursor")
-    option("--reload", action="store_true", help="rebuild every film once, ignoring the cursor")
+    option("--reload", action="store_true", help="ignore the cursor and rebuild every film in each cycle")
     option("--readers", type=int, default=Database.readers, help="database connections per table")
     option("--jdbc-options", **json_file, help="JSON with JDBC options such as user and password")
     option("--search-url", help="also deliver the documents to the search service at this address")
@@ -230,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--actor", default=acceptance.SAMPLE_ACTOR, help="the name for the nested search")
     option("--expect", **json_file, help='JSON such as {"all_documents": {"observed": 999}}')
 
+    option = command(_deliver, "collection", "state", "search-url")
+    option("--search-headers", **json_file, help="JSON with HTTP headers for that service")
+
     command(_export, "collection", "output")
     command(_compact, "collection")
     command(_plans)

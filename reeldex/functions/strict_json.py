@@ -4,6 +4,8 @@
 keeps every key and the JSON type of every value, which is what validation needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
@@ -61,7 +63,7 @@ def has_undeclared_key(value: Column, declared: DataType) -> Column:
     elif isinstance(declared, StructType):
         found = F.exists(
             F.map_entries(as_object(value)),
-            lambda entry: _judge_entry(entry, declared, has_undeclared_key, undeclared=True),
+            lambda entry: _check_entry(entry, declared, has_undeclared_key, undeclared=True),
         )
     else:
         return F.lit(False)
@@ -76,7 +78,7 @@ def has_wrong_type(value: Column, declared: DataType) -> Column:
     if isinstance(declared, StructType):
         wrong = F.exists(
             F.map_entries(as_object(value)),
-            lambda entry: _judge_entry(entry, declared, has_wrong_type, undeclared=False),
+            lambda entry: _check_entry(entry, declared, has_wrong_type, undeclared=False),
         )
     elif isinstance(declared, ArrayType):
         wrong = F.exists(
@@ -92,13 +94,15 @@ def has_wrong_type(value: Column, declared: DataType) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value) & F.coalesce(wrong, F.lit(True))
 
 
-def _judge_entry(entry: Column, declared: StructType, judge, undeclared: bool) -> Column:
-    """Apply ``judge`` to one key and value of an object, under the type declared for that key."""
+def _check_entry(
+    entry: Column, declared: StructType, check: Callable[[Column, DataType], Column], undeclared: bool
+) -> Column:
+    """Apply ``check`` to one key and value of an object, under the type declared for that key."""
     names_by_type: dict[DataType, list[str]] = {}
     for field in declared:
         names_by_type.setdefault(field.dataType, []).append(field.name)
     verdicts = (
-        F.when(entry["key"].isin(names), judge(entry["value"], data_type))
+        F.when(entry["key"].isin(names), check(entry["value"], data_type))
         for data_type, names in names_by_type.items()
     )
     return F.coalesce(*verdicts, F.lit(undeclared))

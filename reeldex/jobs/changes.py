@@ -1,14 +1,14 @@
 """Changes that a cursor on the films would miss: late versions, renames and link edits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import touched_films
-from reeldex.operators.versions import new_or_changed, newer_than_stored, newest_versions
-from reeldex.schema import DOCUMENT_FIELDS, VERSION_FIELDS
+from reeldex.operators.versions import newer_than_stored, newest_versions
+from reeldex.schema import DOCUMENT_FIELDS, PROSE_FIELDS, VERSION_FIELDS
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
-from reeldex.workspace import pin
 
 
 def upsert_newer(collection: Collection, catalog: Catalog, changes: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def refresh_touched(collection: Collection, edited: Catalog, facts: DataFrame) -
     stored document, so a refresh adds no film and never takes one back to an older version.
     """
     _, stored = collection.pair_with_stored(touched_films(edited, facts))
-    stored = pin(stored)
-    films = stored.select("id", "title", "description", stored.imdb_rating.alias("rating"), *VERSION_FIELDS)
-    touched = narrow_to_films(edited.with_films(films))
+    content = F.struct(*DOCUMENT_FIELDS)
+    own_fields = ["id", *PROSE_FIELDS, F.col("imdb_rating").alias("rating"), *VERSION_FIELDS]
+    touched = narrow_to_films(edited.with_films(stored.select(*own_fields, content.alias("before"))))
     if touched is None:
-        return stored
-    return collection.upsert(new_or_changed(build_documents(touched), stored, DOCUMENT_FIELDS))
+        return stored.limit(0)
+    rebuilt = build_documents(touched, "before")
+    return collection.upsert(rebuilt.where(content != F.col("before")).drop("before"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.operators.extract import (
@@ -41,7 +41,7 @@ def load(transformed: TransformedExtract, collection_path: str) -> DataFrame:
     collection = Collection.create(documents.sparkSession, collection_path, documents.schema)
     written = collection.upsert(latest_per_key(documents, ["id"], ["row_id"]))
 
-    def counted(name: str):
+    def counted(name: str) -> Column:
         return F.lit(counts[name]).cast("long").alias(name)
 
     return written.agg(

@@ -22,3 +22,9 @@ def publish(documents: DataFrame, delivery: Delivery, outcomes_path: str) -> int
     level = logging.INFO if accepted == sent else logging.WARNING
     log.log(level, "Loaded %d of %d documents; outcomes are in %s", accepted, sent, outcomes_path)
     return accepted
+
+
+def publish_new(collection: Collection, delivery: Delivery, state_path: str) -> None:
+    """Send what any job has written to a collection since the last call; at first, everything."""
+    outcomes_path = f"{state_path}/deliveries"
+    collection.hand_on(f"{state_path}/bookmark", lambda written: publish(written, delivery, outcomes_path))

@@ -99,7 +99,9 @@ class Sync:
         self._record(cycle)
         return cycle
 
-    def serve(self, sources: Iterable[Source], pause_seconds: float = POLL_SECONDS) -> int:
+    def serve(
+        self, sources: Iterable[Source], pause_seconds: float = POLL_SECONDS, reload: bool = False
+    ) -> int:
         """Run one cycle per given source, and return how many of them failed.
 
         Pass ``itertools.repeat(source)`` to poll for ever. A failed cycle is logged, and the next
@@ -110,7 +112,7 @@ class Sync:
             if number:
                 sleep(pause_seconds)
             try:
-                self.run_cycle(source)
+                self.run_cycle(source, reload)
             except Exception:
                 log.exception("The cycle failed and left the cursor where it was")
                 failed += 1

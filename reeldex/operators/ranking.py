@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeldex.workspace import pin, pin_for_join
@@ -90,5 +90,5 @@ def _carried_in(ranges: DataFrame, total: Column, combine: Callable[[int, int],
     return table[F.least(F.col("_range"), F.lit(len(carried) - 1))]
 
 
-def _earlier_in_range():
+def _earlier_in_range() -> WindowSpec:
     return Window.partitionBy("_range").orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1)

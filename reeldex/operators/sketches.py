@@ -11,7 +11,9 @@ from reeldex.functions.times import utc_date
 # 2**14 HyperLogLog registers give a standard error below 1%.
 _REGISTER_BITS = 14
 # The rank of an estimated percentile is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
+# The sketches of all input tasks are first merged in this many groups, so no task takes them all.
+_MERGE_GROUPS = 512
 
 
 def people_per_genre(genres: DataFrame, credits: DataFrame) -> DataFrame:
@@ -41,9 +43,15 @@ def frequent_terms(terms: DataFrame, share: float = 0.001) -> DataFrame:
     # The sketch's error stays below 3.5 / tracked of all rows.
     tracked = math.ceil(3.5 / (0.25 * share))
     at_most = math.ceil(1 / (0.5 * share))
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(at_most), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(at_most))
     return (
-        terms.agg(top.alias("top"), F.count("*").alias("total_terms"))
+        terms.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("terms"))
+        # Without a group, Spark would also try to merge the sketches of a task that has none.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("terms").alias("total_terms"))
         .select(F.inline("top").alias("term", "occurrences"), "total_terms")
         .where(F.col("occurrences") >= reported_from * F.col("total_terms"))
     )

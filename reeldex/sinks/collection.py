@@ -5,7 +5,7 @@ only committed folders, so a failed write leaves no trace and an upsert costs as
 whatever the size of the collection. Nothing is ever overwritten or deleted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -110,6 +110,17 @@ class Collection:
         in_range = self.read().where(F.col(key[0]).between(seen["low"], seen["high"]))
         return pinned, in_range.join(broadcast_if_small(pinned.select(*key), seen["size"]), key, "left_semi")
 
+    def hand_on(self, bookmark_path: str, take: Callable[[DataFrame], object]) -> None:
+        """Call ``take`` with the live rows written since the last call with this bookmark, if any.
+
+        The bookmark moves afterwards, so after a failure ``take`` gets those rows again.
+        """
+        bookmark = Journal(self.spark, bookmark_path)
+        done, batches = (bookmark.last() or {"batches": 0})["batches"], self.batches
+        if batches > done:
+            take(self.read_with_batches().where(F.col("batch_no") >= done).drop("batch_no"))
+            bookmark.append(batches, {"batches": batches})
+
     def history(self) -> DataFrame:
         """Every stored row, live or replaced, with the ``batch_no`` that wrote it."""
         state = self._state()

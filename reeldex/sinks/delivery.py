@@ -50,7 +50,7 @@ class Delivery:
         return pairs.mapInArrow(_sender(self.receiver, self.batch_size, self.backoff), OUTCOME_SCHEMA)
 
 
-def _sender(receiver: Receiver, batch_size: int, backoff: Backoff):
+def _sender(receiver: Receiver, batch_size: int, backoff: Backoff) -> Callable:
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         items = (item for batch in batches for item in batch.to_pylist())

@@ -8,12 +8,14 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from reeldex.jobs.intake import Intake
+from reeldex.jobs.publish import publish_new
 from reeldex.operators.validation import judge_items
 from reeldex.plans import bulk, inputs
 from reeldex.retry import Backoff
 from reeldex.sinks.bulk_files import write_bulk_files
+from reeldex.sinks.collection import Collection
 from reeldex.sinks.delivery import Delivery
-from reeldex.sinks.receivers import RequestRefused, SearchService, index_definition
+from reeldex.sinks.receivers import DryRunReceiver, RequestRefused, SearchService, index_definition
 from reeldex.sources.bulk_files import read_bulk_files
 from reeldex.sources.tables import read_table
 from tests.support import assert_same_rows, by_id, frame, records
@@ -65,6 +67,22 @@ def test_only_the_items_that_the_service_was_too_busy_for_are_sent_again(spark,
     assert [row.status for row in outcomes] == [203, 202, 201, 202, 201]
 
 
+def test_a_delivery_takes_up_where_the_last_good_one_ended(spark, small_dir, tmp_path):
+    collection = inputs.loaded_sync(spark, small_dir).collection
+
+    def deliver(attempts: int = 2) -> None:
+        publish_new(collection, Delivery(DryRunReceiver(), backoff=Backoff(attempts, 0)), str(tmp_path))
+
+    deliver()
+    collection.upsert(collection.read().where("id = 'f2'"))
+    with pytest.raises(Exception, match="drops every first attempt"):
+        deliver(attempts=1)
+    deliver()
+    deliver()
+    sent = Collection(spark, f"{tmp_path}/deliveries").history().collect()
+    assert sorted(row.id for row in sent) == ["f1", "f2", "f2", "f3", "f4", "f5"]
+
+
 def test_waits_grow_up_to_a_ceiling(monkeypatch):
     waits = []
     monkeypatch.setattr("reeldex.retry.sleep", waits.append)

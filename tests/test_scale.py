@@ -147,7 +147,7 @@ def test_a_single_search_filters_the_stored_postings_by_term(spark, small_dir, c
     assert "EqualTo(term,camp)" in capsys.readouterr().out
 
 
-def test_sketches_hold_their_bounds_when_they_overflow(spark):
+def test_sketches_hold_their_bounds_when_they_overflow(spark, as_if_large):
     numbers = spark.range(0, 1_000_000, 1, 8)
     term = F.when(F.col("id") % 1000 == 0, "enough").when(F.col("id") % 2100 == 1, "too few")
     (reported,) = frequent_terms(numbers.select(term.otherwise(F.hex("id")).alias("term"))).collect()
