@@ -15,9 +15,10 @@ from reeldex.plans.inputs_sql import (
 def _selected(cycle_of: str = "cycle", lookback_micros: int = 0) -> str:
     """The versions that are later than the cursor, less a lookback, when they are first seen."""
     return f"""(
-    SELECT * FROM {VERSIONS} WHERE modified IS NOT NULL
-    QUALIFY coalesce(epoch_us(modified) + {lookback_micros} > max(epoch_us(modified)) OVER (
-        ORDER BY {cycle_of} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""
+    WITH seen AS (SELECT *, {cycle_of} AS seen_in FROM {VERSIONS} WHERE modified IS NOT NULL)
+    SELECT * FROM seen v
+    WHERE coalesce(epoch_us(modified) + {lookback_micros}
+        > (SELECT max(epoch_us(e.modified)) FROM seen e WHERE e.seen_in < v.seen_in), true))"""
 
 
 SYNC_ONCE = f"SELECT * FROM {documents_of('film_work', 'modified')} WHERE modified > {CURSOR}"
@@ -93,13 +94,14 @@ FROM {CURSORS} LEFT JOIN film_work f ON epoch_us(f.modified) > micros
 GROUP BY job_name, valid, micros"""
 
 MISSED_CHANGES = """
+WITH polled AS (SELECT *, floor(epoch_us(arrived_at) / 60e6) AS poll FROM film_change)
 SELECT change_id, id, modified, cursor_at,
     CASE WHEN modified IS NULL THEN 'no_time' WHEN modified = cursor_at THEN 'tie' ELSE 'late' END
         AS reason,
     epoch_us(cursor_at) - epoch_us(modified) AS behind_micros
 FROM (SELECT DISTINCT change_id, id, modified,
-          greatest((SELECT max(modified) FROM film_work), max(modified) OVER (
-              ORDER BY floor(epoch_us(arrived_at) / 60e6)
-              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS cursor_at
-      FROM film_change)
+          greatest(
+              (SELECT max(modified) FROM film_work),
+              (SELECT max(e.modified) FROM polled e WHERE e.poll < c.poll)) AS cursor_at
+      FROM polled c)
 WHERE modified IS NULL OR modified <= cursor_at"""
