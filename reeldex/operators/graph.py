@@ -4,23 +4,14 @@ Neighbourhoods are only ever reduced by partial aggregates, so a node with a thi
 costs no more than any others with as many edges.
 """
 
+from collections import deque
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.workspace import (
-    broadcast_if_small,
-    new_folder,
-    observed,
-    pin,
-    pin_and_measure,
-    pin_for_join,
-    pin_with_keys,
-    save_table,
-    size_in_bytes,
-)
+from reeldex.workspace import new_folder, observed, pin_for_join, pin_with_keys, save_table
 
 _HOPS_PER_STEP = 3
 
@@ -73,20 +64,22 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search over rows of ``member, group``; sharing a group is one step.
 
     Returns every ``member`` that the sources reach, with its ``distance`` and the smallest of the
-    ``nearest`` sources. The search goes through the groups and never pairs up their members, and
-    each step drops the memberships of those it has reached.
+    ``nearest`` sources. The search goes through the groups and never pairs up their members. Each
+    level is a written table, so neither lineage nor size estimates grow with the depth.
     """
+    spark = memberships.sparkSession
+    folder = new_folder(spark, "levels")
     found = sources.select("member", F.col("member").alias("nearest"))
-    levels = []
+    # A neighbour of one level that is not new lies in that level or in the one before it.
+    recent: deque[DataFrame] = deque(maxlen=2)
     for distance in count():
-        frontier, measured = pin_and_measure(found, size=size_in_bytes("member", "nearest"))
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
-        if not measured["size"]:
-            return reduce(DataFrame.union, levels)
-        marked = pin(memberships.join(broadcast_if_small(frontier, measured["size"]), "member", "left"))
-        memberships = marked.where(F.col("nearest").isNull()).drop("nearest")
-        entered = pin_for_join(_nearest_per(marked.dropna(subset="nearest"), "group"))
-        found = _nearest_per(memberships.join(entered, "group"), "member")
+        found, reached = observed(found, members=F.count("*"))
+        recent.append(save_table(found, f"{folder}/distance={distance}"))
+        if not reached.get["members"]:
+            return spark.read.parquet(folder)
+        entered = pin_for_join(_nearest_per(memberships.join(recent[-1], "member"), "group"))
+        neighbours = _nearest_per(memberships.join(entered, "group"), "member")
+        found = neighbours.join(reduce(DataFrame.union, recent), "member", "left_anti")
 
 
 def _nearest_per(rows: DataFrame, key: str) -> DataFrame:

@@ -49,7 +49,11 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a reliable checkpoint, so that every later use sees the same."""
+    """Compute rows once, into a reliable checkpoint, so that every later use sees the same.
+
+    A checkpoint keeps the size estimate of its plan. A loop that joins its own results would
+    multiply those estimates without end, and has to go through ``save_table`` in every step.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

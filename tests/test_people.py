@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from reeldex.operators.graph import connected_components
+from reeldex.operators.graph import connected_components, distances
 from reeldex.plans import people
 from reeldex.plans.inputs_sql import LISTED_CREDITS, TIMED_FILMS
 from tests.brute_force import alignment_distance, neighbours_in, steps_from
@@ -83,3 +83,10 @@ def test_long_chains_are_connected_end_to_end(spark):
     assert len(labels) == 2002
     assert len({component for _, component in labels}) == 2
     assert all(node[0] == component[0] for node, component in labels)
+
+
+def test_a_search_goes_as_deep_as_the_chain_is_long(spark):
+    links = [(number + side, number) for number in range(25) for side in (0, 1)]
+    memberships, start = frame(spark, links, "member int, group int"), frame(spark, [(0,)], "member int")
+    reached = distances(memberships, start).select("member", "distance", "nearest")
+    assert sorted(reached.collect()) == [(number, number, 0) for number in range(26)]
