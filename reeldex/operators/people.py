@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeldex.functions.analyzer import lowercase_tokens
 from reeldex.functions.defaults import array_or_empty
 from reeldex.functions.edit_distance import one_edit_keys
+from reeldex.functions.evaluation import built_once
 from reeldex.operators.graph import connected_components, distances
 from reeldex.operators.ranking import top_per_group
 from reeldex.operators.vocabulary import MIN_TYPO_LENGTH
@@ -59,14 +60,17 @@ def name_variants(persons: DataFrame) -> DataFrame:
     Returns the members of groups of two or more, with ``group_size`` and the smallest id of the
     group as ``group_id``.
     """
-    plain = F.array_join(lowercase_tokens(F.col("full_name")), " ")
-    named = pin(spread_small_input(persons, "id").select("id", plain.alias("node"))).where("node != ''")
-    names = named.select("node").where(F.length("node") >= MIN_TYPO_LENGTH).distinct()
+    plain = F.array_join(lowercase_tokens(F.col("full_name")), " ").alias("name")
+    # A name's node is its digest, so that a long name is not repeated beside each of its keys.
+    node = F.unhex(F.md5("name"))
+    named = pin(spread_small_input(persons, "id").select("id", plain).withColumn("node", node))
+    named = named.where(F.col("name") != "")
+    names = named.select("node", "name").where(F.length("name") >= MIN_TYPO_LENGTH).distinct()
     # The distinct names under one key differ in one character, so the alphabet bounds a window.
     same_key = Window.partitionBy("high", "low")
     links = (
         spread(names, "node")
-        .select(F.col("node").alias("a"), F.inline(one_edit_keys(F.col("node"))))
+        .select(F.col("node").alias("a"), F.inline(built_once(one_edit_keys, "name")))
         .select("a", F.min("a").over(same_key).alias("b"))
         .where(F.col("a") != F.col("b"))
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer, lowercase_tokens, term_counts
 from reeldex.functions.edit_distance import one_edit_keys
+from reeldex.functions.evaluation import built_once
 from reeldex.functions.stemming import porter_stem, russian_stem, strip_possessive
 from reeldex.schema import PROSE_FIELDS
-from reeldex.workspace import pin, pin_for_join, spread, spread_small_input
+from reeldex.workspace import pin_and_measure, pin_for_join, spread, spread_small_input
 
 MIN_TYPO_LENGTH = 3
 
@@ -98,20 +99,23 @@ def likely_typos(dictionary: DataFrame, ratio: int = 10) -> DataFrame:
     ``suggestion`` is the commonest such neighbour. Terms that share a key are all neighbours, so
     each key needs only its commonest holder and no pairs are formed.
     """
-    terms = pin(spread(dictionary.select("term", "df"), "term"))
+    is_common, length = F.col("df") >= ratio, F.length("term")
+    terms, common = pin_and_measure(
+        spread(dictionary.select("term", "df"), "term"), reach=F.max(F.when(is_common, length + 1))
+    )
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return rows.select("term", "df", F.inline(one_edit_keys(F.col("term"))))
+        return rows.select("term", "df", F.inline(built_once(one_edit_keys, "term")))
 
     commonest_first = F.struct((-F.col("df")).alias("rarity"), "term")
     best_per_key = (
-        keyed(terms.where(F.col("df") >= ratio))
+        keyed(terms.where(is_common))
         .groupBy("high", "low")
         .agg(F.min(commonest_first).alias("best"))
     )
     suggestion_df = -F.col("best.rarity")
     return (
-        keyed(terms.where(F.length("term") >= MIN_TYPO_LENGTH))
+        keyed(terms.where(length.between(MIN_TYPO_LENGTH, common["reach"])))
         .join(pin_for_join(best_per_key), ["high", "low"])
         .where(suggestion_df >= ratio * F.col("df"))
         .groupBy("term", "df")

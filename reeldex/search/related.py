@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import let
 from reeldex.functions.scoring import for_ranking
 from reeldex.operators.ranking import top_per_group
 from reeldex.search.index import SearchIndex, with_weight
@@ -43,21 +44,39 @@ def best_title_matches(index: SearchIndex, titles: DataFrame) -> DataFrame:
     be large, so equal titles are merged on each, and a query meets only the titles that hold its
     two rarest terms. Every title with all its terms is among those.
     """
-    terms = F.sort_array(F.array_distinct(index.analyzer.terms("title")))
-    asked = pin(spread_small_input(titles, "row_id").select("row_id", terms.alias("terms")))
+    terms = F.sort_array(F.array_distinct(index.analyzer.terms("title"))).alias("terms")
+    analysed = spread_small_input(titles, "row_id").select("row_id", terms)
+    asked = pin(analysed.withColumn("query", F.unhex(F.sha2(F.to_json("terms"), 256))))
     dictionary = pin(index.dictionary.where(F.col("field") == "title").drop("occurrences"))
+    bags = pin(_distinct_bags(index.weigh(dictionary)))
 
-    queries = _anchored_queries(asked.select("terms").distinct(), dictionary)
-    candidates = queries.join(_anchored_titles(index.weigh(dictionary)), ["first", "second"])
-    weight_of = F.map_from_entries("weights")
+    candidates = (
+        _anchored_queries(asked.select("query", "terms").distinct(), dictionary)
+        .join(bags.select("id", F.inline(_title_anchors(F.col("weights.term")))), ["first", "second"])
+        .join(bags.withColumn("weights", F.map_from_entries("weights")), "id")
+    )
     # A term that the title lacks has no weight, which makes the whole sum null.
-    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + F.col("weight_of")[term])
-    scored = candidates.withColumn("weight_of", weight_of).withColumn("score", score).dropna(subset="score")
-    best = F.min(F.struct(-for_ranking("score"), "id", "score"))
-    answers = scored.groupBy("terms").agg(
-        F.sum("documents").alias("total_hits"), best["id"].alias("best_id"), best["score"].alias("score")
+    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + F.col("weights")[term])
+    best = F.min(F.struct(-for_ranking("score"), F.col("id").alias("best_id"), "score"))
+    answers = (
+        candidates.withColumn("score", score)
+        .dropna(subset="score")
+        .groupBy("query")
+        .agg(F.sum("documents").alias("total_hits"), best.alias("best"))
+        .select("query", "total_hits", "best.best_id", "best.score")
+    )
+    answered = asked.join(pin_for_join(answers), "query", "left")
+    return answered.drop("query", "terms").fillna({"total_hits": 0})
+
+
+def _distinct_bags(weighted: DataFrame) -> DataFrame:
+    """Every distinct list of term ``weights``, with its number of ``documents`` and their first ``id``."""
+    return (
+        weighted.groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("weights"))
+        .groupBy("weights")
+        .agg(F.count("*").alias("documents"), F.min("id").alias("id"))
     )
-    return asked.join(pin_for_join(answers), "terms", "left").drop("terms").fillna({"total_hits": 0})
 
 
 def _anchor(first: Column, second: Column | str) -> Column:
@@ -65,34 +84,31 @@ def _anchor(first: Column, second: Column | str) -> Column:
 
 
 def _anchored_queries(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """File every set of ``terms`` that the index fully knows under its rarest terms."""
-    by_rarity = (
-        queries.withColumn("term", F.explode("terms"))
+    """File every query whose ``terms`` the index all knows under the rarest of them."""
+    rarest_first = (
+        queries.withColumn("needed", F.size("terms"))
+        .select("query", "needed", F.explode("terms").alias("term"))
         .join(dictionary, "term")
-        .groupBy("terms")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "term")))["term"].alias("rarest"))
-        .where(F.size("rarest") == F.size("terms"))
-    )
-    first, second = F.get("rarest", 0), F.get("rarest", 1)
-    anchors = F.when(second.isNull(), F.array(_anchor(first, _NO_SECOND))).otherwise(
-        F.array(_anchor(F.least(first, second), F.greatest(first, second)), _anchor(first, _ANY_SECOND))
+        .groupBy("query", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "term")))["term"].alias("terms"))
+        .where(F.size("terms") == F.col("needed"))
     )
-    return by_rarity.select("terms", F.inline(anchors))
+    first, second = F.get("terms", 0), F.get("terms", 1)
+    both = _anchor(F.least(first, second), F.greatest(first, second))
+    alone, with_others = F.array(_anchor(first, _NO_SECOND)), F.array(both, _anchor(first, _ANY_SECOND))
+    anchors = F.when(second.isNull(), alone).otherwise(with_others)
+    return rarest_first.select("query", "terms", F.inline(anchors))
 
 
-def _anchored_titles(weighted: DataFrame) -> DataFrame:
-    """File every distinct bag of term ``weights`` under all anchors that a query may use for it."""
-    bags = (
-        weighted.groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("weights"))
-        .groupBy("weights")
-        .agg(F.count("*").alias("documents"), F.min("id").alias("id"))
-    )
-    terms = F.col("weights.term")
-    later = F.slice(terms, F.col("place") + 2, _SHORT_TITLE)
-    partners = F.when(F.size(terms) <= _SHORT_TITLE, later).otherwise(F.array(F.lit(_ANY_SECOND)))
-    return (
-        bags.select("*", F.posexplode(terms).alias("place", "first"))
-        .withColumn("second", F.explode(F.array_append(partners, _NO_SECOND)))
-        .drop("place")
-    )
+def _title_anchors(sorted_terms: Column) -> Column:
+    """All anchors that a query may use for a title."""
+
+    def anchors(terms: Column) -> Column:
+        def starting_with(first: Column, place: Column) -> Column:
+            later = F.slice(terms, place + 2, _SHORT_TITLE)
+            partners = F.when(F.size(terms) <= _SHORT_TITLE, later).otherwise(F.lit([_ANY_SECOND]))
+            return F.transform(F.array_append(partners, _NO_SECOND), lambda second: _anchor(first, second))
+
+        return F.flatten(F.transform(terms, starting_with))
+
+    return let(sorted_terms, anchors)
