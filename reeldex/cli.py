@@ -23,7 +23,6 @@ from reeldex.jobs.publish import publish_new
 from reeldex.jobs.sync import POLL_SECONDS, Sync
 from reeldex.schema import DOCUMENT_FIELDS, ROOT_FIELDS
 from reeldex.search import matching, requests
-from reeldex.search.results import with_documents
 from reeldex.search.stored_index import StoredIndex
 from reeldex.session import get_session
 from reeldex.sinks.bulk_files import write_bulk_files
@@ -138,8 +137,8 @@ def _search(arguments: Arguments) -> None:
     request = ask(arguments.field or ROOT_FIELDS, arguments.text, arguments.size)
     table = requests.request_table(spark, [request])
     page = matching.search(StoredIndex(spark, arguments.index).read(), table).pages().drop("request_id")
-    documents = Collection(spark, arguments.collection).read().select(*DOCUMENT_FIELDS)
-    for hit in with_documents(page, documents).orderBy("rank").toLocalIterator():
+    page, documents = Collection(spark, arguments.collection).pair_with_stored(page)
+    for hit in page.join(documents.select(*DOCUMENT_FIELDS), "id").orderBy("rank").toLocalIterator():
         print(json.dumps(hit.asDict(recursive=True), ensure_ascii=False))
 
 

@@ -38,8 +38,8 @@ _CYCLE_SCHEMA = (
 class Cycle:
     """The record of one cycle. The ``cursor_after`` of the last record is the saved cursor.
 
-    ``loaded`` leaves out documents that a search service refused, and ``documents`` is the size
-    of the collection afterwards.
+    Typed rows cannot fail the transform, so ``transformed`` equals ``fetched``. ``loaded`` leaves out
+    what a search service refused. ``documents`` and ``batches`` describe the collection afterwards.
     """
 
     cycle: int
@@ -52,6 +52,7 @@ class Cycle:
     inserted: int = 0
     replaced: int = 0
     documents: int = 0
+    batches: int = 0
 
 
 class Sync:
@@ -128,14 +129,17 @@ class Sync:
         if record is None:
             return Cycle(0)
         last = Cycle(**record)
-        return Cycle(last.cycle + 1, last.cursor_after, last.cursor_after, documents=last.documents)
+        cursor = last.cursor_after
+        return Cycle(last.cycle + 1, cursor, cursor, documents=last.documents, batches=last.batches)
 
     def _record(self, cycle: Cycle) -> None:
         self.progress.append(cycle.cycle, asdict(cycle))
         log.info("%s", cycle)
 
     def _load(self, catalog: Catalog, cycle: Cycle) -> Cycle:
-        stored = self.collection.read() if self.collection.batches else None
+        # The recorded size still holds unless another job, or a cycle that failed, has written since.
+        size = cycle.documents if self.collection.batches == cycle.batches else self.collection.read().count()
+        known_ids = self.collection.history().select("id") if size else None
         documents, observation = observed(
             build_documents(catalog, skipped_persons()),
             films=F.count("*"),
@@ -149,7 +153,7 @@ class Sync:
         if skipped:
             log.warning("Skipped %d credits that lack a name or a known role", skipped)
         loaded = publish(batch, self.delivery, self.outcomes_path) if self.delivery else films
-        size, replaced = (0, 0) if stored is None else _size_and_overlap(stored, batch)
+        replaced = known_ids.join(batch, "id", "left_semi").distinct().count() if size else 0
         cursor = max(from_micros(newest), cursor_from_text(cycle.cursor_before) or START_OF_TIME)
         return replace(
             cycle,
@@ -161,9 +165,5 @@ class Sync:
             inserted=films - replaced,
             replaced=replaced,
             documents=size + films - replaced,
+            batches=self.collection.batches,
         )
-
-
-def _size_and_overlap(stored: DataFrame, batch: DataFrame) -> tuple[int, int]:
-    marked = stored.select("id").join(batch.select("id", F.lit(1).alias("again")), "id", "left")
-    return tuple(marked.agg(F.count("*"), F.count("again")).collect()[0])

@@ -5,7 +5,7 @@ person in a document. A *posting* says that a unit ``(id, field, child)`` of len
 ``term`` ``tf`` times. ``child`` is the person's id, and empty for a root field.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
@@ -144,12 +144,16 @@ def changed_frequencies(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Postings, their two summaries, and the analyzer that queries must go through as well."""
+    """Postings, their two summaries, and the analyzer that queries must go through as well.
+
+    ``postings_matching``, if given, is a cheaper way to the postings of some ``field, term`` rows.
+    """
 
     analyzer: Analyzer
     postings: DataFrame
     dictionary: DataFrame
     lengths: DataFrame
+    postings_matching: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def build(
@@ -190,11 +194,13 @@ class SearchIndex:
         postings are only scanned, and a few terms become a filter that skips most of their files.
         """
         rated = self.with_rarity(terms).drop("df")
-        wanted, measured = pin_and_measure(rated, size=size_in_bytes(*rated.columns), terms=F.count("*"))
-        postings = self.postings
+        pinned, measured = pin_and_measure(rated, size=size_in_bytes(*rated.columns), terms=F.count("*"))
+        wanted, postings = broadcast_if_small(pinned, measured["size"]), self.postings
+        if self.postings_matching:
+            postings = self.postings_matching(wanted.select("field", "term"))
         if measured["terms"] <= _FEW_TERMS:
-            postings = postings.where(F.col("term").isin([row.term for row in wanted.collect()]))
-        return with_weight(postings.join(broadcast_if_small(wanted, measured["size"]), ["field", "term"]))
+            postings = postings.where(F.col("term").isin([row.term for row in pinned.collect()]))
+        return with_weight(postings.join(wanted, ["field", "term"]))
 
     def weights(self) -> DataFrame:
         """Every posting's key with its BM25 ``weight``."""

@@ -30,6 +30,7 @@ class _Commit:
     schema: dict[str, Any]
     key: list[str]
     version: list[str]
+    sorted_by: list[str]
     number: int = 0
     batches: int = 0
     step: int = -1
@@ -59,12 +60,16 @@ class Collection:
         schema: StructType | str,
         key: Sequence[str] = ("id",),
         version: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ) -> "Collection":
-        """Create the collection if it is absent. An existing one is never altered."""
+        """Create the collection if it is absent. An existing one is never altered.
+
+        Every file is ``sorted_by`` the given columns, so that a filter on them skips most of it.
+        """
         collection = cls(spark, path)
         if collection.journal.last() is None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            first = _Commit(declared.jsonValue(), list(key), list(version))
+            first = _Commit(declared.jsonValue(), list(key), list(version), list(sorted_by))
             collection.journal.append(first.number, asdict(first))
         return collection
 
@@ -82,23 +87,20 @@ class Collection:
         return self.read_with_batches().drop("batch_no")
 
     def read_with_batches(self) -> DataFrame:
-        """The live rows, each with the ``batch_no`` that wrote it, counted from 0.
+        """The live rows, each with the ``batch_no`` that wrote it, counted from 0."""
+        state = self._state()
+        return self._live_rows(state, list(state.folders))
 
-        The oldest folder, normally by far the largest, is only checked against the keys of the
-        later ones, so it is not shuffled while those are small.
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The live rows that match a table of some or all key columns.
+
+        Unlike a join on ``read``, this narrows every folder before replaced rows are weeded out,
+        so the cost of that does not grow with the collection.
         """
         state = self._state()
-        names = list(state.folders)
-        oldest = self._rows(state, names[:1])
-        if len(names) <= 1:
-            return oldest
-        later = self._rows(state, names[1:])
-        keys = later.select(*state.key)
-        if state.version:
-            later = later.unionByName(oldest.join(keys, state.key, "left_semi"))
-        if state.version or len(names) > 2:
-            later = _live(later, state)
-        return later.unionByName(oldest.join(keys, state.key, "left_anti"))
+        if not set(keys.columns) <= set(state.key):
+            raise ValueError(f"{keys.columns} are not all part of the key {state.key}")
+        return self._live_rows(state, list(state.folders), keys).drop("batch_no")
 
     def pair_with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Pin some rows and return them with the live rows that have the same keys.
@@ -107,8 +109,8 @@ class Collection:
         """
         key = self._state().key
         pinned, seen = pin_and_measure(rows, size=size_in_bytes(*key), low=F.min(key[0]), high=F.max(key[0]))
-        in_range = self.read().where(F.col(key[0]).between(seen["low"], seen["high"]))
-        return pinned, in_range.join(broadcast_if_small(pinned.select(*key), seen["size"]), key, "left_semi")
+        stored = self.read_matching(broadcast_if_small(pinned.select(*key), seen["size"]))
+        return pinned, stored.where(F.col(key[0]).between(seen["low"], seen["high"]))
 
     def hand_on(self, bookmark_path: str, take: Callable[[DataFrame], object]) -> None:
         """Call ``take`` with the live rows written since the last call with this bookmark, if any.
@@ -136,7 +138,7 @@ class Collection:
         if step is not None and step <= state.step:
             return self._rows(state, []).drop("batch_no")
         batch = _conform(rows, StructType.fromJson(state.schema))
-        written = self._write(batch.withColumn("batch_no", F.lit(state.batches)))
+        written = self._write(state, batch.withColumn("batch_no", F.lit(state.batches)))
         state = self._commit(
             state,
             folders=state.folders | written,
@@ -168,7 +170,7 @@ class Collection:
             self._merge(state, list(state.folders))
 
     def _merge(self, state: _Commit, newest: list[str]) -> None:
-        merged = self._write(_live(self._rows(state, newest), state))
+        merged = self._write(state, self._live_rows(state, newest))
         kept = {name: rows for name, rows in state.folders.items() if name not in newest}
         self._commit(state, folders=kept | merged)
 
@@ -183,8 +185,10 @@ class Collection:
         self.journal.append(following.number, asdict(following))
         return following
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, state: _Commit, rows: DataFrame) -> dict[str, int]:
         name = uuid4().hex
+        if state.sorted_by:
+            rows = rows.sortWithinPartitions(*state.sorted_by)
         watched, observation = observed(rows, rows=F.count("*"))
         watched.write.parquet(f"{self.path}/data/{name}")
         count = observation.get["rows"]
@@ -197,9 +201,27 @@ class Collection:
             return self.spark.range(0).select().withColumns(nulls)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
 
+    def _live_rows(self, state: _Commit, names: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        """One row per key of some folders, or only per ``wanted`` key.
 
-def _live(rows: DataFrame, state: _Commit) -> DataFrame:
-    return latest_per_key(rows, state.key, [*state.version, "batch_no"])
+        The oldest, normally by far the largest, is only checked against the keys of the later
+        ones, so it is not shuffled while those are small.
+        """
+
+        def rows_of(folders: list[str]) -> DataFrame:
+            rows = self._rows(state, folders)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+
+        oldest = rows_of(names[:1])
+        if len(names) <= 1:
+            return oldest
+        later = rows_of(names[1:])
+        keys = later.select(*state.key)
+        if state.version:
+            later = later.unionByName(oldest.join(keys, state.key, "left_semi"))
+        if state.version or len(names) > 2:
+            later = latest_per_key(later, state.key, [*state.version, "batch_no"])
+        return later.unionByName(oldest.join(keys, state.key, "left_anti"))
 
 
 def _conform(rows: DataFrame, declared: StructType) -> DataFrame:

@@ -18,6 +18,7 @@ from reeldex.plans import inputs
 from reeldex.search import requests
 from reeldex.search.index import SearchIndex, build_postings
 from reeldex.search.matching import term_weights
+from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import read_catalog
 from reeldex.sources.feed import read_feed
 from reeldex.workspace import pin, pin_for_join
@@ -127,6 +128,17 @@ def test_an_incremental_run_does_not_shuffle_the_persons(spark, odd_dir, configu
     assert "BroadcastHashJoin [person_id" in plan and "hashpartitioning(person_id" not in plan
 
 
+def test_a_lookup_narrows_a_collection_before_anything_is_shuffled(spark, tmp_path, configure):
+    collection = Collection.create(spark, str(tmp_path), "id bigint")
+    for _ in range(3):
+        collection.upsert(spark.range(100))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _, stored = collection.pair_with_stored(spark.range(5, 8))
+    above_each_scan = executed_plan(stored).split("FileScan")[:-1]
+    assert all(part.rfind("LeftSemi") > part.rfind("Exchange hashpartitioning") for part in above_each_scan)
+    assert above_each_scan and sorted(stored.collect()) == [(5,), (6,), (7,)]
+
+
 def test_indexing_descriptions_reads_only_the_film_table(spark, small_dir):
     plan = executed_plan(build_postings(inputs.documents(spark, small_dir), Analyzer(), ["description"]))
     assert plan.count("FileScan") == 1

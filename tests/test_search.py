@@ -99,5 +99,7 @@ def test_updating_equals_rebuilding_even_after_a_stop(spark, small_dir, index, t
     rebuilt = SearchIndex.build(collection.read(), index.analyzer)
     for table in ("postings", "dictionary", "lengths"):
         assert_same_rows(records(getattr(updated, table)), records(getattr(rebuilt, table)))
+    asked = requests.request_table(spark, [requests.free_text("winter storm camp")])
+    assert_same_rows(*(records(search(either, asked).all_hits()) for either in (updated, rebuilt)))
     with pytest.raises(ValueError, match="another analyzer"):
         StoredIndex.create(spark, str(tmp_path), index.analyzer.with_steps(POSSESSIVE_FIRST_STEPS))

@@ -108,7 +108,7 @@ def test_the_cursor_waits_for_the_search_service(spark, catalog, tmp_path):
     restarted = delivering(attempts=2)
     assert restarted.cursor is None
     cycle = restarted.run_cycle(catalog.changed_since)
-    assert (cycle.transformed, cycle.loaded, len(titles(restarted))) == (5, 3, 5)
+    assert (cycle.transformed, cycle.loaded, cycle.documents, len(titles(restarted))) == (5, 3, 5, 5)
 
 
 def test_a_rename_rebuilds_only_its_films_and_keeps_their_newer_fields(spark, sync, catalog):
