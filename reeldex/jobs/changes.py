@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import unfiltered
 from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import touched_films
 from reeldex.operators.versions import newer_than_stored, newest_versions
@@ -33,5 +34,5 @@ def refresh_touched(collection: Collection, edited: Catalog, facts: DataFrame) -
     touched = narrow_to_films(edited.with_films(stored.select(*own_fields, content.alias("before"))))
     if touched is None:
         return stored.limit(0)
-    rebuilt = build_documents(touched, "before")
-    return collection.upsert(rebuilt.where(content != F.col("before")).drop("before"))
+    rebuilt = build_documents(touched, "before").withColumn("differs", unfiltered(content != F.col("before")))
+    return collection.upsert(rebuilt.where("differs").drop("before", "differs"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.defaults import array_or_empty
+from reeldex.functions.evaluation import unfiltered
 from reeldex.functions.persons import credited_person, skip_reason
 from reeldex.functions.strict_json import (
     as_array,
@@ -35,7 +36,7 @@ def parse_extract(extract: DataFrame) -> DataFrame:
 
     whole_row = _reject(F.lit(0), F.lit("bad_row"), encode_json(F.struct(*content)))
     single_persons = F.array_compact(F.transform(elements, _person_reject))
-    parsed = distinct.withColumn("elements", as_array(parse_strictly(F.col("persons"))))
+    parsed = distinct.withColumn("elements", unfiltered(as_array(parse_strictly(F.col("persons")))))
     return parsed.withColumns(
         {
             "bad": bad,

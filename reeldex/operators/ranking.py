@@ -38,9 +38,9 @@ def top_per_group(
 
 
 def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``rank`` from 1; only those rows meet in one task."""
-    best = rows.orderBy(*order).limit(limit)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    """The first ``limit`` rows with their ``rank`` from 1; every task passes on only its best."""
+    best = with_position(rows.orderBy(*order).limit(limit), order, "rank")
+    return best.withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
