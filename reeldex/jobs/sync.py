@@ -144,6 +144,7 @@ class Sync:
             build_documents(catalog, skipped_persons()),
             films=F.count("*"),
             skipped=F.zeroifnull(F.sum("skipped_persons")),
+            example=F.min(F.when(F.col("skipped_persons") > 0, F.col("id"))),
             newest=F.max(F.unix_micros("modified")),
         )
         batch = self.collection.upsert(documents.drop("skipped_persons"))
@@ -151,7 +152,8 @@ class Sync:
         if not films:
             return cycle
         if skipped:
-            log.warning("Skipped %d credits that lack a name or a known role", skipped)
+            message = "Skipped %d credits that lack a name or a known role, for instance of film %r"
+            log.warning(message, skipped, observation.get["example"])
         loaded = publish(batch, self.delivery, self.outcomes_path) if self.delivery else films
         replaced = known_ids.join(batch, "id", "left_semi").distinct().count() if size else 0
         cursor = max(from_micros(newest), cursor_from_text(cycle.cursor_before) or START_OF_TIME)

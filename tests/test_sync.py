@@ -48,6 +48,11 @@ def test_a_first_load_reports_its_counts_and_saves_the_cursor_as_text(sync, tmp_
     assert [record[name] for name in ("fetched", "transformed", "loaded", "skipped_credits")] == [5, 5, 5, 4]
 
 
+def test_skipped_credits_are_logged(sync, catalog, caplog):
+    sync.run_cycle(catalog.changed_since, reload=True)
+    assert "Skipped 4 credits" in caplog.text and "'f4'" in caplog.text
+
+
 def test_only_films_strictly_after_the_cursor_are_rebuilt(sync, catalog):
     tied, later = change(1, "f1", "2024-01-04", "Tie"), change(2, "f2", "2024-01-05", "B")
     cycle = sync.run_cycle(source_with(catalog, tied, later, change(3, "new", "2024-01-06")))
