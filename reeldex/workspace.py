@@ -9,7 +9,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _FEW_FILES = 64
@@ -78,8 +77,12 @@ def size_in_bytes(*columns: str) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Ask for a broadcast only within the size limit; beyond it the join shuffles."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    """Ask for a broadcast only within ``spark.sql.autoBroadcastJoinThreshold``; else the join shuffles.
+
+    Adaptive execution would find the same out, but only after it has shuffled the other side.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if measured_bytes <= limit else rows
 
 
 def pin_for_join(rows: DataFrame) -> DataFrame:

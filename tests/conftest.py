@@ -53,12 +53,15 @@ def configure(spark):
 
     def apply(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            originals.setdefault(key, spark.conf.get(key))
+            originals.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in originals.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -24,6 +24,8 @@ from reeldex.sources.feed import read_feed
 from reeldex.workspace import pin, pin_for_join
 from tests.support import assert_matches_sql, at, frame
 
+NO_ADAPTIVE_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was finally run."""
@@ -32,9 +34,8 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
+def as_if_large(configure):
     """Nothing is small enough to broadcast or to merge, and a few kilobytes make a key hot."""
-    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,10 +80,10 @@ def test_a_term_in_a_third_of_the_documents_is_split_over_tasks(spark, as_if_lar
     assert "SortMergeJoin(skew=true)" in executed_plan(index.weights())
 
 
-def test_a_side_is_broadcast_only_within_the_measured_limit(spark, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", 1000)
-    plans = [executed_plan(spark.range(10).join(pin_for_join(spark.range(rows)), "id")) for rows in (10, 100)]
+def test_a_side_is_broadcast_only_within_the_measured_limit(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000", **NO_ADAPTIVE_BROADCAST})
+    large = spark.range(100_000)
+    plans = [executed_plan(large.join(pin_for_join(large.where(f"id < {rows}")), "id")) for rows in (10, 100)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
@@ -121,9 +122,9 @@ def test_the_cursor_reaches_both_scans(spark, odd_dir):
     assert executed_plan(changed).count("GreaterThan(modified,2024-01-01") == 2
 
 
-def test_an_incremental_run_does_not_shuffle_the_persons(spark, odd_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    changed = narrow_to_films(read_catalog(spark, odd_dir).changed_since(at("2024-06-01")))
+def test_an_incremental_run_does_not_shuffle_the_persons(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k", **NO_ADAPTIVE_BROADCAST})
+    changed = narrow_to_films(read_catalog(spark, sample_dir).changed_since(at("2024-06-30T12:00:00")))
     plan = executed_plan(build_documents(changed))
     assert "BroadcastHashJoin [person_id" in plan and "hashpartitioning(person_id" not in plan
 
@@ -132,7 +133,7 @@ def test_a_lookup_narrows_a_collection_before_anything_is_shuffled(spark, tmp_pa
     collection = Collection.create(spark, str(tmp_path), "id bigint")
     for _ in range(3):
         collection.upsert(spark.range(100))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100", **NO_ADAPTIVE_BROADCAST})
     _, stored = collection.pair_with_stored(spark.range(5, 8))
     above_each_scan = executed_plan(stored).split("FileScan")[:-1]
     assert all(part.rfind("LeftSemi") > part.rfind("Exchange hashpartitioning") for part in above_each_scan)
