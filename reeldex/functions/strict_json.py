@@ -4,13 +4,21 @@
 keeps every key and the JSON type of every value, which is what validation needs.
 """
 
+import json
+import sys
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType, VariantType, VariantVal
+from pyspark.sql.variant_utils import VariantBuilder
+
+from reeldex.functions.evaluation import built_once
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# No declared field lies anywhere near this deep, so what is nested deeper only has to be valid.
+_DEEPEST_READ = 100
 
 
 def encode_json(value: Column) -> Column:
@@ -18,8 +26,50 @@ def encode_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def parse_strictly(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, otherwise null.
+def with_parsed(rows: DataFrame, /, **texts: str) -> DataFrame:
+    """Add, under each given name, the variant of a text column; null unless it is one JSON value.
+
+    Spark's parser also refuses some valid JSON: repeated keys, and very long strings and numbers.
+    Only what it refuses is read again in Python, where the last value of a key wins.
+    """
+    reread = F.udf(_parse_without_limits, VariantType(), useArrow=True)
+    parsed = rows.withColumns({name: built_once(_parse_in_spark, text) for name, text in texts.items()})
+    return parsed.withColumns(
+        {name: F.coalesce(name, reread(F.when(F.isnull(name), F.col(text)))) for name, text in texts.items()}
+    )
+
+
+class _WideVariantBuilder(VariantBuilder):
+    """Uses the four-byte offsets that the variant format allows; its base class stops at three."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return max(1, -(-value.bit_length() // 8))
+
+
+def _parse_without_limits(text: str | None) -> VariantVal | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def number(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 18 else float(digits)
+
+    def shallow(value: Any, levels: int) -> Any:
+        if isinstance(value, dict):
+            return {key: shallow(inner, levels - 1) for key, inner in value.items() if levels}
+        return [shallow(inner, levels - 1) for inner in value if levels] if isinstance(value, list) else value
+
+    if text is None:
+        return None
+    try:
+        parsed = json.loads(text, parse_int=number, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    plain = json.dumps(shallow(parsed, _DEEPEST_READ), ensure_ascii=False).encode(errors="replace").decode()
+    return VariantVal(*_WideVariantBuilder(size_limit=sys.maxsize).build(plain))
+
+
+def _parse_in_spark(text: Column) -> Column:
+    """The variant of a text that Spark reads as exactly one JSON value, otherwise null.
 
     The parser stops after the first value and would not notice text behind it. No such text can
     continue both an array and an object, so the value is tried inside each.

@@ -13,7 +13,7 @@ from reeldex.functions.strict_json import (
     encode_json,
     is_plain_decimal,
     member,
-    parse_strictly,
+    with_parsed,
 )
 from reeldex.operators.documents import to_documents
 
@@ -36,7 +36,7 @@ def parse_extract(extract: DataFrame) -> DataFrame:
 
     whole_row = _reject(F.lit(0), F.lit("bad_row"), encode_json(F.struct(*content)))
     single_persons = F.array_compact(F.transform(elements, _person_reject))
-    parsed = distinct.withColumn("elements", unfiltered(as_array(parse_strictly(F.col("persons")))))
+    parsed = with_parsed(distinct, elements="persons").withColumn("elements", unfiltered(as_array(elements)))
     return parsed.withColumns(
         {
             "bad": bad,

@@ -10,7 +10,7 @@ from reeldex.functions.strict_json import (
     has_undeclared_key,
     has_wrong_type,
     member,
-    parse_strictly,
+    with_parsed,
 )
 from reeldex.schema import COLLECTION_NAME, DOCUMENT, DOCUMENT_FIELDS
 
@@ -31,8 +31,7 @@ def judge_items(items: DataFrame, collection_name: str = COLLECTION_NAME) -> Dat
     """
     body, reason = F.col("_body"), F.col("reason")
     return (
-        items.withColumn("_action", built_once(parse_strictly, "action_line"))
-        .withColumn("_body", built_once(parse_strictly, "body_line"))
+        with_parsed(items, _action="action_line", _body="body_line")
         .withColumn("id", _addressed_id(F.col("_action"), collection_name))
         .withColumn("reason", built_once(_first_reason, "id", "_body"))
         .withColumn("document", F.when(reason.isNull(), body.try_cast(DOCUMENT)))
