@@ -1,8 +1,9 @@
 """Retries with growing waits, for calls to a database or a search service."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from time import sleep
 from typing import TypeVar
 
@@ -13,17 +14,22 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Backoff:
-    """How often to try and how many seconds to wait, so that a recovering service gets room."""
+    """How often to try and how many seconds to wait, so that a recovering service gets room.
 
-    attempts: int = 12
+    With None for ``attempts``, it waits out an outage of any length.
+    """
+
+    attempts: int | None = 12
     first_wait: float = 0.1
     factor: float = 2.0
     longest_wait: float = 10.0
 
-    def waits(self) -> list[float]:
+    def waits(self) -> Iterator[float]:
         """The pauses between consecutive attempts."""
-        growing = (self.first_wait * self.factor**n for n in range(self.attempts - 1))
-        return [min(wait, self.longest_wait) for wait in growing]
+        wait = min(self.first_wait, self.longest_wait)
+        for _ in count() if self.attempts is None else range(self.attempts - 1):
+            yield wait
+            wait = min(wait * self.factor, self.longest_wait)
 
     def call(
         self, action: Callable[[], Result], retry_on: tuple[type[Exception], ...] = (OSError,)

@@ -2,21 +2,20 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from http import HTTPStatus
 from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import reeldex
 from reeldex.retry import Backoff
 from reeldex.schema import COLLECTION_NAME
 from reeldex.sinks.bulk_files import bulk_pairs
 
 OUTCOME_SCHEMA = "id string, status int, error string, request_tag string"
-_TOO_MANY_REQUESTS = 429
 
 # Takes the body of a bulk request and returns the parsed response, in which ``items`` holds one
 # ``{"index": {"status": ..., "error": ...}}`` per document. A failed request raises OSError.
@@ -42,10 +41,8 @@ class Delivery:
 
         Documents go out whenever the result is computed, so write it once and read that. A task
         that is run again sends its documents again, which is harmless: they replace themselves.
-        A request that still fails after the last retry fails the job.
+        A request or an item that has no final answer after the last retry fails the job.
         """
-        # The sending code travels with the task, so executors need not have this package.
-        cloudpickle.register_pickle_by_value(reeldex)
         pairs = bulk_pairs(documents, self.collection_name)
         return pairs.mapInArrow(_sender(self.receiver, self.batch_size, self.backoff), OUTCOME_SCHEMA)
 
@@ -69,17 +66,18 @@ def _sender(receiver: Receiver, batch_size: int, backoff: Backoff) -> Callable:
 
 
 def _answers(pairs: Sequence[str], receiver: Receiver, backoff: Backoff) -> list[dict[str, Any]]:
-    """The final answer for each item. Items that the service was too busy for are sent again."""
+    """The final answer for each item. Items that the service could not take just now are sent again."""
     final: dict[int, dict[str, Any]] = {}
 
     def attempt() -> None:
         waiting = [place for place in range(len(pairs)) if place not in final]
         response = receiver("".join(f"{pairs[place]}\n" for place in waiting))
         for place, item in zip(waiting, response["items"], strict=True):
-            if item["index"]["status"] != _TOO_MANY_REQUESTS:
+            status = item["index"]["status"]
+            if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
                 final[place] = item["index"]
         if len(final) < len(pairs):
-            raise ConnectionError(f"The service was too busy for {len(pairs) - len(final)} items")
+            raise ConnectionError(f"The service could not take {len(pairs) - len(final)} items")
 
     backoff.call(attempt)
     return [final[place] for place in range(len(pairs))]

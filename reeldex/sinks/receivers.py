@@ -76,8 +76,11 @@ class SearchService:
         """Send one bulk request."""
         return json.loads(self._request("POST", "_bulk", body, "application/x-ndjson"))
 
-    def ensure_index(self, name: str = COLLECTION_NAME, backoff: Backoff = Backoff()) -> bool:
-        """Create the index unless it exists, and tell whether it was created."""
+    def ensure_index(self, name: str = COLLECTION_NAME, backoff: Backoff = Backoff(attempts=None)) -> bool:
+        """Create the index unless it exists, and tell whether it was created.
+
+        By default this waits for as long as the service takes to come up.
+        """
 
         def attempt() -> bool:
             try:

@@ -9,6 +9,7 @@ import pytest
 
 from reeldex.jobs.intake import Intake
 from reeldex.jobs.publish import publish_new
+from reeldex.operators.extract import extract_rejects, extracted_documents, parse_extract
 from reeldex.operators.validation import judge_items
 from reeldex.plans import bulk, inputs
 from reeldex.retry import Backoff
@@ -118,6 +119,14 @@ def test_the_index_is_created_only_if_it_is_absent(monkeypatch):
     assert json.loads(sent[2].data) == index_definition()
 
 
+def test_start_up_outlasts_an_outage_of_any_length(monkeypatch):
+    waits = []
+    monkeypatch.setattr("reeldex.retry.sleep", waits.append)
+    answer_with(monkeypatch, *[URLError("starting")] * 2000, b"")
+    assert SearchService("http://search.invalid").ensure_index() is False
+    assert (len(waits), waits[-1]) == (2000, 10)
+
+
 def test_a_refusal_is_not_retried_but_an_outage_is(monkeypatch):
     answer_with(monkeypatch, *(HTTPError("", code, "", None, io.BytesIO(b"why")) for code in (503, 429, 401)))
     with pytest.raises(RequestRefused, match="401.*why"):
@@ -163,6 +172,32 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert {row.reason for row in judge_items(items, "series").collect()} == {"bad_action"}
 
 
+def test_valid_json_is_read_whatever_its_keys_and_sizes(spark):
+    # Unusual bodies, made up for this test.
+    long = "x" * 21_000_000
+    expected = {
+        '{"title": "a", "title": "bb"}': (None, 2, None),
+        '{"title": "a", "title": 5}': ("bad_value", None, None),
+        '{"extra": {"k": 1, "k": 2}}': ("unknown_field", None, None),
+        f'{{"extra": {"[" * 2000}{"]" * 2000}}}': ("unknown_field", None, None),
+        f'{{"title": "{long}"}}': (None, len(long), None),
+        f'{{"imdb_rating": 7.5{"0" * 1200}}}': (None, None, 7.5),
+        f'{{"imdb_rating": {"9" * 5000}}}': (None, None, float("inf")),
+        '{"imdb_rating": NaN}': ("malformed", None, None),
+        '{"title": "a", "title": "b"': ("malformed", None, None),
+    }
+    items = frame(spark, [(at, None, ACTION, body) for at, body in enumerate(expected)], "bulk_item")
+    judged = judge_items(items).selectExpr("item_id", "reason", "len(document.title)", "document.imdb_rating")
+    assert [row[1:] for row in sorted(judged.collect())] == list(expected.values())
+
+
+def test_a_repeated_key_in_one_person_costs_neither_the_person_nor_the_film(spark):
+    persons = '[{"id": "p", "name": "Ann", "role": "actor", "note": 1, "note": 2}, {"id": "q"}]'
+    parsed = parse_extract(frame(spark, [{"row_id": 1, "id": "f", "persons": persons}], "film_extract"))
+    assert by_id(extracted_documents(parsed))["f"]["actors_names"] == ["Ann"]
+    assert extract_rejects(parsed).select("position", "reason").collect() == [(2, "incomplete")]
+
+
 def test_loading_the_same_items_again_stores_nothing(spark, odd_dir, tmp_path):
     intake, items = Intake(spark, str(tmp_path)), read_table(spark, odd_dir, "bulk_item")
 
