@@ -1,24 +1,27 @@
 """Estimating a rating from a film's words, genres and persons.
 
-Every such trait is first screened by how far the ratings of its films lie from the mean. A ridge
-regression on the most telling ones is then solved in a single pass over the data.
+Every such trait is first screened by how far the ratings of its films lie from the mean. All that
+pass stay in a table, and are hashed into the features of a ridge regression.
 """
 
 import logging
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.defaults import array_or_empty
 from reeldex.learning.holdout import distinct_words, is_held_out
 from reeldex.operators.facets import is_rated
 from reeldex.schema import PERSON_FIELDS
-from reeldex.workspace import pin_and_measure, spread_small_input
+from reeldex.workspace import broadcast_if_small, pin, pin_and_measure, size_in_bytes, spread_small_input
 
 log = logging.getLogger(__name__)
 
-MODEL_SIZE = 1000
+# With this much room, few traits share a feature. No trait is ever left out for lack of it.
+_FEATURES_PER_TRAIT = 64
+_MOST_FEATURES = 2**22
 # A trait is telling if its films' mean lies this many standard errors from the overall one.
 _TELLING = 2.5
 # Every effect is shrunk as if this many more films had shown none.
@@ -44,8 +47,8 @@ def estimate(documents: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
         mean=F.avg(known),
         deviation=F.stddev_pop(known),
     )
-    predicted = _predict(examples.where("training"), examples.where(~F.col("training")), **ratings)
-    prediction = F.col("prediction")
+    predicted = _predict(examples, **ratings)
+    prediction = F.round("prediction", 2)
     within_scale = F.when(prediction < 0, 0.0).when(prediction > 10, 10.0).otherwise(prediction)
 
     def error_of(guess: Column) -> Column:
@@ -68,28 +71,32 @@ def _traits() -> Column:
     return F.concat(distinct_words(), *map(marked, listed))
 
 
-def _predict(
-    training: DataFrame, unknown: DataFrame, films: int, mean: float | None, deviation: float | None
-) -> DataFrame:
-    telling = _telling_traits(training, mean, deviation) if deviation else []
-    if not telling:
-        return unknown.withColumn("prediction", F.lit(mean).cast("double"))
-    encoder = CountVectorizerModel.from_vocabulary(telling, "traits", "features", binary=True)
+def _predict(examples: DataFrame, films: int, mean: float | None, deviation: float | None) -> DataFrame:
+    """The examples that are not for ``training``, with their ``prediction``."""
+    always_the_mean = examples.where("NOT training").withColumn("prediction", F.lit(mean).cast("double"))
+    if not deviation:
+        return always_the_mean
+    traits = examples.select("id", "training", "imdb_rating", F.explode("traits").alias("trait"))
+    telling = _telling_traits(traits.where("training"), mean, deviation)
+    telling, screened = pin_and_measure(telling, n=F.count("*"), size=size_in_bytes("trait"))
+    if not screened["n"]:
+        return always_the_mean
+    kept = traits.join(broadcast_if_small(telling, screened["size"]), "trait")
+    listed = kept.groupBy("id").agg(F.collect_list("trait").alias("telling"))
+    described = examples.join(listed, "id", "left").withColumn("traits", array_or_empty(F.col("telling")))
+
+    width = min(_FEATURES_PER_TRAIT * screened["n"], _MOST_FEATURES)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=width, binary=True)
+    encoded = pin(encoder.transform(described).drop("traits", "telling"))
     ridge = LinearRegression(
-        labelCol="imdb_rating", regParam=_SHRINKAGE / films, standardization=False, solver="normal"
+        labelCol="imdb_rating", regParam=_SHRINKAGE / films, standardization=False, solver="l-bfgs", tol=1e-4
     )
-    return ridge.fit(encoder.transform(training)).transform(encoder.transform(unknown))
+    return ridge.fit(encoded.where("training")).transform(encoded.where("NOT training"))
 
 
-def _telling_traits(training: DataFrame, mean: float, deviation: float) -> list[str]:
+def _telling_traits(traits: DataFrame, mean: float, deviation: float) -> DataFrame:
     standard_errors = F.abs(F.sum(F.col("imdb_rating") - mean)) / (
         deviation * F.sqrt(F.count("*") + _SHRINKAGE)
     )
-    screened = (
-        training.select("imdb_rating", F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .agg(standard_errors.alias("standard_errors"))
-        .where(F.col("standard_errors") > _TELLING)
-    )
-    strongest = screened.orderBy(F.desc("standard_errors"), "trait").take(MODEL_SIZE)
-    return [row.trait for row in strongest]
+    screened = traits.groupBy("trait").agg(standard_errors.alias("standard_errors"))
+    return screened.where(F.col("standard_errors") > _TELLING).select("trait")
