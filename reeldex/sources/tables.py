@@ -1,8 +1,13 @@
-"""The input tables and their declared schemas. Nothing is ever inferred."""
+"""The input tables and their declared schemas."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeldex.functions.analyzer import Analyzer
+from reeldex.workspace import locate
 
 _FILM_COLUMNS = (
     "id string, title string, description string, rating double, type string, "
@@ -30,27 +35,54 @@ SCHEMAS = {
         "field_names array<string>, clauses array<struct<field_name:string,query_text:string>>, "
         "page_size int"
     ),
+    "search_click": "click_id bigint, clicked_at timestamp, query_text string, film_work_id string",
     "sync_state": "job_name string, last_modified string",
     "stop_word": "word string, lang string",
 }
 
-# Stop lists are settings that travel inside the query plan, so they have to stay small.
-MAX_STOP_WORDS = 20_000
+# A line of a Parquet schema that declares an id of another physical type than that of text.
+_ID_THAT_IS_NO_TEXT = re.compile(r"^  \w+ (?!binary )\S+ (film_work_|genre_|person_)?id\b", re.MULTILINE)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in its declared schema.
+
+    Ids that are stored as numbers become text.
+    """
+    location = f"{data_dir}/{name}.parquet"
+    if _ID_THAT_IS_NO_TEXT.search(_stored_schema(spark, location)):
+        return as_declared(spark.read.parquet(location), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table from any source, cast to their types; ids thus become text."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared))
 
 
 def read_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
-    """The default analysis chain with the stop lists of the ``stop_word`` table."""
+    """The default analysis chain with the whole stop lists of the ``stop_word`` table.
+
+    The lists are settings: they travel inside query plans, and are stored with every index.
+    """
     table = read_table(spark, data_dir, "stop_word")
-    entries = table.where(table.lang.isin("english", "russian")).take(MAX_STOP_WORDS + 1)
-    if len(entries) > MAX_STOP_WORDS:
-        raise ValueError(f"The stop lists hold more than {MAX_STOP_WORDS} words")
+    entries = table.where(table.lang.isin("english", "russian")).collect()
 
     def words(language: str) -> tuple[str, ...]:
         return tuple(sorted({entry.word for entry in entries if entry.lang == language}))
 
     return Analyzer(words("english"), words("russian"))
+
+
+def _stored_schema(spark: SparkSession, location: str) -> str:
+    """The schema in the footer of a table's first file. Asking Spark for it would start a job."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path):
+        files, reader = file_system.listFiles(path, True), "org.apache.parquet.hadoop.ParquetFileReader"
+        while files.hasNext():
+            file = files.next().getPath()
+            if str(file).endswith(".parquet") and "/_temporary/" not in str(file):
+                footer = getattr(spark._jvm, reader).readFooter(file_system.getConf(), file)
+                return footer.getFileMetaData().getSchema().toString()
+    return ""

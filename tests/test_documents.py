@@ -3,7 +3,8 @@
 import json
 
 from reeldex.plans import inputs, quality, quality_sql, stages
-from tests.support import assert_same_rows, by_id, records, run_sql
+from reeldex.sources.tables import SCHEMAS
+from tests.support import assert_same_rows, at, by_id, frame, records, run_sql
 
 
 def test_repeated_links_collapse_and_namesakes_stay_apart(spark, small_dir):
@@ -68,3 +69,19 @@ def test_profiles_count_rows_and_nulls(spark, small_dir):
     stored = stages.profile_new_collection(spark, small_dir).collect()
     assert {row.row_count for row in stored} == {5}
     assert [row.column_name for row in stored if row.null_count] == ["change_id"]
+
+
+def test_ids_that_are_stored_as_numbers_become_text(spark, tmp_path):
+    numbered = {
+        "film_work": [{"id": 7, "modified": at("2024-01-01")}],
+        "person": [(10, "Ann"), (9, "Bo")],
+        "person_film_work": [(7, 9, "actor"), (7, 10, "actor")],
+        "genre": [],
+        "genre_film_work": [],
+    }
+    for name, rows in numbered.items():
+        table = frame(spark, rows, SCHEMAS[name].replace("id string", "id bigint"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    document = by_id(inputs.documents(spark, str(tmp_path)))["7"]
+    assert [actor["id"] for actor in document["actors"]] == ["10", "9"]
+    assert sorted(row.id for row in stages.source_ids(spark, str(tmp_path)).collect()) == ["10", "7", "9"]
