@@ -16,6 +16,7 @@ MAX_EDITS = 2
 
 # Deletion keys grow with the square of a term's length, so from here on segments take over.
 _LONG_TERM = 12
+_BLOCK = 64
 
 
 def edit_budget(term: Column) -> Column:
@@ -136,20 +137,49 @@ def one_edit_keys(term: Column) -> Column:
 
     A key stands for the text before and after a gap of at most one character, or around two
     characters in either order. All holders of a key are therefore neighbours of each other, and
-    a group can be aggregated instead of expanded into pairs. Keys are 128-bit hashes.
+    a group can be aggregated instead of expanded into pairs. Keys are 128-bit hashes, and each takes
+    constant time: whole blocks of the text enter through a running digest.
     """
 
-    def key(kept: Column, gap: int, middle: Column) -> Column:
-        parts = (F.left(term, kept), middle, F.substr(term, kept + gap + 1))
-        return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(kept, *parts).alias("low"))
+    def keys(sides: Column) -> Column:
+        front, back, length = sides["front"], sides["back"], sides["length"]
 
-    def unordered_two(kept: Column) -> Column:
-        two = F.substr(term, kept + 1, F.lit(2))
-        return F.least(two, F.reverse(two))
+        def key(kept: Column, gap: int, middle: Column) -> Column:
+            parts = (*_beginning(front, kept), middle, *_beginning(back, length - kept - gap))
+            return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(kept, *parts).alias("low"))
 
-    length, start, nothing = F.length(term), F.lit(0), F.lit("")
-    return F.concat(
-        _for_range(start, length, lambda kept: key(kept, 0, nothing)),
-        _for_range(start, length - 1, lambda kept: key(kept, 1, nothing)),
-        _for_range(start, length - 2, lambda kept: key(kept, 2, unordered_two(kept))),
-    )
+        def unordered_two(kept: Column) -> Column:
+            two = F.substr(_block_at(front, kept)["text"], kept % _BLOCK + 1, F.lit(2))
+            return F.least(two, F.reverse(two))
+
+        start, nothing = F.lit(0), F.lit("")
+        return F.concat(
+            _for_range(start, length, lambda kept: key(kept, 0, nothing)),
+            _for_range(start, length - 1, lambda kept: key(kept, 1, nothing)),
+            _for_range(start, length - 2, lambda kept: key(kept, 2, unordered_two(kept))),
+        )
+
+    both_ways = _blocks(term).alias("front"), _blocks(F.reverse(term)).alias("back")
+    return let(F.struct(*both_ways, F.length(term).alias("length")), keys)
+
+
+def _blocks(text: Column) -> Column:
+    """Every block's ``text``, with the character after it, and a digest of all that lies ``before``."""
+
+    def append(done: Column, block: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        before = F.coalesce(F.md5(F.concat(last["before"], F.left(last["text"], F.lit(_BLOCK)))), F.lit(""))
+        return F.array_append(done, F.struct(before.alias("before"), block.alias("text")))
+
+    texts = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{_BLOCK + 1}}})).{{0,{_BLOCK}}}"), 1)
+    return F.aggregate(texts, F.array().cast("array<struct<before:string,text:string>>"), append)
+
+
+def _block_at(blocks: Column, place: Column) -> Column:
+    return blocks[(place / _BLOCK).cast("int")]
+
+
+def _beginning(blocks: Column, length: Column) -> tuple[Column, Column]:
+    """Two short values that together stand for the first ``length`` characters."""
+    block = _block_at(blocks, length)
+    return block["before"], F.left(block["text"], length % _BLOCK)

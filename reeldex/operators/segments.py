@@ -2,14 +2,17 @@
 
 The analysis chain uses a simpler pattern that runs in the JVM. This one also keeps combining marks
 and grouped numbers together, splits ideographs and finds emoji. It needs the Word_Break property,
-which Java's regular expressions lack, so it runs on Arrow batches with the ``regex`` package.
+which Java's regular expressions lack. Plain Latin and Cyrillic text, whose few classes can be spelt
+out, is split in the JVM all the same; other text goes through Arrow batches and the ``regex`` package.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +69,15 @@ _WORD_TYPES = {
     "number": r"[^\p{WB=ALetter}\p{WB=Hebrew_Letter}\p{WB=Katakana}]+",
 }
 
+# The same rules for short texts of only these characters, none of which needs a rule of its own.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
+_PLAIN_TEXT = rf"\A[{_PLAIN_LETTERS}\t-\r -~«»–—’“”…]{{0,2000}}\z"
+_PLAIN_WORD = (
+    f"_*+[{_PLAIN_LETTERS}0-9](?:[{_PLAIN_LETTERS}0-9_]++"
+    f"|(?<=[{_PLAIN_LETTERS}])[:.'’](?=[{_PLAIN_LETTERS}])|(?<=[0-9])[,;.'’](?=[0-9]))*+"
+)
+_TOKENS_PER_BATCH = 20_000
+
 
 def word_segments(texts: DataFrame) -> DataFrame:
     """Split rows of ``id, field, text`` into tokens, in ``SEGMENT_SCHEMA``.
@@ -73,29 +85,48 @@ def word_segments(texts: DataFrame) -> DataFrame:
     Tokens keep their case. ``position`` counts from 1 and the offsets count code points from 0.
     ``token_type`` is word, number, katakana, hangul, hiragana, ideograph, southeast_asian or emoji.
     """
+    text = F.col("text")
+    is_plain = text.rlike(_PLAIN_TEXT) & ~text.rlike(rf"(?<!\S)\S{{{MAX_TOKEN_LENGTH + 1}}}")
     schema = to_arrow_schema(StructType.fromDDL(SEGMENT_SCHEMA))
-
-    # Defined in here so that it travels with the task, and executors need not have this package.
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = regex.compile(_SEGMENT)
-        word_type = regex.compile("|".join(f"(?P<{name}>{whole})" for name, whole in _WORD_TYPES.items()))
-
-        def pieces(text: str) -> Iterator[tuple[str, str, int, int]]:
-            for found in segment.finditer(text):
-                special = found.lastgroup == "word" and word_type.fullmatch(found[0])
-                for start in range(*found.span(), MAX_TOKEN_LENGTH):
-                    end = min(start + MAX_TOKEN_LENGTH, found.end())
-                    yield text[start:end], (special or found).lastgroup, start, end
-
-        for batch in batches:
-            found_rows = [
-                (row, position, *piece)
-                for row, text in enumerate(batch["text"].to_pylist())
-                for position, piece in enumerate(pieces(text or ""), start=1)
-            ]
-            if found_rows:
-                owners, *columns = zip(*found_rows)
-                keys = batch.select(["id", "field"]).take(list(owners)).columns
-                yield pa.record_batch([*keys, *columns], schema=schema)
-
-    return texts.select("id", "field", "text").mapInArrow(split, SEGMENT_SCHEMA)
+    others = texts.where(~is_plain).select("id", "field", "text")
+    split_in_python = others.mapInArrow(lambda batches: _split_any(batches, schema), SEGMENT_SCHEMA)
+    return _split_plain(texts.where(is_plain)).union(split_in_python)
+
+
+def _split_plain(texts: DataFrame) -> DataFrame:
+    def append_end(ends: Column, stretch: Column) -> Column:
+        return F.array_append(ends, F.zeroifnull(F.try_element_at(ends, F.lit(-1))) + F.length(stretch))
+
+    # A stretch is a word with the gap before it, so their lengths add up to offsets.
+    stretches, words = (F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?({_PLAIN_WORD})"), n) for n in (0, 1))
+    ends = F.aggregate(stretches, F.array().cast("array<int>"), append_end)
+    found = F.posexplode(F.arrays_zip(words.alias("token"), ends.alias("end"))).alias("place", "found")
+    token, end = F.col("found.token"), F.col("found.end")
+    token_type = F.when(token.rlike(f"[{_PLAIN_LETTERS}]"), "word").otherwise("number")
+    segments = texts.select("id", "field", found).select(
+        "id", "field", F.col("place") + 1, token, token_type, end - F.length(token), end
+    )
+    return segments.toDF(*StructType.fromDDL(SEGMENT_SCHEMA).names)
+
+
+def _split_any(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    segment = regex.compile(_SEGMENT)
+    word_type = regex.compile("|".join(f"(?P<{name}>{whole})" for name, whole in _WORD_TYPES.items()))
+
+    def pieces(text: str) -> Iterator[tuple[str, str, int, int]]:
+        for found in segment.finditer(text):
+            special = found.lastgroup == "word" and word_type.fullmatch(found[0])
+            for start in range(*found.span(), MAX_TOKEN_LENGTH):
+                end = min(start + MAX_TOKEN_LENGTH, found.end())
+                yield text[start:end], (special or found).lastgroup, start, end
+
+    for batch in batches:
+        found_rows = (
+            (row, position, *piece)
+            for row, text in enumerate(batch["text"].to_pylist())
+            for position, piece in enumerate(pieces(text), start=1)
+        )
+        for chunk in batched(found_rows, _TOKENS_PER_BATCH):
+            owners, *columns = zip(*chunk)
+            keys = batch.select(["id", "field"]).take(list(owners)).columns
+            yield pa.record_batch([*keys, *columns], schema=schema)

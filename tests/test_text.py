@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reeldex.functions.edit_distance import edit_distance, indexed_term_keys, on
 from reeldex.operators.segments import word_segments
 from reeldex.plans import inputs, text, text_sql
 from reeldex.schema import PROSE_FIELDS
+from reeldex.sources.tables import read_analyzer
 from tests.brute_force import alignment_distance
 from tests.small_catalog import film
 from tests.support import assert_same_rows, by_id, frame, records, run_sql, write_tables
@@ -120,6 +122,41 @@ def test_terms_share_a_key_exactly_if_they_are_one_edit_apart(spark):
         assert bool(keys[a] & keys[b]) == (alignment_distance(a, b) == 1), (a, b)
 
 
+def test_one_edit_keys_hold_across_the_blocks_of_long_terms(spark):
+    base = "".join(random.Random(0).choices("abc𝒜\n", k=128))
+    words = {base, base + "x"}
+    for at in (0, 62, 63, 64, 126):
+        head, tail = base[:at], base[at:]
+        words |= {head + rest for rest in (tail[1:], "x" + tail, "x" + tail[1:], tail[1::-1] + tail[2:])}
+    keys = {word: set(found) for word, found in applied(spark, one_edit_keys, sorted(words)).items()}
+    for a, b in itertools.combinations(keys, 2):
+        assert bool(keys[a] & keys[b]) == (alignment_distance(a, b) == 1), (a, b)
+
+
+def test_one_edit_keys_of_a_very_long_name_take_linear_time(spark):
+    names = frame(spark, [("яб" * 20_000,)], "name string")
+    keys = names.select(F.size(one_edit_keys(F.col("name"))))
+    started = time.perf_counter()
+    assert keys.first()[0] == 120_000
+    assert time.perf_counter() - started < 10
+
+
+def test_a_stop_list_of_any_length_applies_whole(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stop_word=[(f"w{number}", "english") for number in range(20_001)])
+    terms = applied(spark, read_analyzer(spark, data_dir).terms, ["w0 w9999 w20000 w20001"])
+    assert list(terms.values()) == [["w20001"]]
+
+
+def test_plain_text_is_split_in_the_jvm_as_it_would_be_in_python(spark):
+    draw = random.Random(0)
+    plain = ["".join(draw.choices("aZяé19__:.,;'’\" -«…#\n", k=14)) for _ in range(3000)]
+    # A final inverted question mark is no token, but takes a text out of the plain kind.
+    rows = [(value, field, value + end) for value in plain for field, end in (("jvm", ""), ("python", "¿"))]
+    segments = word_segments(frame(spark, rows, "id string, field string, text string")).collect()
+    in_jvm = sorted((row.id, *row[2:]) for row in segments if row.field == "jvm")
+    assert in_jvm and in_jvm == sorted((row.id, *row[2:]) for row in segments if row.field == "python")
+
+
 def test_lookup_keys_miss_no_term_within_the_budget(spark):
     draw, letters = random.Random(3), "abcdefghijя𝒜"
 
