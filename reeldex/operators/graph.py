@@ -11,7 +11,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.workspace import new_folder, observed, pin_for_join, pin_with_keys, save_table
+from reeldex.workspace import (
+    broadcast_if_small,
+    new_folder,
+    observed,
+    pin_and_measure,
+    pin_with_keys,
+    save_table,
+    size_in_bytes,
+)
 
 _HOPS_PER_STEP = 3
 
@@ -65,22 +73,34 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Returns every ``member`` that the sources reach, with its ``distance`` and the smallest of the
     ``nearest`` sources. The search goes through the groups and never pairs up their members. Each
-    level is a written table, so neither lineage nor size estimates grow with the depth.
+    level is a written table, so neither lineage nor size estimates grow with the depth. Finished
+    groups and members are dropped whenever they make up a quarter of the rows that are left.
     """
     spark = memberships.sparkSession
     folder = new_folder(spark, "levels")
     found = sources.select("member", F.col("member").alias("nearest"))
     # A neighbour of one level that is not new lies in that level or in the one before it.
     recent: deque[DataFrame] = deque(maxlen=2)
+    rows_left, rows_finished, finished = memberships.count(), 0, []
     for distance in count():
         found, reached = observed(found, members=F.count("*"))
         recent.append(save_table(found, f"{folder}/distance={distance}"))
         if not reached.get["members"]:
             return spark.read.parquet(folder)
-        entered = pin_for_join(_nearest_per(memberships.join(recent[-1], "member"), "group"))
-        neighbours = _nearest_per(memberships.join(entered, "group"), "member")
+        by_group = memberships.join(recent[-1], "member").groupBy("group")
+        entered, seen = pin_and_measure(
+            by_group.agg(F.min("nearest").alias("nearest"), F.count("*").alias("entries")),
+            size=size_in_bytes("group", "nearest"),
+            rows=F.zeroifnull(F.sum("entries")),
+        )
+        inside = memberships.join(broadcast_if_small(entered.drop("entries"), seen["size"]), "group")
+        neighbours = inside.groupBy("member").agg(F.min("nearest").alias("nearest"))
         found = neighbours.join(reduce(DataFrame.union, recent), "member", "left_anti")
 
-
-def _nearest_per(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("nearest").alias("nearest"))
+        # All rows of a finished member lie in finished groups.
+        finished.append(entered.select("group"))
+        rows_finished += seen["rows"]
+        if 4 * rows_finished >= rows_left:
+            unfinished = memberships.join(reduce(DataFrame.union, finished), "group", "left_anti")
+            memberships = save_table(unfinished, new_folder(spark, "memberships"))
+            rows_left, rows_finished, finished = memberships.count(), 0, []
