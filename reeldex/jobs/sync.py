@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reeldex.functions.times import START_OF_TIME, cursor_from_text, cursor_to_text, from_micros
 from reeldex.jobs.publish import publish
 from reeldex.operators.documents import build_documents, narrow_to_films, skipped_persons
+from reeldex.retry import Backoff
 from reeldex.schema import VERSIONED_DOCUMENT
 from reeldex.sinks.collection import Collection
 from reeldex.sinks.delivery import Delivery
@@ -59,7 +60,8 @@ class Sync:
     """Keeps the collection at one location current, with its progress at another.
 
     ``lookback`` makes every cycle read that far behind the cursor again, to catch rows that were
-    committed late. With a ``delivery``, each cycle's documents also go to a search service.
+    committed late. With a ``delivery``, each cycle's documents also go to a search service. A
+    source that loses its connection is asked again under ``backoff``.
     """
 
     def __init__(
@@ -69,11 +71,13 @@ class Sync:
         state_path: str,
         lookback: timedelta = timedelta(0),
         delivery: Delivery | None = None,
+        backoff: Backoff = Backoff(),
     ) -> None:
-        self.collection = Collection.create(spark, collection_path, VERSIONED_DOCUMENT)
+        self.collection = Collection.create(spark, collection_path, VERSIONED_DOCUMENT, sorted_by=["id"])
         self.progress = Journal(spark, f"{state_path}/cycles")
         self.lookback = lookback
         self.delivery = delivery
+        self.backoff = backoff
         self.outcomes_path = f"{state_path}/deliveries"
 
     @property
@@ -90,12 +94,7 @@ class Sync:
         """Load what changed since the saved cursor or, with ``reload``, every film."""
         cycle = self._next_cycle()
         cursor = None if reload else cursor_from_text(cycle.cursor_before)
-        if cursor is None:
-            catalog = source(None)
-            selected = catalog if reload or not catalog.film_work.isEmpty() else None
-        else:
-            selected = narrow_to_films(source(cursor - min(self.lookback, cursor - START_OF_TIME)))
-        if selected:
+        if selected := self.backoff.call(lambda: self._select(source, cursor, reload), (ConnectionError,)):
             cycle = self._load(selected, cycle)
         self._record(cycle)
         return cycle
@@ -106,13 +105,17 @@ class Sync:
         """Run one cycle per given source, and return how many of them failed.
 
         Pass ``itertools.repeat(source)`` to poll for ever. A failed cycle is logged, and the next
-        one picks up its work.
+        one picks up its work. Files that these cycles wrote are removed one cycle after they fall out
+        of use, so storage stays bounded even if every cycle reloads.
         """
         failed = 0
         for number, source in enumerate(sources):
             if number:
                 sleep(pause_seconds)
             try:
+                self.collection.clean_up()
+                if reload:
+                    self.collection.compact()
                 self.run_cycle(source, reload)
             except Exception:
                 log.exception("The cycle failed and left the cursor where it was")
@@ -136,6 +139,12 @@ class Sync:
         self.progress.append(cycle.cycle, asdict(cycle))
         log.info("%s", cycle)
 
+    def _select(self, source: Source, cursor: datetime | None, reload: bool) -> Catalog | None:
+        if cursor is not None:
+            return narrow_to_films(source(cursor - min(self.lookback, cursor - START_OF_TIME)))
+        catalog = source(None)
+        return catalog if reload or not catalog.film_work.isEmpty() else None
+
     def _load(self, catalog: Catalog, cycle: Cycle) -> Cycle:
         # The recorded size still holds unless another job, or a cycle that failed, has written since.
         size = cycle.documents if self.collection.batches == cycle.batches else self.collection.read().count()

@@ -2,7 +2,7 @@
 
 Each upsert writes its rows to a new folder and then commits that folder in a journal. Readers see
 only committed folders, so a failed write leaves no trace and an upsert costs as much as its batch,
-whatever the size of the collection. Nothing is ever overwritten or deleted.
+whatever the size of the collection. Nothing is ever overwritten.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +10,14 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from reeldex.operators.pruning import LISTED_VALUES, scan_filter
 from reeldex.operators.ranking import latest_per_key
 from reeldex.sinks.journal import Journal
-from reeldex.workspace import broadcast_if_small, observed, pin_and_measure, size_in_bytes
+from reeldex.workspace import broadcast_if_small, locate, observed, pin, pin_and_measure, size_in_bytes
 
 
 class SchemaMismatch(ValueError):
@@ -31,6 +32,7 @@ class _Commit:
     key: list[str]
     version: list[str]
     sorted_by: list[str]
+    clustered: bool = False
     number: int = 0
     batches: int = 0
     step: int = -1
@@ -51,6 +53,8 @@ class Collection:
         self.spark = spark
         self.path = path
         self.journal = Journal(spark, f"{path}/commits")
+        self._written: set[str] = set()
+        self._out_of_use: set[str] = set()
 
     @classmethod
     def create(
@@ -61,15 +65,17 @@ class Collection:
         key: Sequence[str] = ("id",),
         version: Sequence[str] = (),
         sorted_by: Sequence[str] = (),
+        clustered: bool = False,
     ) -> "Collection":
         """Create the collection if it is absent. An existing one is never altered.
 
         Every file is ``sorted_by`` the given columns, so that a filter on them skips most of it.
+        If ``clustered``, the files of a write also hold separate ranges, so a filter skips most files.
         """
         collection = cls(spark, path)
         if collection.journal.last() is None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            first = _Commit(declared.jsonValue(), list(key), list(version), list(sorted_by))
+            first = _Commit(declared.jsonValue(), list(key), list(version), list(sorted_by), clustered)
             collection.journal.append(first.number, asdict(first))
         return collection
 
@@ -105,13 +111,26 @@ class Collection:
     def pair_with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Pin some rows and return them with the live rows that have the same keys.
 
-        The range of those keys reaches the scan, so where keys grow over time old files are skipped.
+        A few keys reach the scan one by one. Of more, their range does, so where keys grow over time
+        old files are skipped.
         """
         key = self._state().key
-        pinned, seen = pin_and_measure(rows, size=size_in_bytes(*key), low=F.min(key[0]), high=F.max(key[0]))
+        pinned, seen = pin_and_measure(
+            rows, size=size_in_bytes(*key), n=F.count("*"), low=F.min(key[0]), high=F.max(key[0])
+        )
         stored = self.read_matching(broadcast_if_small(pinned.select(*key), seen["size"]))
+        if seen["n"] <= LISTED_VALUES:
+            return pinned, stored.where(scan_filter(pinned, key[0], seen["n"]))
         return pinned, stored.where(F.col(key[0]).between(seen["low"], seen["high"]))
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows, pinned, whose keys are not stored yet."""
+        state = self._state()
+        if state.folders:
+            rows, stored = self.pair_with_stored(rows)
+            rows = rows.join(stored.select(*state.key), state.key, "left_anti")
+        return pin(rows)
+
     def hand_on(self, bookmark_path: str, take: Callable[[DataFrame], object]) -> None:
         """Call ``take`` with the live rows written since the last call with this bookmark, if any.
 
@@ -149,16 +168,18 @@ class Collection:
             self._merge(state, _worth_merging(state.folders))
         return self._rows(state, list(written)).drop("batch_no")
 
-    def add(self, amounts: DataFrame, step: int) -> None:
+    def add(self, amounts: DataFrame, step: int, **combine: Callable[[str], Column]) -> None:
         """Add to the counters stored under each key, exactly once for each ``step``.
 
-        ``amounts`` has one row per key, and every other column is a counter.
+        ``amounts`` has one row per key, and every other column is a counter, unless ``combine``
+        names another aggregate for it.
         """
         state = self._state()
         if step <= state.step:
             return
         if state.folders:
-            sums = (F.sum(name).alias(name) for name in amounts.columns if name not in state.key)
+            counters = (name for name in amounts.columns if name not in state.key)
+            sums = [combine.get(name, F.sum)(name).alias(name) for name in counters]
             amounts, stored = self.pair_with_stored(amounts)
             amounts = stored.unionByName(amounts).groupBy(*state.key).agg(*sums)
         self.upsert(amounts, step)
@@ -169,6 +190,18 @@ class Collection:
         if len(state.folders) > 1:
             self._merge(state, list(state.folders))
 
+    def clean_up(self) -> None:
+        """Remove the folders that this object wrote and that were out of use at the last call already.
+
+        Readers thus have the time between two calls to finish. Folders of other jobs and of earlier
+        runs are never touched.
+        """
+        for name in self._out_of_use:
+            file_system, folder = locate(self.spark, f"{self.path}/data/{name}")
+            file_system.delete(folder, True)
+        self._written -= self._out_of_use
+        self._out_of_use = self._written - set(self._state().folders)
+
     def _merge(self, state: _Commit, newest: list[str]) -> None:
         merged = self._write(state, self._live_rows(state, newest))
         kept = {name: rows for name, rows in state.folders.items() if name not in newest}
@@ -187,6 +220,10 @@ class Collection:
 
     def _write(self, state: _Commit, rows: DataFrame) -> dict[str, int]:
         name = uuid4().hex
+        self._written.add(name)
+        if state.clustered:
+            # Ranges come from a sample, which would compute the rows a second time.
+            rows = pin(rows).repartitionByRange(*state.sorted_by)
         if state.sorted_by:
             rows = rows.sortWithinPartitions(*state.sorted_by)
         watched, observation = observed(rows, rows=F.count("*"))
