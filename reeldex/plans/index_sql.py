@@ -48,21 +48,23 @@ SELECT field, count(DISTINCT (id, child)) AS units, sum(tf)::BIGINT AS total_ter
     total_terms / units AS avgdl, max(dl) AS max_dl, count(DISTINCT term) AS distinct_terms
 FROM ({POSTINGS}) GROUP BY field"""
 
-# Every posting with all that its weight depends on.
-COUNTED_POSTINGS = f"""(
+
+def counted_postings(documents: str) -> str:
+    """Every posting of some documents, with all that its weight depends on."""
+    return f"""(
     SELECT *, count(*) OVER (PARTITION BY field, term) AS df,
         count(DISTINCT (id, child)) OVER (PARTITION BY field) AS units,
         sum(tf) OVER (PARTITION BY field) / units AS avgdl
-    FROM ({POSTINGS}))"""
+    FROM {_postings(documents)})"""
 
 
 def bm25(df: str = "df") -> str:
-    """The weight of a row of ``COUNTED_POSTINGS``."""
+    """The weight of a row of ``counted_postings``."""
     idf = f"ln(1 + (units - {df} + 0.5e0) / ({df} + 0.5e0))"
     return f"{idf} * tf * 2.2e0 / (tf + 1.2e0 * (0.25e0 + 0.75e0 * dl / avgdl))"
 
 
-BM25_WEIGHTS = f"SELECT id, field, child, term, {bm25()} AS weight FROM {COUNTED_POSTINGS}"
+BM25_WEIGHTS = f"SELECT id, field, child, term, {bm25()} AS weight FROM {counted_postings(DOCUMENTS)}"
 
 UPDATE_SEARCH_INDEX = f"""
 SELECT id, field, child, term, b.tf AS tf_before, b.dl AS dl_before, a.tf AS tf_after, a.dl AS dl_after

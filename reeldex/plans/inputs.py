@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
 from reeldex.jobs.sync import Sync
-from reeldex.operators.documents import (
-    build_documents,
-    listed_credits,
-    listed_genres,
-    narrow_to_films,
-    with_defaults,
-)
+from reeldex.operators.documents import build_documents, listed_credits, listed_genres, with_defaults
 from reeldex.schema import COLLECTION_NAME, DOCUMENT_FIELDS, INDEXED_FIELDS
 from reeldex.search.index import SearchIndex
 from reeldex.search.stored_index import StoredIndex
@@ -32,13 +26,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_documents(catalog).select(*DOCUMENT_FIELDS)
 
 
-def documents_with_ids(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
-    """Only those of them whose ``id`` is in a table; no other film's links are gathered."""
-    wanted = read_films(spark, data_dir).join(ids.select("id"), "id", "left_semi")
-    catalog = read_catalog(spark, data_dir).with_films(wanted)
-    return build_documents(narrow_to_films(catalog) or catalog).select(*DOCUMENT_FIELDS)
-
-
 def bare_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of those documents that come from the film table alone."""
     return with_defaults(read_films(spark, data_dir)).select("id", "imdb_rating", "title", "description")

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeldex.jobs.answers import with_stored_documents
 from reeldex.operators.ranking import with_position
 from reeldex.plans import inputs
 from reeldex.schema import DOCUMENT_FIELDS, INDEXED_FIELDS, NESTED_FIELDS, ROOT_FIELDS
-from reeldex.search import matching, related
+from reeldex.search import evaluation, matching, related
 from reeldex.search.index import SearchIndex
 from reeldex.search.results import Results, look_up, with_documents
 from reeldex.sources.tables import read_analyzer, read_table
-from reeldex.workspace import new_folder, pin_with_keys, save_table
+from reeldex.workspace import new_folder, save_table
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +35,26 @@ def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first documents, by id, that hold the exact keyword of each ``term`` request."""
-    results = matching.look_up_terms(inputs.documents(spark, data_dir), inputs.requests(spark, data_dir))
-    pages, ids = pin_with_keys(results.pages(), "id")
-    hits = pages.join(inputs.documents_with_ids(spark, data_dir, ids), "id")
-    return hits.select("request_id", *DOCUMENT_FIELDS, "total_hits")
+    """The first stored documents, by id, that hold the exact keyword of each ``term`` request."""
+    collection = inputs.loaded_sync(spark, data_dir).collection
+    pages = matching.look_up_terms(collection.read(), inputs.requests(spark, data_dir)).pages()
+    return with_stored_documents(pages, collection).select("request_id", *DOCUMENT_FIELDS, "total_hits")
 
 
 def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document of every film that the change feed names, or that there is none."""
-    wanted, ids = pin_with_keys(read_table(spark, data_dir, "film_change").select("id").distinct(), "id")
-    return look_up(wanted, inputs.documents_with_ids(spark, data_dir, ids))
+    """The stored document of every film that the change feed names, or that there is none."""
+    collection = inputs.loaded_sync(spark, data_dir).collection
+    wanted = read_table(spark, data_dir, "film_change").select("id").distinct()
+    ids, stored = collection.pair_with_stored(wanted)
+    return look_up(ids, stored.select(*DOCUMENT_FIELDS))
+
+
+def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every text and film of the click log: where the film ranks for that text, or why it does not."""
+    index = inputs.index(spark, data_dir, evaluation.SEARCH_BOX_FIELDS)
+    clicks = read_table(spark, data_dir, "search_click")
+    outcomes, _ = evaluation.evaluate(index, inputs.bare_documents(spark, data_dir), clicks)
+    return outcomes
 
 
 def match_search(spark: SparkSession, data_dir: str) -> DataFrame:

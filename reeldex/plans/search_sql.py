@@ -1,6 +1,6 @@
 """What the plans in ``search`` return, stated for DuckDB."""
 
-from reeldex.plans.index_sql import BM25_WEIGHTS, COUNTED_POSTINGS, bm25, field_terms
+from reeldex.plans.index_sql import BM25_WEIGHTS, bm25, counted_postings, field_terms
 from reeldex.plans.inputs_sql import DOCUMENT_COLUMNS, DOCUMENTS, LISTED_GENRES, TIMED_FILMS, TITLE
 from reeldex.plans.text_sql import terms_of, within_edits
 
@@ -14,11 +14,11 @@ _FUZZY_PAIRS = """(
     FROM fuzzy_terms q JOIN vocabulary v USING (field))"""
 
 
-def answering(requests: str) -> str:
+def answering(requests: str, documents: str = DOCUMENTS) -> str:
     """A WITH clause that defines ``expansions`` and ``hits`` for some ``requests``."""
     return rf"""
 WITH requests AS ({requests}),
-postings AS MATERIALIZED {COUNTED_POSTINGS},
+postings AS MATERIALIZED {counted_postings(documents)},
 vocabulary AS (SELECT DISTINCT field, term, df FROM postings),
 all_clauses AS (
     SELECT request_id, kind, field_name AS path, 0 AS clause_no, query_text AS text, unnest(CASE
@@ -61,7 +61,7 @@ hits AS (
         GROUP BY request_id, id, child, clauses HAVING count(*) = len(clauses))
     GROUP BY request_id, id
     UNION ALL
-    SELECT request_id, id, 1 FROM requests, {TIMED_FILMS} WHERE kind = 'match_all')"""
+    SELECT request_id, id, 1 FROM requests, postings WHERE kind = 'match_all' AND field = 'id')"""
 
 
 def page_of(hits: str = "hits", order: str = BEST_FIRST, shown: str = "score") -> str:
@@ -78,7 +78,8 @@ def _of_kind(kind: str) -> str:
 
 _ALL = answering("SELECT * FROM search_request")
 
-SEARCH_BATCH = f"""{_ALL}, pages AS ({page_of()})
+# One row per request, given its ``hits`` and ``pages``.
+RESPONSES = """
 SELECT request_id,
     coalesce(kind IN ('match_all', 'term', 'match', 'multi_match', 'fuzzy', 'query_string', 'must',
                       'nested'), false) AS supported,
@@ -88,6 +89,8 @@ SELECT request_id,
     (SELECT max(score) FROM hits h WHERE h.request_id = r.request_id) AS max_score
 FROM requests r"""
 
+SEARCH_BATCH = f"{_ALL}, pages AS ({page_of()}) {RESPONSES}"
+
 COUNT_HITS = f"SELECT request_id, total_hits FROM ({SEARCH_BATCH})"
 
 TERM_LOOKUP = f"""{_of_kind("term")}
@@ -147,3 +150,18 @@ hits AS (
     SELECT request_id, id, sum(weight) AS score FROM telling JOIN weights USING (term)
     WHERE id <> seed GROUP BY request_id, id)
 {page_of()}"""
+
+_CLICKED_TEXTS = """
+    SELECT DISTINCT query_text AS request_id, 'multi_match' AS kind, query_text, ['title', 'description',
+        'directors_names', 'actors_names', 'writers_names', 'genres'] AS field_names
+    FROM search_click UNION ALL BY NAME SELECT * EXCLUDE (request_id) FROM search_request WHERE false"""
+
+EVALUATE_RANKING = f"""{answering(_CLICKED_TEXTS)}, pages AS ({page_of()})
+SELECT request_id AS query_text, id, clicks, top_id, rank, CASE
+    WHEN id NOT IN (SELECT id FROM {TIMED_FILMS}) THEN 'no_document' WHEN top_id IS NULL THEN 'no_hits'
+    WHEN hits.score IS NULL THEN 'not_matched' WHEN rank IS NULL THEN 'beyond_page' ELSE 'on_page'
+    END AS outcome
+FROM (SELECT query_text AS request_id, film_work_id AS id, count(DISTINCT click_id) AS clicks
+      FROM search_click WHERE query_text IS NOT NULL AND film_work_id IS NOT NULL GROUP BY ALL)
+LEFT JOIN hits USING (request_id, id) LEFT JOIN pages USING (request_id, id)
+LEFT JOIN (SELECT request_id, id AS top_id FROM pages WHERE rank = 1) USING (request_id)"""

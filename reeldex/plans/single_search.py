@@ -13,7 +13,7 @@ from reeldex.search.requests import Request
 
 def match_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, with score 1."""
-    return _hits(spark, data_dir, requests.match_all(), ["id"])
+    return matching.match_all(inputs.bare_documents(spark, data_dir))
 
 
 def match(

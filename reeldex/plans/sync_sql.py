@@ -10,6 +10,7 @@ from reeldex.plans.inputs_sql import (
     documents_of,
     newest,
 )
+from reeldex.plans.search_sql import RESPONSES, answering, page_of
 
 
 def _selected(cycle_of: str = "cycle", lookback_micros: int = 0) -> str:
@@ -54,6 +55,17 @@ SELECT *, true AS refreshed FROM rebuilt
 UNION ALL
 SELECT *, false FROM ({DOCUMENTS}) WHERE id NOT IN (SELECT id FROM rebuilt)"""
 
+SYNC_AND_SEARCH = f"""{answering("SELECT * FROM search_request", FULL_REFRESH)}, pages AS ({page_of()})
+SELECT request_id, supported, total_hits, hit_ids, coalesce(titles, []) AS hit_titles, max_score,
+    coalesce(buckets, []) AS genre_buckets
+FROM ({RESPONSES})
+LEFT JOIN (SELECT request_id, list(term ORDER BY rank) AS titles FROM pages JOIN postings USING (id)
+           WHERE field = 'title.raw' GROUP BY request_id) USING (request_id)
+LEFT JOIN (SELECT request_id, list({{'genre': term, 'doc_count': n}} ORDER BY n DESC, term)[:100] AS buckets
+           FROM (SELECT request_id, term, count(*) AS n FROM hits JOIN postings USING (id)
+                 WHERE field = 'genres' GROUP BY ALL)
+           GROUP BY request_id) USING (request_id)"""
+
 REFRESH_DEPENDENTS = f"""
 WITH {EDITED_TABLES}
 SELECT * FROM {documents_of(TIMED_FILMS, prefix="edited_")} EXCEPT {DOCUMENTS}"""

@@ -10,13 +10,21 @@ from reeldex.functions.edit_distance import (
     query_term_keys,
 )
 from reeldex.functions.evaluation import built_once, unfiltered
+from reeldex.operators.pruning import scan_filter
 from reeldex.operators.ranking import top_per_group
-from reeldex.workspace import pin_for_join, spread
+from reeldex.search.index import SearchIndex
+from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, size_in_bytes, spread
 
 MAX_EXPANSIONS = 50
 
 
-def expand_terms(wanted: DataFrame, dictionary: DataFrame) -> DataFrame:
+def spelling_keys(terms: DataFrame) -> DataFrame:
+    """Every distinct ``term`` with each ``key`` under which a close spelling finds it."""
+    keys = F.explode(F.array_distinct(built_once(indexed_term_keys, "term")))
+    return spread(terms.select("term").distinct(), "term").select(keys.alias("key"), "term")
+
+
+def expand_terms(wanted: DataFrame, index: SearchIndex) -> DataFrame:
     """For each distinct ``field, query_term``: the closest terms within its edit budget.
 
     Each comes with its ``distance``, a ``boost`` that falls with the distance, its ``df``, and
@@ -24,22 +32,21 @@ def expand_terms(wanted: DataFrame, dictionary: DataFrame) -> DataFrame:
     typo from outranking the common word.
     """
     query_term, term, length = F.col("query_term"), F.col("term"), F.length("query_term")
-    budget = edit_budget(query_term)
     asked = wanted.select("field", "query_term").distinct()
-    probes = pin_for_join(asked.withColumn("key", F.explode(built_once(query_term_keys, "query_term"))))
-    lengths = asked.select("field", F.explode(F.sequence(length - budget, length + budget)).alias("length"))
-    within_reach = dictionary.withColumn("length", F.length(term)).join(
-        pin_for_join(lengths.distinct()), ["field", "length"], "left_semi"
-    )
-    close = (
-        spread(within_reach, "term")
-        .withColumn("key", F.explode(built_once(indexed_term_keys, "term")))
-        .join(probes, ["field", "key"])
-        .select("field", "query_term", "term", "df")
+    probes = asked.withColumn("key", F.explode(built_once(query_term_keys, "query_term")))
+    probes, measured = pin_and_measure(probes, size=size_in_bytes(*probes.columns), n=F.count("*"))
+    if index.spelling_keys:
+        keys = index.spelling_keys.where(scan_filter(probes, "key", measured["n"]))
+    else:
+        keys = spelling_keys(_within_reach(index.dictionary, probes))
+    near = (
+        keys.join(broadcast_if_small(probes, measured["size"]), "key")
+        .select("field", "query_term", "term")
         .distinct()
         .withColumn("distance", unfiltered(built_once(edit_distance, "query_term", "term")))
-        .where(F.col("distance") <= budget)
+        .where(F.col("distance") <= edit_budget(query_term))
     )
+    close = index.with_frequency(pin_for_join(near))
     kept = top_per_group(close, ["field", "query_term"], ["distance", "term"], MAX_EXPANSIONS)
     return kept.select(
         "field",
@@ -50,3 +57,11 @@ def expand_terms(wanted: DataFrame, dictionary: DataFrame) -> DataFrame:
         "df",
         F.max("df").over(Window.partitionBy("field", "query_term")).alias("blended_df"),
     )
+
+
+def _within_reach(dictionary: DataFrame, asked: DataFrame) -> DataFrame:
+    """The terms whose length differs from that of a query term by no more than its budget."""
+    length, budget = F.length("query_term"), edit_budget(F.col("query_term"))
+    lengths = asked.select("field", F.explode(F.sequence(length - budget, length + budget)).alias("length"))
+    measured = dictionary.withColumn("length", F.length("term"))
+    return measured.join(pin_for_join(lengths.distinct()), ["field", "length"], "left_semi")

@@ -16,12 +16,22 @@ from reeldex.functions.analyzer import Analyzer, term_counts
 from reeldex.functions.defaults import array_or_empty
 from reeldex.functions.evaluation import built_once
 from reeldex.functions.scoring import bm25, inverse_document_frequency
-from reeldex.schema import INDEXED_FIELDS, NAME_FIELDS, NESTED_FIELDS, TEXT_FIELDS
-from reeldex.workspace import broadcast_if_small, pin, pin_and_measure, size_in_bytes, spread_small_input
+from reeldex.operators.pruning import scan_filter
+from reeldex.schema import INDEXED_FIELDS, NESTED_FIELDS, PERSON_FIELDS, TEXT_FIELDS
+from reeldex.workspace import (
+    broadcast_if_small,
+    new_folder,
+    pin_and_measure,
+    save_table,
+    size_in_bytes,
+    spread,
+    spread_small_input,
+)
 
 POSTING_KEY = ["id", "field", "child", "term"]
 
-_FEW_TERMS = 32
+# A document that lists more persons than this is analysed by many tasks.
+LARGE_CAST = 5000
 
 
 def source_columns(fields: Sequence[str]) -> list[str]:
@@ -29,62 +39,111 @@ def source_columns(fields: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(["id", *(field.split(".")[0] for field in fields)]))
 
 
-def unit_values(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per unit of the given fields, with its raw ``values``."""
-    needed = spread_small_input(documents.select(*source_columns(fields)), "id")
-    return needed.select("id", F.inline(F.concat(*map(_units_of, fields))))
+def keyword_values_of(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Rows of ``id, field, term`` for every value of some keyword fields."""
+    units = documents.select("id", F.inline(F.concat(*map(_unanalysed_units, fields))))
+    return units.select("id", "field", F.explode("terms").alias("term"))
 
 
-@cache
-def _units_of(field: str) -> Column:
-    def unit(child: Column, values: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), child.alias("child"), values.alias("values"))
+@lru_cache(maxsize=8)
+def field_terms(analyzer: Analyzer) -> Column:
+    """The terms of a row's ``value``: analysed in a text ``field``, unchanged in a keyword field."""
+    unchanged = F.array_compact(F.array("value"))
+    return F.when(F.col("field").isin(TEXT_FIELDS), analyzer.terms("value")).otherwise(unchanged)
+
 
+def build_postings(
+    documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = INDEXED_FIELDS
+) -> DataFrame:
+    """The postings of some documents. Each is indexed where it lies, unless it has a large cast."""
+    needed = documents.select(*source_columns(fields))
+    casts = [F.zeroifnull(F.size(name)) for name in needed.columns if name.startswith(tuple(PERSON_FIELDS))]
+    if not casts:
+        return _index_in_place(needed, analyzer, fields)
+    is_large = sum(casts) > LARGE_CAST
+    small, large = needed.where(~is_large), needed.where(is_large)
+    return _index_in_place(small, analyzer, fields).union(_index_value_by_value(large, analyzer, fields))
+
+
+def _index_in_place(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
+    """Analyse every name once, for its own unit and for that of all names in its role."""
+    rows = spread_small_input(documents, "id").select("id", F.inline(_value_lists(tuple(fields))))
+    units = rows.withColumn("terms", _terms_per_value(analyzer)).select("id", F.inline(_units_of_list()))
+    counts = built_once(term_counts, "terms").cast("array<struct<term:string,tf:bigint>>")
+    return units.select("id", "field", "child", F.inline(counts), F.size("terms").cast("long").alias("dl"))
+
+
+def _index_value_by_value(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
+    """Deal single values out to all tasks, and put their units together again by partial sums."""
+    units = documents.select("id", F.inline(F.concat(*map(_unanalysed_units, fields))))
+    values = spread(units.select("id", "field", "child", F.explode("terms").alias("value")), "value")
+    terms = values.withColumn("term", F.explode(field_terms(analyzer)))
+    counts, unit = terms.groupBy(POSTING_KEY).agg(F.count("*").alias("tf")), POSTING_KEY[:-1]
+    return counts.join(counts.groupBy(unit).agg(F.sum("tf").alias("dl")), unit)
+
+
+def _values_of(field: str) -> Column:
     column, _, part = field.partition(".")
-    if field in NESTED_FIELDS:
-        return F.transform(
-            array_or_empty(F.col(column)),
-            lambda person, place: unit(
-                F.coalesce(person["id"], F.format_string("#%d", place)), F.array(person[part])
-            ),
-        )
-    values = F.col(column) if column in ("genres", *NAME_FIELDS) else F.array(column)
-    return F.array(unit(F.lit(""), values))
+    if column in PERSON_FIELDS:
+        return array_or_empty(F.col(column)[part])
+    return array_or_empty(F.col(column)) if column.endswith(("genres", "_names")) else F.array(column)
 
 
-@lru_cache(maxsize=8)
-def field_terms(analyzer: Analyzer) -> Column:
-    """The terms of a row's ``values``: analysed in a text ``field``, unchanged in a keyword field."""
-    analysed = analyzer.terms(F.array_join("values", " "))
-    return F.when(F.col("field").isin(TEXT_FIELDS), analysed).otherwise(F.array_compact("values"))
-
-
-def analyse_units(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
-    """One row per unit, with its length ``dl`` and its ``counts`` of term and tf."""
-    return (
-        unit_values(documents, fields)
-        .withColumn("terms", field_terms(analyzer))
-        .select(
-            "id",
-            "field",
-            "child",
-            F.size("terms").cast("long").alias("dl"),
-            built_once(term_counts, "terms").alias("counts"),
-        )
+def _children_of(field: str) -> Column:
+    ids = _values_of(f"{field.partition('.')[0]}.id")
+    return F.transform(ids, lambda person_id, place: F.coalesce(person_id, F.format_string("#%d", place)))
+
+
+def _unit(field: Column, child: Column, terms: Column) -> Column:
+    return F.struct(field.alias("field"), child.alias("child"), terms.alias("terms"))
+
+
+@cache
+def _unanalysed_units(field: str) -> Column:
+    if field not in NESTED_FIELDS:
+        return F.array(_unit(F.lit(field), F.lit(""), _values_of(field)))
+    return F.zip_with(
+        _children_of(field), _values_of(field), lambda child, one: _unit(F.lit(field), child, F.array(one))
     )
 
 
-def postings_of(units: DataFrame) -> DataFrame:
-    """One posting per unit and distinct term."""
-    counts = F.col("counts").cast("array<struct<term:string,tf:bigint>>")
-    return units.select("id", "field", "child", F.inline(counts), "dl")
+@cache
+def _value_lists(fields: tuple[str, ...]) -> Column:
+    """A document's lists of ``values``, each for a ``root`` field, a ``nested`` one, or both."""
+
+    def value_list(field: str, root: Column, nested: str | None = None) -> Column:
+        children = _children_of(nested) if nested else F.array().cast("array<string>")
+        parts = {"root": root, "nested": F.lit(nested), "children": children, "values": _values_of(field)}
+        named = (value.alias(name) for name, value in parts.items())
+        return F.struct(*named, F.lit(field in TEXT_FIELDS).alias("is_text"))
+
+    twins = {f"{role}.name": f"{role}_names" for role in PERSON_FIELDS}
+    twins = {nested: root for nested, root in twins.items() if nested in fields and root in fields}
+    lists = []
+    for field in fields:
+        if root := twins.get(field):
+            # Only in a submitted document can the names differ from those of its persons.
+            agree = _values_of(field) == _values_of(root)
+            lists.append(value_list(field, F.when(agree, root), field))
+            lists.append(F.when(~agree, value_list(root, F.lit(root))))
+        elif field in NESTED_FIELDS:
+            lists.append(value_list(field, F.lit(None), field))
+        elif field not in twins.values():
+            lists.append(value_list(field, F.lit(field)))
+    return F.array(*lists)
 
 
-def build_postings(
-    documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = INDEXED_FIELDS
-) -> DataFrame:
-    """The postings of some documents. Each document is indexed where it lies."""
-    return postings_of(analyse_units(documents, analyzer, fields))
+@lru_cache(maxsize=8)
+def _terms_per_value(analyzer: Analyzer) -> Column:
+    unchanged = F.transform("values", lambda value: F.array_compact(F.array(value)))
+    return F.when(F.col("is_text"), F.transform("values", analyzer.terms)).otherwise(unchanged)
+
+
+@cache
+def _units_of_list() -> Column:
+    one_by_one = F.transform("children", lambda child, at: _unit(F.col("nested"), child, F.col("terms")[at]))
+    together = _unit(F.col("root"), F.lit(""), F.when(F.col("root").isNotNull(), F.flatten("terms")))
+    return F.array_append(one_by_one, together)
 
 
 def dictionary_of(postings: DataFrame) -> DataFrame:
@@ -146,7 +205,8 @@ def changed_frequencies(before: DataFrame, after: DataFrame) -> DataFrame:
 class SearchIndex:
     """Postings, their two summaries, and the analyzer that queries must go through as well.
 
-    ``postings_matching``, if given, is a cheaper way to the postings of some ``field, term`` rows.
+    ``postings_matching``, if given, is a cheaper way to the postings of some ``field, term`` rows, and
+    ``spelling_keys`` holds the stored keys for fuzzy search.
     """
 
     analyzer: Analyzer
@@ -154,16 +214,16 @@ class SearchIndex:
     dictionary: DataFrame
     lengths: DataFrame
     postings_matching: Callable[[DataFrame], DataFrame] | None = None
+    spelling_keys: DataFrame | None = None
 
     @classmethod
     def build(
         cls, documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = INDEXED_FIELDS
     ) -> "SearchIndex":
         """Index some fields for the current application; ``StoredIndex`` keeps one for good."""
-        units = pin(analyse_units(documents, analyzer, fields))
-        postings = postings_of(units)
-        lengths = units.where("dl > 0").groupBy("field", "dl").agg(F.sum("dl").alias("terms"))
-        return cls(analyzer, postings, dictionary_of(postings), lengths)
+        folder = new_folder(documents.sparkSession, "postings")
+        postings = save_table(build_postings(documents, analyzer, fields), folder)
+        return cls(analyzer, postings, dictionary_of(postings), lengths_of(postings))
 
     def field_sizes(self) -> DataFrame:
         """Per field: ``units``, ``total_terms``, ``avgdl`` and ``max_dl``."""
@@ -180,6 +240,12 @@ class SearchIndex:
         vocabulary = self.dictionary.groupBy("field").agg(F.count("*").alias("distinct_terms"))
         return self.field_sizes().join(vocabulary, "field")
 
+    def with_frequency(self, terms: DataFrame) -> DataFrame:
+        """Those of some prepared rows of ``field, term`` that the index holds, with their ``df``."""
+        # Where the dictionary is not stored, the semi-join keeps other terms from being counted at all.
+        known = self.dictionary.join(terms, ["field", "term"], "left_semi")
+        return terms.join(known.drop("occurrences"), ["field", "term"])
+
     def with_rarity(self, terms: DataFrame) -> DataFrame:
         """Add the ``idf`` and ``avgdl`` to score with to rows that have a ``field`` and a ``df``."""
         # The schema bounds this side: it has one row per indexed field.
@@ -187,21 +253,21 @@ class SearchIndex:
         idf = inverse_document_frequency(F.col("df"), F.col("units"))
         return terms.join(sizes, "field").withColumn("idf", idf).drop("units")
 
-    def weigh(self, terms: DataFrame) -> DataFrame:
+    def weigh(self, terms: DataFrame, prune: bool = True) -> DataFrame:
         """The postings of some rows of ``field, term, df``, each with its BM25 ``weight``.
 
         Other columns of those rows are carried along. Unless they are too many to broadcast, the
-        postings are only scanned, and a few terms become a filter that skips most of their files.
+        postings are only scanned. With ``prune``, the terms also become a filter on that scan.
         """
         rated = self.with_rarity(terms).drop("df")
         pinned, measured = pin_and_measure(rated, size=size_in_bytes(*rated.columns), terms=F.count("*"))
         wanted, postings = broadcast_if_small(pinned, measured["size"]), self.postings
         if self.postings_matching:
             postings = self.postings_matching(wanted.select("field", "term"))
-        if measured["terms"] <= _FEW_TERMS:
-            postings = postings.where(F.col("term").isin([row.term for row in pinned.collect()]))
+        if prune:
+            postings = postings.where(scan_filter(pinned, "term", measured["terms"], within="field"))
         return with_weight(postings.join(wanted, ["field", "term"]))
 
     def weights(self) -> DataFrame:
         """Every posting's key with its BM25 ``weight``."""
-        return self.weigh(self.dictionary.drop("occurrences")).select(*POSTING_KEY, "weight")
+        return self.weigh(self.dictionary.drop("occurrences"), prune=False).select(*POSTING_KEY, "weight")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer, term_counts
 from reeldex.functions.evaluation import built_once
+from reeldex.operators.pruning import scan_filter
 from reeldex.schema import KEYWORD_FIELDS, NESTED_FIELDS, ROOT_FIELDS
 from reeldex.search.fuzzy import expand_terms
-from reeldex.search.index import SearchIndex, field_terms, unit_values
+from reeldex.search.index import SearchIndex, field_terms, keyword_values_of
 from reeldex.search.requests import KINDS
 from reeldex.search.results import Askers, Results
-from reeldex.workspace import pin, pin_for_join
+from reeldex.workspace import broadcast_if_small, pin, pin_and_measure, pin_for_join, size_in_bytes
 
 _CRITERIA = ["kind", "query_text", "field_name", "field_names", "clauses"]
 _EVERYTHING = b"match_all"
@@ -45,13 +46,30 @@ def search(index: SearchIndex, requests: DataFrame, boosts: Mapping[str, float]
     return Results(askers, pin(hits))
 
 
+def match_all(documents: DataFrame) -> DataFrame:
+    """Every document's ``id``, with ``score`` 1. That needs no index."""
+    return documents.select("id", F.lit(1.0).alias("score"))
+
+
 def look_up_terms(documents: DataFrame, requests: DataFrame) -> Results:
-    """Answer only the ``term`` requests. They need no statistics, and so no index either."""
+    """Answer only the ``term`` requests. They need no statistics, and so no index either.
+
+    Wanted ids become a filter on the scan, and of the other fields only those asked for are read.
+    """
     askers, _ = Askers.pin(_keyed(requests.where(F.col("kind") == "term")))
-    wanted = askers.rows.selectExpr("search_key", "field_name AS field", "query_text AS term").distinct()
-    keywords = unit_values(documents, KEYWORD_FIELDS).withColumn("term", F.explode("values"))
-    hits = keywords.join(pin_for_join(wanted), ["field", "term"]).select("search_key", "id").distinct()
-    return Results(askers, pin(hits.withColumn("score", F.lit(1.0))))
+    asked = askers.rows.selectExpr("search_key", "field_name AS field", "query_text AS term")
+    wanted, seen = pin_and_measure(
+        asked.where(F.col("field").isin(KEYWORD_FIELDS)).distinct(),
+        fields=F.collect_set("field"),
+        ids=F.count_if(F.col("field") == "id"),
+        size=size_in_bytes(*asked.columns),
+    )
+    ids = wanted.where("field = 'id'").select(F.col("term").alias("id"))
+    keywords = keyword_values_of(documents.where(scan_filter(ids, "id", seen["ids"])), ["id"])
+    if others := sorted(set(seen["fields"]) - {"id"}):
+        keywords = keywords.union(keyword_values_of(documents, others))
+    hits = keywords.join(broadcast_if_small(wanted, seen["size"]), ["field", "term"])
+    return Results(askers, pin(hits.select("search_key", "id").distinct().withColumn("score", F.lit(1.0))))
 
 
 def term_weights(
@@ -66,14 +84,12 @@ def term_weights(
     is_fuzzy, repeats = F.col("kind") == "fuzzy", F.col("repeats").cast("double")
     clause_term = [key, "required", "clause_no", "field", "term"]
     exact = asked.where(~is_fuzzy).withColumnRenamed("query_term", "term")
-    # Where the dictionary is not stored, the semi-join keeps other terms from being counted at all.
-    known = index.dictionary.join(exact, ["field", "term"], "left_semi")
-    terms = exact.join(known, ["field", "term"]).select(
+    terms = index.with_frequency(exact).select(
         *clause_term, "df", F.when(F.col("kind") != "term", repeats).alias("factor")
     )
     if expand_fuzzy:
         fuzzy = asked.where(is_fuzzy)
-        close = fuzzy.join(expand_terms(fuzzy, index.dictionary), ["field", "query_term"])
+        close = fuzzy.join(expand_terms(fuzzy, index), ["field", "query_term"])
         terms = terms.union(close.select(*clause_term, "blended_df", F.col("boost") * repeats))
     weight = F.coalesce(F.col("factor") * F.col("weight"), F.lit(1.0))
     return index.weigh(terms).withColumn("weight", weight).drop("factor")
@@ -84,7 +100,7 @@ def fuzzy_expansions(index: SearchIndex, requests: DataFrame) -> DataFrame:
     fuzzy = requests.where(F.col("kind") == "fuzzy")
     asked = query_terms(fuzzy, index.analyzer, "request_id").select("request_id", "field", "query_term")
     asked = pin(asked)
-    expansions = pin_for_join(expand_terms(asked, index.dictionary))
+    expansions = pin_for_join(expand_terms(asked, index))
     return asked.join(expansions, ["field", "query_term"]).select("request_id", *expansions.columns)
 
 
@@ -99,7 +115,7 @@ def query_terms(requests: DataFrame, analyzer: Analyzer, key: str) -> DataFrame:
     return (
         requests.select("*", F.posexplode(_clauses()).alias("clause_no", "clause"))
         .where(_is_searchable())
-        .withColumns({"field": F.col("clause.field_name"), "values": F.array("clause.query_text")})
+        .withColumns({"field": F.col("clause.field_name"), "value": F.col("clause.query_text")})
         .withColumn("terms", field_terms(analyzer))
         .select(key, "kind", required, "clause_no", "field", counted)
     )
@@ -139,14 +155,17 @@ def _keyed(requests: DataFrame) -> DataFrame:
 
 
 def _combine(weighted: DataFrame) -> DataFrame:
-    """Fold term weights into clause, person and document scores, all behind one shuffle."""
+    """Fold term weights into clause, person and document scores.
+
+    A clause's terms are summed before they are shuffled, and the other steps share one more shuffle.
+    """
     score = F.col("score")
     unit = ["search_key", "id", "child", "required"]
     return (
         weighted.select(*unit, "clause_no", F.col("weight").alias("score"))
-        .repartition("search_key", "id")
         .groupBy(*unit, "clause_no")
         .agg(F.sum(score).alias("score"))
+        .repartition("search_key", "id")
         .groupBy(*unit)
         .agg(
             F.count("*").alias("matched"),

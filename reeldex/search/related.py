@@ -1,9 +1,8 @@
 """Searches whose query is a film: similar descriptions, and titles of another catalogue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.functions.evaluation import let
 from reeldex.functions.scoring import for_ranking
 from reeldex.operators.ranking import top_per_group
 from reeldex.search.index import SearchIndex, with_weight
@@ -12,10 +11,6 @@ from reeldex.workspace import broadcast_if_small, pin, pin_for_join, spread_smal
 
 TELLING_TERMS = 25
 
-# A title with more distinct terms than this is filed under single terms instead of two.
-_SHORT_TITLE = 12
-_NO_SECOND, _ANY_SECOND = "", "*"
-
 
 def more_like(index: SearchIndex, seeds: DataFrame, field: str = "description") -> Results:
     """For rows of ``request_id, id, page_size``, find the other documents most like that one.
@@ -48,12 +43,11 @@ def best_title_matches(index: SearchIndex, titles: DataFrame) -> DataFrame:
     analysed = spread_small_input(titles, "row_id").select("row_id", terms)
     asked = pin(analysed.withColumn("query", F.unhex(F.sha2(F.to_json("terms"), 256))))
     dictionary = pin(index.dictionary.where(F.col("field") == "title").drop("occurrences"))
-    bags = pin(_distinct_bags(index.weigh(dictionary)))
+    bags = pin(_distinct_bags(index.weigh(dictionary, prune=False)))
 
-    candidates = (
-        _anchored_queries(asked.select("query", "terms").distinct(), dictionary)
-        .join(bags.select("id", F.inline(_title_anchors(F.col("weights.term")))), ["first", "second"])
-        .join(bags.withColumn("weights", F.map_from_entries("weights")), "id")
+    anchored = pin(_anchored_queries(asked.select("query", "terms").distinct(), dictionary))
+    candidates = anchored.join(_anchored_titles(bags, anchored), ["first", "second"]).join(
+        bags.withColumn("weights", F.map_from_entries("weights")), "id"
     )
     # A term that the title lacks has no weight, which makes the whole sum null.
     score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + F.col("weights")[term])
@@ -79,12 +73,8 @@ def _distinct_bags(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _anchor(first: Column, second: Column | str) -> Column:
-    return F.struct(first.alias("first"), F.lit(second).alias("second"))
-
-
 def _anchored_queries(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """File every query whose ``terms`` the index all knows under the rarest of them."""
+    """File every query whose ``terms`` the index all knows under its rarest two, or its only one."""
     rarest_first = (
         queries.withColumn("needed", F.size("terms"))
         .select("query", "needed", F.explode("terms").alias("term"))
@@ -94,21 +84,15 @@ def _anchored_queries(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
         .where(F.size("terms") == F.col("needed"))
     )
     first, second = F.get("terms", 0), F.get("terms", 1)
-    both = _anchor(F.least(first, second), F.greatest(first, second))
-    alone, with_others = F.array(_anchor(first, _NO_SECOND)), F.array(both, _anchor(first, _ANY_SECOND))
-    anchors = F.when(second.isNull(), alone).otherwise(with_others)
-    return rarest_first.select("query", "terms", F.inline(anchors))
+    return rarest_first.withColumns({"first": first, "second": F.coalesce(second, first)}).drop("needed")
 
 
-def _title_anchors(sorted_terms: Column) -> Column:
-    """All anchors that a query may use for a title."""
+def _anchored_titles(bags: DataFrame, queries: DataFrame) -> DataFrame:
+    """File every title under those pairs of its terms that some query asks for.
 
-    def anchors(terms: Column) -> Column:
-        def starting_with(first: Column, place: Column) -> Column:
-            later = F.slice(terms, place + 2, _SHORT_TITLE)
-            partners = F.when(F.size(terms) <= _SHORT_TITLE, later).otherwise(F.lit([_ANY_SECOND]))
-            return F.transform(F.array_append(partners, _NO_SECOND), lambda second: _anchor(first, second))
-
-        return F.flatten(F.transform(terms, starting_with))
-
-    return let(sorted_terms, anchors)
+    A term's partners are all commoner than itself, so the terms that many titles hold have few.
+    """
+    partners = pin_for_join(queries.groupBy("first").agg(F.collect_set("second").alias("partners")))
+    terms = bags.select("id", F.col("weights.term").alias("held")).withColumn("first", F.explode("held"))
+    seconds = F.explode(F.array_intersect("partners", "held")).alias("second")
+    return terms.join(partners, "first").select("id", "first", seconds)

@@ -14,6 +14,8 @@ from reeldex.search.requests import DEFAULT_PAGE_SIZE
 from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, size_in_bytes
 
 _ASKER_COLUMNS = ["request_id", "search_key", "page_size"]
+# Up to this length, Spark cuts a list before it shuffles it.
+_SHORT_PAGE = 1000
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class Askers:
 
     rows: DataFrame
     largest_page: int
+    largest_short_page: int
     key_bytes: int
 
     @classmethod
@@ -30,10 +33,12 @@ class Askers:
         rows, measured = pin_and_measure(
             requests.fillna({"page_size": DEFAULT_PAGE_SIZE}),
             largest_page=F.greatest(F.max("page_size"), F.lit(1)),
+            largest_short_page=F.greatest(F.max(F.when(~_is_long_page(), F.col("page_size"))), F.lit(1)),
             key_bytes=size_in_bytes(*_ASKER_COLUMNS),
             **metrics,
         )
-        return cls(rows, measured["largest_page"], measured["key_bytes"]), measured
+        sizes = (measured[name] for name in ("largest_page", "largest_short_page", "key_bytes"))
+        return cls(rows, *sizes), measured
 
     def receive(self, answers: DataFrame) -> DataFrame:
         """Hand the rows of each search to every request that asked for it."""
@@ -88,11 +93,23 @@ class Results:
         )
 
     def _page(self, hits: DataFrame, order: Order) -> DataFrame:
-        leading = top_per_group(hits, ["search_key"], order, self.askers.largest_page)
+        askers, key = self.askers, ["search_key"]
+        if askers.largest_page == askers.largest_short_page:
+            leading = top_per_group(hits, key, order, askers.largest_page)
+        else:
+            # Only the hits of searches with a long page go through a full sort.
+            long = pin_for_join(askers.rows.where(_is_long_page()).select(key))
+            cut = top_per_group(hits.join(long, key, "left_anti"), key, order, askers.largest_short_page)
+            ranked = top_per_group(hits.join(long, key, "left_semi"), key, order, askers.largest_page)
+            leading = cut.union(ranked)
         page = self.askers.receive(leading.join(self._totals(), "search_key"))
         return page.where(F.col("rank") <= F.col("page_size"))
 
 
+def _is_long_page() -> Column:
+    return F.col("page_size") > _SHORT_PAGE
+
+
 def with_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Attach to each hit its whole document. A page is small, so the collection is only scanned."""
     return pin_for_join(hits).join(documents, "id")

@@ -124,6 +124,7 @@ class OddCatalog:
             "search_request": [{"request_id": n, **row} for n, row in enumerate(self._requests())],
             "sync_state": [(f"job{number}", text) for number, text in enumerate(CURSORS)],
             "stop_word": STOP_WORDS,
+            "search_click": self._feed(self._click() for _ in range(300)),
         }
 
     def _text(self, longest: int) -> str | None:
@@ -162,6 +163,10 @@ class OddCatalog:
         film_id = linked_id if kind in ("add_genre", "remove_genre") else film_id
         return self.pick(ARRIVALS), kind, film_id, person_id, genre_id, role, self.pick(NAMES + GENRES)
 
+    def _click(self) -> tuple:
+        text = self.pick([self._text(1), self._text(4), self._text(4), self.pick(NAMES + GENRES)])
+        return self.pick(ARRIVALS), text, self.pick([*self.linked_ids, None])
+
     def _extract_row(self, persons: str | None) -> tuple:
         genres = self.pick([None, [], ["b", None, "a", "b"]])
         texts = self._text(3), self._text(5), self.pick(EXTRACT_RATINGS)

@@ -113,7 +113,7 @@ def test_boosts_favour_the_field_in_which_wanted_films_match(spark, tmp_path):
     films += [film(f"rival-{word}", "2024-01-01", "Other", f"{word} {word} {word}") for word in words]
     indexed = inputs.documents(spark, write_tables(tmp_path, film_work=films))
     wanted = [(word, f"wanted-{word}") for word in words]
-    judgments = frame(spark, wanted, "query_text string, wanted_id string")
+    judgments = frame(spark, wanted, "query_text string, id string")
 
     index = SearchIndex.build(indexed, Analyzer())
     learned = by_id(boosts.learn_boosts(index, judgments), "field")
@@ -128,7 +128,19 @@ def test_boosts_favour_the_field_in_which_wanted_films_match(spark, tmp_path):
     assert search(index, asked, weights).pages().first().id == "wanted-w7"
 
 
-def test_boosts_from_saved_searches_never_do_worse_in_training(spark, sample_dir):
+def test_boosts_from_the_click_log_gain_on_held_out_searches(spark, sample_dir):
     learned = records(learning.learn_field_boosts(spark, sample_dir))
     assert [row["field"] for row in learned] == boosts.BOOSTED_FIELDS
-    assert 0 < learned[0]["training_first_before"] <= learned[0]["training_first_after"]
+    assert 0 < learned[0]["held_out_first_before"] < learned[0]["held_out_first_after"]
+
+
+def test_every_telling_trait_counts_however_many_there_are(spark, tmp_path):
+    # Each of 1,500 words marks sixteen films that are all rated 2 or all rated 8.
+    films = [
+        film(f"{word}-{ending:x}", "2024-01-01", f"w{word}", rating=2.0 + 6 * (word % 2))
+        for word in range(1500)
+        for ending in range(16)
+    ]
+    _, report = ratings.estimate(inputs.documents(spark, write_tables(tmp_path, film_work=films)))
+    # Shrinkage leaves 10 / 23 of the baseline's error. With only 1,000 of the words it would be 0.68.
+    assert report["error"] < 0.5 * report["baseline"]

@@ -14,15 +14,16 @@ from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
 from reeldex.operators.ranking import top_per_group, with_position, with_preceding_max, with_preceding_sum
 from reeldex.operators.sketches import frequent_terms, people_per_genre
-from reeldex.plans import inputs
+from reeldex.plans import inputs, single_search
 from reeldex.search import requests
-from reeldex.search.index import SearchIndex, build_postings
-from reeldex.search.matching import term_weights
+from reeldex.search.index import LARGE_CAST, SearchIndex, build_postings
+from reeldex.search.matching import look_up_terms, term_weights
+from reeldex.search.stored_index import StoredIndex
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import read_catalog
 from reeldex.sources.feed import read_feed
 from reeldex.workspace import pin, pin_for_join
-from tests.support import assert_matches_sql, at, frame
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, records
 
 NO_ADAPTIVE_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -146,18 +147,76 @@ def test_indexing_descriptions_reads_only_the_film_table(spark, small_dir):
     assert "ReadSchema: struct<id:string,description:string,modified:timestamp>" in plan
 
 
-def test_indexing_analyses_each_text_once_without_a_shuffle_or_python(spark, small_dir):
+def test_indexing_ordinary_films_analyses_each_text_once_without_a_shuffle_or_python(spark, small_dir):
     plan = executed_plan(build_postings(pin(inputs.documents(spark, small_dir)), Analyzer()))
     assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_single_search_filters_the_stored_postings_by_term(spark, small_dir, capsys):
+def test_a_large_cast_is_indexed_by_several_tasks(spark, as_if_large):
+    actors = f"transform(sequence(0, {LARGE_CAST}), n -> named_struct('id', hex(n), 'name', 'Ann ' || n))"
+    film = spark.range(1).selectExpr("'f' AS id", f"{actors} AS actors", "actors.name AS actors_names")
+    postings = build_postings(pin(film), Analyzer(), ["actors_names", "actors.name"])
+    rows = postings.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) >= 4
+    names = [(row.tf, row.dl) for row in rows if (row.field, row.term) == ("actors_names", "ann")]
+    assert names == [(LARGE_CAST + 1, 2 * LARGE_CAST + 2)]
+
+
+def test_postings_do_not_depend_on_what_counts_as_a_large_cast(spark, odd_dir, monkeypatch):
+    documents = inputs.documents(spark, odd_dir).withColumn("writers_names", F.col("actors_names"))
+    in_place = records(build_postings(documents, Analyzer()))
+    monkeypatch.setattr("reeldex.search.index.LARGE_CAST", 0)
+    assert_same_rows(records(build_postings(documents, Analyzer())), in_place)
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a DataFrame deliver, by Spark's own metrics."""
+    rows.collect()
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.plan() if "Stage" in kind else node.executedPlan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_searches_of_any_size_skip_unrelated_postings(spark, tmp_path, as_if_large):
+    stored = StoredIndex.create(spark, str(tmp_path), Analyzer())
+    empty = inputs.sync_in(spark, str(tmp_path)).collection.read()
+    films = spark.range(5000).selectExpr("hex(id) AS id", "'t' || id AS title", "'d' || id AS description")
+    stored.update(empty.unionByName(films, allowMissingColumns=True))
+    index = stored.read()
+    for words in (1, 100, 2500):
+        text = " ".join(f"t{number}" for number in range(words))
+        asked = requests.request_table(spark, [requests.match("title", text)])
+        weights = term_weights(index, asked, "request_id")
+        assert weights.count() == words and scanned_rows(weights) < index.postings.count() / 2
+
+
+def test_a_fuzzy_search_on_a_stored_index_computes_no_vocabulary_keys(spark, small_dir, monkeypatch):
     index = inputs.stored_index(inputs.documents(spark, small_dir), Analyzer()).read()
-    asked = requests.request_table(spark, [requests.match("title", "camping")])
-    weights = term_weights(index, asked, "request_id")
-    weights.explain("formatted")
-    assert "EqualTo(term,camp)" in capsys.readouterr().out
+    monkeypatch.delattr("reeldex.search.fuzzy.indexed_term_keys")
+    asked = requests.request_table(spark, [requests.fuzzy(["description"], "camp")])
+    assert {row.term for row in term_weights(index, asked, "request_id", True).collect()} == {"camp", "cmap"}
+
+
+def test_an_id_lookup_filters_the_scan_and_reads_no_other_field(spark, small_dir, monkeypatch, capsys):
+    stored = inputs.loaded_sync(spark, small_dir).collection.read()
+    monkeypatch.setattr("reeldex.search.matching.pin", lambda rows: rows)
+    asked = requests.request_table(spark, [requests.term("id", "f2")])
+    look_up_terms(stored, asked).hits.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(id,f2)" in plan and plan.count("ReadSchema") == plan.count("struct<id:string>") == 1
+
+
+def test_matching_everything_is_one_projection(spark, small_dir):
+    plan = executed_plan(single_search.match_all(spark, small_dir))
+    assert plan.count("Scan") == 1 and "Exchange" not in plan
 
 
 def test_sketches_hold_their_bounds_when_they_overflow(spark, as_if_large):

@@ -11,14 +11,15 @@ from reeldex.functions.times import cursor_from_text, cursor_to_text, parse_curs
 from reeldex.jobs.changes import refresh_touched
 from reeldex.operators.edits import apply_facts, decided_facts
 from reeldex.plans.inputs import sync_in
+from reeldex.plans.sync import sync_resume
 from reeldex.retry import Backoff
 from reeldex.sinks.delivery import Delivery
 from reeldex.sinks.receivers import DryRunReceiver
 from reeldex.sources.catalog import read_catalog
 from reeldex.sources.feed import ChangeFeed
 from tests.odd_catalog import CURSORS
-from tests.small_catalog import change, edit
-from tests.support import at, by_id, frame
+from tests.small_catalog import TABLES, change, edit
+from tests.support import at, by_id, frame, write_tables
 
 
 @pytest.fixture
@@ -116,6 +117,35 @@ def test_the_cursor_waits_for_the_search_service(spark, catalog, tmp_path):
     assert (cycle.transformed, cycle.loaded, cycle.documents, len(titles(restarted))) == (5, 3, 5, 5)
 
 
+def test_items_that_the_service_cannot_take_hold_the_cursor_back(spark, catalog, tmp_path):
+    def answering(status: int):
+        def receiver(body: str) -> dict:
+            return {"items": [{"index": {"status": status}}] * (body.count("\n") // 2)}
+
+        return sync_in(spark, str(tmp_path), delivery=Delivery(receiver, backoff=Backoff(first_wait=0)))
+
+    unavailable, recovered = answering(503), answering(201)
+    assert unavailable.serve([catalog.changed_since]) == 1 and unavailable.cursor is None
+    assert (recovered.run_cycle(catalog.changed_since).loaded, recovered.cursor) == (5, at("2024-01-04"))
+
+
+def test_the_recovery_drill_stops_inside_a_write_and_before_the_cursor(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, **TABLES, film_change=[change(1, "f1", "2024-02-01", "Second")])
+    assert by_id(sync_resume(spark, data_dir))["f1"]["title"] == "Second"
+    assert [record.getMessage() for record in caplog.records if record.name == sync_resume.__module__] == [
+        "Stopped while writing documents, with 1 batches committed",
+        "Stopped before saving the cursor, with 2 batches committed",
+    ]
+
+
+def test_endless_reloads_keep_storage_bounded_and_spare_the_files_of_others(spark, sync, catalog, tmp_path):
+    (earlier_run,) = (tmp_path / "movies/data").iterdir()
+    service = sync_in(spark, str(tmp_path))
+    assert service.serve([catalog.changed_since] * 6, pause_seconds=0, reload=True) == 0
+    assert earlier_run.exists() and len(list((tmp_path / "movies/data").iterdir())) <= 7
+    assert len(titles(service)) == 5 and service.collection.history().count() == 10
+
+
 def test_a_rename_rebuilds_only_its_films_and_keeps_their_newer_fields(spark, sync, catalog):
     sync.run_cycle(source_with(catalog, change(1, "f1", "2024-02-01", "Second")))
     rename = edit(1, "rename_person", person_id="p1", new_name="D. Camp")
