@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeldex import plans
 from reeldex.jobs import acceptance
+from reeldex.jobs.answers import answer_requests, with_stored_documents
 from reeldex.jobs.intake import Intake
 from reeldex.jobs.publish import publish_new
+from reeldex.jobs.snapshot import consistent_snapshot
 from reeldex.jobs.sync import POLL_SECONDS, Sync
-from reeldex.schema import DOCUMENT_FIELDS, ROOT_FIELDS
+from reeldex.operators.facets import FACET_SIZE, facet, keyword_values
+from reeldex.schema import DOCUMENT_FIELDS, KEYWORD_FIELDS, NESTED_KEYWORD_FIELDS, PERSON_FIELDS, ROOT_FIELDS
 from reeldex.search import matching, requests
 from reeldex.search.stored_index import StoredIndex
 from reeldex.session import get_session
@@ -31,15 +34,16 @@ from reeldex.sinks.delivery import Delivery
 from reeldex.sinks.receivers import SearchService
 from reeldex.sources.catalog import Source, read_catalog, read_films
 from reeldex.sources.database import Database
-from reeldex.sources.tables import read_analyzer, read_table
+from reeldex.sources.tables import SCHEMAS, read_analyzer, read_table
 from reeldex.streaming.counts import LiveDictionary, LiveGenreFacet
-from reeldex.streaming.documents import CatalogEdits, FilmChanges, Submissions
+from reeldex.streaming.documents import CatalogEdits, CatalogSync, FilmChanges, Submissions
 from reeldex.streaming.monitoring import FeedMetrics, SearchAlerts
 from reeldex.streaming.runner import POLL_INTERVAL, Progress, StreamJob, follow
 
 Arguments = argparse.Namespace
 
-STREAMS = ["film-changes", "catalog-edits", "submissions", "dictionary", "genre-facet", "alerts", "metrics"]
+_DOCUMENT_STREAMS = {"catalog": CatalogSync, "film-changes": FilmChanges, "catalog-edits": CatalogEdits}
+STREAMS = [*_DOCUMENT_STREAMS, "submissions", "dictionary", "genre-facet", "alerts", "metrics"]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,6 +96,8 @@ def _delivery(arguments: Arguments) -> Delivery:
 def _source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.source.startswith("jdbc:"):
         database = Database(spark, arguments.source, arguments.jdbc_options, readers=arguments.readers)
+        if arguments.consistent:
+            return lambda cursor: consistent_snapshot(database)[0].changed_since(cursor)
         return database.changed_since
     return lambda cursor: read_catalog(spark, arguments.source).changed_since(cursor)
 
@@ -106,11 +112,8 @@ def _stream(arguments: Arguments) -> None:
 def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
     data, target = arguments.data, arguments.target
     match arguments.job:
-        case "film-changes":
-            return FilmChanges(Collection(spark, target), lambda: read_catalog(spark, data))
-        case "catalog-edits":
-            facts_path = f"{arguments.state}/facts"
-            return CatalogEdits(Collection(spark, target), read_catalog(spark, data), facts_path)
+        case name if name in _DOCUMENT_STREAMS:
+            return _DOCUMENT_STREAMS[name](Collection(spark, target), lambda: read_catalog(spark, data))
         case "submissions":
             return Submissions(Intake(spark, target))
         case "dictionary":
@@ -132,14 +135,50 @@ def _index(arguments: Arguments) -> None:
 
 def _search(arguments: Arguments) -> None:
     """Print the best hits for a text, one JSON line each."""
-    spark = get_session()
     ask = requests.fuzzy if arguments.fuzzy else requests.multi_match
-    request = ask(arguments.field or ROOT_FIELDS, arguments.text, arguments.size)
-    table = requests.request_table(spark, [request])
-    page = matching.search(StoredIndex(spark, arguments.index).read(), table).pages().drop("request_id")
-    page, documents = Collection(spark, arguments.collection).pair_with_stored(page)
-    for hit in page.join(documents.select(*DOCUMENT_FIELDS), "id").orderBy("rank").toLocalIterator():
-        print(json.dumps(hit.asDict(recursive=True), ensure_ascii=False))
+    _print_hits(arguments, ask(arguments.field or ROOT_FIELDS, arguments.text, arguments.size))
+
+
+def _nested(arguments: Arguments) -> None:
+    """Print the films in which one and the same person meets all conditions."""
+    given = {"name": arguments.name, "id": arguments.id}
+    clauses = [(f"{arguments.path}.{part}", text) for part, texts in given.items() for text in texts]
+    _print_hits(arguments, requests.nested(arguments.path, clauses, arguments.size))
+
+
+def _lookup(arguments: Arguments) -> None:
+    """Print the documents with exactly this id or other keyword."""
+    _print_hits(arguments, requests.term(arguments.field, arguments.value, arguments.size))
+
+
+def _facet(arguments: Arguments) -> None:
+    """Print the commonest values of a field, each with its number of documents."""
+    values = keyword_values(Collection(get_session(), arguments.collection).read(), arguments.field, "key")
+    _print_by_rank(facet(values, "key", arguments.size))
+
+
+def _answer(arguments: Arguments) -> None:
+    """Answer a table of requests of any kinds, and write their hits, totals and facets."""
+    spark = get_session()
+    asked = spark.read.schema(SCHEMAS["search_request"]).parquet(arguments.requests)
+    collection, index = Collection(spark, arguments.collection), StoredIndex(spark, arguments.index)
+    answer_requests(collection, index, asked, arguments.output)
+
+
+def _print_hits(arguments: Arguments, request: requests.Request) -> None:
+    spark = get_session()
+    collection, table = Collection(spark, arguments.collection), requests.request_table(spark, [request])
+    if request["kind"] == "term":
+        results = matching.look_up_terms(collection.read(), table)
+    else:
+        results = matching.search(StoredIndex(spark, arguments.index).read(), table)
+    hits = with_stored_documents(results.pages(), collection)
+    _print_by_rank(hits.select("rank", "score", "total_hits", *DOCUMENT_FIELDS))
+
+
+def _print_by_rank(rows: DataFrame) -> None:
+    for row in rows.orderBy("rank").toLocalIterator():
+        print(json.dumps(row.asDict(recursive=True), ensure_ascii=False))
 
 
 def _check(arguments: Arguments) -> None:
@@ -183,6 +222,7 @@ _LOCATIONS = {
     "collection": "where the documents are stored",
     "state": "where progress is kept between runs",
     "index": "where the search index is stored",
+    "requests": "a Parquet table of search requests",
     "inbox": "the folder in which feed files appear",
     "target": "the collection or folder that the job keeps current",
     "search-url": "the address of a search service",
@@ -214,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--lookback", type=float, default=0, help="seconds to read behind the cursor")
     option("--reload", action="store_true", help="ignore the cursor and rebuild every film in each cycle")
     option("--readers", type=int, default=Database.readers, help="database connections per table")
+    option("--consistent", action="store_true", help="read all tables as of one position in the change logs")
     option("--jdbc-options", **json_file, help="JSON with JDBC options such as user and password")
     option("--search-url", help="also deliver the documents to the search service at this address")
     option("--search-headers", **json_file, help="JSON with HTTP headers for that service")
@@ -230,6 +271,23 @@ def _parser() -> argparse.ArgumentParser:
     option("--fuzzy", action="store_true", help="tolerate typos")
     option("--size", type=int, help="the number of hits to print")
 
+    option = command(_nested, "collection", "index")
+    option("path", choices=PERSON_FIELDS)
+    option("--name", action="append", default=[], help="words of which the name has one; may be repeated")
+    option("--id", action="append", default=[], help="the person's id")
+    option("--size", type=int, help="the number of hits to print")
+
+    option = command(_lookup, "collection")
+    option("value")
+    option("--field", choices=KEYWORD_FIELDS, default="id")
+    option("--size", type=int, help="the number of hits to print")
+
+    option = command(_facet, "collection")
+    option("--field", choices=["genres", *NESTED_KEYWORD_FIELDS], default="genres")
+    option("--size", type=int, default=FACET_SIZE, help="the number of buckets to print")
+
+    command(_answer, "collection", "index", "requests", "output")
+
     option = command(_check, "collection", "index")
     option("--word", default=acceptance.SAMPLE_WORD, help="the word for the fuzzy search")
     option("--actor", default=acceptance.SAMPLE_ACTOR, help="the name for the nested search")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.evaluation import unfiltered
+from reeldex.jobs.facts import FactStore
 from reeldex.operators.documents import build_documents, narrow_to_films
-from reeldex.operators.edits import touched_films
+from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.versions import newer_than_stored, newest_versions
 from reeldex.schema import DOCUMENT_FIELDS, PROSE_FIELDS, VERSION_FIELDS
 from reeldex.sinks.collection import Collection
@@ -15,24 +16,44 @@ from reeldex.sources.catalog import Catalog
 def upsert_newer(collection: Collection, catalog: Catalog, changes: DataFrame) -> DataFrame:
     """Upsert and return a document for every changed film row that is newer than the stored one.
 
-    ``catalog`` supplies the persons, genres and links. Repeating the call writes nothing.
+    ``catalog`` supplies the persons, genres and links, under all edits that ``take_edits`` has
+    brought to this collection. Repeating the call writes nothing.
     """
     versions, stored = collection.pair_with_stored(newest_versions(changes))
     changed = narrow_to_films(catalog.with_films(newer_than_stored(versions, stored)))
-    return collection.upsert(build_documents(changed)) if changed else stored.limit(0)
+    if changed is None:
+        return stored.limit(0)
+    return collection.upsert(build_documents(FactStore.of(collection).current(changed)))
+
+
+def take_edits(collection: Collection, catalog: Catalog, edits: DataFrame) -> DataFrame:
+    """Remember some edits with a collection, and upsert and return the documents that they change.
+
+    The edits also hold for all later film versions. Repeating the call changes no document.
+    """
+    store = FactStore.of(collection)
+    arrived = store.facts.upsert(decided_facts(edits))
+    return _rebuild(collection, catalog, touched_films(store.with_every_link(catalog), arrived), store)
 
 
 def refresh_touched(collection: Collection, edited: Catalog, facts: DataFrame) -> DataFrame:
     """Rebuild the stored documents that some facts touch, and upsert and return those that differ.
 
-    ``edited`` supplies the current persons, genres and links. The film's own fields come from the
-    stored document, so a refresh adds no film and never takes one back to an older version.
+    ``edited`` supplies the current persons, genres and links, and nothing is remembered.
     """
-    _, stored = collection.pair_with_stored(touched_films(edited, facts))
+    return _rebuild(collection, edited, touched_films(edited, facts))
+
+
+def _rebuild(
+    collection: Collection, catalog: Catalog, ids: DataFrame, store: FactStore | None = None
+) -> DataFrame:
+    """A film's own fields come from its stored document, so this adds no film and takes none back."""
+    _, stored = collection.pair_with_stored(ids)
     content = F.struct(*DOCUMENT_FIELDS)
     own_fields = ["id", *PROSE_FIELDS, F.col("imdb_rating").alias("rating"), *VERSION_FIELDS]
-    touched = narrow_to_films(edited.with_films(stored.select(*own_fields, content.alias("before"))))
+    touched = narrow_to_films(catalog.with_films(stored.select(*own_fields, content.alias("before"))))
     if touched is None:
         return stored.limit(0)
-    rebuilt = build_documents(touched, "before").withColumn("differs", unfiltered(content != F.col("before")))
-    return collection.upsert(rebuilt.where("differs").drop("before", "differs"))
+    rebuilt = build_documents(store.current(touched) if store else touched, "before")
+    compared = rebuilt.withColumn("differs", unfiltered(content != F.col("before")))
+    return collection.upsert(compared.where("differs").drop("before", "differs"))

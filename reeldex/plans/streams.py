@@ -8,7 +8,7 @@ from reeldex.schema import DOCUMENT_FIELDS
 from reeldex.sources.catalog import read_catalog, read_films
 from reeldex.sources.tables import read_analyzer, read_table
 from reeldex.streaming.counts import LiveDictionary, LiveGenreFacet
-from reeldex.streaming.documents import CatalogEdits, FilmChanges, Submissions
+from reeldex.streaming.documents import CatalogEdits, CatalogSync, FilmChanges, Submissions
 from reeldex.streaming.monitoring import FeedMetrics, SearchAlerts
 from reeldex.streaming.runner import StreamJob, replay
 from reeldex.workspace import new_folder
@@ -24,11 +24,17 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dependent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loaded collection after the stream of renames and link changes."""
     collection = inputs.loaded_sync(spark, data_dir).collection
-    job = CatalogEdits(collection, read_catalog(spark, data_dir), new_folder(spark, "facts"))
-    _replay(spark, data_dir, job)
+    _replay(spark, data_dir, CatalogEdits(collection, lambda: read_catalog(spark, data_dir)))
     return collection.read().select(*DOCUMENT_FIELDS)
 
 
+def stream_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A loaded collection after both feeds at once: the newest versions with the edited names and links."""
+    collection = inputs.loaded_sync(spark, data_dir).collection
+    _replay(spark, data_dir, CatalogSync(collection, lambda: read_catalog(spark, data_dir)))
+    return collection.read().drop("change_id")
+
+
 def stream_bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the stream of submitted items: per id, the verdicts and what is stored for it."""
     intake = Intake(spark, new_folder(spark, "intake"))
@@ -58,15 +64,15 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, analyzer = inputs.requests(spark, data_dir), read_analyzer(spark, data_dir)
     job = SearchAlerts(requests, analyzer, new_folder(spark, "alerts"))
     _replay(spark, data_dir, job)
-    return job.alerts.read()
+    return job.alerts.read().select("request_id", "id", "first_change_id", "changes")
 
 
 def stream_sync_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume and lateness of the stream of film changes."""
     job = FeedMetrics(spark, new_folder(spark, "metrics"))
     _replay(spark, data_dir, job)
-    return job.hours.read()
+    return job.read()
 
 
 def _replay(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
-    replay(job, read_table(spark, data_dir, job.feed), new_folder(spark, "replay"))
+    replay(job, {feed: read_table(spark, data_dir, feed) for feed in job.feeds}, new_folder(spark, "replay"))

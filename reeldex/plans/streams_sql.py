@@ -9,6 +9,9 @@ SYNC_STREAM = f"SELECT * FROM {documents_of(newest(VERSIONS), 'modified')}"
 STREAM_DEPENDENT_EDITS = f"""
 WITH {EDITED_TABLES} SELECT * FROM {documents_of(TIMED_FILMS, prefix="edited_")}"""
 
+STREAM_CATALOG_SYNC = f"""
+WITH {EDITED_TABLES} SELECT * FROM {documents_of(newest(VERSIONS), "modified", prefix="edited_")}"""
+
 STREAM_BULK_INGEST = f"""
 SELECT id, accepted, rejected, item_id, title, imdb_rating
 FROM (SELECT id, count(*) - count(reason) AS accepted, count(reason) AS rejected

@@ -15,9 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A service pins a few tables in every cycle; Spark removes each once it is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Unlike the default encoding, this one lets a filter on a time skip parts of a file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeldex.functions.analyzer import Analyzer
+from reeldex.jobs.facts import FactStore
 from reeldex.operators.documents import listed_genres, with_defaults
 from reeldex.operators.edits import (
     FACT_KEY,
-    FACT_SCHEMA,
     GENRE_EDIT_KINDS,
     apply_genre_facts,
     decided_facts,
@@ -39,7 +39,7 @@ _FIRST_STEP = 0
 class LiveDictionary:
     """Term statistics of titles and descriptions over the newest version of every film."""
 
-    feed = "film_change"
+    feeds = ("film_change",)
 
     def __init__(self, films: DataFrame, analyzer: Analyzer, folder: str) -> None:
         spark = films.sparkSession
@@ -80,13 +80,13 @@ def _texts(versions: DataFrame) -> DataFrame:
 class LiveGenreFacet:
     """Documents per genre name while genre links are added and removed and genres are renamed."""
 
-    feed = "catalog_edit"
+    feeds = ("catalog_edit",)
 
     def __init__(self, catalog: Catalog, folder: str) -> None:
         spark = catalog.film_work.sparkSession
         self.catalog = catalog
         self.counts = Collection.create(spark, f"{folder}/counts", _GENRE_COUNTS_SCHEMA, ["genre"])
-        self.facts = Collection.create(spark, f"{folder}/facts", FACT_SCHEMA, FACT_KEY, ["edit_id"])
+        self.store = FactStore(spark, f"{folder}/facts")
         at_first = listed_genres(catalog.film_work, catalog.genre_film_work, catalog.genre)
         counts = at_first.groupBy("genre").agg(F.count("*").alias("doc_count"))
         self.counts.add(counts.withColumn("doc_count_before", F.col("doc_count")), _FIRST_STEP)
@@ -98,11 +98,12 @@ class LiveGenreFacet:
 
     def apply(self, edits: DataFrame, step: int) -> None:
         """Recount only the films that the edits reach, before and after them."""
-        arrived, known = pin(decided_facts(edits)), pin(self.facts.read())
+        arrived = pin(decided_facts(edits))
+        reached = reached_through_genres(self.store.with_every_link(self.catalog).genre_film_work, arrived)
+        films = pin_for_join(self.catalog.film_work.select("id").join(reached.distinct(), "id", "left_semi"))
+        known = self.store.about_films(films)
         updated = pin(latest_per_key(known.unionByName(arrived), FACT_KEY, ["edit_id"]))
         before, after = apply_genre_facts(self.catalog, known), apply_genre_facts(self.catalog, updated)
-        reached = reached_through_genres(after.genre_film_work, arrived).distinct()
-        films = pin_for_join(self.catalog.film_work.select("id").join(reached, "id", "left_semi"))
 
         def signed(catalog: Catalog, sign: int) -> DataFrame:
             links = catalog.genre_film_work.join(films.toDF("film_work_id"), "film_work_id", "left_semi")
@@ -111,7 +112,7 @@ class LiveGenreFacet:
         moves = signed(after, 1).union(signed(before, -1))
         difference = moves.groupBy("genre").agg(F.sum("sign").alias("doc_count"))
         self.counts.add(difference.withColumn("doc_count_before", F.lit(0).cast("long")), step)
-        self.facts.upsert(arrived, step)
+        self.store.facts.upsert(arrived, step)
 
     def read(self) -> DataFrame:
         """Every ``genre`` that documents held at first or hold now, with both counts."""

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reeldex.jobs.changes import refresh_touched, upsert_newer
+from reeldex.jobs.changes import take_edits, upsert_newer
 from reeldex.jobs.intake import Intake
-from reeldex.operators.edits import FACT_KEY, FACT_SCHEMA, apply_facts, decided_facts
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
+from reeldex.sources.tables import as_declared
 from reeldex.streaming.runner import Progress
-from reeldex.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class FilmChanges:
     collection: Collection
     current_catalog: Callable[[], Catalog]
 
-    feed = "film_change"
+    feeds = ("film_change",)
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``film_change`` rows."""
@@ -35,28 +34,42 @@ class FilmChanges:
         )
 
 
+@dataclass(frozen=True)
 class CatalogEdits:
     """Rebuilds the documents that renames and link changes reach.
 
-    The deciding edit of every fact is kept at ``facts_path`` and laid over the catalogue for each
-    batch, so a rename also reaches links of earlier and later batches.
+    The deciding edit of every fact is kept with the collection, so a rename also reaches links of
+    earlier and later batches, and outlasts later versions of its films.
     """
 
-    feed = "catalog_edit"
+    collection: Collection
+    current_catalog: Callable[[], Catalog]
 
-    def __init__(self, collection: Collection, catalog: Catalog, facts_path: str) -> None:
-        self.collection = collection
-        self.catalog = catalog
-        self.facts = Collection.create(collection.spark, facts_path, FACT_SCHEMA, FACT_KEY, ["edit_id"])
+    feeds = ("catalog_edit",)
 
     def start(self, edits: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``catalog_edit`` rows."""
-        return progress.run(edits, lambda batch, _: self.apply(batch))
+        return progress.run(edits, lambda rows, _: take_edits(self.collection, self.current_catalog(), rows))
+
+
+@dataclass(frozen=True)
+class CatalogSync:
+    """Both of the above as one query with one checkpoint, since a collection takes one writer at a time."""
+
+    collection: Collection
+    current_catalog: Callable[[], Catalog]
+
+    feeds = ("film_change", "catalog_edit")
+
+    def start(self, rows: DataFrame, progress: Progress) -> StreamingQuery:
+        """Follow the union of a ``film_change`` stream and a ``catalog_edit`` stream."""
+        return progress.run(rows, lambda batch, _: self.apply(batch))
 
-    def apply(self, edits: DataFrame) -> None:
-        """Take in one batch. Repeating it stores the same facts and rebuilds the same documents."""
-        arrived = self.facts.upsert(decided_facts(edits))
-        refresh_touched(self.collection, apply_facts(self.catalog, pin(self.facts.read())), arrived)
+    def apply(self, rows: DataFrame) -> None:
+        """Take in one batch of both feeds. Repeating it changes nothing."""
+        catalog = self.current_catalog()
+        take_edits(self.collection, catalog, as_declared(rows.dropna(subset="edit_id"), "catalog_edit"))
+        upsert_newer(self.collection, catalog, as_declared(rows.dropna(subset="change_id"), "film_change"))
 
 
 @dataclass(frozen=True)
@@ -65,7 +78,7 @@ class Submissions:
 
     intake: Intake
 
-    feed = "bulk_item"
+    feeds = ("bulk_item",)
 
     def start(self, items: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``bulk_item`` rows."""

@@ -1,12 +1,10 @@
-"""Stateful streams over the change feed: alerts for saved searches, and hourly metrics.
+"""Streams over the change feed: alerts for saved searches, and hourly metrics.
 
-By default both are exact however late a row or its repeat comes, so they remember every change
-they have counted; give them the RocksDB state store, as ``session.get_session`` does. A ``horizon``
-such as "7 days" bounds that memory with a watermark, and rows that come later are then ignored.
+Both are exact however late a row or its repeat comes. Each batch is reduced first, and then checked
+against stored receipts, whose keys grow over time so that old files are skipped. Results are
+committed before receipts; a batch that is repeated after a stop skips them by its number.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +22,7 @@ LATE_AFTER = MINUTE
 
 _ALERT_SCHEMA = "request_id bigint, id string, first_change_id bigint, changes bigint"
 _METRICS_SCHEMA = (
-    "hour_start timestamp, deliveries bigint, changes bigint, untimed bigint, late bigint, "
+    "hour bigint, deliveries bigint, changes bigint, untimed bigint, late bigint, "
     "films bigint, high_water timestamp"
 )
 
@@ -35,82 +33,76 @@ class SearchAlerts:
     The saved searches are the ``match`` requests on the title or the description.
     """
 
-    feed = "film_change"
+    feeds = ("film_change",)
 
-    def __init__(
-        self, requests: DataFrame, analyzer: Analyzer, path: str, horizon: str | None = None
-    ) -> None:
+    def __init__(self, requests: DataFrame, analyzer: Analyzer, path: str) -> None:
         saved = requests.where((F.col("kind") == "match") & F.col("field_name").isin(PROSE_FIELDS))
         terms = query_terms(saved, analyzer, "request_id")
         self.analyzer = analyzer
-        self.horizon = horizon
         self.watched_terms = pin_for_join(terms.select("request_id", "field", "query_term"))
-        self.alerts = Collection.create(requests.sparkSession, path, _ALERT_SCHEMA, ["request_id", "id"])
+        self.alerts = Collection.create(requests.sparkSession, path, _ALERT_SCHEMA, ["id", "request_id"])
+        self.counted = _receipts(requests.sparkSession, f"{path}/changes", change_id="bigint")
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
         """Follow a stream of ``film_change`` rows; every version counts, not only the newest."""
+        return progress.run(changes.dropna(subset="modified"), self.apply)
+
+    def apply(self, changes: DataFrame, step: int) -> None:
+        """Raise or update the alerts of those changes that were not seen before."""
+        texts = with_defaults(changes).select("change_id", "id", *PROSE_FIELDS)
+        fresh = self.counted.missing(texts.distinct())
         terms = F.explode(F.array_distinct(self.analyzer.terms("text")))
-        matches = (
-            with_defaults(changes.dropna(subset="modified"))
-            .unpivot(["change_id", "arrived_at", "id"], PROSE_FIELDS, "field", "text")
-            .select("change_id", "arrived_at", "id", "field", terms.alias("query_term"))
-            .join(self.watched_terms, ["field", "query_term"])
-            .select("request_id", "change_id", "arrived_at", "id")
-        )
         alerts = (
-            _within(matches, "arrived_at", self.horizon)
-            .dropDuplicates(["request_id", "change_id", "arrived_at"])
+            fresh.unpivot(["change_id", "id"], PROSE_FIELDS, "field", "text")
+            .select("change_id", "id", "field", terms.alias("query_term"))
+            .join(self.watched_terms, ["field", "query_term"])
             .groupBy("request_id", "id")
-            .agg(F.min("change_id").alias("first_change_id"), F.count("*").alias("changes"))
+            .agg(F.min("change_id").alias("first_change_id"), F.count_distinct("change_id").alias("changes"))
         )
-        return progress.run_with_state(alerts, lambda batch, _: self.alerts.upsert(batch))
+        self.alerts.add(alerts, step, first_change_id=F.min)
+        self.counted.upsert(fresh.select("change_id"), step)
 
 
 class FeedMetrics:
     """Per UTC hour of arrival: volume, repeats, late and untimed rows, and the high-water mark."""
 
-    feed = "film_change"
+    feeds = ("film_change",)
 
-    def __init__(self, spark: SparkSession, path: str, horizon: str | None = None) -> None:
-        self.horizon = horizon
-        self.hours = Collection.create(spark, path, _METRICS_SCHEMA, ["hour_start"])
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.hours = Collection.create(spark, path, _METRICS_SCHEMA, ["hour"])
+        self.counted_changes = _receipts(spark, f"{path}/changes", change_id="bigint")
+        self.counted_films = _receipts(spark, f"{path}/films", hour="bigint", id="string")
 
     def start(self, changes: DataFrame, progress: Progress) -> StreamingQuery:
-        """Follow a stream of ``film_change`` rows.
-
-        A stream cannot count distinct values, so the rows, the distinct changes and the distinct
-        films of an hour are each tagged and then counted together.
-        """
-        lag = F.unix_micros("arrived_at") - F.unix_micros("modified")
-        rows = changes.select(
-            period_start(F.col("arrived_at"), HOUR).alias("hour_start"),
-            "change_id",
-            "id",
-            "modified",
-            (lag > LATE_AFTER // MICROSECOND).alias("late"),
+        """Follow a stream of ``film_change`` rows."""
+        return progress.run(changes, self.apply)
+
+    def apply(self, changes: DataFrame, step: int) -> None:
+        """Add a batch's rows, and the changes and films that are new to their hour."""
+        hour = F.unix_micros(period_start(F.col("arrived_at"), HOUR)).alias("hour")
+        is_late = F.unix_micros("arrived_at") - F.unix_micros("modified") > LATE_AFTER // MICROSECOND
+        rows = changes.select(hour, "change_id", "id", "modified", is_late.alias("late"))
+        new_changes = self.counted_changes.missing(rows.distinct())
+        new_films = self.counted_films.missing(rows.select("hour", "id").distinct())
+        deliveries = rows.groupBy("hour").agg(
+            F.count("*").alias("deliveries"), F.max("modified").alias("high_water")
         )
-        rows = _within(rows, "hour_start", self.horizon)
-        views = {
-            "delivery": rows,
-            "change": rows.dropDuplicates(["hour_start", "change_id"]),
-            "film": rows.dropDuplicates(["hour_start", "id"]),
-        }
-        tagged = (view.withColumn("counts_as", F.lit(name)) for name, view in views.items())
-        is_delivery, is_change, is_film = (F.col("counts_as") == name for name in views)
-        hours = (
-            reduce(DataFrame.union, tagged)
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(is_delivery).alias("deliveries"),
-                F.count_if(is_change).alias("changes"),
-                F.count_if(is_change & F.isnull("modified")).alias("untimed"),
-                F.count_if(is_change & F.col("late")).alias("late"),
-                F.count_if(is_film).alias("films"),
-                F.max("modified").alias("high_water"),
-            )
+        distinct = new_changes.groupBy("hour").agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.isnull("modified")).alias("untimed"),
+            F.count_if("late").alias("late"),
         )
-        return progress.run_with_state(hours, lambda batch, _: self.hours.upsert(batch))
+        films = new_films.groupBy("hour").agg(F.count("*").alias("films"))
+        amounts = deliveries.join(distinct, "hour", "left").join(films, "hour", "left").fillna(0)
+        self.hours.add(amounts, step, high_water=F.max)
+        self.counted_films.upsert(new_films, step)
+        self.counted_changes.upsert(new_changes.select("change_id"), step)
+
+    def read(self) -> DataFrame:
+        """The metrics of every ``hour_start`` that had rows."""
+        return self.hours.read().select(F.timestamp_micros("hour").alias("hour_start"), "*").drop("hour")
 
 
-def _within(rows: DataFrame, time: str, horizon: str | None) -> DataFrame:
-    return rows.withWatermark(time, horizon) if horizon else rows
+def _receipts(spark: SparkSession, path: str, **key: str) -> Collection:
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in key.items())
+    return Collection.create(spark, path, schema, list(key), sorted_by=list(key))

@@ -1,7 +1,8 @@
 """Reading a feed as a stream, running a job on each batch, and replaying a recorded feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,6 @@ class Progress:
 
     checkpoint: str
     interval: str | None = POLL_INTERVAL
-    state_partitions: int | None = None
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch and its number; after a stop, the last may come again."""
@@ -35,49 +35,43 @@ class Progress:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
-    def run_with_state(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Run a stateful stream in ``state_partitions``, by default one per core.
-
-        Every partition of state is committed in every batch and none is ever merged, so the
-        session's shuffle setting would be far too fine. The first start fixes the number for good.
-        """
-        spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, self.state_partitions or spark.sparkContext.defaultParallelism)
-        try:
-            return self.run(stream, handle)
-        finally:
-            spark.conf.set(setting, usual)
-
 
 class StreamJob(Protocol):
-    """A job that follows one feed. ``feed`` names the table whose schema its files have."""
+    """A job that follows one feed or several. ``feeds`` names the tables whose schemas their files have."""
 
-    feed: str
+    feeds: tuple[str, ...]
 
     def start(self, rows: DataFrame, progress: Progress) -> StreamingQuery:
         """Start following the stream, from the checkpoint if there is one."""
 
 
 def follow(spark: SparkSession, job: StreamJob, inbox: str, progress: Progress) -> StreamingQuery:
-    """Start a job on the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[job.feed]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return job.start(reader.parquet(inbox), progress)
+    """Start a job on the Parquet files that appear in a folder; several feeds have a subfolder each."""
+    streams = (
+        spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
+        for feed, folder in _inboxes(job, inbox).items()
+    )
+    return job.start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), progress)
 
 
-def replay(job: StreamJob, feed: DataFrame, folder: str, parts: int = 3) -> None:
-    """Backfill a streaming job from a recorded feed.
+def replay(job: StreamJob, recorded: Mapping[str, DataFrame], folder: str, parts: int = 3) -> None:
+    """Backfill a streaming job from the recordings of its feeds.
 
-    The feed is cut into equal spans of ``arrived_at``. Each span is dropped into an inbox under
+    They are cut into equal spans of ``arrived_at``. Each span is dropped into an inbox under
     ``folder``, and the job is started from its checkpoint, works the span off and stops.
     """
-    arrived = F.unix_micros("arrived_at")
-    first, last = feed.agg(F.min(arrived), F.max(arrived)).collect()[0]
+    times = reduce(DataFrame.union, (rows.select(F.unix_micros("arrived_at")) for rows in recorded.values()))
+    first, last = times.toDF("time").agg(F.min("time"), F.max("time")).collect()[0]
     if first is None:
         return
     span = (last - first) // parts + 1
     inbox, progress = f"{folder}/inbox", Progress(f"{folder}/checkpoint", interval=None)
     for begin in range(first, last + 1, span):
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (begin, begin + span - 1))
-        feed.where(F.col("arrived_at").between(*bounds)).write.mode("append").parquet(inbox)
-        follow(feed.sparkSession, job, inbox, progress).awaitTermination()
+        bounds = [F.timestamp_micros(F.lit(micros)) for micros in (begin, begin + span - 1)]
+        for feed, own_inbox in _inboxes(job, inbox).items():
+            recorded[feed].where(F.col("arrived_at").between(*bounds)).write.mode("append").parquet(own_inbox)
+        follow(times.sparkSession, job, inbox, progress).awaitTermination()
+
+
+def _inboxes(job: StreamJob, inbox: str) -> dict[str, str]:
+    return {feed: f"{inbox}/{feed}" if len(job.feeds) > 1 else inbox for feed in job.feeds}

@@ -6,6 +6,7 @@ import pytest
 
 from reeldex.cli import main
 from reeldex.jobs.acceptance import AcceptanceFailure
+from reeldex.search import requests
 from reeldex.sources.bulk_files import read_bulk_files
 from tests.small_catalog import change
 from tests.support import frame
@@ -26,6 +27,19 @@ def test_load_follow_index_search_and_export(spark, small_dir, tmp_path, capsys)
     (hit,) = map(json.loads, capsys.readouterr().out.splitlines())
     assert (hit["id"], hit["title"], hit["rank"], hit["total_hits"]) == ("f2", "Storms", 1, 1)
 
+    def printed(*arguments: str, key: str = "id") -> list:
+        main(arguments)
+        return [json.loads(line)[key] for line in capsys.readouterr().out.splitlines()]
+
+    assert printed("lookup", collection, "f2", key="title") == ["Storms"]
+    assert printed("lookup", collection, "--field=genres", "Sci-Fi") == ["f1", "f3", "f5"]
+    assert printed("nested", collection, index, "actors", "--name=Dravo", "--name=Camp") == ["f1"]
+    assert printed("facet", collection, key="key") == ["Sci-Fi", "Comedy"]
+
+    requests.request_table(spark, [requests.match("title", "storm")]).write.parquet(f"{tmp_path}/asked")
+    main(["answer", collection, index, f"--requests={tmp_path}/asked", f"--output={tmp_path}/answers"])
+    assert spark.read.parquet(f"{tmp_path}/answers/responses").first().hit_titles == ["Storms"]
+
     (tmp_path / "expected.json").write_text('{"all_documents": {"observed": 6}}')
     with pytest.raises(AcceptanceFailure, match="is 5, expected 6"):
         main(["check", collection, index, f"--expect={tmp_path}/expected.json"])

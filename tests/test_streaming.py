@@ -3,21 +3,23 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reeldex.jobs.changes import take_edits
+from reeldex.jobs.facts import FactStore
 from reeldex.jobs.intake import Intake
 from reeldex.plans import inputs, streams, streams_sql
 from reeldex.sinks.journal import Journal
 from reeldex.sources.catalog import read_catalog
 from reeldex.streaming import runner
-from reeldex.streaming.documents import FilmChanges, Submissions
+from reeldex.streaming.documents import CatalogEdits, FilmChanges, Submissions
 from reeldex.streaming.monitoring import FeedMetrics
 from reeldex.streaming.runner import Progress, follow
-from tests.small_catalog import change
+from tests.small_catalog import change, edit
 from tests.support import assert_same_rows, at, by_id, frame, records, run_sql
 
 
 def deliver(spark, job, rows, folder) -> None:
     """Drop rows into the job's inbox and run it from its checkpoint until they are worked off."""
-    frame(spark, rows, job.feed).write.mode("append").parquet(str(folder / "inbox"))
+    frame(spark, rows, *job.feeds).write.mode("append").parquet(str(folder / "inbox"))
     follow(spark, job, str(folder / "inbox"), Progress(str(folder / "checkpoint"), None)).awaitTermination()
 
 
@@ -29,6 +31,9 @@ def deliver(spark, job, rows, folder) -> None:
         ("stream_dependent_edits", "facts"),
         ("stream_bulk_ingest", "dead_letters"),
         ("stream_sync_metrics", "metrics"),
+        ("stream_search_alerts", "alerts"),
+        ("sync_stream", "movies"),
+        ("stream_catalog_sync", "movies"),
     ],
 )
 def test_a_stop_after_a_batchs_first_commit_changes_nothing(spark, odd_dir, monkeypatch, name, first_table):
@@ -70,11 +75,34 @@ def test_a_refused_item_is_one_dead_letter_however_often_it_comes(spark, tmp_pat
     assert intake.dead_letters.history().select("item_id", "reason").collect() == [(1, "bad_action")]
 
 
-def test_a_horizon_bounds_how_late_a_row_may_come(spark, tmp_path):
-    job = FeedMetrics(spark, str(tmp_path / "metrics"), horizon="1 day")
-    for number, day in enumerate(["2024-07-01", "2024-07-09", "2024-07-10", "2024-07-01"]):
+def test_a_row_counts_however_late_it_comes_and_a_repeat_only_as_a_delivery(spark, tmp_path):
+    job = FeedMetrics(spark, str(tmp_path / "metrics"))
+    for number, day in [(1, "2024-07-01"), (9, "2024-09-09"), (2, "2024-07-01"), (1, "2024-07-01")]:
         deliver(spark, job, [change(number, "f1", None) | {"arrived_at": at(day)}], tmp_path)
-    assert [row.changes for row in job.hours.read().collect()] == [1, 1, 1]
+    assert sorted(job.read().select("deliveries", "changes", "films").collect()) == [(1, 1, 1), (3, 2, 1)]
+
+
+def test_a_film_change_keeps_an_earlier_rename(spark, small_dir, tmp_path):
+    places = inputs.loaded_sync(spark, small_dir).collection, lambda: read_catalog(spark, small_dir)
+    edits = [
+        edit(1, "rename_person", person_id="p1", new_name="D. Camp"),
+        edit(2, "add_credit", film_work_id="new", person_id="p1", role="director"),
+    ]
+    deliver(spark, CatalogEdits(*places), edits, tmp_path / "edits")
+    changes = [change(1, "f1", "2024-03-01", "Second"), change(2, "new", "2024-03-01", "New")]
+    deliver(spark, FilmChanges(*places), changes, tmp_path / "changes")
+    stored = by_id(places[0].read())
+    assert [(stored[key]["title"], stored[key]["directors_names"]) for key in ("f1", "new")] == [
+        ("Second", ["D. Camp"]),
+        ("New", ["D. Camp"]),
+    ]
+
+
+def test_a_batch_resolves_only_the_facts_of_its_films(spark, small_dir):
+    collection = inputs.loaded_sync(spark, small_dir).collection
+    edits = [edit(number, "add_genre", film_work_id=f"f{number}", genre_id="g1") for number in range(500)]
+    take_edits(collection, read_catalog(spark, small_dir), frame(spark, edits, "catalog_edit"))
+    assert FactStore.of(collection).about_films(frame(spark, [("f2",)], "id string")).count() == 1
 
 
 def test_a_polling_stream_keeps_running(spark, tmp_path):
