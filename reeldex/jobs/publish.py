@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeldex.sinks.collection import Collection
@@ -12,19 +12,24 @@ from reeldex.workspace import observed
 log = logging.getLogger(__name__)
 
 
-def publish(documents: DataFrame, delivery: Delivery, outcomes_path: str) -> int:
+def outcome_table(spark: SparkSession, path: str) -> Collection:
+    """The collection that holds every delivered document's latest outcome."""
+    return Collection.create(spark, path, OUTCOME_SCHEMA)
+
+
+def publish(documents: DataFrame, delivery: Delivery, table: Collection) -> int:
     """Send the documents once, store each one's latest outcome, and count the accepted ones."""
     outcomes, observation = observed(
         delivery.send(documents), accepted=F.count_if(is_accepted()), sent=F.count("*")
     )
-    Collection.create(documents.sparkSession, outcomes_path, OUTCOME_SCHEMA).upsert(outcomes)
+    table.upsert(outcomes)
     accepted, sent = observation.get["accepted"], observation.get["sent"]
     level = logging.INFO if accepted == sent else logging.WARNING
-    log.log(level, "Loaded %d of %d documents; outcomes are in %s", accepted, sent, outcomes_path)
+    log.log(level, "Loaded %d of %d documents; outcomes are in %s", accepted, sent, table.path)
     return accepted
 
 
 def publish_new(collection: Collection, delivery: Delivery, state_path: str) -> None:
     """Send what any job has written to a collection since the last call; at first, everything."""
-    outcomes_path = f"{state_path}/deliveries"
-    collection.hand_on(f"{state_path}/bookmark", lambda written: publish(written, delivery, outcomes_path))
+    outcomes = outcome_table(collection.spark, f"{state_path}/deliveries")
+    collection.hand_on(f"{state_path}/bookmark", lambda written: publish(written, delivery, outcomes))

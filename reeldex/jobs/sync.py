@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeldex.functions.times import START_OF_TIME, cursor_from_text, cursor_to_text, from_micros
-from reeldex.jobs.publish import publish
+from reeldex.jobs.publish import outcome_table, publish
 from reeldex.operators.documents import build_documents, narrow_to_films, skipped_persons
 from reeldex.retry import Backoff
 from reeldex.schema import VERSIONED_DOCUMENT
@@ -78,7 +78,7 @@ class Sync:
         self.lookback = lookback
         self.delivery = delivery
         self.backoff = backoff
-        self.outcomes_path = f"{state_path}/deliveries"
+        self.outcomes = outcome_table(spark, f"{state_path}/deliveries") if delivery else None
 
     @property
     def cursor(self) -> datetime | None:
@@ -113,9 +113,10 @@ class Sync:
             if number:
                 sleep(pause_seconds)
             try:
-                self.collection.clean_up()
-                if reload:
-                    self.collection.compact()
+                for table in filter(None, (self.collection, self.outcomes)):
+                    table.clean_up()
+                    if reload:
+                        table.compact()
                 self.run_cycle(source, reload)
             except Exception:
                 log.exception("The cycle failed and left the cursor where it was")
@@ -163,7 +164,7 @@ class Sync:
         if skipped:
             message = "Skipped %d credits that lack a name or a known role, for instance of film %r"
             log.warning(message, skipped, observation.get["example"])
-        loaded = publish(batch, self.delivery, self.outcomes_path) if self.delivery else films
+        loaded = publish(batch, self.delivery, self.outcomes) if self.delivery else films
         replaced = known_ids.join(batch, "id", "left_semi").distinct().count() if size else 0
         cursor = max(from_micros(newest), cursor_from_text(cycle.cursor_before) or START_OF_TIME)
         return replace(

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeldex.jobs.intake import Intake
-from reeldex.jobs.publish import publish
+from reeldex.jobs.publish import outcome_table, publish
 from reeldex.operators.validation import judge_items
 from reeldex.plans import inputs
 from reeldex.retry import Backoff
 from reeldex.sinks.bulk_files import bulk_pairs, write_bulk_files
-from reeldex.sinks.collection import Collection
 from reeldex.sinks.delivery import Delivery
 from reeldex.sinks.receivers import DryRunReceiver
 from reeldex.sources.bulk_files import read_bulk_files
@@ -32,9 +31,9 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_delivery(spark: SparkSession, data_dir: str, delivery: Delivery | None = None) -> DataFrame:
     """Send all documents in bulk requests and return each one's outcome; by default a dry run."""
     delivery = delivery or Delivery(DryRunReceiver(), backoff=Backoff(first_wait=0))
-    outcomes_path = new_folder(spark, "deliveries")
-    publish(inputs.documents(spark, data_dir), delivery, outcomes_path)
-    return Collection(spark, outcomes_path).read()
+    outcomes = outcome_table(spark, new_folder(spark, "deliveries"))
+    publish(inputs.documents(spark, data_dir), delivery, outcomes)
+    return outcomes.read()
 
 
 def bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
