@@ -1,8 +1 @@
 """Operators that turn a corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need NumPy and Arrow but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -87,8 +87,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError(f"The distance must leave one of {_POSITIONS} bytes unchanged")
-    members = _shards(prints, max_distance).repartition("mask", "shard").sortWithinPartitions("mask", "shard")
-    return members.mapInArrow(partial(_link_shards, max_distance=max_distance), "a long, b long").distinct()
+    members = _shards(prints, max_distance).repartition("mask", "shard")
+    # With a total order, a task that is run again picks the same edges.
+    ordered = members.sortWithinPartitions("mask", "shard", "fingerprint")
+    return ordered.mapInArrow(partial(_link_shards, max_distance=max_distance), "a long, b long").distinct()
 
 
 def _leaders(corpus: Corpus, shingle: int, max_distance: int) -> DataFrame:

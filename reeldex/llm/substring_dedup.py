@@ -56,7 +56,8 @@ def drop_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     corpus = Corpus(docs, id_col, text_col)
-    passages = corpus.texts.join(_passages_to_search(corpus.texts, window, hot_anchor), KEY).mapInArrow(
+    wanted = corpus.texts.join(_passages_to_search(corpus.texts, window, hot_anchor), KEY)
+    passages = _in_fixed_order(wanted).mapInArrow(
         partial(_cut_passages, window=window),
         "doc long, variant long, start int, end int, anchor long, passage string",
     )
@@ -82,9 +83,14 @@ def drop_repeated_passages(
     )
 
 
+def _in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Where a row is sent depends on its block, so a task that is run again must form the same blocks."""
+    return docs.sortWithinPartitions(*KEY)
+
+
 def _passages_to_search(texts: DataFrame, window: int, hot_anchor: int) -> DataFrame:
     """Per document, the ``runs`` of windows whose anchor occurs again. A hot anchor is left null."""
-    runs = texts.mapInArrow(
+    runs = _in_fixed_order(texts).mapInArrow(
         partial(_anchor_runs, window=window),
         "doc long, variant long, start int, windows int, anchor long, weight int",
     )
