@@ -89,7 +89,7 @@ class ClassModel:
         """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` to every document.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one
-        smoothed word counts. Both treat all unknown words as one word, and both are always finite.
+        smoothed word counts. Both are finite, also for unknown words.
 
         A null text is just its end token, and a null id is an id like any other. Every row gets a
         result, repeated rows too. Other columns pass through, unless a result has their name. An
@@ -98,15 +98,15 @@ class ClassModel:
         corpus = Corpus(docs, id_col, text_col)
         ranked = settle(_ranked(corpus.texts, self.head["word"]))
         class_sizes = self.class_ngrams.reshape(-1, len(self.class_ngrams)).sum(axis=0)
-        # New words are taken to be as frequent as those seen once (Good, 1953).
-        unknown = self.n_singletons + 1
-        class_sizes[RARE_CLASS] += unknown
+        # New words together are taken to be as frequent as those seen once (Good, 1953), and to be as
+        # many as the known ones. Each is thus less likely than any known word, and junk scores badly.
+        class_sizes[RARE_CLASS] += self.n_singletons + 1
         score = partial(
             _score_documents,
             head=_share(docs, self.head),
             transitions=docs.sparkSession.sparkContext.broadcast(np.log10(_interpolated(self.class_ngrams))),
             class_sizes=class_sizes,
-            unknown=unknown,
+            unknown=(self.n_singletons + 1) / (self.n_words + 1),
             base_total=self.n_tokens + self.n_words + 1,
         )
         scores = _with_rare_entries(ranked, self.vocabulary).mapInArrow(
@@ -263,7 +263,7 @@ def _score_documents(
     head: Broadcast,
     transitions: Broadcast,
     class_sizes: np.ndarray,
-    unknown: int,
+    unknown: float,
     base_total: int,
 ) -> Batches:
     for block in arrays.blocks(batches, "ranks", _RANK_BYTES_AT_ONCE):

@@ -44,12 +44,17 @@ def test_no_single_move_improves_on_the_exchange():
     assert likelihood(start) < likelihood(classes) >= max(map(likelihood, moved)) - 1e-6
 
 
-def test_core_words_and_all_others_find_their_kind(spark):
+def test_all_words_find_their_kind_and_jumbled_or_junk_text_scores_worse(spark):
     docs = corpus(spark, [(seed, sentences(seed)) for seed in range(300)])
     model = ClassModel.fit(docs, classes=3, core_words=45, head_words=60)
     placed = {(row["word"][:1], row["word_class"]) for row in model.vocabulary.collect()}
     assert len(placed) == len({word_class for _, word_class in placed}) == 4
 
+    fluent = sentences(1000)
+    texts = [fluent, " ".join(reversed(fluent.split())), fluent.replace(" ", "$$ ")]
+    perplexity = dict(results(model.score(corpus(spark, enumerate(texts))), "doc_id", "perplexity"))
+    assert 10 * perplexity[0] < min(perplexity[1], perplexity[2])
+
 
 @pytest.mark.parametrize("order, head_words", [(2, 1000), (3, 20)])
 def test_scores_follow_the_definition(spark, order, head_words):
@@ -63,6 +68,7 @@ def test_scores_follow_the_definition(spark, order, head_words):
     class_of = {row["word"]: row["word_class"] for row in model.vocabulary.collect()}
     unknown = 1 + sum(count == 1 for count in counts.values())
     sizes = Counter(map(class_of.get, counts.elements())) + Counter({RARE_CLASS: unknown})
+    unknown /= len(counts) + 1
 
     def ngrams(text):
         classes = [END_CLASS] * (order - 1) + [class_of.get(token, RARE_CLASS) for token in tokens_of(text)]
