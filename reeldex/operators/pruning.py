@@ -1,10 +1,15 @@
 """Filters of bounded size that let a scan skip what a following join would discard."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LISTED_VALUES = 2000
 _RANGES = 24
+# Parquet holds the values of a list this short against its statistics one by one, and of a longer list
+# only the extremes. A few such lists are worth their cost per row.
+_SHORT_LIST, _SHORT_LISTS = 10, 8
 
 
 def scan_filter(wanted: DataFrame, column: str, rows: int, within: str | None = None) -> Column:
@@ -19,7 +24,7 @@ def scan_filter(wanted: DataFrame, column: str, rows: int, within: str | None =
     if rows <= LISTED_VALUES:
         for group, value in sorted(set(values.collect())):
             tests.setdefault(group, []).append(_literal(value))
-        conditions = {group: f"`{column}` IN ({', '.join(own)})" for group, own in tests.items()}
+        conditions = {group: _one_of(column, own) for group, own in tests.items()}
     else:
         ranged = values.repartitionByRange(_RANGES, "group", "value").withColumn("n", F.spark_partition_id())
         for group, _, low, high in ranged.groupBy("group", "n").agg(F.min("value"), F.max("value")).collect():
@@ -30,6 +35,11 @@ def scan_filter(wanted: DataFrame, column: str, rows: int, within: str | None =
     return F.expr(" OR ".join(conditions.values()) or "false")
 
 
+def _one_of(column: str, literals: list[str]) -> str:
+    lists = batched(literals, _SHORT_LIST) if len(literals) <= _SHORT_LIST * _SHORT_LISTS else [literals]
+    return " OR ".join(f"`{column}` IN ({', '.join(own)})" for own in lists)
+
+
 def _literal(value: str | int) -> str:
     """A value in SQL. Text is spelt in hexadecimal, so that it needs no escaping."""
     return f"CAST(X'{value.encode().hex()}' AS STRING)" if isinstance(value, str) else f"{value:d}"
