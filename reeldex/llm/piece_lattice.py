@@ -5,6 +5,7 @@ without changing the result. Its substrings are joined to the piece table, the e
 are grouped by word, and one higher-order aggregate folds them into the Viterbi path.
 """
 
+import json
 from functools import partial
 
 import numpy as np
@@ -14,14 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import let
 from reeldex.llm import arrays
 from reeldex.llm.corpus import KEY, Corpus, Shielded
 from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
-from reeldex.llm.piece_model import LONGEST_WORD, POSITION_STEP, PieceModel
+from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, NAME_RANK, RANK_UNIT, START_UNIT, PieceModel
 from reeldex.llm.staging import settle
 from reeldex.workspace import spread
 
-_MOST_PIECES = 1_000_000
 _IDS_AT_ONCE = 1_000_000
 
 
@@ -70,67 +71,70 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> Da
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the best path through the lattice of every distinct, non-empty ``word``."""
-    if len(model.pieces) > _MOST_PIECES:
-        raise ValueError(f"The piece table is broadcast, and may have at most {_MOST_PIECES} rows")
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    start = F.col("end") - F.col("length")
+    lengths = F.sequence(F.lit(2), F.greatest(F.length("rest"), F.lit(2)))
     substrings = (
         spread(words, "word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
-        .withColumn("piece", F.substring("word", start + 1, F.col("length")))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.length("word") - 2, F.lit(0)))))
+        .withColumn("rest", F.substring("word", F.col("start") + 1, longest))
+        .withColumn("length", F.explode(lengths))
+        .withColumn("piece", F.left("rest", "length"))
     )
-    # A character without a piece is an edge too. Until it is spelled in bytes, its id is minus its place.
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR length = 1")
-    edge = F.struct("end", "length", F.coalesce("id", -F.col("end")).alias("id"), "weight")
+    # A word's first substring stays in any case, so that a word without edges still has a group.
+    edges = substrings.join(pieces, "piece", "left").where("weight IS NOT NULL OR start + length = 2")
+    edge = F.when(F.isnotnull("weight"), F.struct(F.expr("start + length AS end"), "start", "weight"))
     # Naming the key by which the words were spread lets the grouping do without another shuffle.
     by_word = edges.groupBy(F.xxhash64("word"), *words.columns)
-    paths = by_word.agg(_viterbi(F.sort_array(F.collect_list(edge)), longest, model.is_bpe).alias("path"))
-    return paths.select(*words.columns, _with_byte_fallback(model.byte_ids).alias("ids"))
+    path = let(F.sort_array(F.collect_list(edge)), lambda own: _viterbi(own, model.is_bpe))
+    ids = let(path, lambda chosen: _spell_out(F.col("word"), chosen, model))
+    return by_word.agg(ids.alias("ids")).select(*words.columns, "ids")
 
 
-def _viterbi(edges: Column, longest: int, is_bpe: bool) -> Column:
-    """The ids on the best path over edges that are sorted by end and then by length.
+def _viterbi(edges: Column, is_bpe: bool) -> Column:
+    """The ``start``, ``end`` and ``id`` of the pieces on the best path over edges sorted by their ends.
 
-    The state holds the best path to each of the last ``longest + 1`` positions, the latest first.
+    Single characters need no edges, since weights are gains over them. The state lists the best path
+    over the first 0, 1, 2, ... edges, and a path is the sum of its weights.
     """
 
-    def path(score: Column, ids: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"))
-
-    def extended(before: Column, edge: Column, is_character: bool) -> Column:
-        if not is_bpe:
-            score = F.array(before["score"][0] + F.zeroifnull(edge["weight"][0]))
-        elif is_character:
-            score = before["score"]
-        else:
-            shift = (edge["end"] - edge["length"]) * POSITION_STEP
-            merges = F.transform(edge["weight"], lambda priority: priority - shift)
-            score = F.sort_array(F.concat(before["score"], merges), asc=False)
-        return path(score, F.array_append(before["ids"], edge["id"]))
-
-    def relax(best: Column, edge: Column) -> Column:
-        # The first edge to reach a position is always that of a single character.
-        advanced = F.concat(F.array(extended(best[0], edge, True)), F.slice(best, 1, longest))
-        better = F.greatest(best[0], extended(best[edge["length"]], edge, False))
-        return F.when(edge["length"] == 1, advanced).otherwise(
-            F.concat(F.array(better), F.slice(best, 2, longest))
-        )
-
-    nowhere = F.array(path(F.array(F.lit(0.0)), F.array().cast("array<int>")))
-    return F.aggregate(edges, nowhere, relax, lambda best: best[0]["ids"])
-
-
-def _with_byte_fallback(byte_ids: list[int]) -> Column:
-    """The ``path`` of a ``word``, with the ids of its bytes for every character that has no piece."""
-
-    def spelled(place: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(F.substring("word", place, 1)), F.lit(".."), 0)
-        table = F.from_json(F.lit(str(byte_ids)), "array<int>")
-        return F.transform(digits, lambda byte: table[F.conv(byte, 16, 10).cast("int")])
-
-    return F.flatten(F.transform("path", lambda one: F.when(one < 0, spelled(-one)).otherwise(F.array(one))))
+    def plus(path: Column, edge: Column) -> Column:
+        weight, shift = edge["weight"], edge["start"].cast("long") * START_UNIT
+        if is_bpe:
+            return F.sort_array(F.concat(path, F.transform(weight, lambda entry: entry - shift)), asc=False)
+        return F.concat(F.array(path[0] + weight[0], weight[1] - shift), F.slice(path, 2, LONGEST_WORD))
+
+    def fold(ends: Column) -> Column:
+        def relax(best: Column, edge: Column) -> Column:
+            before = best[F.size(F.filter(ends, lambda end: end <= edge["start"]))]
+            return F.concat(best, F.array(F.greatest(F.element_at(best, -1), plus(before, edge))))
+
+        empty = F.array(F.array(F.lit(0).cast("long")))
+        return F.aggregate(edges, empty, relax, lambda best: F.element_at(best, -1))
+
+    def piece(name: Column) -> Column:
+        start, length = F.floor(-name % RANK_UNIT / START_UNIT), F.floor(-name % START_UNIT / LENGTH_UNIT)
+        number = (-name % LENGTH_UNIT).cast("int")
+        return F.struct(start.alias("start"), (start + length).alias("end"), number.alias("id"))
+
+    names = F.filter(let(edges["end"], fold), lambda entry: entry <= -NAME_RANK * RANK_UNIT)
+    return F.transform(names, piece)
+
+
+def _spell_out(word: Column, pieces: Column, model: PieceModel) -> Column:
+    """The ids of the chosen pieces and of the characters between them, in bytes where they have none."""
+    character_ids = {character: [number] for character, number in model.characters.items()}
+    known = F.from_json(F.lit(json.dumps(character_ids)), "map<string, array<int>>")
+    byte_ids = F.from_json(F.lit(json.dumps(model.byte_ids)), "array<int>")
+
+    def ids_at(character: Column, place: Column) -> Column:
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        in_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+        is_covered = F.exists(pieces, lambda piece: (place < piece["end"]) & (piece["start"] <= place))
+        starting = F.filter(pieces, lambda piece: piece["start"] == place)["id"]
+        return F.when(is_covered, starting).otherwise(F.coalesce(known[character], in_bytes))
+
+    return F.flatten(F.transform(F.split(word, ""), ids_at))
 
 
 def _split(texts: pa.Array, prefix: str, separable: np.ndarray) -> pa.ListArray:

@@ -1,5 +1,6 @@
 """A SentencePiece model file (Kudo and Richardson, 2018), read into the tables of a lattice."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -10,12 +11,17 @@ from sentencepiece import SentencePieceProcessor
 
 from reeldex.llm import arrays
 
-# A merge's priority packs its rank, its position and its length, in that order of importance.
-POSITION_STEP = 1 << 12
-_RANK_STEP = POSITION_STEP**2
+# An entry of a weight is minus the number that packs a rank, a start, a length and an id, so that the
+# best rank, and within it the leftmost and shortest stretch, compares highest.
+LENGTH_UNIT, START_UNIT, RANK_UNIT = 1 << 20, 1 << 30, 1 << 40
+MOST_PIECES = LENGTH_UNIT - 1
+# The entry that names a piece ranks behind every merge.
+NAME_RANK = MOST_PIECES
 LONGEST_WORD = 512
 
 _SPACE_MARK = "▁"
+_SCORE_UNIT = 1 << 22
+_UNKNOWN_PENALTY = 10
 # Field numbers and values of the model file's protocol buffer.
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _NORMALISER, _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZES_SPACES = 3, 2, 3, 4
@@ -23,14 +29,16 @@ _NORMALISER, _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZES_SPACES = 3, 2, 3, 4
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` holds each ordinary ``piece`` with its ``id`` and ``weight``; ``surfaces`` every id's bytes.
+    """The ``pieces`` of several characters, the ids of single ``characters``, and the bytes of every id.
 
-    In a unigram model a weight is one log probability. In a BPE model it lists the priorities of the
-    merges that build the piece. Greedy merging ends in the path whose merges, best first, compare
-    highest, so that a best-path search reproduces it.
+    A piece's ``weight`` says what it gains over its single characters, and ends with an entry that
+    names it. In a unigram model the gain is one log probability. In a BPE model it is the list of the
+    merges that build the piece: greedy merging ends in the path whose merges, best first, compare
+    highest, so a best-path search reproduces it.
     """
 
     pieces: pa.Table
+    characters: dict[str, int]
     surfaces: pa.Array
     byte_ids: list[int]
     is_bpe: bool
@@ -46,6 +54,8 @@ class PieceModel:
         is_lossy = normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZES_SPACES, True)
         if kind not in (_UNIGRAM, _BPE) or is_lossy or not all(library.is_byte(byte_ids)):
             raise ValueError(f"{path} is no unigram or BPE model with byte fallback and unchanged text")
+        if len(library) > MOST_PIECES:
+            raise ValueError(f"The piece table is broadcast, and may have at most {MOST_PIECES} rows")
 
         ids = {
             library.id_to_piece(number).replace(_SPACE_MARK, " "): number
@@ -55,14 +65,14 @@ class PieceModel:
         surfaces = {number: piece.encode() for piece, number in ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         scores = {piece: library.get_score(number) for piece, number in ids.items()}
-        weights = _merge_priorities(scores) if kind == _BPE else {key: [scores[key]] for key in scores}
-        pieces = {
-            "piece": list(weights),
-            "id": pa.array([ids[piece] for piece in weights], pa.int32()),
-            "weight": pa.array(weights.values(), pa.list_(pa.float64())),
+        weights = {
+            piece: [*gain, _entry(NAME_RANK, 0, len(piece)) - ids[piece]]
+            for piece, gain in (_merges(scores) if kind == _BPE else _log_gains(scores))
+            if len(piece) > 1
         }
         return cls(
-            pa.table(pieces),
+            pa.table({"piece": list(weights), "weight": list(weights.values())}),
+            {piece: number for piece, number in ids.items() if len(piece) == 1},
             pa.array([surfaces.get(number, b"") for number in range(len(library))]),
             byte_ids,
             is_bpe=kind == _BPE,
@@ -79,23 +89,32 @@ class PieceModel:
         return separable
 
 
-def _merge_priorities(scores: dict[str, float]) -> dict[str, list[int]]:
-    """For every piece that merging can reach, the priorities of the merges on the way."""
+def _entry(rank: int, start: int, end: int) -> int:
+    return -(rank * RANK_UNIT + start * START_UNIT + (end - start) * LENGTH_UNIT)
+
+
+def _merges(scores: dict[str, float]) -> Iterator[tuple[str, list[int]]]:
+    """Every piece that merging can reach, with the merges on the way."""
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    weights = {}
     for piece in scores:
-        bounds, priorities = list(range(len(piece) + 1)), []
-        while merges := [
-            (rank_of[scores[piece[start:end]]] * _RANK_STEP + start * POSITION_STEP + end - start, middle)
+        bounds, made = list(range(len(piece) + 1)), []
+        while possible := [
+            (_entry(rank_of[scores[piece[start:end]]], start, end), middle)
             for (start, middle), (_, end) in pairwise(pairwise(bounds))
             if piece[start:end] in scores
         ]:
-            turn, middle = min(merges)
-            priorities.append(-turn)
+            merge, middle = max(possible)
+            made.append(merge)
             bounds.remove(middle)
         if len(bounds) == 2:
-            weights[piece] = priorities
-    return weights
+            yield piece, made
+
+
+def _log_gains(scores: dict[str, float]) -> Iterator[tuple[str, list[int]]]:
+    """Every piece, with the score that it has over its characters, in fixed point."""
+    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    for piece, score in scores.items():
+        yield piece, [round(_SCORE_UNIT * (score - sum(scores.get(letter, unknown) for letter in piece)))]
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
