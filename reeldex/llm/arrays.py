@@ -33,14 +33,10 @@ def blocks(batches: Batches, column: str, budget: int = BLOCK_BYTES) -> Batches:
 def blockwise(
     function: Callable[..., pa.Array], return_type: str, budget: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
-    """A column function that applies ``function`` to blocks of rows.
-
-    The budget counts the bytes of the first argument, or its elements if it is a list.
-    """
+    """A column function that applies ``function`` to blocks, measured by its first argument."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        measure = list_lengths if pa.types.is_list(columns[0].type) else byte_lengths
-        parts = slices(measure(columns[0]), budget)
+        parts = slices(byte_lengths(columns[0]), budget)
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
 
     # The mark keeps the optimizer from copying the call into a filter and running it twice.

@@ -6,6 +6,7 @@ are grouped by word, and one higher-order aggregate folds them into the Viterbi
 """
 
 import json
+from base64 import b64encode
 from functools import partial
 
 import numpy as np
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.evaluation import let
 from reeldex.llm import arrays
-from reeldex.llm.corpus import KEY, Corpus, Shielded
+from reeldex.llm.corpus import KEY, Corpus, Shielded, or_empty
 from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
 from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, NAME_RANK, RANK_UNIT, START_UNIT, PieceModel
 from reeldex.llm.staging import settle
 from reeldex.workspace import spread
 
-_IDS_AT_ONCE = 1_000_000
+_RANK_BYTES_AT_ONCE = 1024 * 1024
 
 
 def encode(
@@ -53,7 +54,7 @@ def encode(
     ranked = corpus.rows.withColumn("words", words).select("*", "words.*").drop("words")
     answered = ranked.join(look_up_rare(ranked, vocabulary, F.col("ids")), KEY, "left")
     gather = partial(_gather_ids, head_ids=context.broadcast(head["ids"]))
-    ids = arrays.blockwise(gather, "array<int>", _IDS_AT_ONCE)("ranks", "rare_values")
+    ids = arrays.blockwise(gather, "array<int>", _RANK_BYTES_AT_ONCE)("ranks", "rare_values")
     return corpus.restore(answered, ids=ids)
 
 
@@ -63,10 +64,11 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> Da
     Null ids, control ids and ids outside the model stand for nothing, and a null array for the empty
     text. Bytes that are no valid UTF-8 become U+FFFD. Other columns pass through.
     """
-    spell = arrays.blockwise(partial(_spell, surfaces=model.surfaces), "binary", _IDS_AT_ONCE)
-    table = Shielded(encoded, spelled=spell(F.col(ids_col)))
-    text = F.make_valid_utf8(F.col("spelled").cast("string"))
-    return table.restore(table.rows, decoded=F.regexp_replace(text, f"^{model.prefix}", ""))
+    encoded_surfaces = json.dumps([b64encode(surface).decode() for surface in model.surfaces.tolist()])
+    surfaces = F.from_json(F.lit(encoded_surfaces), "array<binary>").cast("array<string>")
+    spelled = F.array_join(F.transform(ids_col, lambda number: F.get(surfaces, number)), "")
+    table = Shielded(encoded, text=F.make_valid_utf8(or_empty(spelled)))
+    return table.restore(table.rows, decoded=F.regexp_replace("text", f"^{model.prefix}", ""))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -147,10 +149,3 @@ def _gather_ids(ranks: pa.Array, rare_ids: pa.Array, head_ids: Broadcast) -> pa.
     by_word = pa.concat_arrays([head_ids.value, rare_ids.flatten().cast(head_ids.value.type)]).take(words)
     word_offsets = arrays.offsets_of(arrays.list_lengths(by_word))
     return arrays.as_lists(by_word.flatten(), word_offsets[arrays.offsets_of(n_words)])
-
-
-def _spell(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
-    numbers, nothing = ids.flatten().fill_null(-1).to_numpy(), pa.scalar(b"")
-    pieces = surfaces.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(surfaces))))
-    by_row = arrays.as_lists(pieces.fill_null(nothing), arrays.offsets_of(arrays.list_lengths(ids)))
-    return pc.binary_join(by_row, nothing)
