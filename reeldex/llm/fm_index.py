@@ -81,6 +81,16 @@ class FMIndex:
         while len(level := self._minima[-1]) > 1:
             self._minima.append(np.minimum(level[:-1:2], level[1::2]))
 
+    def first_places(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each of some passages, the earliest place at which the index holds all of it."""
+        # With the longest first, the searches that still go on always stand at the front.
+        order = np.argsort(-lengths)
+        last, rows = (np.cumsum(lengths) - 1)[order], self._all_rows(len(order))
+        for step in range(lengths.max()):
+            going_on = slice(np.count_nonzero(lengths > step))
+            rows[:, going_on] = self._prepend(symbols[last[going_on] - step], rows[:, going_on])
+        return self._earliest(*rows)[np.argsort(order)]
+
     def matching_statistics(
         self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray, shortest: int
     ) -> np.ndarray:
@@ -89,13 +99,9 @@ class FMIndex:
         A match is a stretch of the passage that the index holds at an earlier place. Lengths below
         ``shortest`` are given as 0.
         """
-        starts, last = offsets_of(lengths)[:-1], np.cumsum(lengths) - 1
-        statistics = ranges(1, lengths)
-        statistics[last] = self._search_backward(symbols, places, last, starts)
-        # Where a whole passage matches, so does each of its prefixes; only the others need a search.
-        open_ends = np.where(statistics[last] < lengths, np.maximum(lengths - shortest, 0), 0)
-        ends = ranges(starts + shortest - 1, open_ends)
-        statistics[ends] = self._search_backward(symbols, places, ends, starts[owners(open_ends)])
+        starts, long_enough = offsets_of(lengths)[:-1], np.maximum(lengths - shortest + 1, 0)
+        ends, statistics = ranges(starts + shortest - 1, long_enough), np.zeros(len(symbols), np.int64)
+        statistics[ends] = self._search_backward(symbols, places, ends, starts[owners(long_enough)])
         return statistics * (statistics >= shortest)
 
     def _search_backward(
@@ -103,18 +109,24 @@ class FMIndex:
     ) -> np.ndarray:
         """How many symbols match from each end towards its limit."""
         matched = np.zeros(len(ends), np.int64)
-        searches = np.arange(len(ends))
-        rows = np.repeat([[0], [self._rows]], len(ends), axis=1)
+        searches, rows = np.arange(len(ends)), self._all_rows(len(ends))
         while len(searches):
             at = ends[searches] - matched[searches]
-            symbol = symbols[at] + np.int64(1)
-            rows = self._transform.smaller[symbol] + self._transform.rank(symbol, rows)
+            rows = self._prepend(symbols[at], rows)
             found = self._earliest(*rows) < places[at]
             matched[searches] += found
             going_on = np.flatnonzero(found & (at > limits[searches]))
             searches, rows = searches[going_on], rows.take(going_on, axis=1)
         return matched
 
+    def _all_rows(self, searches: int) -> np.ndarray:
+        return np.repeat([[0], [self._rows]], searches, axis=1)
+
+    def _prepend(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """One step of backward search: from the rows of a pattern to those of a symbol and that pattern."""
+        shifted = symbols + np.int64(1)
+        return self._transform.smaller[shifted] + self._transform.rank(shifted, rows)
+
     def _earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The earliest place among the suffixes in rows ``low`` to ``high``, exclusive."""
         earliest = np.full(len(low), _NEVER)

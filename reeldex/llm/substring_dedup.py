@@ -236,14 +236,15 @@ def _search_shard(rows: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa
     words = pc.split_pattern(coded.dictionary, " ")
     symbols, lengths = words.flatten().dictionary_encode().indices.to_numpy(), arrays.list_lengths(words)
     document_places = _document_places(rows)
-    first_places = document_places + rows["start"].to_numpy()
-    index = FMIndex(symbols, arrays.ranges(first_places[firsts], lengths), lengths)
-
-    streamed = symbols[arrays.ranges(arrays.offsets_of(lengths)[kind], lengths[kind])]
-    places = arrays.ranges(first_places, lengths[kind])
-    statistics = index.matching_statistics(streamed, places, lengths[kind], window)
-    hits = np.flatnonzero(statistics)
-    starts, ends = _union(places[hits] + 1 - statistics[hits], places[hits] + 1)
+    places = document_places + rows["start"].to_numpy()
+    word_places = arrays.ranges(places[firsts], lengths)
+    index = FMIndex(symbols, word_places, lengths)
+
+    # Copies of a passage share one search. Those behind its first place in the index match as a whole.
+    whole = index.first_places(symbols, lengths)[kind] < places
+    statistics = index.matching_statistics(symbols, word_places, lengths, window)
+    ends = np.concatenate(((places + lengths[kind])[whole], word_places[statistics > 0] + 1))
+    starts, ends = _union(ends - np.concatenate((lengths[kind][whole], statistics[statistics > 0])), ends)
 
     row = np.unique(document_places, return_index=True)[1][starts >> 32]
     repeats = {name: rows[name].take(row) for name in KEY} | {
