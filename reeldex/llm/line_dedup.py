@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import unfiltered
 from reeldex.llm.corpus import KEY, Corpus
 from reeldex.llm.staging import settle, settle_for_join
 
@@ -39,7 +40,7 @@ def drop_common_lines(
     dropped = hashed.join(common, "digest").groupBy(*KEY).agg(F.collect_set("position").alias("dropped"))
 
     judged = corpus.rows.join(settle_for_join(dropped), KEY, "left").withColumns(
-        {"lines": F.split(corpus.text, "\n"), "dropped": F.coalesce("dropped", F.array())}
+        {"lines": unfiltered(F.split(corpus.text, "\n")), "dropped": F.coalesce("dropped", F.array())}
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return corpus.restore(

@@ -38,10 +38,10 @@ def test_repeated_rows_count_once_and_null_ids_count(spark):
     ]
 
 
-def test_a_text_of_very_many_lines(spark):
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
     own = [f"line {number}" for number in range(100_000)]
     rows = [(1, "\nfooter\n".join(own)), (2, "footer")]
-    cleaned = drop_common_lines(corpus(spark, rows), min_documents=2)
+    cleaned = drop_common_lines(corpus(spark, rows), min_documents=2).where("text != 'unwanted'")
     assert results(cleaned, *COLUMNS) == [(1, "\n".join(own), 199_999, 99_999), (2, "", 1, 1)]
 
 
