@@ -1,24 +1,30 @@
 """Token ids from a ``tokenizers`` file, with every distinct word encoded only once per task."""
 
 import json
+from functools import partial
+from itertools import batched
 from string import ascii_letters, printable, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from reeldex.llm import arrays
 
 _CACHE_BYTES = 32 * 1024 * 1024
-_WORDS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
+# One space and Latin or Cyrillic letters: a word that no version of Unicode splits any further.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded.
 
     A plain byte-level tokenizer never joins a word to the punctuation or space after it, so texts
-    are cut there and their words remembered. Any other tokenizer sees whole texts.
+    are cut there and their words remembered. Plain words go through the same merges in ``tiktoken``,
+    which is several times faster. Any other tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,9 +35,9 @@ class CachingTokenizer:
         settings = json.loads(definition)
         self._separable = _separable_bytes(settings)
         if self._separable is not None:
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
-            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+            vocabulary = settings["model"]["vocab"]
+            self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
+            self._merger = _fast_merger(settings)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and the offsets of the texts in them."""
@@ -48,28 +54,43 @@ class CachingTokenizer:
         """The ids of distinct words. New ones are remembered until the cache is full."""
         slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(slots < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), _PLAIN_WORD)) & bool(self._merger)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        ids = pa.concat_arrays([self._ids, self._merge(plain), self._ask_library(others)])
+        new = np.concatenate((new[is_plain], new[~is_plain]))
         slots[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
         if ids.nbytes + self._words.nbytes <= _CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
         return ids.take(slots)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Calls are costly, so words are strung together wherever the tokenizer will part them again."""
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Calls are costly, so all words go in as one text, and its ids are cut by their bytes."""
         data, offsets = arrays.as_bytes(words)
-        breaks = np.ones(len(offsets), bool)
-        breaks[1:-1] = ~self._separable[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
-        breaks[::_WORDS_PER_CALL] = True
-        ids = self._ask_library(arrays.from_bytes(data, offsets[breaks], pa.string())).flatten()
-        token_offsets = arrays.offsets_of(self._token_bytes[ids.to_numpy()])
-        return arrays.as_lists(ids, np.searchsorted(token_offsets, offsets))
+        ids = np.array(self._merger.encode_ordinary(data.tobytes().decode()) if len(data) else [], np.int32)
+        return arrays.as_lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts.tolist())
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = (one.ids for some in batched(texts.tolist(), _TEXTS_PER_CALL) for one in encode(list(some)))
         return pa.array(ids, self._ids.type)
 
 
+def _fast_merger(settings: dict) -> Encoding | None:
+    """The model in ``tiktoken``, which merges in the order of ids; None if the model does otherwise."""
+    if any(token["content"].strip().isalpha() for token in settings["added_tokens"]):
+        return None
+    vocabulary = settings["model"]["vocab"]
+    merged = ["".join(merge).replace(" ", "") for merge in settings["model"]["merges"]]
+    # Byte-level vocabularies write printable bytes as themselves, and number the others from U+0100.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    byte_of = dict(enumerate(hidden, start=0x100))
+    tokens = [*(token for token in vocabulary if len(token) == 1), *merged]
+    ranks = {token.translate(byte_of).encode("latin-1"): vocabulary[token] for token in tokens}
+    if len(ranks) != 256 + len(merged) or (np.diff([vocabulary[token] for token in merged]) <= 0).any():
+        return None
+    return Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+
 def _separable_bytes(settings: dict) -> np.ndarray | None:
     """The pairs of bytes between which a token always ends; None unless that is certain."""
     splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
@@ -82,7 +103,7 @@ def _separable_bytes(settings: dict) -> np.ndarray | None:
     separable = np.zeros((256, 256), bool)
     separable[np.ix_(list(printable.strip().encode()), list(whitespace.encode()))] = True
     separable[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
-    # No white space in Unicode ends in a byte from 0xB0 on, or in these.
+    # No white space in Unicode ends in one of these bytes.
     separable[[*range(0x8B, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)], 0x20] = True
     for token in added:
         content = list(token["content"].encode())

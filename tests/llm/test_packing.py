@@ -54,6 +54,13 @@ def test_cached_words_give_the_ids_of_the_library(texts):
     assert [[*own, 1] for own in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_plain_words_merge_as_in_the_library():
+    tokens = [LIBRARY.decode([number]).strip() for number in range(LIBRARY.get_vocab_size())]
+    letters = np.random.default_rng(0).permutation([token for token in tokens if token.isalpha()]).tolist()
+    text = " ".join([*letters, *map("".join, zip(letters, letters[1:]))])
+    assert [*CACHING.encode(pa.array([text]))[0], 1] == ids_of(text)
+
+
 def test_other_tokenizers_see_whole_texts():
     definition, text = plans.tokenizer_file("word_bpe_49k.json").read_text(), "Two  Words, it's said."
     ids, _ = CachingTokenizer(definition).encode(pa.array([text]))
