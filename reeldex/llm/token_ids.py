@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, with every distinct word encoded only once per task."""
 
 import json
+import os
 from functools import partial
 from itertools import batched
 from string import ascii_letters, printable, punctuation, whitespace
@@ -28,6 +29,8 @@ class CachingTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -35,6 +38,8 @@ class CachingTokenizer:
         settings = json.loads(definition)
         self._separable = _separable_bytes(settings)
         if self._separable is not None:
+            # The library's word cache is of no use here, and would outlive the task.
+            self._tokenizer.model._resize_cache(0)
             vocabulary = settings["model"]["vocab"]
             self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
             self._merger = _fast_merger(settings)
