@@ -16,8 +16,9 @@ from reeldex.llm import arrays
 
 _CACHE_BYTES = 32 * 1024 * 1024
 _TEXTS_PER_CALL = 64
-# One space and Latin or Cyrillic letters: a word that no version of Unicode splits any further.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
+# One space and Latin or Cyrillic letters: a word that no version of Unicode splits any further. It is
+# short, since the fast way of merging takes quadratic time.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ſЀ-џ]{1,40}$"
 
 
 class CachingTokenizer:

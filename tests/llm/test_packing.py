@@ -87,7 +87,7 @@ def test_deficits_carry_across_windows_and_stretches():
 
 
 def test_odd_and_long_texts_come_back_whole(spark):
-    texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(100))]
+    texts = [*ODD_TEXTS, prose(0, 20_000), " " + "x" * 200_000, *(prose(seed, seed) for seed in range(100))]
     rows = [(at, text, [None, "a", "a", "b", "c"][at % 5]) for at, text in enumerate(texts)]
     pieces = records(packed(spark, rows, window=256, windows_per_task=5, max_queues=2))
     assert_only_the_last_is_short(pieces, 256)
