@@ -3,8 +3,12 @@
 Identical vectors become one node first. The members of a filter are compared in tiles of bounded
 size, and a pair counts only under the first filter that it shares. A tile returns one row per
 member, with its number of links and one edge, so pairs are never listed or shuffled.
+
+Vectors within half the linking angle of one centre, a ball, all link with each other. A crowd of
+near copies is therefore checked against its centre, and only meets outsiders in tiles.
 """
 
+import math
 from collections.abc import Callable
 from functools import cache, partial
 from itertools import pairwise
@@ -14,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.evaluation import let
 from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.cap_filters import ProductCode, draw_codes, unit_rows
@@ -23,6 +28,7 @@ from reeldex.operators.graph import connected_components
 from reeldex.workspace import spread
 
 _VECTORS_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 def mark_similar_vectors(
@@ -63,11 +69,13 @@ def mark_similar_vectors(
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     codes = partial(draw_codes, cosine=min_cosine, recall=recall, blocks=blocks, seed=seed)
-    members = nodes.join(settle_for_join(_shared_filters(nodes, codes, tile)), "node")
-    verified = _tiles(members).mapInArrow(
+    postings = _shared_filters(nodes, codes)
+    balls = _balls(nodes, postings.where(F.col("size") > tile), min_cosine)
+    in_tiles = _tiles(nodes, settle(postings.join(balls.drop("copies"), "node", "left")), tile).mapInArrow(
         partial(_verify_tiles, min_cosine=min_cosine), "node long, root long, links long"
     )
-    marked = rows.join(settle_for_join(_components(nodes, settle(verified))), "digest", "left")
+    verified = settle(in_tiles.union(_links_within(balls)))
+    marked = rows.join(settle_for_join(_components(nodes, verified)), "digest", "left")
     component_id = F.coalesce("component_id", "id")
     return table.restore(
         marked,
@@ -77,16 +85,20 @@ def mark_similar_vectors(
     )
 
 
+def _largest(vector: Column) -> Column:
+    return F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+
+
 def _can_link() -> Column:
     # Spark orders NaN above infinity, so the extremes show any non-finite component.
-    largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
+    largest = _largest(F.col("vector"))
     is_complete = F.size(F.array_compact("vector")) == F.size("vector")
     is_named = F.col("id").isNotNull() & F.col("label").isNotNull()
     return is_named & is_complete & (largest > 0) & (largest < float("inf"))
 
 
-def _shared_filters(nodes: DataFrame, codes: Callable[[int], list[ProductCode]], tile: int) -> DataFrame:
-    """Per node, the ``filters`` that others pass too, each with the ``bands`` that its members need.
+def _shared_filters(nodes: DataFrame, codes: Callable[[int], list[ProductCode]]) -> DataFrame:
+    """Every ``node`` with each ``filter`` that others pass too, and that filter's ``size``.
 
     Close vectors pass many filters together. Of filters with the same members, one is enough.
     """
@@ -98,9 +110,7 @@ def _shared_filters(nodes: DataFrame, codes: Callable[[int], list[ProductCode]],
         F.count("*").alias("size"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("all")
     )
     needed = filters.where("size > 1").groupBy("size", "lowest", "all").agg(F.min("filter").alias("filter"))
-    banded = settle_for_join(needed.select("filter", F.ceil(F.col("size") / tile).cast("int").alias("bands")))
-    shared = F.collect_list(F.struct("filter", "bands")).alias("filters")
-    return postings.join(banded, "filter").groupBy("node").agg(shared)
+    return settle(postings.join(settle_for_join(needed.select("filter", "size")), "filter"))
 
 
 def _list_decode(batches: Batches, codes: Callable[[int], list[ProductCode]]) -> Batches:
@@ -121,19 +131,65 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal every filter's members into bands, and send each to the tiles of its band with any band."""
-    by_filter = members.select("node", "copies", "vector", "filters", F.inline("filters"))
-    placed = by_filter.select(
-        "*",
-        F.pmod(F.hash("node", "filter"), "bands").alias("band"),
-        F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("facing"),
+def _balls(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes that lie close to the centre of their fullest filter, which names their ``ball``."""
+    homes = crowded.groupBy("node").agg(F.max(F.struct("size", "filter"))["filter"].alias("ball"))
+    unit = _unit(F.col("vector")).alias("unit")
+    candidates = settle(nodes.join(homes, "node").select("node", "copies", "ball", unit))
+    coordinates = candidates.select("ball", F.posexplode("unit").alias("axis", "value"))
+    sums = coordinates.groupBy("ball", "axis").agg(F.sum("value").alias("value"))
+    centre = _unit(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"])
+    centres = settle_for_join(sums.groupBy("ball").agg(centre.alias("centre")))
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    inside = candidates.join(centres, "ball").where(_dot(F.col("unit"), F.col("centre")) >= half_angle)
+    return settle(inside.select("node", "copies", "ball"))
+
+
+def _unit(vector: Column) -> Column:
+    def divided(values: Column, by: Column) -> Column:
+        return let(by.cast("double"), lambda own: F.transform(values, lambda value: F.try_divide(value, own)))
+
+    return let(divided(vector, _largest(vector)), lambda small: divided(small, F.sqrt(_dot(small, small))))
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _links_within(balls: DataFrame) -> DataFrame:
+    totals = balls.groupBy("ball").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    counted = balls.join(settle_for_join(totals), "ball")
+    return counted.selectExpr("node", "root", "total - copies AS links").where("links > 0")
+
+
+def _tiles(nodes: DataFrame, postings: DataFrame, tile: int) -> DataFrame:
+    """Deal every filter's members into bands, and send each to the tiles of its band with the others.
+
+    The members of a filter's ``main`` ball fill the later bands, which need not face each other.
+    """
+    by_ball = postings.groupBy("filter", "size", "ball").agg(F.count("ball").alias("n"))
+    filters = by_ball.groupBy("filter", "size").agg(F.max(F.struct("n", "ball")).alias("main"))
+    layout = filters.select(
+        "filter",
+        F.col("main.ball").alias("main"),
+        F.ceil((F.col("size") - F.col("main.n")) / tile).alias("outer"),
+        F.ceil(F.col("main.n") / tile).alias("inner"),
+    )
+    is_inner, lot, outer = F.col("ball") == F.col("main"), F.hash("node", "filter"), F.col("outer")
+    seat = F.struct(
+        "filter",
+        F.when(is_inner, outer + F.pmod(lot, "inner")).otherwise(F.pmod(lot, outer)).alias("band"),
+        F.when(is_inner, outer).otherwise(outer + F.col("inner")).alias("faced"),
     )
-    tiled = placed.select(
+    seated = postings.join(settle_for_join(layout.where(outer > 0)), "filter").groupBy("node", "ball")
+    members = nodes.join(settle_for_join(seated.agg(F.collect_list(seat).alias("seats"))), "node")
+    placed = members.select("*", F.inline("seats"))
+    tiled = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced") - 1))).select(
         "filter",
         F.xxhash64("filter", F.least("band", "facing"), F.greatest("band", "facing")).alias("tile"),
         F.sign(F.col("band") - F.col("facing")).cast("int").alias("side"),
-        F.filter("filters.filter", lambda other: other < F.col("filter")).alias("earlier"),
+        F.filter("seats.filter", lambda other: other < F.col("filter")).alias("earlier"),
+        F.coalesce("ball", "node").alias("ball"),
         "node",
         "copies",
         "vector",
@@ -154,9 +210,9 @@ def _verify_tiles(batches: Batches, min_cosine: float) -> Batches:
 
 
 def _new_links(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """The pairs of rows in a tile that are close and have no earlier filter in common."""
-    units, side = _units(tile["vector"]), tile["side"].to_numpy()
-    linked = np.triu(units @ units.T >= min_cosine, 1) & (side[:, None] == -side)
+    """The pairs of rows in a tile that are close, and share neither a ball nor an earlier filter."""
+    units, side, ball = _units(tile["vector"]), tile["side"].to_numpy(), tile["ball"].to_numpy()
+    linked = np.triu(units @ units.T >= min_cosine, 1) & (side[:, None] == -side) & (ball[:, None] != ball)
     if linked.any():
         earlier = tile["earlier"].flatten().dictionary_encode()
         passes = np.zeros((len(tile), len(earlier.dictionary)), np.float32)

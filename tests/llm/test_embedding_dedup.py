@@ -42,9 +42,10 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark, dimension):
     assert max(links) == 1 and not any(links[500:600])
 
 
-def test_a_hot_cluster_in_many_tiles_counts_every_link_once(spark):
+@pytest.mark.parametrize("noise", [0.17, 0.24])
+def test_a_hot_cluster_in_many_tiles_counts_every_link_once(spark, noise):
     random = np.random.default_rng(1)
-    cluster = random.standard_normal(64) + 0.15 * random.standard_normal((150, 64))
+    cluster = random.standard_normal(64) + noise * random.standard_normal((150, 64))
     vectors = np.vstack((cluster, cluster[[0] * 30], random.standard_normal((200, 64))))
     labels = np.arange(len(vectors)) % 7 == 0
     linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & (labels[:, None] == labels)
@@ -55,6 +56,16 @@ def test_a_hot_cluster_in_many_tiles_counts_every_link_once(spark):
     ]
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A tile was compared")
+
+    monkeypatch.setattr("reeldex.llm.embedding_dedup._new_links", refuse)
+    crowd = 1 + 0.01 * np.random.default_rng(2).standard_normal((1000, 64))
+    rows = [(at, list(vector), 0) for at, vector in enumerate(crowd)]
+    assert marked(spark, rows) == [(at, 999, 0, at == 0) for at in range(1000)]
+
+
 def test_odd_rows_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     alone = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
