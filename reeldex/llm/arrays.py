@@ -124,7 +124,7 @@ def cut_between(texts: pa.Array, separable: np.ndarray, longest: int | None = No
     """
     data, offsets = as_bytes(texts)
     begins = np.ones(len(data) + 1, bool)
-    begins[1:-1] = separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    begins[1:-1] = separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     if longest and (more := (np.diff(cuts) - 1) // longest).any():

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY
-from reeldex.llm.staging import settle_for_join
+from reeldex.llm.staging import settle
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -27,6 +27,8 @@ HEAD_WORDS = 400_000
 
 _LONGEST_HEAD_WORD = 64
 _BLOCK_BYTES = 2 * arrays.BLOCK_BYTES
+# Every lookup hashes the head anew, so it takes more text at once.
+_LOOKUP_BYTES = 5 * arrays.BLOCK_BYTES
 _RANK = np.dtype("<u4")
 
 
@@ -58,7 +60,13 @@ def collect_head(vocabulary: DataFrame, limit: int, always: str | None = None) -
 def rank_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
     """A text as its compressed ``ranks`` in the head, and the ``rare`` words that have none, in order."""
     rank = partial(_rank_words, split=split, head_words=head_words)
-    return arrays.blockwise(rank, "ranks binary, rare array<string>", _BLOCK_BYTES)(text)
+    return arrays.blockwise(rank, "ranks binary, rare array<string>", _LOOKUP_BYTES)(text)
+
+
+def rare_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
+    """Only the ``rare`` words of ``rank_words``."""
+    find = partial(_look_up_head, split=split, head_words=head_words)
+    return arrays.blockwise(lambda texts: find(texts)[-1], "array<string>", _LOOKUP_BYTES)(text)
 
 
 def look_up_rare(ranked: DataFrame, vocabulary: DataFrame, value: Column) -> DataFrame:
@@ -66,7 +74,7 @@ def look_up_rare(ranked: DataFrame, vocabulary: DataFrame, value: Column) -> Dat
     asked = ranked.select(*KEY, F.posexplode("rare").alias("slot", "word"))
     answers = F.collect_set(F.struct("slot", value.alias("value")))
     gathered = asked.join(vocabulary, "word", "left").groupBy(*KEY)
-    return settle_for_join(gathered.agg(F.sort_array(answers)["value"].alias("rare_values")))
+    return settle(gathered.agg(F.sort_array(answers)["value"].alias("rare_values")))
 
 
 def unpack_ranks(ranks: pa.Array, head_size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +90,22 @@ def unpack_ranks(ranks: pa.Array, head_size: int) -> tuple[np.ndarray, np.ndarra
     return words, np.array([own.shape[1] for own in planes])
 
 
-def _rank_words(texts: pa.Array, split: Splitter, head_words: Broadcast) -> pa.StructArray:
-    lists = split(texts)
+def _look_up_head(
+    texts: pa.Array, split: Splitter, head_words: Broadcast
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Every word's rank from 1, or else 0; the offsets of the texts; and their words without a rank."""
+    parts = arrays.slices(arrays.byte_lengths(texts), arrays.BLOCK_BYTES // 3)
+    lists = pa.concat_arrays([split(texts[rows]) for rows in parts])
     words, offsets = lists.flatten(), arrays.offsets_of(arrays.list_lengths(lists))
     ranks = (pc.index_in(words, head_words.value).fill_null(-1).to_numpy() + 1).astype(_RANK)
     rare = np.flatnonzero(ranks == 0)
+    return ranks, offsets, arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
+
+
+def _rank_words(texts: pa.Array, split: Splitter, head_words: Broadcast) -> pa.StructArray:
+    ranks, offsets, rare = _look_up_head(texts, split, head_words)
     # The high bytes of ranks are mostly zero, and compress far better when they lie together.
     planes = ranks.view(np.uint8).reshape(-1, _RANK.itemsize).T
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = pa.array([compress(own.tobytes()) for own in np.split(planes, offsets[1:-1], axis=1)])
-    rare_words = arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
-    return pa.StructArray.from_arrays([packed, rare_words], ["ranks", "rare"])
+    return pa.StructArray.from_arrays([packed, rare], ["ranks", "rare"])

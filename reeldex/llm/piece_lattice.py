@@ -16,10 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.functions.evaluation import let
+from reeldex.functions.evaluation import unfiltered
 from reeldex.llm import arrays
 from reeldex.llm.corpus import KEY, Corpus, Shielded, or_empty
-from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
+from reeldex.llm.lexicon import (
+    HEAD_WORDS,
+    collect_head,
+    count_words,
+    look_up_rare,
+    rank_words,
+    rare_words,
+    unpack_ranks,
+)
 from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, NAME_RANK, RANK_UNIT, START_UNIT, PieceModel
 from reeldex.llm.staging import settle
 from reeldex.workspace import spread
@@ -50,9 +58,10 @@ def encode(
     vocabulary = settle(encode_words(count_words(corpus.texts, split), model))
     head = collect_head(vocabulary, head_words)
 
-    words = rank_words(corpus.text, split, context.broadcast(head["word"]))
-    ranked = corpus.rows.withColumn("words", words).select("*", "words.*").drop("words")
-    answered = ranked.join(look_up_rare(ranked, vocabulary, F.col("ids")), KEY, "left")
+    common = context.broadcast(head["word"])
+    rare = corpus.rows.withColumn("rare", rare_words(corpus.text, split, common))
+    ranked = corpus.rows.withColumn("ranks", rank_words(corpus.text, split, common)["ranks"])
+    answered = ranked.join(look_up_rare(rare, vocabulary, F.col("ids")), KEY, "left")
     gather = partial(_gather_ids, head_ids=context.broadcast(head["ids"]))
     ids = arrays.blockwise(gather, "array<int>", _RANK_BYTES_AT_ONCE)("ranks", "rare_values")
     return corpus.restore(answered, ids=ids)
@@ -68,7 +77,9 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> Da
     surfaces = F.from_json(F.lit(encoded_surfaces), "array<binary>").cast("array<string>")
     spelled = F.array_join(F.transform(ids_col, lambda number: F.get(surfaces, number)), "")
     table = Shielded(encoded, text=F.make_valid_utf8(or_empty(spelled)))
-    return table.restore(table.rows, decoded=F.regexp_replace("text", f"^{model.prefix}", ""))
+    skipped = F.when(F.col("text").startswith(model.prefix), len(model.prefix)).otherwise(0)
+    decoded = F.substr(F.col("text").cast("binary"), skipped + 1).cast("string")
+    return table.restore(table.rows, decoded=decoded)
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -85,58 +96,76 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # A word's first substring stays in any case, so that a word without edges still has a group.
     edges = substrings.join(pieces, "piece", "left").where("weight IS NOT NULL OR start + length = 2")
-    edge = F.when(F.isnotnull("weight"), F.struct(F.expr("start + length AS end"), "start", "weight"))
+    edge = F.struct(F.expr("start + length AS end"), "start", _placed_weight(model).alias("weight"))
+    edges = edges.withColumn("edge", unfiltered(F.when(F.isnotnull("weight"), edge)))
     # Naming the key by which the words were spread lets the grouping do without another shuffle.
     by_word = edges.groupBy(F.xxhash64("word"), *words.columns)
-    path = let(F.sort_array(F.collect_list(edge)), lambda own: _viterbi(own, model.is_bpe))
-    ids = let(path, lambda chosen: _spell_out(F.col("word"), chosen, model))
-    return by_word.agg(ids.alias("ids")).select(*words.columns, "ids")
+    lattices = by_word.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    ids = _spell_out(F.col("word"), F.col("names"), model).alias("ids")
+    return _viterbi(lattices, model.is_bpe).select(*words.columns, ids)
 
 
-def _viterbi(edges: Column, is_bpe: bool) -> Column:
-    """The ``start``, ``end`` and ``id`` of the pieces on the best path over edges sorted by their ends.
+def _placed_weight(model: PieceModel) -> Column:
+    """A piece's ``weight`` with its entries moved to its ``start``. Unlike a lambda, this is compiled."""
+    entries = [F.get("weight", at) for at in range(arrays.list_lengths(model.pieces["weight"]).max())]
+    moved = [entry - F.col("start").cast("long") * START_UNIT for entry in entries]
+    return F.slice(F.array(*moved), 1, F.size("weight")) if model.is_bpe else F.array(entries[0], moved[1])
+
+
+def _viterbi(lattices: DataFrame, is_bpe: bool) -> DataFrame:
+    """Add the ``names`` of the pieces on the best path over ``edges`` that are sorted by their ends.
 
     Single characters need no edges, since weights are gains over them. The state lists the best path
     over the first 0, 1, 2, ... edges, and a path is the sum of its weights.
     """
 
-    def plus(path: Column, edge: Column) -> Column:
-        weight, shift = edge["weight"], edge["start"].cast("long") * START_UNIT
+    def plus(path: Column, weight: Column) -> Column:
         if is_bpe:
-            return F.sort_array(F.concat(path, F.transform(weight, lambda entry: entry - shift)), asc=False)
-        return F.concat(F.array(path[0] + weight[0], weight[1] - shift), F.slice(path, 2, LONGEST_WORD))
-
-    def fold(ends: Column) -> Column:
-        def relax(best: Column, edge: Column) -> Column:
-            before = best[F.size(F.filter(ends, lambda end: end <= edge["start"]))]
-            return F.concat(best, F.array(F.greatest(F.element_at(best, -1), plus(before, edge))))
-
-        empty = F.array(F.array(F.lit(0).cast("long")))
-        return F.aggregate(edges, empty, relax, lambda best: F.element_at(best, -1))
-
-    def piece(name: Column) -> Column:
-        start, length = F.floor(-name % RANK_UNIT / START_UNIT), F.floor(-name % START_UNIT / LENGTH_UNIT)
-        number = (-name % LENGTH_UNIT).cast("int")
-        return F.struct(start.alias("start"), (start + length).alias("end"), number.alias("id"))
-
-    names = F.filter(let(edges["end"], fold), lambda entry: entry <= -NAME_RANK * RANK_UNIT)
-    return F.transform(names, piece)
+            return F.sort_array(F.concat(path, weight), asc=False)
+        return F.concat(F.array(path[0] + weight[0]), F.slice(path, 2, LONGEST_WORD), F.array(weight[1]))
+
+    def relax(best: Column, edge: Column) -> Column:
+        before = best[F.col("ended")[edge["start"]]]
+        return F.concat(best, F.array(F.greatest(F.element_at(best, -1), plus(before, edge["weight"]))))
+
+    def names(best: Column) -> Column:
+        return F.filter(F.element_at(best, -1), lambda entry: entry <= -NAME_RANK * RANK_UNIT)
+
+    # Sorted in among the ends, a position stands behind all edges that have ended before it.
+    positions = F.sequence(F.lit(1), F.length("word"))
+    merged = F.sort_array(F.concat("edges.end", positions))
+    ended = F.transform(positions, lambda position: F.array_position("merged", position) - position)
+    empty = F.array(F.array(F.lit(0).cast("long")))
+    return (
+        lattices.withColumn("merged", unfiltered(merged))
+        .withColumn("ended", unfiltered(ended))
+        .withColumn("names", unfiltered(F.aggregate("edges", empty, relax, names)))
+    )
 
 
-def _spell_out(word: Column, pieces: Column, model: PieceModel) -> Column:
-    """The ids of the chosen pieces and of the characters between them, in bytes where they have none."""
+def _spell_out(word: Column, names: Column, model: PieceModel) -> Column:
+    """The ids of the named pieces and of the characters between them, in bytes where they have none."""
     character_ids = {character: [number] for character, number in model.characters.items()}
     known = F.from_json(F.lit(json.dumps(character_ids)), "map<string, array<int>>")
     byte_ids = F.from_json(F.lit(json.dumps(model.byte_ids)), "array<int>")
 
-    def ids_at(character: Column, place: Column) -> Column:
+    def part(name: Column, unit: int, next_unit: int) -> Column:
+        return F.shiftright(-name % next_unit, unit.bit_length() - 1).cast("int")
+
+    def ids_of(character: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         in_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-        is_covered = F.exists(pieces, lambda piece: (place < piece["end"]) & (piece["start"] <= place))
-        starting = F.filter(pieces, lambda piece: piece["start"] == place)["id"]
-        return F.when(is_covered, starting).otherwise(F.coalesce(known[character], in_bytes))
+        return F.coalesce(known[character], in_bytes)
+
+    def with_gap_before(name: Column, place: Column) -> Column:
+        previous, own = F.zeroifnull(F.get(names, place - 1)), F.array(part(name, 1, LENGTH_UNIT))
+        begin = part(previous, START_UNIT, RANK_UNIT) + part(previous, LENGTH_UNIT, START_UNIT)
+        size = F.coalesce(part(name, START_UNIT, RANK_UNIT), F.length(word)) - begin
+        gap = F.flatten(F.transform(F.split(F.substring(word, begin + 1, size), ""), ids_of))
+        return F.when(size == 0, own).otherwise(F.concat(gap, own))
 
-    return F.flatten(F.transform(F.split(word, ""), ids_at))
+    # A null name stands for the end of the word, and its null id is cut off again.
+    return F.array_compact(F.flatten(F.transform(F.array_append(names, None), with_gap_before)))
 
 
 def _split(texts: pa.Array, prefix: str, separable: np.ndarray) -> pa.ListArray:
