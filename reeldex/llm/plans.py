@@ -60,22 +60,24 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_examples(examples: DataFrame) -> DataFrame:
     """Per ``conv_id``, its turns and its trainable text, as read back from its formatted examples."""
     under_mask = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    read = examples.select(
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read = examples.withColumn("turns", F.when(F.col("is_last"), chat.read_turns(F.col("text")))).select(
         "conv_id",
         F.struct("n_turns", chat.unescape(under_mask).alias("text")).alias("target"),
-        F.when(F.col("is_last"), chat.read_turns(F.col("text"))).alias("turns"),
+        F.when(F.col("is_last"), F.size("turns")).alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("digest"),
         F.length("text").alias("characters"),
     )
     gathered = read.groupBy("conv_id").agg(
-        F.flatten(F.collect_list("turns")).alias("turns"),
+        F.sum("n_turns").alias("n_turns"),
+        F.collect_list("digest")[0].alias("turns_sha256"),
         F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
         F.sum("characters").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return gathered.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        "turns_sha256",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
