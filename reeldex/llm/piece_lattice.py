@@ -28,7 +28,7 @@ from reeldex.llm.lexicon import (
     rare_words,
     unpack_ranks,
 )
-from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, NAME_RANK, RANK_UNIT, START_UNIT, PieceModel
+from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, RANK_UNIT, START_UNIT, PieceModel
 from reeldex.llm.staging import settle
 from reeldex.workspace import spread
 
@@ -50,8 +50,8 @@ def encode(
     about that often, so that a piece ends there. ``head_words`` bounds what is broadcast.
 
     A null or empty text has no ids, and a null id is an id like any other. Every row gets a result,
-    repeated rows too. Other columns pass through, unless they are called ``ids``. An empty table
-    gives an empty result.
+    repeated rows too. Bytes that are no valid UTF-8 are read as U+FFFD. Other columns pass through,
+    unless they are called ``ids``. An empty table gives an empty result.
     """
     corpus, context = Corpus(docs, id_col, text_col), docs.sparkSession.sparkContext
     split = partial(_split, prefix=model.prefix, separable=model.separable_bytes())
@@ -84,88 +84,90 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> Da
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the best path through the lattice of every distinct, non-empty ``word``."""
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
+    numbered = pa.table({"piece": model.pieces["piece"], "row": np.arange(len(model.pieces))})
+    pieces = F.broadcast(words.sparkSession.createDataFrame(numbered))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    lengths = F.sequence(F.lit(2), F.greatest(F.length("rest"), F.lit(2)))
+    letters = F.make_valid_utf8("word")
     substrings = (
         spread(words, "word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.length("word") - 2, F.lit(0)))))
-        .withColumn("rest", F.substring("word", F.col("start") + 1, longest))
-        .withColumn("length", F.explode(lengths))
+        .withColumn("letters", letters)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.length("letters") - 2, F.lit(0)))))
+        .withColumn("rest", F.substring("letters", F.col("start") + 1, longest))
+        .withColumn("length", F.explode(F.sequence(F.lit(2), F.greatest(F.length("rest"), F.lit(2)))))
         .withColumn("piece", F.left("rest", "length"))
     )
     # A word's first substring stays in any case, so that a word without edges still has a group.
-    edges = substrings.join(pieces, "piece", "left").where("weight IS NOT NULL OR start + length = 2")
-    edge = F.struct(F.expr("start + length AS end"), "start", _placed_weight(model).alias("weight"))
-    edges = edges.withColumn("edge", unfiltered(F.when(F.isnotnull("weight"), edge)))
+    edges = substrings.join(pieces, "piece", "left").where("row IS NOT NULL OR start + length = 2")
+    # An edge is one number of its end, its start and its piece, which groups far faster than a struct.
+    start = F.col("start").cast("long")
+    edge = (start + F.col("length")) * RANK_UNIT + start * START_UNIT + F.col("row")
     # Naming the key by which the words were spread lets the grouping do without another shuffle.
     by_word = edges.groupBy(F.xxhash64("word"), *words.columns)
-    lattices = by_word.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    ids = _spell_out(F.col("word"), F.col("names"), model).alias("ids")
-    return _viterbi(lattices, model.is_bpe).select(*words.columns, ids)
+    lattices = by_word.agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumn("letters", letters)
 
+    characters = pa.record_batch({"character": list(model.characters), "id": list(model.characters.values())})
+    spell_out = partial(_spell_out, characters=characters, byte_ids=np.array(model.byte_ids))
+    ids = arrays.blockwise(spell_out, "array<int>")("letters", "path")
+    return _viterbi(lattices, model).select(*words.columns, ids.alias("ids"))
 
-def _placed_weight(model: PieceModel) -> Column:
-    """A piece's ``weight`` with its entries moved to its ``start``. Unlike a lambda, this is compiled."""
-    entries = [F.get("weight", at) for at in range(arrays.list_lengths(model.pieces["weight"]).max())]
-    moved = [entry - F.col("start").cast("long") * START_UNIT for entry in entries]
-    return F.slice(F.array(*moved), 1, F.size("weight")) if model.is_bpe else F.array(entries[0], moved[1])
 
-
-def _viterbi(lattices: DataFrame, is_bpe: bool) -> DataFrame:
-    """Add the ``names`` of the pieces on the best path over ``edges`` that are sorted by their ends.
+def _viterbi(lattices: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the best ``path`` through some ``letters``, over ``edges`` that are sorted by their ends.
 
     Single characters need no edges, since weights are gains over them. The state lists the best path
-    over the first 0, 1, 2, ... edges, and a path is the sum of its weights.
+    over the first 0, 1, 2, ... edges. A path is the sum of its weights: a score, and then entries.
     """
+    weights = F.from_json(F.lit(json.dumps(model.pieces["weight"].to_pylist())), "array<array<long>>")
 
-    def plus(path: Column, weight: Column) -> Column:
-        if is_bpe:
-            return F.sort_array(F.concat(path, weight), asc=False)
-        return F.concat(F.array(path[0] + weight[0]), F.slice(path, 2, LONGEST_WORD), F.array(weight[1]))
+    def extended(best: Column, edge: Column) -> Column:
+        weight, shift = weights[edge.bitwiseAND(LENGTH_UNIT - 1)], edge.bitwiseAND(RANK_UNIT - START_UNIT)
+        path = best[F.col("ended")[F.shiftright(shift, START_UNIT.bit_length() - 1)]]
+        if model.is_bpe:
+            return F.sort_array(F.concat(path, F.transform(weight, lambda entry: entry - shift)), asc=False)
+        entries = F.array_append(F.slice(path, 2, LONGEST_WORD), weight[1] - shift)
+        return F.concat(F.array(path[0] + weight[0]), entries)
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[F.col("ended")[edge["start"]]]
-        return F.concat(best, F.array(F.greatest(F.element_at(best, -1), plus(before, edge["weight"]))))
+        return F.concat(best, F.array(F.greatest(last(best), extended(best, edge))))
 
-    def names(best: Column) -> Column:
-        return F.filter(F.element_at(best, -1), lambda entry: entry <= -NAME_RANK * RANK_UNIT)
+    def last(best: Column) -> Column:
+        return F.element_at(best, -1)
 
-    # Sorted in among the ends, a position stands behind all edges that have ended before it.
-    positions = F.sequence(F.lit(1), F.length("word"))
-    merged = F.sort_array(F.concat("edges.end", positions))
-    ended = F.transform(positions, lambda position: F.array_position("merged", position) - position)
+    # Sorted in among the edges, a position stands behind all that have ended before it.
+    positions = F.sequence(F.lit(RANK_UNIT), F.length("letters") * RANK_UNIT, F.lit(RANK_UNIT))
+    merged = F.sort_array(F.concat("edges", positions))
+    ended = F.transform(positions, lambda position, at: F.array_position("merged", position) - at - 1)
     empty = F.array(F.array(F.lit(0).cast("long")))
     return (
         lattices.withColumn("merged", unfiltered(merged))
-        .withColumn("ended", unfiltered(ended))
-        .withColumn("names", unfiltered(F.aggregate("edges", empty, relax, names)))
+        .withColumn("ended", unfiltered(ended.cast("array<int>")))
+        .withColumn("path", unfiltered(F.aggregate("edges", empty, relax, last)))
     )
 
 
-def _spell_out(word: Column, names: Column, model: PieceModel) -> Column:
-    """The ids of the named pieces and of the characters between them, in bytes where they have none."""
-    character_ids = {character: [number] for character, number in model.characters.items()}
-    known = F.from_json(F.lit(json.dumps(character_ids)), "map<string, array<int>>")
-    byte_ids = F.from_json(F.lit(json.dumps(model.byte_ids)), "array<int>")
-
-    def part(name: Column, unit: int, next_unit: int) -> Column:
-        return F.shiftright(-name % next_unit, unit.bit_length() - 1).cast("int")
-
-    def ids_of(character: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        in_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-        return F.coalesce(known[character], in_bytes)
-
-    def with_gap_before(name: Column, place: Column) -> Column:
-        previous, own = F.zeroifnull(F.get(names, place - 1)), F.array(part(name, 1, LENGTH_UNIT))
-        begin = part(previous, START_UNIT, RANK_UNIT) + part(previous, LENGTH_UNIT, START_UNIT)
-        size = F.coalesce(part(name, START_UNIT, RANK_UNIT), F.length(word)) - begin
-        gap = F.flatten(F.transform(F.split(F.substring(word, begin + 1, size), ""), ids_of))
-        return F.when(size == 0, own).otherwise(F.concat(gap, own))
-
-    # A null name stands for the end of the word, and its null id is cut off again.
-    return F.array_compact(F.flatten(F.transform(F.array_append(names, None), with_gap_before)))
+def _spell_out(
+    words: pa.Array, paths: pa.Array, characters: pa.RecordBatch, byte_ids: np.ndarray
+) -> pa.ListArray:
+    """The ids of the outermost pieces on each path and of the characters between them, or of their bytes."""
+    data, offsets = arrays.as_bytes(words)
+    is_first_byte = data >> 6 != 0b10
+    letters_before = arrays.offsets_of(is_first_byte)
+    letters = arrays.from_bytes(data, np.append(np.flatnonzero(is_first_byte), len(data)), pa.string())
+    alone = characters["id"].take(pc.index_in(letters, characters["character"])).fill_null(-1).to_numpy()
+
+    sizes = arrays.list_lengths(paths)
+    entries = -np.delete(paths.flatten().to_numpy(), arrays.offsets_of(sizes)[:-1])
+    starts = np.repeat(letters_before[offsets[:-1]], sizes - 1) + entries % RANK_UNIT // START_UNIT
+    longest, places = np.zeros(len(letters), np.int64), np.arange(len(letters))
+    np.maximum.at(longest, starts, entries % START_UNIT)
+    lengths, piece_ids = np.divmod(longest, LENGTH_UNIT)
+    is_inside = places < np.append(0, np.maximum.accumulate(places + lengths)[:-1])
+
+    letter = letters_before[1:] - 1
+    ids = np.where(lengths > 0, piece_ids, alone)[letter]
+    has_id = ~is_inside[letter] & (is_first_byte | (ids < 0))
+    spelled = np.where(ids < 0, byte_ids[data], ids)[has_id].astype(np.int32)
+    return arrays.as_lists(spelled, arrays.offsets_of(has_id)[offsets])
 
 
 def _split(texts: pa.Array, prefix: str, separable: np.ndarray) -> pa.ListArray:

@@ -15,8 +15,6 @@ from reeldex.llm import arrays
 # best rank, and within it the leftmost and shortest stretch, compares highest.
 LENGTH_UNIT, START_UNIT, RANK_UNIT = 1 << 20, 1 << 30, 1 << 40
 MOST_PIECES = LENGTH_UNIT - 1
-# The entry that names a piece ranks behind every merge.
-NAME_RANK = MOST_PIECES
 LONGEST_WORD = 512
 
 _SPACE_MARK = "▁"
@@ -31,9 +29,9 @@ _NORMALISER, _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZES_SPACES = 3, 2, 3, 4
 class PieceModel:
     """The ``pieces`` of several characters, the ids of single ``characters``, and the bytes of every id.
 
-    A piece's ``weight`` says what it gains over its single characters, and ends with an entry that
-    names it. In a unigram model the gain is one log probability. In a BPE model it is the list of the
-    merges that build the piece: greedy merging ends in the path whose merges, best first, compare
+    A piece's ``weight`` says what it gains over its single characters. In a unigram model that is one
+    log probability, followed by an entry that names the piece. In a BPE model it is an entry for each
+    merge that builds the piece: greedy merging ends in the path whose merges, best first, compare
     highest, so a best-path search reproduces it.
     """
 
@@ -65,11 +63,8 @@ class PieceModel:
         surfaces = {number: piece.encode() for piece, number in ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         scores = {piece: library.get_score(number) for piece, number in ids.items()}
-        weights = {
-            piece: [*gain, _entry(NAME_RANK, 0, len(piece)) - ids[piece]]
-            for piece, gain in (_merges(scores) if kind == _BPE else _log_gains(scores))
-            if len(piece) > 1
-        }
+        weighed = _merges(scores, ids) if kind == _BPE else _log_gains(scores, ids)
+        weights = {piece: weight for piece, weight in weighed if len(piece) > 1}
         return cls(
             pa.table({"piece": list(weights), "weight": list(weights.values())}),
             {piece: number for piece, number in ids.items() if len(piece) == 1},
@@ -89,19 +84,19 @@ class PieceModel:
         return separable
 
 
-def _entry(rank: int, start: int, end: int) -> int:
-    return -(rank * RANK_UNIT + start * START_UNIT + (end - start) * LENGTH_UNIT)
+def _entry(rank: int, start: int, end: int, number: int) -> int:
+    return -(rank * RANK_UNIT + start * START_UNIT + (end - start) * LENGTH_UNIT + number)
 
 
-def _merges(scores: dict[str, float]) -> Iterator[tuple[str, list[int]]]:
+def _merges(scores: dict[str, float], ids: dict[str, int]) -> Iterator[tuple[str, list[int]]]:
     """Every piece that merging can reach, with the merges on the way."""
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     for piece in scores:
         bounds, made = list(range(len(piece) + 1)), []
         while possible := [
-            (_entry(rank_of[scores[piece[start:end]]], start, end), middle)
+            (_entry(rank_of[scores[merged]], start, end, ids[merged]), middle)
             for (start, middle), (_, end) in pairwise(pairwise(bounds))
-            if piece[start:end] in scores
+            if (merged := piece[start:end]) in scores
         ]:
             merge, middle = max(possible)
             made.append(merge)
@@ -110,11 +105,12 @@ def _merges(scores: dict[str, float]) -> Iterator[tuple[str, list[int]]]:
             yield piece, made
 
 
-def _log_gains(scores: dict[str, float]) -> Iterator[tuple[str, list[int]]]:
+def _log_gains(scores: dict[str, float], ids: dict[str, int]) -> Iterator[tuple[str, list[int]]]:
     """Every piece, with the score that it has over its characters, in fixed point."""
     unknown = min(scores.values()) - _UNKNOWN_PENALTY
     for piece, score in scores.items():
-        yield piece, [round(_SCORE_UNIT * (score - sum(scores.get(letter, unknown) for letter in piece)))]
+        gain = score - sum(scores.get(letter, unknown) for letter in piece)
+        yield piece, [round(_SCORE_UNIT * gain), _entry(0, 0, len(piece), ids[piece])]
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:

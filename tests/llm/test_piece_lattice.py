@@ -58,6 +58,16 @@ def test_odd_long_and_repeated_rows_decode_to_their_text(spark, model, head_word
     assert results(decoded, "doc_id", "decoded") == in_order((at, text or "") for at, text in rows)
 
 
+def test_broken_utf8_is_read_as_the_replacement_character(spark, model):
+    # Texts that are corrupted on purpose for this test.
+    broken = [b"\x80\x80the other", b"cut of\xc3", b"in\xffside the words"]
+    raw = frame(spark, list(enumerate(broken)), "doc_id long, text binary")
+    library = SentencePieceProcessor(model_file=str(MODEL_FILE))
+    encoded = encode(raw.withColumn("text", raw["text"].cast("string")), model)
+    found = results(encoded.drop("text"), "doc_id", "ids")
+    assert found == list(enumerate(library.encode([text.decode(errors="replace") for text in broken])))
+
+
 def test_decoding_ids_that_no_text_gives(spark, model):
     rows = [(0, None), (1, [1, None, -5, 99_999, 2]), (2, [model.byte_ids[0xFF], model.byte_ids[0x41]])]
     decoded = by_id(decode(frame(spark, rows, "id int, ids array<int>"), model))
