@@ -43,6 +43,11 @@ def blockwise(
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A reused worker would otherwise stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Batches, key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Re-cut rows that are sorted by a key of bounded groups; yields rows and their group offsets."""
     held: list[pa.RecordBatch] = []

@@ -27,8 +27,6 @@ HEAD_WORDS = 400_000
 
 _LONGEST_HEAD_WORD = 64
 _BLOCK_BYTES = 2 * arrays.BLOCK_BYTES
-# Every lookup hashes the head anew, so it takes more text at once.
-_LOOKUP_BYTES = 5 * arrays.BLOCK_BYTES
 _RANK = np.dtype("<u4")
 
 
@@ -37,7 +35,9 @@ def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
 
     def count_blocks(batches: Batches) -> Batches:
         for block in arrays.blocks(batches, "text", _BLOCK_BYTES):
-            yield pa.record_batch(split(block["text"]).flatten().value_counts().flatten(), ["word", "n"])
+            counts = _split_in_parts(block["text"], split).flatten().value_counts()
+            arrays.release_memory()
+            yield pa.record_batch(counts.flatten(), ["word", "n"])
 
     counted = texts.select("text").mapInArrow(count_blocks, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -60,13 +60,13 @@ def collect_head(vocabulary: DataFrame, limit: int, always: str | None = None) -
 def rank_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
     """A text as its compressed ``ranks`` in the head, and the ``rare`` words that have none, in order."""
     rank = partial(_rank_words, split=split, head_words=head_words)
-    return arrays.blockwise(rank, "ranks binary, rare array<string>", _LOOKUP_BYTES)(text)
+    return arrays.blockwise(rank, "ranks binary, rare array<string>", _BLOCK_BYTES)(text)
 
 
 def rare_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
     """Only the ``rare`` words of ``rank_words``."""
     find = partial(_look_up_head, split=split, head_words=head_words)
-    return arrays.blockwise(lambda texts: find(texts)[-1], "array<string>", _LOOKUP_BYTES)(text)
+    return arrays.blockwise(lambda texts: find(texts)[-1], "array<string>", _BLOCK_BYTES)(text)
 
 
 def look_up_rare(ranked: DataFrame, vocabulary: DataFrame, value: Column) -> DataFrame:
@@ -90,12 +90,18 @@ def unpack_ranks(ranks: pa.Array, head_size: int) -> tuple[np.ndarray, np.ndarra
     return words, np.array([own.shape[1] for own in planes])
 
 
+def _split_in_parts(texts: pa.Array, split: Splitter) -> pa.ListArray:
+    """The words of every text. Splitting takes many times the size of its input, so it gets little."""
+    parts = arrays.slices(arrays.byte_lengths(texts), arrays.BLOCK_BYTES // 3)
+    return pa.concat_arrays([split(texts[rows]) for rows in parts])
+
+
 def _look_up_head(
     texts: pa.Array, split: Splitter, head_words: Broadcast
 ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
     """Every word's rank from 1, or else 0; the offsets of the texts; and their words without a rank."""
-    parts = arrays.slices(arrays.byte_lengths(texts), arrays.BLOCK_BYTES // 3)
-    lists = pa.concat_arrays([split(texts[rows]) for rows in parts])
+    lists = _split_in_parts(texts, split)
+    arrays.release_memory()
     words, offsets = lists.flatten(), arrays.offsets_of(arrays.list_lengths(lists))
     ranks = (pc.index_in(words, head_words.value).fill_null(-1).to_numpy() + 1).astype(_RANK)
     rare = np.flatnonzero(ranks == 0)

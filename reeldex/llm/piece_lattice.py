@@ -176,6 +176,7 @@ def _split(texts: pa.Array, prefix: str, separable: np.ndarray) -> pa.ListArray:
 
 
 def _gather_ids(ranks: pa.Array, rare_ids: pa.Array, head_ids: Broadcast) -> pa.ListArray:
+    arrays.release_memory()
     words, n_words = unpack_ranks(ranks, len(head_ids.value))
     by_word = pa.concat_arrays([head_ids.value, rare_ids.flatten().cast(head_ids.value.type)]).take(words)
     word_offsets = arrays.offsets_of(arrays.list_lengths(by_word))
