@@ -64,7 +64,7 @@ def test_broken_utf8_is_read_as_the_replacement_character(spark, model):
     raw = frame(spark, list(enumerate(broken)), "doc_id long, text binary")
     library = SentencePieceProcessor(model_file=str(MODEL_FILE))
     encoded = encode(raw.withColumn("text", raw["text"].cast("string")), model)
-    found = results(encoded.drop("text"), "doc_id", "ids")
+    found = sorted(map(tuple, encoded.select("doc_id", "ids").collect()))
     assert found == list(enumerate(library.encode([text.decode(errors="replace") for text in broken])))
 
 
