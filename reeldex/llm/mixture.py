@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 
@@ -28,12 +29,8 @@ class Mixture:
     def served(self, tokens: int) -> list[int]:
         """Whole numbers per queue that add up to ``tokens`` and never fall as it grows."""
         done, ahead, left = self._phase(tokens)
-        served, unassigned = [], sum(ahead)
-        for base, length in zip(done, ahead):
-            share = (2 * left * length + unassigned) // (2 * unassigned) if length else 0
-            served.append(base + share)
-            left, unassigned = left - share, unassigned - length
-        return served
+        shares = iter(_apportion(left, [length for length in ahead if length]))
+        return [base + next(shares) if length else base for base, length in zip(done, ahead)]
 
     def grants(self, start: int, stop: int, window: int) -> np.ndarray:
         """Tokens by window and queue, for the windows that hold the tokens from ``start`` to ``stop``."""
@@ -44,13 +41,7 @@ class Mixture:
         deficit, grants = owed[0].copy(), []
         for room, quantum in zip(np.diff(bounds), np.diff(owed, axis=0)):
             deficit += quantum
-            # Every queue in turn sends the whole tokens of its deficit, as far as there is room.
-            wanted = np.minimum(np.maximum(deficit, 0).astype(np.int64), backlog)
-            sent = np.minimum(wanted, np.maximum(room - wanted.cumsum() + wanted, 0))
-            # What room is left goes token by token to those who are owed most, even into debt.
-            while spare := room - sent.sum():
-                waiting = np.flatnonzero(sent < backlog)
-                sent[waiting[np.argsort((sent - deficit)[waiting], kind="stable")[:spare]]] += 1
+            sent = _serve(deficit, backlog, room)
             deficit -= sent
             backlog -= sent
             grants.append(sent)
@@ -68,3 +59,53 @@ class Mixture:
         phase = max(1, bisect_left(self._reached, tokens))
         done, following = self._milestones[phase - 1 : phase + 1]
         return done, [later - now for now, later in zip(done, following)], tokens - self._reached[phase - 1]
+
+
+def own_part(tokens: int, splits: Sequence[Sequence[int]]) -> int:
+    """How many of the first ``tokens`` of a shared queue belong to one of its sources.
+
+    The sources are halved until this one is alone. A split gives the tokens of its half, those of both
+    halves, and 1 if its half loses ties, else 0. The parts add up to ``tokens`` and never fall as it grows.
+    """
+    for half, whole, loses_ties in splits:
+        tokens = (2 * tokens * half + whole - loses_ties) // (2 * whole)
+    return tokens
+
+
+def share_out(lengths: np.ndarray, rooms: np.ndarray) -> np.ndarray:
+    """Drain sources of these lengths, in proportion, into windows that together have just the room.
+
+    Returns a row of source, window and tokens for every grant that is not empty, sorted in that order.
+    """
+    deficit, backlog, grants = np.zeros(len(lengths)), lengths.copy(), [np.empty((0, 3), np.int64)]
+    for window in np.flatnonzero(rooms):
+        deficit += lengths * rooms[window] / rooms.sum()
+        sent = _serve(deficit, backlog, rooms[window])
+        deficit -= sent
+        backlog -= sent
+        senders = np.flatnonzero(sent)
+        grants.append(np.column_stack((senders, np.full(len(senders), window), sent[senders])))
+    listed = np.vstack(grants)
+    return listed[np.argsort(listed[:, 0], kind="stable")]
+
+
+def _apportion(tokens: int, lengths: list[int]) -> list[int]:
+    """Divide tokens in proportion to lengths. Halving by weight keeps the roundings from piling up on one."""
+    if len(lengths) < 2:
+        return [tokens]
+    *before, whole = accumulate(lengths, initial=0)
+    cut = min(range(1, len(lengths)), key=lambda at: abs(2 * before[at] - whole))
+    first = own_part(tokens, [(before[cut], whole, 0)])
+    return _apportion(first, lengths[:cut]) + _apportion(tokens - first, lengths[cut:])
+
+
+def _serve(deficit: np.ndarray, backlog: np.ndarray, room: int) -> np.ndarray:
+    """The tokens that each queue sends to fill the room in one window."""
+    # Every queue in turn sends the whole tokens of its deficit, as far as there is room.
+    wanted = np.minimum(np.maximum(deficit, 0).astype(np.int64), backlog)
+    sent = np.minimum(wanted, np.maximum(room - wanted.cumsum() + wanted, 0))
+    # What room is left goes token by token to those who are owed most, even into debt.
+    while spare := room - sent.sum():
+        waiting = np.flatnonzero(sent < backlog)
+        sent[waiting[np.argsort((sent - deficit)[waiting], kind="stable")[:spare]]] += 1
+    return sent

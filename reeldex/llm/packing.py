@@ -3,9 +3,13 @@
 The documents of a source form a queue of tokens. A deficit round-robin schedule says which stretch
 of each queue goes into each sequence, so one shuffle can bring every token to the task that packs it.
 A source with a third of the corpus simply gives a third of every task's input.
+
+Every task holds that schedule, so it lists only the largest sources. The others share queue 0, in which
+each still has its own quantum and deficit. Their totals stay in a table, however many they are.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Mapping
 from functools import cache, partial
 from pathlib import Path
@@ -20,15 +24,17 @@ from tokenizers import Tokenizer
 from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import or_empty
-from reeldex.llm.mixture import Mixture
-from reeldex.llm.staging import settle, settle_for_join
+from reeldex.llm.mixture import Mixture, own_part, share_out
+from reeldex.llm.staging import settle, settle_and_measure, settle_for_join
 from reeldex.llm.token_ids import CachingTokenizer
+from reeldex.operators.ranking import with_position
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " source string, ids binary"
 )
 _ID = np.dtype("<u4")
+_ID_BYTES_AT_ONCE = 1024 * 1024
 
 
 def pack_documents(
@@ -51,10 +57,12 @@ def pack_documents(
     little-endian 32-bit integers. Every id lies in exactly one piece, and only the last sequence can
     be short. A queue holds its documents in the order in which they are read.
 
-    Without ``weights``, every sequence mirrors the corpus: the ``max_queues`` sources with the most
-    documents get their share of its tokens, and so do all others together. With ``weights``, the
-    named sources get those proportions for as long as they last. The key ``None`` weighs all other
-    sources together, and defaults to the smallest weight.
+    Without ``weights``, every sequence mirrors the corpus: each source gets its share of the tokens,
+    and one that is owed less than a token per sequence gets a token every so often. The totals of the
+    ``max_queues`` sources with the most tokens are collected; that number changes only the rounding.
+    With ``weights``, the named sources get those proportions for as long as they last. The key ``None``
+    weighs all other sources together, and defaults to the smallest weight. They divide that part in
+    proportion to their tokens.
 
     A null text is empty and still gets its end id. A null source is one of the other sources, and a
     null id stays null. Repeated rows are packed as often as they occur. Other columns are ignored.
@@ -68,27 +76,33 @@ def pack_documents(
         F.col(source_col).cast("string").alias("source"),
         or_empty(F.col(text_col)).alias("text"),
     )
-    sources = sorted(set(weights) - {None}) if weights else _largest_sources(rows, max_queues)
-    queue = F.zeroifnull(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")))
-
     stored = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     tokenize = partial(_tokenize, definition=spark.sparkContext.broadcast(definition), end_id=end_id)
+    # Inside an array, a null source joins like any other.
     tokenized = settle(
-        rows.withColumn("queue", queue).mapInArrow(
-            partial(tokenize, stored=stored, queues=len(sources) + 1),
-            "doc_id long, source string, queue long, run long, position long, doc_tokens long, ids binary",
+        rows.mapInArrow(
+            partial(tokenize, stored=stored),
+            "doc_id long, source string, run long, position long, doc_tokens long, ids binary",
         )
-    )
-    runs = settle(tokenized.groupBy("queue", "run").agg(F.sum("doc_tokens").alias("tokens")))
-    totals = dict(runs.groupBy("queue").agg(F.sum("tokens")).collect())
-    lengths = [totals.get(number, 0) for number in range(len(sources) + 1)]
+    ).withColumn("key", F.array("source"))
+    runs = settle(tokenized.groupBy("key", "run").agg(F.sum("doc_tokens").alias("tokens")))
+    totals = runs.groupBy("key").agg(F.sum("tokens").alias("tokens"))
+
+    sources = sorted(set(weights) - {None}) if weights else _largest_sources(totals, max_queues)
+    queue = F.zeroifnull(F.array_position(F.lit(sources).cast("array<string>"), F.col("key")[0]))
+    queue_totals = dict(runs.groupBy(queue).agg(F.sum("tokens")).collect())
+    lengths = [queue_totals.get(number, 0) for number in range(len(sources) + 1)]
     shares = [weights.get(name, min(weights.values())) for name in [None, *sources]] if weights else lengths
     schedule = {"mixture": Mixture(lengths, shares), "span": window * windows_per_task, "stored": stored}
 
-    before = F.sum("tokens").over(Window.partitionBy("queue").orderBy("run")) - F.col("tokens")
-    run_starts = settle_for_join(runs.select("queue", "run", before.alias("before")))
-    queued = tokenized.join(run_starts, ["queue", "run"]).select(
-        "doc_id", "source", "queue", "doc_tokens", F.expr("before + position AS position"), "ids"
+    before = F.sum("tokens").over(Window.partitionBy("key").orderBy("run")) - F.col("tokens")
+    run_starts = runs.select("key", "run", queue.alias("queue"), before.alias("before"))
+    if lengths[0]:
+        run_starts = run_starts.join(_splits(totals.where(queue == 0)), "key", "left")
+    else:
+        run_starts = run_starts.withColumn("splits", F.lit(None).cast("array<array<long>>"))
+    queued = tokenized.join(settle_for_join(run_starts), ["key", "run"]).select(
+        "doc_id", "source", "queue", "splits", "doc_tokens", F.expr("before + position AS position"), "ids"
     )
     parts = queued.mapInArrow(
         partial(_deal_to_stretches, **schedule),
@@ -114,23 +128,42 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) ->
     return gathered.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
 
 
-def _largest_sources(rows: DataFrame, limit: int) -> list[str]:
-    sizes = rows.dropna(subset="source").groupBy("source").count()
-    return sorted(row["source"] for row in sizes.orderBy(F.desc("count"), "source").take(limit))
+def _largest_sources(totals: DataFrame, limit: int) -> list[str]:
+    named = totals.withColumn("source", F.col("key")[0]).dropna(subset="source")
+    return sorted(row["source"] for row in named.orderBy(F.desc("tokens"), "source").take(limit))
 
 
-def _tokenize(batches: Batches, definition: Broadcast, end_id: int, stored: np.dtype, queues: int) -> Batches:
-    """Every document's ids, and its ``position`` in the ``run`` that this task adds to its queue."""
-    tokenizer, queued = cache(lambda: CachingTokenizer(definition.value)), [0] * queues
+def _splits(totals: DataFrame) -> DataFrame:
+    """For the ``key`` of every source in the shared queue, the ``splits`` that ``own_part`` takes."""
+    totals, measured = settle_and_measure(totals, sources=F.count("*"))
+    depth = max(1, (measured["sources"] - 1).bit_length())
+    halves = (
+        with_position(totals, [F.desc("tokens"), F.asc("key")])
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))))
+        .withColumn("pair", F.expr("shiftright(position - 1, level + 1)"))
+        .withColumn("side", F.expr("shiftright(position - 1, level) % 2"))
+    )
+    pairs = halves.groupBy("level", "pair").agg(
+        F.sum("tokens").alias("whole"), F.sum(F.col("tokens") * F.col("side")).alias("second")
+    )
+    half = F.when(F.col("side") == 1, F.col("second")).otherwise(F.col("whole") - F.col("second"))
+    steps = F.collect_list(F.struct("level", F.array(half, "whole", "side").alias("split")))
+    by_source = halves.join(settle_for_join(pairs), ["level", "pair"]).groupBy("key")
+    return by_source.agg(F.sort_array(steps, asc=False)["split"].alias("splits"))
+
+
+def _tokenize(batches: Batches, definition: Broadcast, end_id: int, stored: np.dtype) -> Batches:
+    """Every document's ids, and its ``position`` in the ``run`` that this task adds to its source."""
+    tokenizer, queued = cache(lambda: CachingTokenizer(definition.value)), Counter()
     for block in arrays.blocks(batches, "text"):
         ids, offsets = tokenizer().encode(block["text"])
         ids, lengths = np.insert(ids.astype(stored), offsets[1:], end_id), np.diff(offsets) + 1
         positions = []
-        for queue, length in zip(block["queue"].tolist(), lengths.tolist()):
-            positions.append(queued[queue])
-            queued[queue] += length
+        for source, length in zip(block["source"].cast(pa.binary()).tolist(), lengths.tolist()):
+            positions.append(queued[source])
+            queued[source] += length
         yield pa.record_batch(
-            {name: block[name] for name in ("doc_id", "source", "queue")}
+            {name: block[name] for name in ("doc_id", "source")}
             | {
                 "run": np.full(len(block), TaskContext.get().partitionId()),
                 "position": positions,
@@ -141,18 +174,18 @@ def _tokenize(batches: Batches, definition: Broadcast, end_id: int, stored: np.d
 
 
 def _deal_to_stretches(batches: Batches, mixture: Mixture, span: int, stored: np.dtype) -> Batches:
-    """Cut documents where their queue passes from one ``stretch`` of ``span`` tokens to the next."""
+    """Cut documents where their source passes from one ``stretch`` of ``span`` tokens to the next."""
     stretches = range(-(-mixture.total // span))
-    for batch in batches:
+    for batch in arrays.blocks(batches, "ids", _ID_BYTES_AT_ONCE):
         served_before = cache(lambda stretch: mixture.served(stretch * span))
         parts = []
-        described = zip(*(batch[name].tolist() for name in ("queue", "position", "doc_tokens")))
-        for row, (queue, first, length) in enumerate(described):
-            position = first
+        described = zip(*(batch[name].tolist() for name in ("queue", "splits", "position", "doc_tokens")))
+        for row, (queue, splits, first, length) in enumerate(described):
+            position, own = first, partial(own_part, splits=splits or [])
             while position < first + length:
-                following = bisect_right(stretches, position, key=lambda one: served_before(one)[queue])
+                following = bisect_right(stretches, position, key=lambda one: own(served_before(one)[queue]))
                 parts.append((row, following - 1, position, position - first))
-                position = served_before(following)[queue]
+                position = own(served_before(following)[queue])
         row, stretch, position, start = np.array(parts, np.int64).reshape(-1, 4).T
         ids, offsets = _as_ids(batch["ids"], stored)
         yield pa.record_batch(
@@ -164,29 +197,44 @@ def _deal_to_stretches(batches: Batches, mixture: Mixture, span: int, stored: np
 
 def _fill_windows(parts: pa.Table, window: int, mixture: Mixture, span: int, stored: np.dtype) -> pa.Table:
     """Serve the queues of one stretch: a piece ends wherever a grant or a document does."""
-    parts = parts.sort_by([("queue", "ascending"), ("position", "ascending")])
+    parts = parts.sort_by([("queue", "ascending"), ("source", "ascending"), ("position", "ascending")])
     first_token = parts["stretch"][0].as_py() * span
     grants = mixture.grants(first_token, first_token + span, window)
     ids, part_offsets = _as_ids(parts["ids"].combine_chunks(), stored)
-    grant_offsets = arrays.offsets_of(grants.T.ravel())
+    sequences, sizes = _grants_by_source(parts, part_offsets, grants)
+    grant_offsets, as_packed = arrays.offsets_of(sizes), np.argsort(sequences, kind="stable")
+    places = np.empty_like(sizes)
+    places[as_packed] = first_token + arrays.offsets_of(sizes[as_packed])[:-1]
 
     cuts = np.union1d(part_offsets, grant_offsets)
     part, grant = (np.searchsorted(own, cuts[:-1], "right") - 1 for own in (part_offsets, grant_offsets))
-    queue, sequence = np.divmod(grant, len(grants))
+    sequence_id, offset = np.divmod(places[grant] + cuts[:-1] - grant_offsets[grant], window)
     return pa.table(
         {
             "doc_id": parts["doc_id"].take(part),
             "start": parts["start"].to_numpy()[part] + cuts[:-1] - part_offsets[part],
             "length": np.diff(cuts),
             "doc_tokens": parts["doc_tokens"].take(part),
-            "sequence_id": first_token // window + sequence,
-            "offset": (grants.cumsum(axis=1) - grants)[sequence, queue] + cuts[:-1] - grant_offsets[grant],
+            "sequence_id": sequence_id,
+            "offset": offset,
             "source": parts["source"].take(part),
             "ids": _as_binary(ids.astype(_ID), cuts),
         }
     )
 
 
+def _grants_by_source(
+    parts: pa.Table, offsets: np.ndarray, grants: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The window and the size of every grant to a single source, in the order of the sorted parts."""
+    n_shared = np.searchsorted(parts["queue"].to_numpy(), 1)
+    sources = parts["source"].combine_chunks()[:n_shared].dictionary_encode(null_encoding="encode")
+    bounds = np.append(arrays.run_starts(sources.indices.to_numpy()), n_shared)
+    _, shared_windows, shared_sizes = share_out(np.diff(offsets[bounds]), grants[:, 0]).T
+    queues, windows = np.nonzero(grants.T[1:])
+    return np.append(shared_windows, windows), np.append(shared_sizes, grants[windows, queues + 1])
+
+
 def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return arrays.from_bytes(ids, offsets * ids.itemsize, pa.binary())
 

@@ -15,7 +15,7 @@ from reeldex.llm.mixture import Mixture
 from reeldex.llm.packing import assemble_sequences, pack_documents
 from reeldex.llm.token_ids import CachingTokenizer
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_documents
-from tests.support import records
+from tests.support import frame, records
 
 TOKENIZER_FILE = plans.tokenizer_file(plans.PACKING_TOKENIZER)
 LIBRARY = Tokenizer.from_file(str(TOKENIZER_FILE))
@@ -106,6 +106,36 @@ def test_every_window_has_the_target_proportions_while_the_sources_last(spark):
     assert code.tolist() == [75] * 40 + [0] * 60
 
 
+def tokens_by_window(pieces, sources):
+    counts = np.zeros((1 + max(piece["sequence_id"] for piece in pieces), len(sources)), int)
+    for piece in pieces:
+        counts[piece["sequence_id"], sources.index(piece["source"])] += piece["length"]
+    return counts
+
+
+def test_hundreds_of_sources_stored_in_order_each_get_their_share(spark):
+    # The last source holds about a third of the tokens in a single document.
+    sizes = {None: [90], **{f"s{at:03}": [20 + at % 7 * 10, 30] for at in range(300)}, "tome": [12_000]}
+    texts = [(prose(size, size // 3), source) for source, own in sizes.items() for size in own]
+    rows = [(at, *row) for at, row in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    pieces = records(pack_documents(docs, TOKENIZER_FILE, end_id=1, window=1024, windows_per_task=8))
+    assert_only_the_last_is_short(pieces, 1024)
+    documents = laid_out(pieces, "doc_id", "start")
+    for at, text, _ in rows:
+        assert b"".join(piece["ids"] for piece in documents[at]) == np.array(ids_of(text), "<u4").tobytes()
+    counts = tokens_by_window(pieces, list(sizes))
+    excess = counts - np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+    assert np.abs(excess).max() < 2 and np.abs(excess.cumsum(axis=0)).max() < 2
+
+
+def test_sources_without_a_weight_divide_their_part_by_their_tokens(spark):
+    sources = ["code"] * 10 + ["a"] * 6 + ["b"] * 3 + [None]
+    rows = [(at, " the" * 99, source) for at, source in enumerate(sources)]
+    pieces = records(packed(spark, rows, window=100, windows_per_task=3, weights={"code": 1, None: 1}))
+    assert tokens_by_window(pieces, ["code", "a", "b", None]).tolist() == [[50, 30, 15, 5]] * 20
+
+
 @pytest.mark.parametrize("n_rows, last", [(5, 2), (7, 8)])
 def test_repeated_rows_null_ids_and_padding(spark, n_rows, last):
     pieces = packed(spark, [(None, "a", "s")] * n_rows, window=8)
