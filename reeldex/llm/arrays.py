@@ -122,21 +122,13 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return as_lists(words.flatten(), offsets_of(list_lengths(words)))
 
 
-def cut_between(texts: pa.Array, separable: np.ndarray, longest: int | None = None) -> pa.ListArray:
-    """Cut texts, losing nothing, between every two bytes for which ``separable[left, right]`` holds.
-
-    A stretch of more than ``longest`` bytes is also cut, at character starts about that far apart.
-    """
+def cut_between(texts: pa.Array, separable: np.ndarray) -> pa.ListArray:
+    """Cut texts, losing nothing, between every two bytes for which ``separable[left, right]`` holds."""
     data, offsets = as_bytes(texts)
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    if longest and (more := (np.diff(cuts) - 1) // longest).any():
-        forced = np.repeat(cuts[:-1], more) + longest * ranges(1, more)
-        while (inside_character := data[forced] >> 6 == 0b10).any():
-            forced -= inside_character
-        cuts = np.union1d(cuts, forced)
     return as_lists(from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets))
 
 

@@ -2,7 +2,8 @@
 
 A word is a stretch of text between two places that no piece can span, so words are encoded apart
 without changing the result. Its substrings are joined to the piece table, the edges that this gives
-are grouped by word, and one higher-order aggregate folds them into the Viterbi path.
+are grouped by word, and one higher-order aggregate folds them into the Viterbi path. The few words
+that are too long for that fold are encoded whole by the SentencePiece library, in the same tasks.
 """
 
 import json
@@ -28,7 +29,7 @@ from reeldex.llm.lexicon import (
     rare_words,
     unpack_ranks,
 )
-from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, RANK_UNIT, START_UNIT, PieceModel
+from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, RANK_UNIT, START_UNIT, PieceModel, encode_whole
 from reeldex.llm.staging import settle
 from reeldex.workspace import spread
 
@@ -45,9 +46,8 @@ def encode(
 ) -> DataFrame:
     """Add the piece ``ids`` of every text. ``decode`` turns them back into exactly that text.
 
-    They are the ids that the SentencePiece library gives, with two exceptions. A literal ``▁`` is
-    spelled in bytes instead of being taken for a space. And a word of more than 512 bytes is cut
-    about that often, so that a piece ends there. ``head_words`` bounds what is broadcast.
+    They are the ids that the SentencePiece library gives, except that a literal ``▁`` is spelled in
+    bytes instead of being taken for a space. ``head_words`` bounds what is broadcast.
 
     A null or empty text has no ids, and a null id is an id like any other. Every row gets a result,
     repeated rows too. Bytes that are no valid UTF-8 are read as U+FFFD. Other columns pass through,
@@ -87,7 +87,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     numbered = pa.table({"piece": model.pieces["piece"], "row": np.arange(len(model.pieces))})
     pieces = F.broadcast(words.sparkSession.createDataFrame(numbered))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    letters = F.make_valid_utf8("word")
+    valid, is_long = F.make_valid_utf8("word"), F.octet_length("word") > LONGEST_WORD
+    # A long word passes through the lattice as one blank, which has no edges.
+    letters = F.when(is_long, " ").otherwise(valid)
     substrings = (
         spread(words, "word")
         .withColumn("letters", letters)
@@ -107,7 +109,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     characters = pa.record_batch({"character": list(model.characters), "id": list(model.characters.values())})
     spell_out = partial(_spell_out, characters=characters, byte_ids=np.array(model.byte_ids))
-    ids = arrays.blockwise(spell_out, "array<int>")("letters", "path")
+    proto = words.sparkSession.sparkContext.broadcast(model.proto)
+    word_ids = partial(_word_ids, spell_out=spell_out, proto=proto)
+    ids = arrays.blockwise(word_ids, "array<int>")(valid, "path", is_long)
     return _viterbi(lattices, model).select(*words.columns, ids.alias("ids"))
 
 
@@ -145,6 +149,18 @@ def _viterbi(lattices: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def _word_ids(
+    words: pa.Array, paths: pa.Array, is_long: pa.Array, spell_out: partial, proto: Broadcast
+) -> pa.ListArray:
+    """The ids of short words from their paths, and those of long words from the library."""
+    if not is_long.true_count:
+        return spell_out(words, paths)
+    short, long = pc.if_else(is_long, "", words), words.filter(is_long)
+    rows = np.arange(len(words))
+    rows[np.flatnonzero(is_long)] = len(words) + np.arange(len(long))
+    return pa.concat_arrays([spell_out(short, paths), encode_whole(long, proto.value)]).take(rows)
+
+
 def _spell_out(
     words: pa.Array, paths: pa.Array, characters: pa.RecordBatch, byte_ids: np.ndarray
 ) -> pa.ListArray:
@@ -172,7 +188,7 @@ def _spell_out(
 
 def _split(texts: pa.Array, prefix: str, separable: np.ndarray) -> pa.ListArray:
     prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(prefix, texts, ""))
-    return arrays.cut_between(prefixed, separable, LONGEST_WORD)
+    return arrays.cut_between(prefixed, separable)
 
 
 def _gather_ids(ranks: pa.Array, rare_ids: pa.Array, head_ids: Broadcast) -> pa.ListArray:

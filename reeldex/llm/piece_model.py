@@ -15,6 +15,7 @@ from reeldex.llm import arrays
 # best rank, and within it the leftmost and shortest stretch, compares highest.
 LENGTH_UNIT, START_UNIT, RANK_UNIT = 1 << 20, 1 << 30, 1 << 40
 MOST_PIECES = LENGTH_UNIT - 1
+# Starts have to fit into an entry, and a lattice is quadratic in its word. Longer words go around it.
 LONGEST_WORD = 512
 
 _SPACE_MARK = "▁"
@@ -23,6 +24,8 @@ _UNKNOWN_PENALTY = 10
 # Field numbers and values of the model file's protocol buffer.
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 _NORMALISER, _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZES_SPACES = 3, 2, 3, 4
+# Appended to a model file, this is merged into its normaliser and turns the dummy prefix off.
+_NO_DUMMY_PREFIX = bytes([_NORMALISER << 3 | 2, 2, _DUMMY_PREFIX << 3, 0])
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class PieceModel:
     byte_ids: list[int]
     is_bpe: bool
     prefix: str
+    proto: bytes
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
@@ -72,6 +76,7 @@ class PieceModel:
             byte_ids,
             is_bpe=kind == _BPE,
             prefix=" " if normaliser.get(_DUMMY_PREFIX, True) else "",
+            proto=proto,
         )
 
     def separable_bytes(self) -> np.ndarray:
@@ -84,6 +89,18 @@ class PieceModel:
         return separable
 
 
+def encode_whole(words: pa.Array, proto: bytes) -> pa.ListArray:
+    """The ids of words of any length, by the library. As in the lattice, a literal ``▁`` becomes bytes."""
+    library = SentencePieceProcessor(model_proto=proto + _NO_DUMMY_PREFIX)
+    mark = library.piece_to_id([f"<0x{byte:02X}>" for byte in _SPACE_MARK.encode()])
+
+    def ids_of(word: str) -> list[int]:
+        marked = [number for part in word.split(_SPACE_MARK) for number in mark + library.encode(part)]
+        return marked[len(mark) :]
+
+    return pa.array(map(ids_of, words.tolist()), pa.list_(pa.int32()))
+
+
 def _entry(rank: int, start: int, end: int, number: int) -> int:
     return -(rank * RANK_UNIT + start * START_UNIT + (end - start) * LENGTH_UNIT + number)
 

@@ -58,6 +58,20 @@ def test_odd_long_and_repeated_rows_decode_to_their_text(spark, model, head_word
     assert results(decoded, "doc_id", "decoded") == in_order((at, text or "") for at, text in rows)
 
 
+def test_long_words_get_the_ids_of_the_library(spark, model):
+    # Rules, gaps and a gene-like string, all made up for this test.
+    runs = ["=" * 600, "-" * 600, " " * 700, "оно" * 400, "".join(random.Random(2).choices("acgt", k=5000))]
+    texts = [*runs, *(f"see{run}here {run}" for run in runs), *("=" * length for length in range(510, 515))]
+    found = results(encode(corpus(spark, enumerate(texts)), model), "doc_id", "ids")
+    assert found == list(enumerate(SentencePieceProcessor(model_file=str(MODEL_FILE)).encode(texts)))
+
+
+def test_a_long_word_keeps_its_literal_space_marks(spark, model):
+    word = f"▁{'=' * 600}▁▁ a▁"
+    ids = encode_words(frame(spark, [(word,)], "word string"), model).first()["ids"]
+    assert b"".join(model.surfaces.take(ids).tolist()).decode() == word
+
+
 def test_broken_utf8_is_read_as_the_replacement_character(spark, model):
     # Texts that are corrupted on purpose for this test.
     broken = [b"\x80\x80the other", b"cut of\xc3", b"in\xffside the words"]
