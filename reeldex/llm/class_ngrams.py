@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY, Corpus
-from reeldex.llm.exchange_clustering import class_bigrams, context_gains, exchange
+from reeldex.llm.exchange_clustering import class_bigrams, context_gains, exchange, log_likelihood
 from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
 from reeldex.llm.staging import settle, settle_and_measure
 
@@ -28,7 +28,20 @@ END_CLASS, RARE_CLASS = 0, 1
 _FIXED_CLASSES = 2
 _MOST_CELLS = 2**23
 _RANK_BYTES_AT_ONCE = 2 * 1024 * 1024
-_CLASS = np.dtype("<u2")
+_CLASS, _COUNT = np.dtype("<u2"), np.dtype("<u4")
+
+
+@dataclass(frozen=True)
+class _Placement:
+    """A class for every word, the texts with the ``entries`` of their rare words, and the class n-grams."""
+
+    vocabulary: DataFrame
+    head: pa.RecordBatch
+    entries: DataFrame
+    ngrams: np.ndarray
+
+    def counts(self, order: int) -> np.ndarray:
+        return self.ngrams.sum(axis=tuple(range(self.ngrams.ndim - order)))
 
 
 @dataclass(frozen=True)
@@ -58,9 +71,10 @@ class ClassModel:
         """Learn from all tokens of all rows; a null text is empty and repeated rows count again.
 
         The ``core_words`` commonest words are exchanged among the classes on their full bigram counts.
-        Every other word is then moved, all in parallel, to the class that its neighbours favour. Words
-        seen fewer than ``min_count`` times share one more class with unknown words, and the end token
-        has its own. ``head_words`` bounds what is broadcast.
+        Every other word is then moved, all in parallel, to the class that its neighbours favour. From
+        there, class bigrams are counted anew and all words moved again until the likelihood stops rising.
+        Words seen fewer than ``min_count`` times share one more class with unknown words, and the end
+        token has its own. ``head_words`` bounds what is broadcast.
         """
         n_classes = classes + _FIXED_CLASSES
         if min(classes, order) < 1 or max(n_classes ** max(order, 2), core_words**2) > _MOST_CELLS:
@@ -73,12 +87,22 @@ class ClassModel:
         common = collect_head(counts, head_size, always=END)["word"]
         ranked = settle(_ranked(texts, common))
 
-        placed = _cluster(ranked, common, n_classes, core_words, min_count, sweeps)
-        vocabulary = settle(counts.join(placed, "word", "left").fillna(RARE_CLASS, "word_class"))
-        head = collect_head(vocabulary, head_size, always=END)
-        count = partial(_class_ngram_cells, head=_share(docs, head), n_classes=n_classes, order=order)
-        class_ngrams = _tally(_with_rare_entries(ranked, vocabulary), count, (n_classes,) * order)
-        return cls(vocabulary, head, class_ngrams, sizes["words"], sizes["singletons"])
+        def place(moved: DataFrame) -> _Placement:
+            vocabulary = settle(counts.join(moved, "word", "left").fillna(RARE_CLASS, "word_class"))
+            head = collect_head(vocabulary, head_size, always=END)
+            entries, shape = _with_rare_entries(ranked, vocabulary), (n_classes,) * max(order, 2)
+            shared = _share(docs, head)
+            count = partial(_class_ngram_cells, head=shared, n_classes=n_classes, order=len(shape))
+            return _Placement(vocabulary, head, entries, _tally(entries.drop("rare"), count, shape))
+
+        best = place(_first_classes(ranked, common, n_classes, core_words, min_count, sweeps))
+        while True:
+            is_end = np.array(pc.equal(best.head["word"], END), bool)
+            following = place(_move(best.entries, best.head, is_end, best.counts(2), min_count))
+            if log_likelihood(following.counts(2)) <= log_likelihood(best.counts(2)):
+                break
+            best = following
+        return cls(best.vocabulary, best.head, best.counts(order), sizes["words"], sizes["singletons"])
 
     @property
     def n_tokens(self) -> int:
@@ -109,7 +133,8 @@ class ClassModel:
             unknown=(self.n_singletons + 1) / (self.n_words + 1),
             base_total=self.n_tokens + self.n_words + 1,
         )
-        scores = _with_rare_entries(ranked, self.vocabulary).mapInArrow(
+        entries = _with_rare_entries(ranked, self.vocabulary).drop("rare")
+        scores = entries.mapInArrow(
             score, "doc long, variant long, n_tokens long, n_known long, base_score double, score double"
         )
         return corpus.restore(
@@ -134,7 +159,7 @@ def _ranked(texts: DataFrame, head_words: pa.Array) -> DataFrame:
 def _with_rare_entries(ranked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     word_class = F.coalesce("word_class", F.lit(RARE_CLASS)).alias("word_class")
     entries = look_up_rare(ranked, vocabulary, F.struct(F.zeroifnull("n").alias("n"), word_class))
-    return ranked.drop("rare").join(entries, KEY, "left")
+    return ranked.join(entries, KEY, "left")
 
 
 def _share(beside: DataFrame, head: pa.RecordBatch) -> Broadcast:
@@ -151,16 +176,17 @@ def _tally(rows: DataFrame, cells_of: partial, shape: tuple[int, ...]) -> np.nda
             np.add.at(counts, cells_of(block), 1)
         yield pa.record_batch({"cell": (cells := np.flatnonzero(counts)), "n": counts[cells]})
 
-    totals = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    summed = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    totals = settle(summed).toArrow()
     counts = np.zeros(size, np.int64)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return counts.reshape(shape)
 
 
-def _cluster(
+def _first_classes(
     ranked: DataFrame, common: pa.Array, n_classes: int, core_words: int, min_count: int, sweeps: int
 ) -> DataFrame:
-    """The ``word_class`` of every ``word`` that does not stay in the rare class."""
+    """A first ``word_class`` for every ``word`` that does not stay in the rare class."""
     spark = ranked.sparkSession
     # Slots number the core words. The two fixed classes come first, and all other words count as rare.
     slots = np.where(pc.equal(common, END), END_CLASS, RARE_CLASS)
@@ -173,17 +199,23 @@ def _cluster(
     dealt = _FIXED_CLASSES + np.arange(len(core)) % (n_classes - _FIXED_CLASSES)
     classes = exchange(bigrams, np.append([END_CLASS, RARE_CLASS], dealt), n_classes, _FIXED_CLASSES, sweeps)
     head = pa.record_batch({"word": common, "word_class": classes[slots].astype(np.int32)})
-    contexts = ranked.select("ranks", "rare").mapInArrow(
-        partial(_gather_contexts, head=spark.sparkContext.broadcast(head), n_classes=n_classes),
-        "word string, contexts binary",
-    )
-    gains = context_gains(class_bigrams(bigrams, classes, n_classes))
-    moved = (
-        contexts.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(partial(_move_words, gains=gains, min_count=min_count), "word string, word_class int")
+    return _move(ranked, head, slots != RARE_CLASS, class_bigrams(bigrams, classes, n_classes), min_count)
+
+
+def _move(
+    texts: DataFrame, head: pa.RecordBatch, stays: np.ndarray, pairs: np.ndarray, min_count: int
+) -> DataFrame:
+    """The ``word_class`` that its neighbours favour, for every frequent ``word`` but those that stay."""
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast((head["word"], head["word_class"].to_numpy(), stays))
+    contexts = texts.drop(*KEY).mapInArrow(
+        partial(_gather_contexts, head=shared, n_classes=len(pairs)),
+        "word string, contexts binary, counts binary",
     )
-    return moved.union(spark.createDataFrame(pa.table(head.filter(slots != RARE_CLASS))))
+    decide = partial(_move_words, gains=context_gains(pairs), min_count=min_count)
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    staying = spark.createDataFrame(pa.table(head.select(["word", "word_class"]).filter(stays)))
+    return by_word.mapInArrow(decide, "word string, word_class int").union(staying)
 
 
 def _ngram_cells(symbols: np.ndarray, lengths: np.ndarray, radix: int, order: int) -> np.ndarray:
@@ -200,21 +232,34 @@ def _core_bigram_cells(block: pa.RecordBatch, slots: Broadcast, n_slots: int) ->
 
 
 def _gather_contexts(batches: Batches, head: Broadcast, n_classes: int) -> Batches:
-    """Per block and word outside the core, the classes before and after all its occurrences."""
+    """Per block and word that may move, the classes before and after it, and how often each stands there."""
+    head_words, head_classes, stays = head.value
     for block in arrays.blocks(batches, "ranks", _RANK_BYTES_AT_ONCE):
-        words, _ = unpack_ranks(block["ranks"], len(head.value))
-        classes = np.append(head.value["word_class"], RARE_CLASS).astype(_CLASS).take(words, mode="clip")
-        # Texts end in the end token, which thereby also precedes the first word of each.
-        at = np.flatnonzero(classes == RARE_CLASS)
+        words, _ = unpack_ranks(block["ranks"], len(head_words))
         rare = block["rare"].flatten().dictionary_encode()
-        numbers = np.append(np.arange(len(head.value)), len(head.value) + rare.indices.to_numpy())[words[at]]
-        numbers, at = np.divmod(np.sort(numbers * len(words) + at), len(words))
-        contexts = np.column_stack((classes[at - 1], n_classes + classes[at + 1]))
-        firsts = arrays.run_starts(numbers)
-        offsets = np.append(firsts, len(at)) * 2 * _CLASS.itemsize
-        spelled = pa.concat_arrays([head.value["word"], rare.dictionary]).take(numbers[firsts])
-        packed = arrays.from_bytes(contexts, offsets, pa.binary())
-        yield pa.record_batch({"word": spelled, "contexts": packed})
+        if "rare_values" in block.column_names:
+            rare_classes = block["rare_values"].flatten().field("word_class").to_numpy()
+        else:
+            rare_classes = np.full(len(rare), RARE_CLASS)
+        classes = np.append(head_classes, rare_classes).astype(_CLASS)[words]
+        # Texts end in the end token, which thereby also precedes the first word of each.
+        at = np.flatnonzero(np.append(~stays, True).take(words, mode="clip"))
+        numbers = np.append(np.arange(len(head_words)), len(head_words) + rare.indices.to_numpy())[words[at]]
+        cells = numbers * 2 * n_classes + np.stack((classes[at - 1], n_classes + classes[at + 1]))
+        cells, counts = np.unique(cells, return_counts=True)
+        numbers, contexts = np.divmod(cells, 2 * n_classes)
+        offsets = np.append(arrays.run_starts(numbers), len(cells))
+        yield pa.record_batch(
+            {
+                "word": pa.concat_arrays([head_words, rare.dictionary]).take(numbers[offsets[:-1]]),
+                "contexts": _packed(contexts, offsets, _CLASS),
+                "counts": _packed(counts, offsets, _COUNT),
+            }
+        )
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
+    return arrays.from_bytes(values.astype(kind), offsets * kind.itemsize, pa.binary())
 
 
 def _move_words(batches: Batches, gains: np.ndarray, min_count: int) -> Batches:
@@ -231,7 +276,8 @@ def _move_words(batches: Batches, gains: np.ndarray, min_count: int) -> Batches:
         data, offsets = arrays.as_bytes(block["contexts"])
         word = np.repeat(coded.indices.to_numpy()[len(last_word) :], np.diff(offsets) // _CLASS.itemsize)
         cells = word.astype(np.int64) * len(gains) + data.view(_CLASS)
-        counts = np.bincount(cells, minlength=len(coded.dictionary) * len(gains)).reshape(-1, len(gains))
+        times = arrays.as_bytes(block["counts"])[0].view(_COUNT)
+        counts = np.bincount(cells, times, len(coded.dictionary) * len(gains)).reshape(-1, len(gains))
         counts[: len(last_word)] += last_counts
         yield decide(coded.dictionary, counts[:-1])
         last_word, last_counts = coded.dictionary[-1:], counts[-1:]

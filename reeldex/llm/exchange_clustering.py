@@ -35,6 +35,12 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the training text's log likelihood that depends on the classes, from their bigrams."""
+    seen, independent = pairs > 0, np.outer(pairs.sum(axis=1, dtype=float), pairs.sum(axis=0))
+    return float(pairs[seen] @ np.log(pairs[seen] / independent[seen]))
+
+
 def context_gains(pairs: np.ndarray) -> np.ndarray:
     """What one neighbour adds, to first order, to the gain of moving a light word into each class.
 

@@ -56,6 +56,15 @@ def test_all_words_find_their_kind_and_jumbled_or_junk_text_scores_worse(spark):
     assert 10 * perplexity[0] < min(perplexity[1], perplexity[2])
 
 
+def test_words_without_a_common_neighbour_find_their_kind(spark):
+    # The words numbered 99 meet only those numbered 50, and neither are among the commonest.
+    texts = ["a0 n0 v0 a0 n0 v0"] * 200 + ["a50 n0 v0 a0 n50 v0 a0 n0 v50"] * 40
+    texts += ["a0 n0 v50 a99 n50 v0 a50 n99 v50 a0 n50 v99 a50 n0 v0"] * 4
+    model = ClassModel.fit(corpus(spark, enumerate(texts)), classes=3, core_words=3, head_words=4)
+    placed = {(row["word"][:1], row["word_class"]) for row in model.vocabulary.collect()}
+    assert len(placed) == len({word_class for _, word_class in placed}) == 4
+
+
 @pytest.mark.parametrize("order, head_words", [(2, 1000), (3, 20)])
 def test_scores_follow_the_definition(spark, order, head_words):
     texts = [*ODD_TEXTS, *map(sentences, range(40)), sentences(99, 10_000)]
