@@ -15,7 +15,7 @@ from reeldex.search.index import (
 )
 from reeldex.sources.feed import read_feed
 from reeldex.sources.tables import read_analyzer
-from reeldex.workspace import pin
+from reeldex.workspace import new_folder, save_table
 
 
 def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def reindex_new_analyzer(
     spark: SparkSession, data_dir: str, steps: tuple[str, ...] = POSSESSIVE_FIRST_STEPS
 ) -> DataFrame:
     """Store a second index under another chain, and list the terms that gain or lose matches."""
-    documents, analyzer = pin(inputs.documents(spark, data_dir)), read_analyzer(spark, data_dir)
+    documents = save_table(inputs.documents(spark, data_dir), new_folder(spark, "documents"))
+    analyzer = read_analyzer(spark, data_dir)
     old = inputs.stored_index(documents, analyzer).read()
     new = inputs.stored_index(documents, analyzer.with_steps(steps)).read()
     return changed_frequencies(old.dictionary, new.dictionary)

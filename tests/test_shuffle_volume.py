@@ -49,3 +49,10 @@ def test_a_reload_that_changes_one_field_leaves_the_other_postings_alone(spark,
     assert dict(changes.groupBy("term").count().collect()) == {"Drama": FILMS, "Noir": FILMS}
     assert costs["shuffled_rows"] < POSTINGS / 4
     assert index.update(documents).count() == 2 * FILMS
+
+
+def test_storing_an_index_shuffles_no_postings(spark, documents):
+    with measured(spark) as costs:
+        index = inputs.stored_index(documents, Analyzer())
+    assert index.read().postings.where("field = 'description'").count() == POSTINGS
+    assert costs["shuffled_rows"] < POSTINGS / 4
