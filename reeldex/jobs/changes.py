@@ -20,7 +20,7 @@ def upsert_newer(collection: Collection, catalog: Catalog, changes: DataFrame) -
     brought to this collection. Repeating the call writes nothing.
     """
     versions, stored = collection.pair_with_stored(newest_versions(changes))
-    changed = narrow_to_films(catalog.with_films(newer_than_stored(versions, stored)))
+    changed = narrow_to_films(catalog.with_films(newer_than_stored(versions, stored)), all_persons=True)
     if changed is None:
         return stored.limit(0)
     return collection.upsert(build_documents(FactStore.of(collection).current(changed)))
@@ -51,7 +51,8 @@ def _rebuild(
     _, stored = collection.pair_with_stored(ids)
     content = F.struct(*DOCUMENT_FIELDS)
     own_fields = ["id", *PROSE_FIELDS, F.col("imdb_rating").alias("rating"), *VERSION_FIELDS]
-    touched = narrow_to_films(catalog.with_films(stored.select(*own_fields, content.alias("before"))))
+    films = stored.select(*own_fields, content.alias("before"))
+    touched = narrow_to_films(catalog.with_films(films), all_persons=True)
     if touched is None:
         return stored.limit(0)
     rebuilt = build_documents(store.current(touched) if store else touched, "before")

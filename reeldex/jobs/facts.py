@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeldex.operators.documents import narrow_to_credited
 from reeldex.operators.edits import FACT_KEY, FACT_SCHEMA, apply_facts
+from reeldex.operators.sieve import with_keys
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin, pin_for_join
@@ -38,10 +40,10 @@ class FactStore:
     def current(self, narrowed: Catalog) -> Catalog:
         """A catalogue that was narrowed to a few films, with all the facts that concern them applied."""
         if not self.facts.batches:
-            return narrowed
+            return narrow_to_credited(narrowed)
         facts = self.about_films(pin_for_join(narrowed.film_work.select("id")))
         credited = narrowed.person_film_work.select("person_id").union(facts.select("person_id")).distinct()
         credited = pin_for_join(credited)
         names = self.facts.read_matching(credited).where("target = 'person'")
-        persons = narrowed.person.join(credited.toDF("id"), "id", "left_semi")
+        persons = with_keys(narrowed.person, credited.toDF("id"))
         return apply_facts(replace(narrowed, person=persons), pin_for_join(facts.unionByName(names)))

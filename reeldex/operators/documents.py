@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reeldex.functions.defaults import array_or_empty, number_or_zero, text_or
 from reeldex.functions.evaluation import built_once
 from reeldex.functions.persons import credited_person, persons_in_role, skip_reason
+from reeldex.operators.sieve import narrowed, with_keys
 from reeldex.operators.versions import as_versions
 from reeldex.schema import (
     DEFAULT_TITLE,
@@ -114,22 +115,30 @@ def build_documents(catalog: Catalog, *extra: str | Column) -> DataFrame:
     return to_documents(gather_films(versions), *VERSION_FIELDS, *extra)
 
 
-def narrow_to_films(catalog: Catalog) -> Catalog | None:
-    """Cut the links down to those of the catalogue's film rows; None if it has no films.
+def narrow_to_films(catalog: Catalog, all_persons: bool = False) -> Catalog | None:
+    """Cut the links and persons down to those of the catalogue's film rows; None if it has no films.
 
     For the small selection of an incremental run, the large tables are then scanned but never
     shuffled. The film rows are pinned, so a source that keeps changing is read only once.
+    Keep ``all_persons`` if credits are going to be added.
     """
     films, measured = pin_and_measure(catalog.film_work, size=size_in_bytes("id"))
     if not measured["size"]:
         return None
     ids = broadcast_if_small(films.select(F.col("id").alias("film_work_id")), measured["size"])
-    return replace(
+    linked = replace(
         catalog,
         film_work=films,
-        genre_film_work=catalog.genre_film_work.join(ids, "film_work_id", "left_semi"),
-        person_film_work=pin_for_join(catalog.person_film_work.join(ids, "film_work_id", "left_semi")),
+        genre_film_work=with_keys(catalog.genre_film_work, ids),
+        person_film_work=pin_for_join(with_keys(catalog.person_film_work, ids)),
     )
+    return linked if all_persons else narrow_to_credited(linked)
+
+
+def narrow_to_credited(catalog: Catalog) -> Catalog:
+    """Keep most persons without a credit in the catalogue from being shuffled."""
+    credited = catalog.person_film_work.select(F.col("person_id").alias("id"))
+    return replace(catalog, person=narrowed(catalog.person, credited))
 
 
 def listed_genres(films: DataFrame, links: DataFrame, genres: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
-from reeldex.operators.documents import build_documents
+from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.plans import inputs
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin
@@ -56,3 +56,16 @@ def test_storing_an_index_shuffles_no_postings(spark, documents):
         index = inputs.stored_index(documents, Analyzer())
     assert index.read().postings.where("field = 'description'").count() == POSTINGS
     assert costs["shuffled_rows"] < POSTINGS / 4
+
+
+def retitled(rows: DataFrame) -> DataFrame:
+    """A later version of one film or document."""
+    later = {"title": F.lit("new"), "modified": F.timestamp_seconds(F.lit(FILMS))}
+    return pin(rows.where("title = 't7'").withColumns(later))
+
+
+def test_rebuilding_one_film_shuffles_no_other_links_or_persons(spark, catalog):
+    with measured(spark) as costs:
+        (film,) = build_documents(narrow_to_films(catalog.with_films(retitled(catalog.film_work)))).collect()
+    assert len(film.actors) == CAST and film.genres == ["Drama"]
+    assert costs["shuffled_rows"] < FILMS / 4
