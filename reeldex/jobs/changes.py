@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeldex.functions.digests import digest
 from reeldex.functions.evaluation import unfiltered
 from reeldex.jobs.facts import FactStore
 from reeldex.operators.documents import build_documents, narrow_to_films
@@ -49,7 +50,7 @@ def _rebuild(
 ) -> DataFrame:
     """A film's own fields come from its stored document, so this adds no film and takes none back."""
     _, stored = collection.pair_with_stored(ids)
-    content = F.struct(*DOCUMENT_FIELDS)
+    content = digest(*DOCUMENT_FIELDS)
     own_fields = ["id", *PROSE_FIELDS, F.col("imdb_rating").alias("rating"), *VERSION_FIELDS]
     films = stored.select(*own_fields, content.alias("before"))
     touched = narrow_to_films(catalog.with_films(films), all_persons=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.documents import build_documents, narrow_to_films
+from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.plans import inputs
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin
@@ -69,3 +70,13 @@ def test_rebuilding_one_film_shuffles_no_other_links_or_persons(spark, catalog):
         (film,) = build_documents(narrow_to_films(catalog.with_films(retitled(catalog.film_work)))).collect()
     assert len(film.actors) == CAST and film.genres == ["Drama"]
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def fact(spark, **edit: str) -> DataFrame:
+    return pin(decided_facts(frame(spark, [{"edit_id": 1, **edit}], "catalog_edit")))
+
+
+def test_a_rename_finds_its_films_without_shuffling_all_credits(spark, catalog):
+    with measured(spark) as costs:
+        assert touched_films(catalog, fact(spark, edit_kind="rename_person", person_id="p7")).count() == 1
+    assert costs["shuffled_rows"] < FILMS / 4
