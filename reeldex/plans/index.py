@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeldex.functions.analyzer import POSSESSIVE_FIRST_STEPS
 from reeldex.jobs.changes import upsert_newer
+from reeldex.operators.sieve import with_keys
 from reeldex.operators.versions import new_or_changed
 from reeldex.plans import inputs
 from reeldex.schema import INDEXED_FIELDS
@@ -51,7 +52,7 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = collection.read()
     index = inputs.stored_index(indexed, read_analyzer(spark, data_dir))
     batch = upsert_newer(collection, feed.snapshot, feed.changes)
-    replaced = indexed.join(batch.select("id"), "id", "left_semi")
+    replaced = with_keys(indexed, batch.select("id"))
     return index.update(new_or_changed(batch, replaced, source_columns(INDEXED_FIELDS)))
 
 

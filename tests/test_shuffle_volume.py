@@ -80,3 +80,10 @@ def test_a_rename_finds_its_films_without_shuffling_all_credits(spark, catalog):
     with measured(spark) as costs:
         assert touched_films(catalog, fact(spark, edit_kind="rename_person", person_id="p7")).count() == 1
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_indexing_one_new_version_shuffles_no_other_postings(spark, documents):
+    index = inputs.stored_index(documents, Analyzer())
+    with measured(spark) as costs:
+        assert {row.term for row in index.update(retitled(documents)).collect()} == {"t7", "new"}
+    assert costs["shuffled_rows"] < POSTINGS / 10
