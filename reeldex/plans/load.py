@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeldex.jobs import extract_load
 from reeldex.operators.cursors import cut_into_batches, in_change_order
 from reeldex.operators.documents import build_documents, gather_films, narrow_to_films
+from reeldex.operators.sieve import with_optional
 from reeldex.operators.versions import newest_versions, with_outcomes
 from reeldex.plans import inputs
 from reeldex.schema import COLLECTION_NAME, DOCUMENT_FIELDS, VERSIONED_DOCUMENT
@@ -76,7 +77,8 @@ def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         collection.upsert(_documents_of(feed.arrivals_on(day), feed.snapshot))
     copies = collection.history().groupBy("id").agg((F.count("*") - 1).alias("dropped"))
     collection.compact()
-    return collection.read_with_batches().drop("change_id").join(copies, "id")
+    live = collection.read_with_batches().drop("change_id")
+    return with_optional(live, copies.where("dropped > 0"), "id").fillna({"dropped": 0})
 
 
 def _documents_of(changes: DataFrame, catalog: Catalog) -> DataFrame:

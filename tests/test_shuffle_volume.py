@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import decided_facts, touched_films
+from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.plans import inputs
+from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin
 from tests.costs import measured
-from tests.support import frame
+from tests.support import assert_same_rows, frame, records
 
 FILMS, WORDS, CAST = 1000, 200, 3
 POSTINGS = FILMS * WORDS
@@ -87,3 +89,23 @@ def test_indexing_one_new_version_shuffles_no_other_postings(spark, documents):
     with measured(spark) as costs:
         assert {row.term for row in index.update(retitled(documents)).collect()} == {"t7", "new"}
     assert costs["shuffled_rows"] < POSTINGS / 10
+
+
+def test_compaction_shuffles_only_documents_with_several_versions(spark, documents, tmp_path):
+    collection = Collection.create(spark, str(tmp_path), documents.schema, version=["modified"])
+    collection.upsert(documents)
+    collection.upsert(retitled(documents))
+    with measured(spark) as costs:
+        collection.compact()
+    assert collection.history().count() == FILMS and collection.read().where("title = 'new'").count() == 1
+    assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_a_crowded_sieve_still_joins_exactly(spark, monkeypatch):
+    monkeypatch.setattr("reeldex.operators.sieve.SIEVE_WORDS", 1)
+    rows = frame(spark, zip([None, 3, *range(200)]), "id bigint")
+    keys = frame(spark, zip([None, 3, *range(0, 90, 3), 999]), "id int")
+    extras = keys.withColumn("extra", F.lit(1))
+    assert_same_rows(records(with_keys(rows, keys)), records(rows.join(keys, "id", "left_semi")))
+    assert_same_rows(records(without_keys(rows, keys)), records(rows.join(keys, "id", "left_anti")))
+    assert_same_rows(records(with_optional(rows, extras, "id")), records(rows.join(extras, "id", "left")))
