@@ -83,13 +83,17 @@ def size_in_bytes(*columns: str) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(columns)), F.lit(0))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Ask for a broadcast only within ``spark.sql.autoBroadcastJoinThreshold``; else the join shuffles.
 
     Adaptive execution would find the same out, but only after it has shuffled the other side.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if measured_bytes <= limit else rows
+    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def pin_for_join(rows: DataFrame) -> DataFrame:

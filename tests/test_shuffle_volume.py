@@ -9,6 +9,7 @@ from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.plans import inputs
+from reeldex.search.index import SearchIndex
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin
@@ -109,3 +110,11 @@ def test_a_crowded_sieve_still_joins_exactly(spark, monkeypatch):
     assert_same_rows(records(with_keys(rows, keys)), records(rows.join(keys, "id", "left_semi")))
     assert_same_rows(records(without_keys(rows, keys)), records(rows.join(keys, "id", "left_anti")))
     assert_same_rows(records(with_optional(rows, extras, "id")), records(rows.join(extras, "id", "left")))
+
+
+def test_postings_of_common_terms_are_weighed_where_they_lie(spark, documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "60k"})
+    index = SearchIndex.build(documents, Analyzer(), ["id", "description"])
+    with measured(spark) as costs:
+        assert index.weights().where("weight > 0").count() == POSTINGS + FILMS
+    assert costs["shuffled_rows"] < POSTINGS / 4
