@@ -52,7 +52,8 @@ def lowercase_tokens(text: Column) -> Column:
 def term_counts(terms: Column) -> Column:
     """The distinct elements of an array as structs of ``term`` and its frequency ``tf``.
 
-    Counting runs in the sorted array keeps indexing free of shuffles.
+    Counting runs in the sorted array keeps indexing free of shuffles. Most arrays, such as names and
+    keywords, repeat nothing and need no counting.
     """
 
     def runs(ordered: Column) -> Column:
@@ -69,7 +70,11 @@ def term_counts(terms: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(terms), runs)
+    def counted(ordered: Column) -> Column:
+        once_each = F.arrays_zip(ordered.alias("term"), F.array_repeat(F.lit(1), F.size(ordered)).alias("tf"))
+        return F.when(F.size(F.array_distinct(ordered)) < F.size(ordered), runs(ordered)).otherwise(once_each)
+
+    return let(F.sort_array(terms), counted)
 
 
 @dataclass(frozen=True)

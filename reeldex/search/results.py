@@ -10,6 +10,7 @@ from reeldex.functions.defaults import array_or_empty
 from reeldex.functions.scoring import best_first
 from reeldex.operators.facets import FACET_SIZE, facet_per_group
 from reeldex.operators.ranking import Order, top_per_group
+from reeldex.operators.sieve import narrowed
 from reeldex.search.requests import DEFAULT_PAGE_SIZE
 from reeldex.workspace import broadcast_if_small, pin_and_measure, pin_for_join, size_in_bytes
 
@@ -112,7 +113,8 @@ def _is_long_page() -> Column:
 
 def with_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Attach to each hit its whole document. A page is small, so the collection is only scanned."""
-    return pin_for_join(hits).join(documents, "id")
+    hits = pin_for_join(hits)
+    return hits.join(narrowed(documents, hits.select("id")), "id")
 
 
 def look_up(ids: DataFrame, documents: DataFrame) -> DataFrame:

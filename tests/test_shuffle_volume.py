@@ -10,6 +10,7 @@ from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.plans import inputs
 from reeldex.search.index import SearchIndex
+from reeldex.search.results import with_documents
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
 from reeldex.workspace import pin
@@ -118,3 +119,9 @@ def test_postings_of_common_terms_are_weighed_where_they_lie(spark, documents, c
     with measured(spark) as costs:
         assert index.weights().where("weight > 0").count() == POSTINGS + FILMS
     assert costs["shuffled_rows"] < POSTINGS / 4
+
+
+def test_a_page_fetches_its_documents_without_shuffling_the_others(spark, documents):
+    with measured(spark) as costs:
+        assert with_documents(retitled(documents).select("id"), documents).collect()[0].title == "t7"
+    assert costs["shuffled_rows"] < FILMS / 4
