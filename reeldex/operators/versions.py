@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.defaults import array_or_empty
+from reeldex.functions.digests import digest
 from reeldex.operators.ranking import latest_per_key
 from reeldex.schema import DOCUMENT_FIELDS, VERSION_FIELDS
 
@@ -77,7 +78,11 @@ def disagreements(stored: DataFrame, expected: DataFrame) -> DataFrame:
         .when(F.col("after").isNull(), "orphan")
         .when(F.size("differing_fields") > 0, "stale")
     )
-    judged = compare_documents(stored, expected).withColumn("status", status)
+    # Only the names of differing fields are reported, so their digests are all that has to be shuffled.
+    long_fields = (field for field in DOCUMENT_FIELDS if field not in ("id", "imdb_rating"))
+    digests = {field: F.when(F.isnotnull(field), digest(field)) for field in long_fields}
+    compared = compare_documents(stored.withColumns(digests), expected.withColumns(digests))
+    judged = compared.withColumn("status", status)
     return judged.where(F.col("status").isNotNull()).select("id", "status", "differing_fields")
 
 

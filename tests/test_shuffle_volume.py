@@ -8,6 +8,7 @@ from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
+from reeldex.operators.versions import disagreements
 from reeldex.plans import inputs
 from reeldex.search.index import SearchIndex
 from reeldex.search.results import with_documents
@@ -125,3 +126,11 @@ def test_a_page_fetches_its_documents_without_shuffling_the_others(spark, docume
     with measured(spark) as costs:
         assert with_documents(retitled(documents).select("id"), documents).collect()[0].title == "t7"
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_reconciling_shuffles_no_texts(spark, documents):
+    with measured(spark) as costs:
+        found = disagreements(documents, retitled(documents)).collect()
+    assert len(found) == FILMS
+    assert [row.differing_fields for row in found if row.status == "stale"] == [["title"]]
+    assert costs["shuffled_bytes"] < 300 * FILMS
