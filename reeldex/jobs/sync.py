@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reeldex.functions.times import START_OF_TIME, cursor_from_text, cursor_to_text, from_micros
 from reeldex.jobs.publish import outcome_table, publish
 from reeldex.operators.documents import build_documents, narrow_to_films, skipped_persons
+from reeldex.operators.sieve import with_keys
 from reeldex.retry import Backoff
 from reeldex.schema import VERSIONED_DOCUMENT
 from reeldex.sinks.collection import Collection
@@ -165,7 +166,7 @@ class Sync:
             message = "Skipped %d credits that lack a name or a known role, for instance of film %r"
             log.warning(message, skipped, observation.get["example"])
         loaded = publish(batch, self.delivery, self.outcomes) if self.delivery else films
-        replaced = known_ids.join(batch, "id", "left_semi").distinct().count() if size else 0
+        replaced = with_keys(known_ids, batch.select("id")).distinct().count() if size else 0
         cursor = max(from_micros(newest), cursor_from_text(cycle.cursor_before) or START_OF_TIME)
         return replace(
             cycle,

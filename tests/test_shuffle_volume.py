@@ -134,3 +134,12 @@ def test_reconciling_shuffles_no_texts(spark, documents):
     assert len(found) == FILMS
     assert [row.differing_fields for row in found if row.status == "stale"] == [["title"]]
     assert costs["shuffled_bytes"] < 300 * FILMS
+
+
+def test_a_cycle_and_the_read_after_it_shuffle_only_what_changed(spark, catalog, tmp_path):
+    sync = inputs.sync_in(spark, str(tmp_path))
+    sync.run_cycle(catalog.changed_since)
+    with measured(spark) as costs:
+        cycle = sync.run_cycle(catalog.with_films(retitled(catalog.film_work)).changed_since)
+        assert (cycle.replaced, sync.collection.read().count()) == (1, FILMS)
+    assert costs["shuffled_rows"] < FILMS / 4
