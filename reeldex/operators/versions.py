@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeldex.functions.defaults import array_or_empty
 from reeldex.functions.digests import digest
 from reeldex.operators.ranking import latest_per_key
+from reeldex.operators.sieve import with_keys
 from reeldex.schema import DOCUMENT_FIELDS, VERSION_FIELDS
 
 
@@ -57,7 +58,7 @@ def with_outcomes(merged: DataFrame, before: DataFrame, batch: DataFrame) -> Dat
 
     Only the documents that the batch names are compared; all others were ``kept``.
     """
-    touched = before.join(batch.select("id"), "id", "left_semi")
+    touched = with_keys(before, batch.select("id"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.size("differing_fields") == 0, "unchanged")

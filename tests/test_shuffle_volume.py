@@ -8,7 +8,7 @@ from reeldex.functions.analyzer import Analyzer
 from reeldex.operators.documents import build_documents, narrow_to_films
 from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
-from reeldex.operators.versions import disagreements
+from reeldex.operators.versions import disagreements, with_outcomes
 from reeldex.plans import inputs
 from reeldex.search.index import SearchIndex
 from reeldex.search.results import with_documents
@@ -143,3 +143,10 @@ def test_a_cycle_and_the_read_after_it_shuffle_only_what_changed(spark, catalog,
         cycle = sync.run_cycle(catalog.with_films(retitled(catalog.film_work)).changed_since)
         assert (cycle.replaced, sync.collection.read().count()) == (1, FILMS)
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_outcomes_shuffle_only_the_documents_of_the_batch(spark, documents):
+    with measured(spark) as costs:
+        outcomes = with_outcomes(documents.select("id"), documents, retitled(documents)).collect()
+    assert [row.changed_fields for row in outcomes if row.outcome != "kept"] == [["title"]]
+    assert costs["shuffled_bytes"] < 100 * FILMS
