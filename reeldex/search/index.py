@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer, term_counts
@@ -167,12 +167,14 @@ def lengths_of(postings: DataFrame) -> DataFrame:
 
 
 def dictionary_with_documents(postings: DataFrame) -> DataFrame:
-    """The dictionary, and for each term also the number of distinct ``documents``."""
-    per_document = postings.groupBy("field", "term", "id").agg(
-        F.count("*").alias("units"), F.sum("tf").alias("tf")
-    )
-    return per_document.groupBy("field", "term").agg(
-        F.sum("units").alias("df"), F.count("*").alias("documents"), F.sum("tf").alias("occurrences")
+    """The dictionary, and for each term also the number of distinct ``documents``.
+
+    The postings of a document are shuffled side by side, so that their common id compresses away.
+    """
+    previous = F.lag("term").over(Window.partitionBy("id", "field").orderBy("term"))
+    marked = postings.repartition("id").withColumn("is_first", ~previous.eqNullSafe(F.col("term")))
+    return marked.groupBy("field", "term").agg(
+        F.count("*").alias("df"), F.count_if("is_first").alias("documents"), F.sum("tf").alias("occurrences")
     )
 
 

@@ -10,7 +10,7 @@ from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.operators.versions import disagreements, with_outcomes
 from reeldex.plans import inputs
-from reeldex.search.index import SearchIndex
+from reeldex.search.index import SearchIndex, dictionary_with_documents
 from reeldex.search.results import with_documents
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
@@ -150,3 +150,12 @@ def test_outcomes_shuffle_only_the_documents_of_the_batch(spark, documents):
         outcomes = with_outcomes(documents.select("id"), documents, retitled(documents)).collect()
     assert [row.changed_fields for row in outcomes if row.outcome != "kept"] == [["title"]]
     assert costs["shuffled_bytes"] < 100 * FILMS
+
+
+def test_counting_documents_does_not_shuffle_an_id_for_every_posting(spark, documents, configure):
+    postings = SearchIndex.build(documents, Analyzer(), ["description", "actors.name"]).postings
+    configure({"spark.sql.shuffle.partitions": "200"})
+    with measured(spark) as costs:
+        counts = {row.term: (row.df, row.documents) for row in dictionary_with_documents(postings).collect()}
+    assert counts["ann"] == (FILMS * CAST, FILMS)
+    assert costs["shuffled_bytes"] < 20 * POSTINGS
