@@ -29,7 +29,7 @@ from reeldex.workspace import (
 )
 
 # Sorting scatters the repeats in the other columns. A roomy dictionary still stores each value once.
-_CLUSTERED_OPTIONS = {"parquet.dictionary.page.size": str(16 * 1024 * 1024)}
+_SORTED_OPTIONS = {"parquet.dictionary.page.size": str(16 * 1024 * 1024)}
 
 
 class SchemaMismatch(ValueError):
@@ -236,11 +236,11 @@ class Collection:
         rows, observation = observed(rows, rows=F.count("*"))
         if state.clustered:
             rows = rows.withColumn("cluster", F.xxhash64(state.sorted_by[0]))
-            writer = rows.sortWithinPartitions("cluster", *state.sorted_by[1:]).write
-            writer = writer.partitionBy("cluster").options(**_CLUSTERED_OPTIONS)
+            writer = rows.sortWithinPartitions("cluster", *state.sorted_by[1:]).write.partitionBy("cluster")
         else:
             writer = (rows.sortWithinPartitions(*state.sorted_by) if state.sorted_by else rows).write
-        writer.parquet(f"{self.path}/data/{name}", compression=PARQUET_CODEC)
+        options = _SORTED_OPTIONS if state.sorted_by else {}
+        writer.options(**options).parquet(f"{self.path}/data/{name}", compression=PARQUET_CODEC)
         count = observation.get["rows"]
         return {name: count} if count else {}
 

@@ -94,6 +94,11 @@ def test_indexing_one_new_version_shuffles_no_other_postings(spark, documents):
     assert costs["shuffled_rows"] < POSTINGS / 10
 
 
+def test_stored_postings_take_less_room_than_their_ids(spark, documents):
+    files = inputs.stored_index(documents, Analyzer()).read().postings.inputFiles()
+    assert spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] < 8 * POSTINGS
+
+
 def test_compaction_shuffles_only_documents_with_several_versions(spark, documents, tmp_path):
     collection = Collection.create(spark, str(tmp_path), documents.schema, version=["modified"])
     collection.upsert(documents)
