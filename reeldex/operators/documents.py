@@ -3,7 +3,8 @@
 Genres and credits are each reduced to one row per film before they meet the film, so nothing
 fans out to genres times credits. Repeated links collapse in the partial aggregation, and a person
 who holds a large share of the credits is left to adaptive skew handling: that join reads both
-sides straight from a shuffle and is followed by a regrouping on the film.
+sides straight from a shuffle and is followed by a regrouping on the film. Film and person ids
+pass through those shuffles packed.
 """
 
 from dataclasses import replace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.defaults import array_or_empty, number_or_zero, text_or
 from reeldex.functions.evaluation import built_once
+from reeldex.functions.ids import packed_id, unpacked_id
 from reeldex.functions.persons import credited_person, persons_in_role, skip_reason
 from reeldex.operators.sieve import narrowed, with_keys
 from reeldex.operators.versions import as_versions
@@ -68,15 +70,30 @@ def genres_per_film(links: DataFrame, genres: DataFrame) -> DataFrame:
 
 def persons_per_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
     """The distinct credits of every film whose person exists, by person id and then role."""
-    distinct = F.sort_array(F.collect_set(person_of_credit()))
-    return credit_names(credits, persons).dropna(subset="id").groupBy("id").agg(distinct.alias("persons"))
+    return _persons_per_packed_film(credits, persons).withColumn("id", built_once(unpacked_id, "id"))
+
+
+def _persons_per_packed_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
+    credits = _packed(credits.dropna(subset="film_work_id"), "film_work_id", "person_id")
+    named = credit_names(credits, _packed(persons, "id"))
+    gathered = named.groupBy("id").agg(F.collect_set(person_of_credit()).alias("persons"))
+    return gathered.withColumn("persons", built_once(_unpacked_in_order, "persons"))
+
+
+def _packed(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.withColumns({name: built_once(packed_id, name) for name in ids})
+
+
+def _unpacked_in_order(persons: Column) -> Column:
+    return F.sort_array(F.transform(persons, lambda one: one.withField("id", unpacked_id(one["id"]))))
 
 
 def gather_films(catalog: Catalog) -> DataFrame:
     """Every film row unchanged, with its ``genres`` and ``persons`` as arrays."""
-    genres = genres_per_film(catalog.genre_film_work, catalog.genre)
-    persons = persons_per_film(catalog.person_film_work, catalog.person)
-    gathered = catalog.film_work.join(genres, "id", "left").join(persons, "id", "left")
+    genres = genres_per_film(_packed(catalog.genre_film_work, "film_work_id"), catalog.genre)
+    persons = _persons_per_packed_film(catalog.person_film_work, catalog.person)
+    gathered = _packed(catalog.film_work, "id").join(genres, "id", "left").join(persons, "id", "left")
+    gathered = gathered.withColumn("id", built_once(unpacked_id, "id"))
     return gathered.withColumns({name: array_or_empty(F.col(name)) for name in ("genres", "persons")})
 
 

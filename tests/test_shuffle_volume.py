@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
-from reeldex.operators.documents import build_documents, narrow_to_films
+from reeldex.functions.ids import packed_id, unpacked_id
+from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
 from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.operators.versions import disagreements, with_outcomes
@@ -164,3 +165,15 @@ def test_counting_documents_does_not_shuffle_an_id_for_every_posting(spark, docu
         counts = {row.term: (row.df, row.documents) for row in dictionary_with_documents(postings).collect()}
     assert counts["ann"] == (FILMS * CAST, FILMS)
     assert costs["shuffled_bytes"] < 20 * POSTINGS
+
+
+def test_any_id_survives_packing_and_keeps_its_order(spark):
+    uuid = "00ff10a0-0000-4abc-8def-0123456789ab"
+    ids = sorted([uuid, uuid.upper(), f"{uuid}\n", uuid.replace("-", ""), "", "\0", "sixteen letters!", "ё"])
+    packed = frame(spark, zip([None, *ids]), "id string").withColumn("packed", packed_id(F.col("id")))
+    rows = packed.withColumn("back", unpacked_id(F.col("packed"))).collect()
+    assert all(row.back == row.id for row in rows)
+    assert [row.id for row in rows if len(row.packed or "") == 16] == [uuid]
+    credits = frame(spark, [(film, person, "actor") for film in ids for person in ids], "person_film_work")
+    casts = persons_per_film(credits, frame(spark, zip(ids), "person")).collect()
+    assert {row.id: [person.id for person in row.persons] for row in casts} == dict.fromkeys(ids, ids)
