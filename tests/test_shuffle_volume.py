@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
 from reeldex.functions.ids import packed_id, unpacked_id
+from reeldex.jobs.changes import upsert_newer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
 from reeldex.operators.edits import decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
@@ -177,3 +178,11 @@ def test_any_id_survives_packing_and_keeps_its_order(spark):
     credits = frame(spark, [(film, person, "actor") for film in ids for person in ids], "person_film_work")
     casts = persons_per_film(credits, frame(spark, zip(ids), "person")).collect()
     assert {row.id: [person.id for person in row.persons] for row in casts} == dict.fromkeys(ids, ids)
+
+
+def test_a_stream_batch_shuffles_only_its_own_films(spark, catalog, documents, tmp_path):
+    collection = Collection.create(spark, str(tmp_path), documents.schema)
+    collection.upsert(documents)
+    with measured(spark) as costs:
+        assert upsert_newer(collection, catalog, retitled(catalog.film_work)).count() == 1
+    assert costs["shuffled_rows"] < FILMS / 4
