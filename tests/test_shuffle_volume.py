@@ -8,7 +8,7 @@ from reeldex.functions.analyzer import Analyzer
 from reeldex.functions.ids import packed_id, unpacked_id
 from reeldex.jobs.changes import upsert_newer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
-from reeldex.operators.edits import decided_facts, touched_films
+from reeldex.operators.edits import apply_facts, decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.operators.versions import disagreements, with_outcomes
 from reeldex.plans import inputs
@@ -186,3 +186,10 @@ def test_a_stream_batch_shuffles_only_its_own_films(spark, catalog, documents, t
     with measured(spark) as costs:
         assert upsert_newer(collection, catalog, retitled(catalog.film_work)).count() == 1
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_editing_a_link_shuffles_no_other_links(spark, catalog):
+    added = fact(spark, edit_kind="add_credit", film_work_id="f", person_id="p7", role="writer")
+    with measured(spark) as costs:
+        assert apply_facts(catalog, added).person_film_work.count() == FILMS * CAST + 1
+    assert costs["shuffled_rows"] < FILMS / 4
