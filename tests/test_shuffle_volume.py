@@ -193,3 +193,13 @@ def test_editing_a_link_shuffles_no_other_links(spark, catalog):
     with measured(spark) as costs:
         assert apply_facts(catalog, added).person_film_work.count() == FILMS * CAST + 1
     assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_reading_after_a_reload_shuffles_only_the_keys_of_replaced_documents(spark, documents, tmp_path):
+    collection = Collection.create(spark, str(tmp_path), documents.schema)
+    collection.upsert(documents)
+    collection.upsert(documents.where("title != 't7'"))
+    with measured(spark) as costs:
+        rows = collection.read_with_batches().collect()
+    assert len(rows) == FILMS and [row.title for row in rows if row.batch_no == 0] == ["t7"]
+    assert costs["shuffled_bytes"] < 200 * FILMS
