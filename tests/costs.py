@@ -21,6 +21,8 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for number in {stage for job in jobs for stage in job.stageIds}:
+    # A long session soon forgets skipped stages, which cost nothing.
+    for number in filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         costs.update({name: getattr(stage, metric)() for name, metric in _METRICS.items()})
+    assert costs, "No stage was measured"
