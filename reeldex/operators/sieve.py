@@ -24,6 +24,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return suspects.join(keys, keys.columns, "left_anti").unionByName(others)
 
 
+def survivors(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``without_keys`` for wide rows of which most do match. Of those, only the keys are shuffled."""
+    left_over = rows.select(*keys.columns).join(keys, keys.columns, "left_anti")
+    return sift(rows, left_over)[0].join(keys, keys.columns, "left_anti")
+
+
 def with_optional(rows: DataFrame, extras: DataFrame, key: str) -> DataFrame:
     """A left join for ``extras`` that concern a small share of the rows."""
     suspects, others = sift(rows, extras.select(key))

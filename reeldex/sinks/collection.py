@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reeldex.operators.pruning import LISTED_VALUES, scan_filter
 from reeldex.operators.ranking import latest_per_key
-from reeldex.operators.sieve import is_broadcast, sift, with_keys, without_keys
+from reeldex.operators.sieve import is_broadcast, sift, survivors, with_keys
 from reeldex.sinks.journal import Journal
 from reeldex.workspace import (
     PARQUET_CODEC,
@@ -256,7 +256,7 @@ class Collection:
         """One row per key of some folders, or only per ``wanted`` key.
 
         The oldest, normally by far the largest, is only checked against the keys of the later
-        ones, so little more of it is shuffled than the rows that are replaced, or those that are not.
+        ones, so little more of it is shuffled than keys.
         """
 
         def rows_of(folders: list[str]) -> DataFrame:
@@ -268,14 +268,13 @@ class Collection:
             return oldest
         later = rows_of(names[1:])
         keys = later.select(*state.key)
-        if wanted is not None:
+        if wanted is not None or is_broadcast(keys):
             kept = oldest.join(keys, state.key, "left_anti")
         elif 2 * max(state.folders[name] for name in names[1:]) > state.folders[names[0]]:
-            survivors = oldest.select(*state.key).join(keys, state.key, "left_anti")
-            likely = oldest if is_broadcast(keys) else sift(oldest, survivors)[0]
-            kept = likely.join(keys, state.key, "left_anti")
+            kept = survivors(oldest, keys)
         else:
-            kept = without_keys(oldest, keys)
+            suspects, others = sift(oldest, keys)
+            kept = survivors(suspects, keys).unionByName(others)
         if state.version:
             later = later.unionByName(with_keys(oldest, keys))
         if state.version or len(names) > 2:

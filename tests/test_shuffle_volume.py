@@ -203,3 +203,14 @@ def test_reading_after_a_reload_shuffles_only_the_keys_of_replaced_documents(spa
         rows = collection.read_with_batches().collect()
     assert len(rows) == FILMS and [row.title for row in rows if row.batch_no == 0] == ["t7"]
     assert costs["shuffled_bytes"] < 200 * FILMS
+
+
+def test_reading_after_a_cycle_shuffles_only_the_keys_of_replaced_documents(spark, documents, tmp_path):
+    collection = Collection.create(spark, str(tmp_path), documents.schema)
+    collection.upsert(documents)
+    collection.upsert(documents.where("unix_seconds(modified) % 4 = 0"))
+    with measured(spark) as costs:
+        rows = collection.read_with_batches().collect()
+    expected = [(f"t{film}", int(film % 4 == 0)) for film in range(FILMS)]
+    assert sorted((row.title, row.batch_no) for row in rows) == sorted(expected)
+    assert costs["shuffled_bytes"] < 100 * FILMS
