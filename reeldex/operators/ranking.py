@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reeldex.operators.sieve import is_broadcast, sift_repeated
 from reeldex.workspace import pin, pin_for_join
 
 Order = Sequence[Column | str]
@@ -18,6 +19,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_per_group(rows, key, newest_first, 1, name="_recency").drop("_recency")
 
 
+def latest_in_place(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for wide stored rows whose keys seldom repeat: the others are not shuffled."""
+    if is_broadcast(rows.select(*key)):
+        return latest_per_key(rows, key, version)
+    suspects, single = sift_repeated(rows, *key)
+    return latest_per_key(suspects, key, version).unionByName(single)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str = "rank"
 ) -> DataFrame:

@@ -52,6 +52,12 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
+def sift_repeated(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into those whose key may occur again and those whose key cannot."""
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    return sift(rows, counted.where(F.col("_rows") > 1).select(*key))
+
+
 def is_broadcast(keys: DataFrame) -> bool:
     """Whether Spark plans to broadcast some keys, because of a hint or of their estimated size."""
     trial = keys.sparkSession.range(1).toDF("_hash")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reeldex.operators.pruning import LISTED_VALUES, scan_filter
-from reeldex.operators.ranking import latest_per_key
+from reeldex.operators.ranking import latest_in_place, latest_per_key
 from reeldex.operators.sieve import is_broadcast, sift, survivors, with_keys
 from reeldex.sinks.journal import Journal
 from reeldex.workspace import (
@@ -278,7 +278,8 @@ class Collection:
         if state.version:
             later = later.unionByName(with_keys(oldest, keys))
         if state.version or len(names) > 2:
-            later = latest_per_key(later, state.key, [*state.version, "batch_no"])
+            latest = latest_in_place if wanted is None and not state.version else latest_per_key
+            later = latest(later, state.key, [*state.version, "batch_no"])
         return later.unionByName(kept)
 
 

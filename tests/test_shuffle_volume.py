@@ -214,3 +214,15 @@ def test_reading_after_a_cycle_shuffles_only_the_keys_of_replaced_documents(spar
     expected = [(f"t{film}", int(film % 4 == 0)) for film in range(FILMS)]
     assert sorted((row.title, row.batch_no) for row in rows) == sorted(expected)
     assert costs["shuffled_bytes"] < 100 * FILMS
+
+
+def test_reading_many_batches_shuffles_only_documents_that_came_twice(spark, documents, tmp_path):
+    collection = Collection.create(spark, str(tmp_path), documents.schema)
+    collection.upsert(documents)
+    for part in range(2):
+        collection.upsert(documents.where(f"unix_seconds(modified) % 2 = {part} OR title = 't8'"))
+    with measured(spark) as costs:
+        rows = collection.read_with_batches().collect()
+    expected = [(f"t{film}", 2 if film == 8 else 1 + film % 2) for film in range(FILMS)]
+    assert sorted((row.title, row.batch_no) for row in rows) == sorted(expected)
+    assert costs["shuffled_bytes"] < 300 * FILMS
