@@ -49,13 +49,12 @@ def _rebuild(
     collection: Collection, catalog: Catalog, ids: DataFrame, store: FactStore | None = None
 ) -> DataFrame:
     """A film's own fields come from its stored document, so this adds no film and takes none back."""
-    _, stored = collection.pair_with_stored(ids)
     content = digest(*DOCUMENT_FIELDS)
-    own_fields = ["id", *PROSE_FIELDS, F.col("imdb_rating").alias("rating"), *VERSION_FIELDS]
-    films = stored.select(*own_fields, content.alias("before"))
+    own_fields = {name: F.col(name) for name in (*PROSE_FIELDS, *VERSION_FIELDS)}
+    _, films = collection.pair_with_stored(ids, **own_fields, rating=F.col("imdb_rating"), before=content)
     touched = narrow_to_films(catalog.with_films(films), all_persons=True)
     if touched is None:
-        return stored.limit(0)
+        return collection.history().drop("batch_no").limit(0)
     rebuilt = build_documents(store.current(touched) if store else touched, "before")
     compared = rebuilt.withColumn("differs", unfiltered(content != F.col("before")))
     return collection.upsert(compared.where("differs").drop("before", "differs"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reeldex.functions.analyzer import Analyzer
 from reeldex.functions.ids import packed_id, unpacked_id
-from reeldex.jobs.changes import upsert_newer
+from reeldex.jobs.changes import refresh_touched, upsert_newer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
 from reeldex.operators.edits import apply_facts, decided_facts, touched_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
@@ -226,3 +226,22 @@ def test_reading_many_batches_shuffles_only_documents_that_came_twice(spark, doc
     expected = [(f"t{film}", 2 if film == 8 else 1 + film % 2) for film in range(FILMS)]
     assert sorted((row.title, row.batch_no) for row in rows) == sorted(expected)
     assert costs["shuffled_bytes"] < 300 * FILMS
+
+
+def test_a_rename_shuffles_no_other_persons(spark, catalog):
+    renamed = fact(spark, edit_kind="rename_person", person_id="p7", new_name="Bo")
+    with measured(spark) as costs:
+        persons = apply_facts(catalog, renamed).person.collect()
+    assert len(persons) == FILMS * CAST and [row.id for row in persons if row.full_name == "Bo"] == ["p7"]
+    assert costs["shuffled_rows"] < FILMS / 4
+
+
+def test_a_rebuild_does_not_shuffle_the_lists_that_it_replaces(spark, catalog, documents, tmp_path):
+    collection, names = Collection.create(spark, str(tmp_path), documents.schema), 20_000
+    long_list = F.expr(f"transform(sequence(1, {names}), n -> md5(hex(n)))")
+    collection.upsert(documents.where("title = 't7'").withColumn("writers_names", long_list))
+    renamed = fact(spark, edit_kind="rename_person", person_id="p7", new_name="Bo")
+    with measured(spark) as costs:
+        (film,) = refresh_touched(collection, apply_facts(catalog, renamed), renamed).collect()
+    assert (film.title, film.actors_names, film.writers_names) == ("t7", ["Ann", "Ann", "Bo"], [])
+    assert costs["shuffled_bytes"] < 4 * names
