@@ -71,8 +71,14 @@ def _index_in_place(documents: DataFrame, analyzer: Analyzer, fields: Sequence[s
     """Analyse every name once, for its own unit and for that of all names in its role."""
     rows = spread_small_input(documents, "id").select("id", F.inline(_value_lists(tuple(fields))))
     units = rows.withColumn("terms", _terms_per_value(analyzer)).select("id", F.inline(_units_of_list()))
-    counts = built_once(term_counts, "terms").cast("array<struct<term:string,tf:bigint>>")
-    return units.select("id", "field", "child", F.inline(counts), F.size("terms").cast("long").alias("dl"))
+    terms, length = F.col("terms"), F.size("terms")
+    may_repeat = (length > 2) | (F.get(terms, 0) == F.get(terms, 1))
+    counts = F.when(may_repeat, built_once(term_counts, "terms"))
+    once_each = F.arrays_zip(terms.alias("term"), F.array_repeat(F.lit(1), length).alias("tf"))
+    # The length is taken first, or every posting would carry a copy of all the terms of its unit.
+    counted = units.withColumns({"dl": length.cast("long"), "counts": counts})
+    postings = counted.select("id", "field", "child", F.inline(F.coalesce("counts", once_each)), "dl")
+    return postings.withColumn("tf", F.col("tf").cast("long"))
 
 
 def _index_value_by_value(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:

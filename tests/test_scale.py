@@ -153,6 +153,17 @@ def test_indexing_ordinary_films_analyses_each_text_once_without_a_shuffle_or_py
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_posting_carries_no_copy_of_the_terms_of_its_text(spark):
+    texts = [("a", "x y x"), ("b", "x x"), ("c", "y x"), ("d", "x"), ("e", ""), ("f", None)]
+    postings = build_postings(pin(spark.createDataFrame(texts, ["id", "title"])), Analyzer(), ["title"])
+    found = sorted(f"{row.id} {row.term} {row.tf}/{row.dl}" for row in postings.collect())
+    assert found == ["a x 2/3", "a y 1/3", "b x 2/2", "c x 1/2", "c y 1/2", "d x 1/1"]
+    step = postings._jdf.queryExecution().sparkPlan()
+    while step.nodeName() != "Generate":
+        step = step.child()
+    assert "array" not in step.schema().simpleString()
+
+
 def test_a_large_cast_is_indexed_by_several_tasks(spark, as_if_large):
     actors = f"transform(sequence(0, {LARGE_CAST}), n -> named_struct('id', hex(n), 'name', 'Ann ' || n))"
     film = spark.range(1).selectExpr("'f' AS id", f"{actors} AS actors", "actors.name AS actors_names")
