@@ -62,8 +62,10 @@ def build_postings(
     casts = [F.zeroifnull(F.size(name)) for name in needed.columns if name.startswith(tuple(PERSON_FIELDS))]
     if not casts:
         return _index_in_place(needed, analyzer, fields)
-    is_large = sum(casts) > LARGE_CAST
-    small, large = needed.where(~is_large), needed.where(is_large)
+    # No filter gets past the generator, to build the casts once more or to give a branch its own shuffle.
+    mark = F.inline(F.array(F.struct("id", (sum(casts) > LARGE_CAST).alias("is_large"))))
+    marked = needed.select(mark, *needed.columns[1:])
+    small, large = marked.where(~F.col("is_large")), marked.where("is_large")
     return _index_in_place(small, analyzer, fields).union(_index_value_by_value(large, analyzer, fields))
 
 

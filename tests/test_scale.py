@@ -174,6 +174,13 @@ def test_a_large_cast_is_indexed_by_several_tasks(spark, as_if_large):
     assert names == [(LARGE_CAST + 1, 2 * LARGE_CAST + 2)]
 
 
+def test_finding_large_casts_does_not_build_them_again(spark, small_dir):
+    postings = build_postings(inputs.documents(spark, small_dir), Analyzer(), ["title", "actors_names"])
+    plan = postings._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "- Filter " in line]
+    assert filters and not any("lambdafunction" in line or "overlay" in line for line in filters)
+
+
 def test_postings_do_not_depend_on_what_counts_as_a_large_cast(spark, odd_dir, monkeypatch):
     documents = inputs.documents(spark, odd_dir).withColumn("writers_names", F.col("actors_names"))
     in_place = records(build_postings(documents, Analyzer()))
