@@ -8,7 +8,7 @@ from reeldex.functions.analyzer import Analyzer
 from reeldex.functions.ids import packed_id, unpacked_id
 from reeldex.jobs.changes import refresh_touched, upsert_newer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
-from reeldex.operators.edits import apply_facts, decided_facts, touched_films
+from reeldex.operators.edits import apply_facts, decided_facts, touched_films, without_deleted_films
 from reeldex.operators.sieve import with_keys, with_optional, without_keys
 from reeldex.operators.versions import disagreements, with_outcomes
 from reeldex.plans import inputs
@@ -16,6 +16,7 @@ from reeldex.search.index import SearchIndex, dictionary_with_documents
 from reeldex.search.results import with_documents
 from reeldex.sinks.collection import Collection
 from reeldex.sources.catalog import Catalog
+from reeldex.sources.feed import ChangeFeed
 from reeldex.workspace import pin
 from tests.costs import measured
 from tests.support import assert_same_rows, frame, records
@@ -245,3 +246,14 @@ def test_a_rebuild_does_not_shuffle_the_lists_that_it_replaces(spark, catalog, d
         (film,) = refresh_touched(collection, apply_facts(catalog, renamed), renamed).collect()
     assert (film.title, film.actors_names, film.writers_names) == ("t7", ["Ann", "Ann", "Bo"], [])
     assert costs["shuffled_bytes"] < 4 * names
+
+
+def test_a_reload_chooses_versions_without_shuffling_unchanged_films(spark, catalog):
+    changes = retitled(catalog.film_work).withColumn("change_id", F.lit(1).cast("long"))
+    deletion = ["'delete_film' AS edit_kind", "id AS film_work_id"]
+    edits = pin(catalog.film_work.where("title = 't8'").selectExpr(*deletion))
+    with measured(spark) as costs:
+        films = without_deleted_films(ChangeFeed(catalog, changes).changed_since(None), edits).film_work
+        titles = sorted(row.title for row in films.collect())
+    assert titles == sorted(["new", *(f"t{film}" for film in range(FILMS) if film not in (7, 8))])
+    assert costs["shuffled_bytes"] < 100 * FILMS
