@@ -65,7 +65,7 @@ def person_of_credit() -> Column:
 def genres_per_film(links: DataFrame, genres: DataFrame) -> DataFrame:
     """The distinct genre names of every linked film, ascending."""
     names = F.sort_array(F.collect_set("genre"))
-    return genre_names(links, genres).dropna(subset="id").groupBy("id").agg(names.alias("genres"))
+    return genre_names(links, genres).where(F.isnotnull("id")).groupBy("id").agg(names.alias("genres"))
 
 
 def persons_per_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
@@ -74,8 +74,7 @@ def persons_per_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def _persons_per_packed_film(credits: DataFrame, persons: DataFrame) -> DataFrame:
-    credits = _packed(credits.dropna(subset="film_work_id"), "film_work_id", "person_id")
-    named = credit_names(credits, _packed(persons, "id"))
+    named = credit_names(_packed_keys(credits, "film_work_id", "person_id"), _packed_keys(persons, "id"))
     gathered = named.groupBy("id").agg(F.collect_set(person_of_credit()).alias("persons"))
     return gathered.withColumn("persons", built_once(_unpacked_in_order, "persons"))
 
@@ -84,13 +83,22 @@ def _packed(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.withColumns({name: built_once(packed_id, name) for name in ids})
 
 
+def _packed_keys(rows: DataFrame, *ids: str) -> DataFrame:
+    """The rows that have all these ids, packed.
+
+    The result is declared never to be null. A join would otherwise pack every id again to test for that.
+    """
+    packed = {name: F.coalesce(built_once(packed_id, name), F.lit(b"")) for name in ids}
+    return rows.dropna(subset=ids).withColumns(packed)
+
+
 def _unpacked_in_order(persons: Column) -> Column:
     return F.sort_array(F.transform(persons, lambda one: one.withField("id", unpacked_id(one["id"]))))
 
 
 def gather_films(catalog: Catalog) -> DataFrame:
     """Every film row unchanged, with its ``genres`` and ``persons`` as arrays."""
-    genres = genres_per_film(_packed(catalog.genre_film_work, "film_work_id"), catalog.genre)
+    genres = genres_per_film(_packed_keys(catalog.genre_film_work, "film_work_id"), catalog.genre)
     persons = _persons_per_packed_film(catalog.person_film_work, catalog.person)
     gathered = _packed(catalog.film_work, "id").join(genres, "id", "left").join(persons, "id", "left")
     gathered = gathered.withColumn("id", built_once(unpacked_id, "id"))

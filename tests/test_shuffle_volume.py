@@ -257,3 +257,8 @@ def test_a_reload_chooses_versions_without_shuffling_unchanged_films(spark, cata
         titles = sorted(row.title for row in films.collect())
     assert titles == sorted(["new", *(f"t{film}" for film in range(FILMS) if film not in (7, 8))])
     assert costs["shuffled_bytes"] < 100 * FILMS
+
+
+def test_each_id_column_is_packed_once(spark, small_dir):
+    plan = inputs.documents(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 5
