@@ -4,6 +4,7 @@
 the runs between ASCII white space, with A-Z in lower case, and then one end token.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,12 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.llm import arrays
+from reeldex.llm import arrays, word_shards
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY, Corpus
 from reeldex.llm.exchange_clustering import class_bigrams, context_gains, exchange, log_likelihood
 from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
 from reeldex.llm.staging import settle, settle_and_measure
+from reeldex.llm.word_shards import pack, read_chunks, unpack, with_classes
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -27,17 +29,16 @@ END_CLASS, RARE_CLASS = 0, 1
 
 _FIXED_CLASSES = 2
 _MOST_CELLS = 2**23
+_MOST_CLASSES = 2**12
 _RANK_BYTES_AT_ONCE = 2 * 1024 * 1024
-_CLASS, _COUNT = np.dtype("<u2"), np.dtype("<u4")
+_CELLS_PER_SHARD = 2**22
 
 
 @dataclass(frozen=True)
 class _Placement:
-    """A class for every word, the texts with the ``entries`` of their rare words, and the class n-grams."""
+    """The shards with a class for every numbered word, and the class n-grams under those classes."""
 
-    vocabulary: DataFrame
-    head: pa.RecordBatch
-    entries: DataFrame
+    shards: DataFrame
     ngrams: np.ndarray
 
     def counts(self, order: int) -> np.ndarray:
@@ -81,28 +82,44 @@ class ClassModel:
             raise ValueError(f"Class n-grams and core bigrams each take 1 to {_MOST_CELLS} cells")
         texts = Corpus(docs, id_col, text_col).texts
         counts, sizes = settle_and_measure(
-            count_words(texts, tokens), words=F.count("*"), singletons=F.count_if(F.col("n") == 1)
+            count_words(texts, tokens),
+            words=F.count("*"),
+            singletons=F.count_if(F.col("n") == 1),
+            frequent=F.count_if(F.col("n") >= min_count),
         )
         head_size = max(head_words, core_words)
-        common = collect_head(counts, head_size, always=END)["word"]
-        ranked = settle(_ranked(texts, common))
-
-        def place(moved: DataFrame) -> _Placement:
-            vocabulary = settle(counts.join(moved, "word", "left").fillna(RARE_CLASS, "word_class"))
-            head = collect_head(vocabulary, head_size, always=END)
-            entries, shape = _with_rare_entries(ranked, vocabulary), (n_classes,) * max(order, 2)
-            shared = _share(docs, head)
-            count = partial(_class_ngram_cells, head=shared, n_classes=n_classes, order=len(shape))
-            return _Placement(vocabulary, head, entries, _tally(entries.drop("rare"), count, shape))
-
-        best = place(_first_classes(ranked, common, n_classes, core_words, min_count, sweeps))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(cores, 1 + sizes["frequent"] * 2 * n_classes // _CELLS_PER_SHARD)
+        shape = (n_classes,) * max(order, 2)
+
+        def number_texts() -> tuple[DataFrame, DataFrame]:
+            common = collect_head(counts, head_size, always=END)["word"]
+            ranked = settle(_ranked(texts, common))
+            core = F.broadcast(_core_classes(ranked, common, n_classes, core_words, sweeps))
+            may_move = F.isnotnull("word_class") | (F.col("n") >= min_count)
+            words = counts.join(core, "word", "left").where(may_move).fillna(RARE_CLASS, "word_class")
+            words = word_shards.number_words(words, n_shards)
+            return words, word_shards.to_chunks(ranked, words, _head_numbers(words, common, head_size))
+
+        def move(shards: DataFrame, pairs: np.ndarray, stays: np.ndarray) -> _Placement:
+            return place(_move(chunks, shards, pairs, stays, min_count))
+
+        def place(shards: DataFrame) -> _Placement:
+            shards, count = settle(shards), partial(_class_ngram_cells, n_classes=n_classes, order=len(shape))
+            return _Placement(shards, _tally(with_classes(chunks, shards).drop("data"), count, shape))
+
+        numbered, chunks = number_texts()
+        start = place(word_shards.to_shards(numbered))
+        best = move(start.shards, start.counts(2), np.arange(n_classes) != RARE_CLASS)
         while True:
-            is_end = np.array(pc.equal(best.head["word"], END), bool)
-            following = place(_move(best.entries, best.head, is_end, best.counts(2), min_count))
+            following = move(best.shards, best.counts(2), np.arange(n_classes) == END_CLASS)
             if log_likelihood(following.counts(2)) <= log_likelihood(best.counts(2)):
                 break
             best = following
-        return cls(best.vocabulary, best.head, best.counts(order), sizes["words"], sizes["singletons"])
+        placed = word_shards.to_words(best.shards, numbered)
+        vocabulary = settle(counts.join(placed, "word", "left").fillna(RARE_CLASS, "word_class"))
+        head = collect_head(vocabulary, head_size, always=END)
+        return cls(vocabulary, head, best.counts(order), sizes["words"], sizes["singletons"])
 
     @property
     def n_tokens(self) -> int:
@@ -157,8 +174,8 @@ def _ranked(texts: DataFrame, head_words: pa.Array) -> DataFrame:
 
 
 def _with_rare_entries(ranked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    word_class = F.coalesce("word_class", F.lit(RARE_CLASS)).alias("word_class")
-    entries = look_up_rare(ranked, vocabulary, F.struct(F.zeroifnull("n").alias("n"), word_class))
+    entry = F.coalesce(F.col("n") * _MOST_CLASSES + F.col("word_class"), F.lit(RARE_CLASS))
+    entries = look_up_rare(ranked, vocabulary, entry, combine=False)
     return ranked.join(entries, KEY, "left")
 
 
@@ -166,14 +183,14 @@ def _share(beside: DataFrame, head: pa.RecordBatch) -> Broadcast:
     return beside.sparkSession.sparkContext.broadcast((head["n"].to_numpy(), head["word_class"].to_numpy()))
 
 
-def _tally(rows: DataFrame, cells_of: partial, shape: tuple[int, ...]) -> np.ndarray:
+def _tally(rows: DataFrame, cells_of: Callable[[Batches], Iterable], shape: tuple[int, ...]) -> np.ndarray:
     """Count over all rows into an array of fixed shape. Every task sums its own part first."""
     size = int(np.prod(shape))
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(size, np.int64)
-        for block in arrays.blocks(batches, "ranks", _RANK_BYTES_AT_ONCE):
-            np.add.at(counts, cells_of(block), 1)
+        for cells in cells_of(batches):
+            np.add.at(counts, cells, 1)
         yield pa.record_batch({"cell": (cells := np.flatnonzero(counts)), "n": counts[cells]})
 
     summed = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
@@ -183,10 +200,10 @@ def _tally(rows: DataFrame, cells_of: partial, shape: tuple[int, ...]) -> np.nda
     return counts.reshape(shape)
 
 
-def _first_classes(
-    ranked: DataFrame, common: pa.Array, n_classes: int, core_words: int, min_count: int, sweeps: int
+def _core_classes(
+    ranked: DataFrame, common: pa.Array, n_classes: int, core_words: int, sweeps: int
 ) -> DataFrame:
-    """A first ``word_class`` for every ``word`` that does not stay in the rare class."""
+    """A first ``word_class`` for every core ``word`` and for the end token."""
     spark = ranked.sparkSession
     # Slots number the core words. The two fixed classes come first, and all other words count as rare.
     slots = np.where(pc.equal(common, END), END_CLASS, RARE_CLASS)
@@ -199,23 +216,23 @@ def _first_classes(
     dealt = _FIXED_CLASSES + np.arange(len(core)) % (n_classes - _FIXED_CLASSES)
     classes = exchange(bigrams, np.append([END_CLASS, RARE_CLASS], dealt), n_classes, _FIXED_CLASSES, sweeps)
     head = pa.record_batch({"word": common, "word_class": classes[slots].astype(np.int32)})
-    return _move(ranked, head, slots != RARE_CLASS, class_bigrams(bigrams, classes, n_classes), min_count)
+    return spark.createDataFrame(pa.table(head.filter(slots != RARE_CLASS)))
+
+
+def _head_numbers(numbered: DataFrame, common: pa.Array, head_size: int) -> Broadcast:
+    head = collect_head(numbered.select("word", "n", "number"), head_size, always=END)
+    numbers = head["number"].take(pc.index_in(common, head["word"])).fill_null(word_shards.NO_NUMBER)
+    return numbered.sparkSession.sparkContext.broadcast(numbers.to_numpy())
 
 
 def _move(
-    texts: DataFrame, head: pa.RecordBatch, stays: np.ndarray, pairs: np.ndarray, min_count: int
+    chunks: DataFrame, shards: DataFrame, pairs: np.ndarray, stays: np.ndarray, min_count: int
 ) -> DataFrame:
-    """The ``word_class`` that its neighbours favour, for every frequent ``word`` but those that stay."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast((head["word"], head["word_class"].to_numpy(), stays))
-    contexts = texts.drop(*KEY).mapInArrow(
-        partial(_gather_contexts, head=shared, n_classes=len(pairs)),
-        "word string, contexts binary, counts binary",
-    )
-    decide = partial(_move_words, gains=context_gains(pairs), min_count=min_count)
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    staying = spark.createDataFrame(pa.table(head.select(["word", "word_class"]).filter(stays)))
-    return by_word.mapInArrow(decide, "word string, word_class int").union(staying)
+    """Move every frequent word to the class that its neighbours favour, unless its class ``stays``."""
+    gather = partial(_gather_contexts, n_classes=len(pairs))
+    contexts = word_shards.map_to_rows(with_classes(chunks, shards), gather, word_shards.MESSAGE)
+    decide = partial(_move_words, gains=context_gains(pairs), stays=stays, min_count=min_count)
+    return word_shards.visit_shards(shards, contexts, decide, word_shards.SHARD)
 
 
 def _ngram_cells(symbols: np.ndarray, lengths: np.ndarray, radix: int, order: int) -> np.ndarray:
@@ -226,75 +243,64 @@ def _ngram_cells(symbols: np.ndarray, lengths: np.ndarray, radix: int, order: in
     return cells
 
 
-def _core_bigram_cells(block: pa.RecordBatch, slots: Broadcast, n_slots: int) -> np.ndarray:
-    words, lengths = unpack_ranks(block["ranks"], len(slots.value))
-    return _ngram_cells(np.append(slots.value, RARE_CLASS).take(words, mode="clip"), lengths, n_slots, 2)
-
-
-def _gather_contexts(batches: Batches, head: Broadcast, n_classes: int) -> Batches:
-    """Per block and word that may move, the classes before and after it, and how often each stands there."""
-    head_words, head_classes, stays = head.value
+def _core_bigram_cells(batches: Batches, slots: Broadcast, n_slots: int) -> Iterator[np.ndarray]:
     for block in arrays.blocks(batches, "ranks", _RANK_BYTES_AT_ONCE):
-        words, _ = unpack_ranks(block["ranks"], len(head_words))
-        rare = block["rare"].flatten().dictionary_encode()
-        if "rare_values" in block.column_names:
-            rare_classes = block["rare_values"].flatten().field("word_class").to_numpy()
-        else:
-            rare_classes = np.full(len(rare), RARE_CLASS)
-        classes = np.append(head_classes, rare_classes).astype(_CLASS)[words]
-        # Texts end in the end token, which thereby also precedes the first word of each.
-        at = np.flatnonzero(np.append(~stays, True).take(words, mode="clip"))
-        numbers = np.append(np.arange(len(head_words)), len(head_words) + rare.indices.to_numpy())[words[at]]
-        cells = numbers * 2 * n_classes + np.stack((classes[at - 1], n_classes + classes[at + 1]))
-        cells, counts = np.unique(cells, return_counts=True)
-        numbers, contexts = np.divmod(cells, 2 * n_classes)
-        offsets = np.append(arrays.run_starts(numbers), len(cells))
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([head_words, rare.dictionary]).take(numbers[offsets[:-1]]),
-                "contexts": _packed(contexts, offsets, _CLASS),
-                "counts": _packed(counts, offsets, _COUNT),
-            }
-        )
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> pa.Array:
-    return arrays.from_bytes(values.astype(kind), offsets * kind.itemsize, pa.binary())
+        words, lengths = unpack_ranks(block["ranks"], len(slots.value))
+        yield _ngram_cells(np.append(slots.value, RARE_CLASS).take(words, mode="clip"), lengths, n_slots, 2)
 
 
-def _move_words(batches: Batches, gains: np.ndarray, min_count: int) -> Batches:
-    """The best class of every word, from rows of its contexts that arrive sorted by word."""
+def _gather_contexts(batches: Batches, n_classes: int) -> Iterator[tuple]:
+    """Per chunk and shard, how often each class stands before and after each word.
 
-    def decide(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        frequent = np.flatnonzero(counts.sum(axis=1) >= 2 * min_count)
-        best = _FIXED_CLASSES + (counts[frequent] @ gains[:, _FIXED_CLASSES:]).argmax(axis=1)
-        return pa.record_batch({"word": words.take(frequent), "word_class": best.astype(np.int32)})
-
-    last_word, last_counts = pa.array([], pa.string()), np.zeros((0, len(gains)), np.int64)
-    for block in arrays.blocks(batches, "contexts"):
-        coded = pa.concat_arrays([last_word, block["word"]]).dictionary_encode()
-        data, offsets = arrays.as_bytes(block["contexts"])
-        word = np.repeat(coded.indices.to_numpy()[len(last_word) :], np.diff(offsets) // _CLASS.itemsize)
-        cells = word.astype(np.int64) * len(gains) + data.view(_CLASS)
-        times = arrays.as_bytes(block["counts"])[0].view(_COUNT)
-        counts = np.bincount(cells, times, len(coded.dictionary) * len(gains)).reshape(-1, len(gains))
-        counts[: len(last_word)] += last_counts
-        yield decide(coded.dictionary, counts[:-1])
-        last_word, last_counts = coded.dictionary[-1:], counts[-1:]
-    yield decide(last_word, last_counts)
+    A message holds the steps from one cell of slot and context to the next, and then their counts.
+    """
+    width = 2 * n_classes
+    for chunk, words, classes in read_chunks(batches):
+        narrow = np.min_scalar_type(width * (len(classes) + 1))
+        classes, rows = np.append(classes, RARE_CLASS).astype(narrow)[words], words.astype(narrow) * width
+        # Texts end in the end token, which thereby also precedes the first word of each.
+        cells = np.append(rows + np.roll(classes, 1), rows + n_classes + np.roll(classes, -1))
+        cells, counts = np.unique(cells, return_counts=True)
+        indexes = (cells // width).astype(np.int64)
+        contexts = cells - indexes * width
+        first = 0
+        for shard, slots in zip(chunk["shard"], map(unpack, chunk["data"])):
+            own = slice(*np.searchsorted(indexes, [first, first + len(slots)]))
+            steps = np.diff(slots[indexes[own] - first] * width + contexts[own], prepend=0)
+            yield shard, chunk["chunk"], pack(np.append(steps, counts[own]))
+            first += len(slots)
+
+
+def _move_words(
+    shard: int,
+    classes: np.ndarray,
+    contexts: Iterable[tuple[int, np.ndarray]],
+    gains: np.ndarray,
+    stays: np.ndarray,
+    min_count: int,
+) -> Iterator[tuple]:
+    """The best class of every word of a shard, from the contexts that all chunks have sent."""
+    counts = np.zeros(len(classes) * len(gains), np.int64)
+    for _, message in contexts:
+        steps, times = message.reshape(2, -1)
+        np.add.at(counts, np.cumsum(steps), times)
+    counts = counts.reshape(len(classes), -1)
+    best = _FIXED_CLASSES + (counts @ gains[:, _FIXED_CLASSES:]).argmax(axis=1)
+    moved = np.where(counts.sum(axis=1) >= 2 * min_count, best, RARE_CLASS)
+    yield shard, np.where(stays[classes], classes, moved).astype(np.int32)
 
 
 def _entries(block: pa.RecordBatch, head: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The training count and the class of every token of some documents, and their lengths."""
     words, lengths = unpack_ranks(block["ranks"], len(head.value[0]))
-    rare = block["rare_values"].flatten().flatten()
-    counts, classes = (np.append(common, own.to_numpy())[words] for common, own in zip(head.value, rare))
+    rare = np.divmod(block["rare_values"].flatten().to_numpy(), _MOST_CLASSES)
+    counts, classes = (np.append(common, own)[words] for common, own in zip(head.value, rare))
     return counts, classes, lengths
 
 
-def _class_ngram_cells(block: pa.RecordBatch, head: Broadcast, n_classes: int, order: int) -> np.ndarray:
-    _, classes, lengths = _entries(block, head)
-    return _ngram_cells(classes, lengths, n_classes, order)
+def _class_ngram_cells(batches: Batches, n_classes: int, order: int) -> Iterator[np.ndarray]:
+    for chunk, words, classes in read_chunks(batches):
+        yield _ngram_cells(np.append(classes, RARE_CLASS)[words], unpack(chunk["lengths"]), n_classes, order)
 
 
 def _interpolated(counts: np.ndarray) -> np.ndarray:

@@ -69,11 +69,15 @@ def rare_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
     return arrays.blockwise(lambda texts: find(texts)[-1], "array<string>", _BLOCK_BYTES)(text)
 
 
-def look_up_rare(ranked: DataFrame, vocabulary: DataFrame, value: Column) -> DataFrame:
-    """Per keyed document, a vocabulary ``value`` for each of its ``rare`` words, as ``rare_values``."""
+def look_up_rare(ranked: DataFrame, vocabulary: DataFrame, value: Column, combine: bool = True) -> DataFrame:
+    """Per keyed document, a vocabulary ``value`` for each of its ``rare`` words, as ``rare_values``.
+
+    With ``combine``, every task gathers its values of a document before they are shuffled.
+    """
     asked = ranked.select(*KEY, F.posexplode("rare").alias("slot", "word"))
     answers = F.collect_set(F.struct("slot", value.alias("value")))
-    gathered = asked.join(vocabulary, "word", "left").groupBy(*KEY)
+    found = asked.join(vocabulary, "word", "left")
+    gathered = (found if combine else found.repartition(*KEY)).groupBy(*KEY)
     return settle(gathered.agg(F.sort_array(answers)["value"].alias("rare_values")))
 
 

@@ -11,6 +11,7 @@ import pytest
 from reeldex.llm import plans
 from reeldex.llm.class_ngrams import END, END_CLASS, RARE_CLASS, ClassModel
 from reeldex.llm.exchange_clustering import class_bigrams, exchange
+from tests.costs import measured
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, in_order, results, sample_documents, words_of
 from tests.support import by_id
 
@@ -108,6 +109,26 @@ def test_scores_follow_the_definition(spark, order, head_words):
     )
 
 
+def test_repeated_moves_shuffle_no_row_per_word(spark):
+    draw = random.Random(0)
+    texts = [" ".join(f"{kind}{draw.randrange(500)}" for kind in "anv" * 100) for _ in range(100)]
+    with measured(spark) as costs:
+        model = ClassModel.fit(corpus(spark, enumerate(texts)), classes=3, core_words=30, head_words=30)
+    assert costs["shuffled_rows"] < 2 * model.n_tokens
+
+
+def test_classes_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    docs = corpus(spark, enumerate([*ODD_TEXTS, *map(sentences, range(60))]))
+
+    def fitted():
+        model = ClassModel.fit(docs, classes=3, core_words=15, head_words=20)
+        return sorted(model.vocabulary.collect()), model.class_ngrams.tolist()
+
+    whole = fitted()
+    monkeypatch.setattr("reeldex.llm.class_ngrams._CELLS_PER_SHARD", 16)
+    assert fitted() == whole
+
+
 def test_empty_tables(spark):
     model = ClassModel.fit(corpus(spark, []))
     assert results(model.score(corpus(spark, [])), "doc_id") == []
