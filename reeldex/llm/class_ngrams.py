@@ -19,9 +19,17 @@ from reeldex.llm import arrays, word_shards
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY, Corpus
 from reeldex.llm.exchange_clustering import class_bigrams, context_gains, exchange, log_likelihood
-from reeldex.llm.lexicon import HEAD_WORDS, collect_head, count_words, look_up_rare, rank_words, unpack_ranks
+from reeldex.llm.lexicon import (
+    HEAD_WORDS,
+    collect_head,
+    count_words,
+    look_up_rare,
+    rank_words,
+    share_head,
+    unpack_ranks,
+)
 from reeldex.llm.staging import settle, settle_and_measure
-from reeldex.llm.word_shards import pack, read_chunks, unpack, with_classes
+from reeldex.llm.word_shards import Chunks, read_chunks, unpack, with_classes
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -36,9 +44,10 @@ _CELLS_PER_SHARD = 2**22
 
 @dataclass(frozen=True)
 class _Placement:
-    """The shards with a class for every numbered word, and the class n-grams under those classes."""
+    """A class for every numbered word, by shard and by chunk, and the class n-grams under those classes."""
 
     shards: DataFrame
+    by_chunk: DataFrame
     ngrams: np.ndarray
 
     def counts(self, order: int) -> np.ndarray:
@@ -101,18 +110,19 @@ class ClassModel:
             words = word_shards.number_words(words, n_shards)
             return words, word_shards.to_chunks(ranked, words, _head_numbers(words, common, head_size))
 
-        def move(shards: DataFrame, pairs: np.ndarray, stays: np.ndarray) -> _Placement:
-            return place(_move(chunks, shards, pairs, stays, min_count))
+        def move(placement: _Placement, stays: np.ndarray) -> _Placement:
+            return place(_move(chunks, placement, stays, min_count))
 
         def place(shards: DataFrame) -> _Placement:
             shards, count = settle(shards), partial(_class_ngram_cells, n_classes=n_classes, order=len(shape))
-            return _Placement(shards, _tally(with_classes(chunks, shards).drop("data"), count, shape))
+            by_chunk = word_shards.look_up_classes(chunks, shards)
+            ngrams = _tally(with_classes(chunks, by_chunk).drop("data"), count, shape)
+            return _Placement(shards, by_chunk, ngrams)
 
         numbered, chunks = number_texts()
-        start = place(word_shards.to_shards(numbered))
-        best = move(start.shards, start.counts(2), np.arange(n_classes) != RARE_CLASS)
+        best = move(place(word_shards.to_shards(numbered)), np.arange(n_classes) != RARE_CLASS)
         while True:
-            following = move(best.shards, best.counts(2), np.arange(n_classes) == END_CLASS)
+            following = move(best, np.arange(n_classes) == END_CLASS)
             if log_likelihood(following.counts(2)) <= log_likelihood(best.counts(2)):
                 break
             best = following
@@ -169,7 +179,7 @@ def tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _ranked(texts: DataFrame, head_words: pa.Array) -> DataFrame:
-    words = rank_words(F.col("text"), tokens, texts.sparkSession.sparkContext.broadcast(head_words))
+    words = rank_words(F.col("text"), tokens, share_head(texts, head_words))
     return texts.select(*KEY, words.alias("words")).select(*KEY, "words.*")
 
 
@@ -225,21 +235,23 @@ def _head_numbers(numbered: DataFrame, common: pa.Array, head_size: int) -> Broa
     return numbered.sparkSession.sparkContext.broadcast(numbers.to_numpy())
 
 
-def _move(
-    chunks: DataFrame, shards: DataFrame, pairs: np.ndarray, stays: np.ndarray, min_count: int
-) -> DataFrame:
+def _move(chunks: Chunks, placement: _Placement, stays: np.ndarray, min_count: int) -> DataFrame:
     """Move every frequent word to the class that its neighbours favour, unless its class ``stays``."""
+    pairs = placement.counts(2)
     gather = partial(_gather_contexts, n_classes=len(pairs))
-    contexts = word_shards.map_to_rows(with_classes(chunks, shards), gather, word_shards.MESSAGE)
+    contexts = word_shards.map_to_rows(with_classes(chunks, placement.by_chunk), gather, word_shards.MESSAGE)
     decide = partial(_move_words, gains=context_gains(pairs), stays=stays, min_count=min_count)
-    return word_shards.visit_shards(shards, contexts, decide, word_shards.SHARD)
+    return word_shards.visit_shards(placement.shards, contexts, decide, word_shards.SHARD, chunks.tasks)
 
 
 def _ngram_cells(symbols: np.ndarray, lengths: np.ndarray, radix: int, order: int) -> np.ndarray:
     """The number of the n-gram that each symbol ends. Before a text stand end tokens, numbered 0."""
-    position, cells = arrays.ranges(0, lengths), np.zeros(len(symbols), np.int64)
-    for back in reversed(range(order)):
-        cells = cells * radix + np.roll(symbols, back) * (position >= back)
+    earlier, starts = symbols.astype(np.int32), arrays.offsets_of(lengths)[:-1]
+    cells = earlier.astype(np.int64)
+    for back in range(1, order):
+        earlier = np.roll(earlier, 1)
+        earlier[starts] = 0
+        cells += earlier * radix**back
     return cells
 
 
@@ -252,29 +264,31 @@ def _core_bigram_cells(batches: Batches, slots: Broadcast, n_slots: int) -> Iter
 def _gather_contexts(batches: Batches, n_classes: int) -> Iterator[tuple]:
     """Per chunk and shard, how often each class stands before and after each word.
 
-    A message holds the steps from one cell of slot and context to the next, and then their counts.
+    A message holds the cells of slot and context that occur, and their counts.
     """
     width = 2 * n_classes
     for chunk, words, classes in read_chunks(batches):
-        narrow = np.min_scalar_type(width * (len(classes) + 1))
-        classes, rows = np.append(classes, RARE_CLASS).astype(narrow)[words], words.astype(narrow) * width
+        slots = [*map(word_shards.unpack_ascending, chunk["data"])]
+        # The cells of all shards lie one after the other, followed by those of words without a number.
+        firsts = arrays.offsets_of([own[-1] + 1 for own in slots]) * width
+        narrow = np.promote_types(np.min_scalar_type(firsts[-1] + width), np.uint32)
+        rows = np.concatenate([*(first + own * width for first, own in zip(firsts, slots)), firsts[-1:]])
+        words = words.astype(np.int64)
+        rows, classes = (of.astype(narrow).take(words) for of in (rows, np.append(classes, RARE_CLASS)))
         # Texts end in the end token, which thereby also precedes the first word of each.
         cells = np.append(rows + np.roll(classes, 1), rows + n_classes + np.roll(classes, -1))
-        cells, counts = np.unique(cells, return_counts=True)
-        indexes = (cells // width).astype(np.int64)
-        contexts = cells - indexes * width
-        first = 0
-        for shard, slots in zip(chunk["shard"], map(unpack, chunk["data"])):
-            own = slice(*np.searchsorted(indexes, [first, first + len(slots)]))
-            steps = np.diff(slots[indexes[own] - first] * width + contexts[own], prepend=0)
-            yield shard, chunk["chunk"], pack(np.append(steps, counts[own]))
-            first += len(slots)
+        cells.sort()
+        by_shard = np.split(cells, np.searchsorted(cells, firsts[1:].astype(narrow)))
+        for shard, first, own in zip(chunk["shard"], firsts.tolist(), by_shard):
+            starts = arrays.run_starts(own)
+            counts = np.diff(starts, append=len(own)).astype(np.uint32)
+            yield shard, chunk["chunk"], word_shards.pack_counts(own.take(starts) - first, counts)
 
 
 def _move_words(
     shard: int,
     classes: np.ndarray,
-    contexts: Iterable[tuple[int, np.ndarray]],
+    contexts: Iterable[tuple[int, bytes]],
     gains: np.ndarray,
     stays: np.ndarray,
     min_count: int,
@@ -282,8 +296,7 @@ def _move_words(
     """The best class of every word of a shard, from the contexts that all chunks have sent."""
     counts = np.zeros(len(classes) * len(gains), np.int64)
     for _, message in contexts:
-        steps, times = message.reshape(2, -1)
-        np.add.at(counts, np.cumsum(steps), times)
+        np.add.at(counts, *word_shards.unpack_counts(message))
     counts = counts.reshape(len(classes), -1)
     best = _FIXED_CLASSES + (counts @ gains[:, _FIXED_CLASSES:]).argmax(axis=1)
     moved = np.where(counts.sum(axis=1) >= 2 * min_count, best, RARE_CLASS)
@@ -300,7 +313,8 @@ def _entries(block: pa.RecordBatch, head: Broadcast) -> tuple[np.ndarray, np.nda
 
 def _class_ngram_cells(batches: Batches, n_classes: int, order: int) -> Iterator[np.ndarray]:
     for chunk, words, classes in read_chunks(batches):
-        yield _ngram_cells(np.append(classes, RARE_CLASS)[words], unpack(chunk["lengths"]), n_classes, order)
+        symbols = np.append(classes, RARE_CLASS).astype(np.int32).take(words)
+        yield _ngram_cells(symbols, unpack(chunk["lengths"]), n_classes, order)
 
 
 def _interpolated(counts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY
 from reeldex.llm.staging import settle
+from reeldex.llm.word_table import WordTable
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -57,8 +57,16 @@ def collect_head(vocabulary: DataFrame, limit: int, always: str | None = None) -
     return pa.record_batch([column.combine_chunks() for column in ordered.columns], ordered.column_names)
 
 
+def share_head(beside: DataFrame, words: pa.Array) -> Broadcast:
+    """Send the words of the head to all tasks, ready to be looked up."""
+    return beside.sparkSession.sparkContext.broadcast(WordTable(words))
+
+
 def rank_words(text: Column, split: Splitter, head_words: Broadcast) -> Column:
-    """A text as its compressed ``ranks`` in the head, and the ``rare`` words that have none, in order."""
+    """A text as its compressed ``ranks`` in the head, and the ``rare`` words that have none, in order.
+
+    ``head_words`` comes from ``share_head``.
+    """
     rank = partial(_rank_words, split=split, head_words=head_words)
     return arrays.blockwise(rank, "ranks binary, rare array<string>", _BLOCK_BYTES)(text)
 
@@ -107,7 +115,7 @@ def _look_up_head(
     lists = _split_in_parts(texts, split)
     arrays.release_memory()
     words, offsets = lists.flatten(), arrays.offsets_of(arrays.list_lengths(lists))
-    ranks = (pc.index_in(words, head_words.value).fill_null(-1).to_numpy() + 1).astype(_RANK)
+    ranks = head_words.value.ranks(words).astype(_RANK, copy=False)
     rare = np.flatnonzero(ranks == 0)
     return ranks, offsets, arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
 

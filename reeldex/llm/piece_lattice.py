@@ -27,6 +27,7 @@ from reeldex.llm.lexicon import (
     look_up_rare,
     rank_words,
     rare_words,
+    share_head,
     unpack_ranks,
 )
 from reeldex.llm.piece_model import LENGTH_UNIT, LONGEST_WORD, RANK_UNIT, START_UNIT, PieceModel, encode_whole
@@ -58,7 +59,7 @@ def encode(
     vocabulary = settle(encode_words(count_words(corpus.texts, split), model))
     head = collect_head(vocabulary, head_words)
 
-    common = context.broadcast(head["word"])
+    common = share_head(docs, head["word"])
     rare = corpus.rows.withColumn("rare", rare_words(corpus.text, split, common))
     ranked = corpus.rows.withColumn("ranks", rank_words(corpus.text, split, common)["ranks"])
     answered = ranked.join(look_up_rare(rare, vocabulary, F.col("ids")), KEY, "left")

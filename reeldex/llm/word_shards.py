@@ -6,8 +6,10 @@ chunk and shard instead of one row per word, and no task holds more than a few c
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby, pairwise
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -22,21 +24,33 @@ from reeldex.llm import arrays
 from reeldex.llm.arrays import Batches
 from reeldex.llm.corpus import KEY
 from reeldex.llm.lexicon import look_up_rare, unpack_ranks
-from reeldex.llm.staging import settle
+from reeldex.llm.staging import settle, settle_and_measure
 
 NO_NUMBER = -1
 SHARD = pa.schema({"shard": pa.int64(), "classes": pa.list_(pa.int32())})
 MESSAGE = pa.schema({"shard": pa.int64(), "chunk": pa.int64(), "data": pa.binary()})
 
 # Takes a shard, its classes by slot, and the chunk and data of each message to it; gives rows.
-Visitor = Callable[[int, np.ndarray, Iterable[tuple[int, np.ndarray]]], Iterable[tuple]]
+Visitor = Callable[[int, np.ndarray, Iterable[tuple[int, bytes]]], Iterable[tuple]]
 
 _SLOTS = 2**32
 _VALUE = np.dtype("<u4")
 _CHUNK_RANK_BYTES = 1024 * 1024
+_CHUNKS_PER_TASK = 32
 _ROWS_AT_ONCE = 256
 
 
+@dataclass(frozen=True)
+class Chunks:
+    """The chunks of a corpus, and how many tasks share a pass over them.
+
+    Packed rows are quick to work through. Tasks sized by their bytes would mostly be starting and ending.
+    """
+
+    rows: DataFrame
+    tasks: int
+
+
 def number_words(words: DataFrame, shards: int) -> DataFrame:
     """Give every distinct ``word`` a ``shard``, a ``slot`` in it from 0, and a ``number`` made of both."""
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1
@@ -56,7 +70,7 @@ def to_words(shards: DataFrame, numbered: DataFrame) -> DataFrame:
     return numbered.drop("word_class").join(classes, ["shard", "slot"]).select("word", "word_class")
 
 
-def to_chunks(ranked: DataFrame, numbered: DataFrame, head_numbers: Broadcast) -> DataFrame:
+def to_chunks(ranked: DataFrame, numbered: DataFrame, head_numbers: Broadcast) -> Chunks:
     """Whole ranked texts in chunks. ``head_numbers`` has the number of every rank, or ``NO_NUMBER``."""
     number = F.coalesce("number", F.lit(NO_NUMBER))
     numbers = look_up_rare(ranked, numbered.select("word", "number"), number, combine=False)
@@ -65,15 +79,24 @@ def to_chunks(ranked: DataFrame, numbered: DataFrame, head_numbers: Broadcast) -
         partial(_cut_chunks, head_numbers=head_numbers),
         "words binary, lengths binary, shard array<long>, data array<binary>",
     )
-    return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    chunks, measured = settle_and_measure(chunks, rows=F.count("*"))
+    cores = ranked.sparkSession.sparkContext.defaultParallelism
+    return Chunks(chunks, cores * max(1, ceil(measured["rows"] / (cores * _CHUNKS_PER_TASK))))
 
 
-def with_classes(chunks: DataFrame, shards: DataFrame) -> DataFrame:
-    """The chunks with the classes of their words, for ``read_chunks``."""
-    asked = chunks.select("chunk", F.inline(F.arrays_zip("shard", "data")))
+def look_up_classes(chunks: Chunks, shards: DataFrame) -> DataFrame:
+    """Per ``chunk``, the ``classes`` of its words. They are fetched once, for any number of passes."""
+    asked = chunks.rows.select("chunk", F.inline(F.arrays_zip("shard", "data")))
     in_order = F.sort_array(F.collect_list(F.struct("shard", "data")))["data"]
-    answers = visit_shards(shards, asked, _answer, MESSAGE).groupBy("chunk").agg(in_order.alias("classes"))
-    return chunks.join(answers.hint("shuffle_hash"), "chunk")
+    answers = visit_shards(shards, asked, _answer, MESSAGE, chunks.tasks)
+    return settle(answers.groupBy("chunk").agg(in_order.alias("classes")))
+
+
+def with_classes(chunks: Chunks, classes: DataFrame) -> DataFrame:
+    """The chunks with the result of ``look_up_classes``, for ``read_chunks``."""
+    rows, classes = (side.repartition(chunks.tasks, "chunk") for side in (chunks.rows, classes))
+    return rows.join(classes.hint("shuffle_hash"), "chunk")
 
 
 def read_chunks(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -86,15 +109,18 @@ def read_chunks(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray
         yield chunk, unpack(chunk["words"]), np.concatenate([*map(unpack, chunk["classes"])])
 
 
-def visit_shards(shards: DataFrame, messages: DataFrame, visit: Visitor, schema: pa.Schema) -> DataFrame:
+def visit_shards(
+    shards: DataFrame, messages: DataFrame, visit: Visitor, schema: pa.Schema, tasks: int
+) -> DataFrame:
     """Stream rows of ``MESSAGE`` past the classes of their shard. A join would copy those into each."""
 
     def results(batches: Batches) -> Iterator[tuple]:
         for shard, rows in groupby(_rows(batches), itemgetter("shard")):
             classes = np.array(next(rows)["classes"], np.int32)
-            yield from visit(shard, classes, ((row["chunk"], unpack(row["data"])) for row in rows))
+            yield from visit(shard, classes, ((row["chunk"], row["data"]) for row in rows))
 
-    both = shards.unionByName(messages, allowMissingColumns=True).repartition("shard")
+    both = shards.unionByName(messages, allowMissingColumns=True)
+    both = both.repartitionById(tasks, F.col("shard").cast("int"))
     return map_to_rows(both.sortWithinPartitions("shard", F.asc_nulls_first("chunk")), results, schema)
 
 
@@ -109,15 +135,43 @@ def map_to_rows(table: DataFrame, rows_of: Callable[[Batches], Iterable], schema
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress unsigned 32-bit integers, with their bytes of equal weight side by side."""
-    planes = values.astype(_VALUE).view(np.uint8).reshape(-1, _VALUE.itemsize).T
-    return zstandard.compress(planes.ravel().data, 1)
+    """Compress unsigned 32-bit integers: the bytes of each weight that the largest needs, side by side."""
+    width = max(1, ceil(int(values.max(initial=0)).bit_length() / 8))
+    planes = b"".join((values >> 8 * place).astype(np.uint8) for place in range(width))
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_VALUE.itemsize, -1)
-    return np.stack(planes, axis=1).view(_VALUE).ravel().astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = planes[-1].astype(_VALUE)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
+
+
+def pack_counts(cells: np.ndarray, counts: np.ndarray) -> bytes:
+    """Compress ascending cells and how often each was seen."""
+    first = _pack_ascending(cells)
+    return len(first).to_bytes(_VALUE.itemsize) + first + pack(counts)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and counts that ``pack_counts`` was given."""
+    middle = _VALUE.itemsize + int.from_bytes(packed[: _VALUE.itemsize])
+    return unpack_ascending(packed[_VALUE.itemsize : middle]), unpack(packed[middle:]).astype(np.int64)
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    """Integers that were packed as the steps between them, as are the slots in a chunk's ``data``."""
+    return np.cumsum(unpack(packed).astype(np.int64))
+
+
+def _pack_ascending(values: np.ndarray) -> bytes:
+    steps = values.astype(_VALUE)
+    steps[1:] -= steps[:-1]
+    return pack(steps)
 
 
 def _rows(batches: Batches, at_once: int = _ROWS_AT_ONCE) -> Iterator[dict]:
@@ -132,19 +186,20 @@ def _cut_chunks(batches: Batches, head_numbers: Broadcast) -> Batches:
         numbers = np.append(head_numbers.value, block["rare_values"].flatten().to_numpy())
         used = (np.bincount(words, minlength=len(numbers)) > 0) & (numbers != NO_NUMBER)
         distinct, places = np.unique(numbers[used], return_inverse=True)
-        indexes = np.full(len(numbers), len(distinct))
+        indexes = np.full(len(numbers), len(distinct), _VALUE)
         indexes[used] = places
         shards, slots = np.divmod(distinct, _SLOTS)
         starts = arrays.run_starts(shards)
+        bounds = pairwise([*starts, len(slots)])
         yield pa.record_batch(
             {
                 "words": [pack(indexes[words])],
                 "lengths": [pack(lengths)],
                 "shard": [shards[starts]],
-                "data": [[pack(slots[start:stop]) for start, stop in pairwise([*starts, len(slots)])]],
+                "data": [[_pack_ascending(slots[start:stop]) for start, stop in bounds]],
             }
         )
 
 
-def _answer(shard: int, classes: np.ndarray, asked: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple]:
-    return ((shard, chunk, pack(classes[slots])) for chunk, slots in asked)
+def _answer(shard: int, classes: np.ndarray, asked: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
+    return ((shard, chunk, pack(classes[unpack_ascending(slots)])) for chunk, slots in asked)

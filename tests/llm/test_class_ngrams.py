@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from reeldex.llm import plans
+from reeldex.llm import plans, word_shards
 from reeldex.llm.class_ngrams import END, END_CLASS, RARE_CLASS, ClassModel
 from reeldex.llm.exchange_clustering import class_bigrams, exchange
 from tests.costs import measured
@@ -129,6 +129,25 @@ def test_classes_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
     assert fitted() == whole
 
 
+def test_classes_are_fetched_once_for_each_move(spark, monkeypatch):
+    visit, schemas = word_shards.visit_shards, []
+
+    def noted(shards, messages, visitor, schema, *more):
+        schemas.append(schema)
+        return visit(shards, messages, visitor, schema, *more)
+
+    monkeypatch.setattr(word_shards, "visit_shards", noted)
+    ClassModel.fit(corpus(spark, enumerate(map(sentences, range(30)))), classes=3, core_words=15)
+    assert schemas.count(word_shards.MESSAGE) == schemas.count(word_shards.SHARD) + 1
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 2**16, 2**24, 2**32 - 1])
+def test_packed_counts_of_any_width_come_back(largest):
+    cells = np.unique([0, largest // 3, largest])
+    packed = word_shards.pack_counts(cells, cells[::-1])
+    assert np.array_equal(word_shards.unpack_counts(packed), [cells, cells[::-1]])
+
+
 def test_empty_tables(spark):
     model = ClassModel.fit(corpus(spark, []))
     assert results(model.score(corpus(spark, [])), "doc_id") == []
