@@ -8,6 +8,7 @@ that are too long for that fold are encoded whole by the SentencePiece library,
 
 import json
 from base64 import b64encode
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeldex.functions.evaluation import unfiltered
+from reeldex.functions.evaluation import let, unfiltered
 from reeldex.llm import arrays
 from reeldex.llm.corpus import KEY, Corpus, Shielded, or_empty
 from reeldex.llm.lexicon import (
@@ -35,6 +36,7 @@ from reeldex.llm.staging import settle
 from reeldex.workspace import spread
 
 _RANK_BYTES_AT_ONCE = 1024 * 1024
+_PATH_BITS = 63
 
 
 def encode(
@@ -85,22 +87,27 @@ def decode(encoded: DataFrame, model: PieceModel, *, ids_col: str = "ids") -> Da
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the best path through the lattice of every distinct, non-empty ``word``."""
-    numbered = pa.table({"piece": model.pieces["piece"], "row": np.arange(len(model.pieces))})
+    numbered = pa.table({"known": model.pieces["piece"], "row": np.arange(len(model.pieces))})
     pieces = F.broadcast(words.sparkSession.createDataFrame(numbered))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     valid, is_long = F.make_valid_utf8("word"), F.octet_length("word") > LONGEST_WORD
-    # A long word passes through the lattice as one blank, which has no edges.
+    # A long word passes through the lattice as one blank, which holds no piece.
     letters = F.when(is_long, " ").otherwise(valid)
     substrings = (
         spread(words, "word")
+        # Grouping sorts the edges, which is cheap if their words are in order already.
+        .sortWithinPartitions(F.xxhash64("word"))
         .withColumn("letters", letters)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.length("letters") - 2, F.lit(0)))))
         .withColumn("rest", F.substring("letters", F.col("start") + 1, longest))
         .withColumn("length", F.explode(F.sequence(F.lit(2), F.greatest(F.length("rest"), F.lit(2)))))
         .withColumn("piece", F.left("rest", "length"))
     )
-    # A word's first substring stays in any case, so that a word without edges still has a group.
-    edges = substrings.join(pieces, "piece", "left").where("row IS NOT NULL OR start + length = 2")
+    # A join on one number is faster than one on a text. Written as a range, the exact test is no join key.
+    is_known = (F.xxhash64("piece") == F.xxhash64("known")) & F.expr("piece BETWEEN known AND known")
+    # Two letters that are no piece get an edge without weight, so that one ends at every later letter.
+    edges = substrings.join(pieces, is_known, "left").where("row IS NOT NULL OR length = 2")
+    edges = edges.fillna(len(model.pieces), "row")
     # An edge is one number of its end, its start and its piece, which groups far faster than a struct.
     start = F.col("start").cast("long")
     edge = (start + F.col("length")) * RANK_UNIT + start * START_UNIT + F.col("row")
@@ -119,35 +126,73 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _viterbi(lattices: DataFrame, model: PieceModel) -> DataFrame:
     """Add the best ``path`` through some ``letters``, over ``edges`` that are sorted by their ends.
 
-    Single characters need no edges, since weights are gains over them. The state lists the best path
-    over the first 0, 1, 2, ... edges. A path is the sum of its weights: a score, and then entries.
+    Single characters need no edges, since weights are gains over them. A path is the sum of its weights:
+    a score, and then entries.
+
+    Every merge of a BPE path is the last merge of one edge. If a word's edges are few enough to get a bit
+    each, better merges higher bits, its paths are added and compared as numbers, in the same order.
     """
-    weights = F.from_json(F.lit(json.dumps(model.pieces["weight"].to_pylist())), "array<array<long>>")
+    no_gain = [] if model.is_bpe else [0]
+    table = json.dumps([*model.pieces["weight"].to_pylist(), no_gain])
+    path = let(F.from_json(F.lit(table), "array<array<long>>"), _bpe_path if model.is_bpe else _unigram_path)
+    return lattices.withColumn("path", unfiltered(path))
+
+
+def _unigram_path(weights: Column) -> Column:
+    def add_piece(path: Column, edge: Column) -> Column:
+        weight = _weight(weights, edge)
+        entries = F.transform(F.slice(weight, 2, 1), lambda entry: _placed(entry, edge))
+        return F.concat(F.array(path[0] + weight[0]), F.slice(path, 2, LONGEST_WORD), entries)
+
+    return _best_path(F.array(F.lit(0).cast("long")), add_piece)
+
+
+def _bpe_path(weights: Column) -> Column:
+    zero = F.lit(0).cast("long")
+
+    def add_merges(path: Column, edge: Column) -> Column:
+        merges = F.transform(_weight(weights, edge), lambda entry: _placed(entry, edge))
+        return F.sort_array(F.flatten(F.array(path, merges)), asc=False)
+
+    def as_bits(merges: Column) -> Column:
+        powers = F.slice(F.lit([1 << place for place in range(_PATH_BITS)]), 1, F.size(merges))
+        best = let(F.map_from_arrays(merges, powers), lambda bit: _best_path(zero, partial(add_bits, bit)))
+        chosen = let(best, lambda bits: F.filter(merges, lambda _, place: F.getbit(bits, place) == 1))
+        return F.array_prepend(chosen, zero)
+
+    def add_bits(bit: Column, path: Column, edge: Column) -> Column:
+        return F.aggregate(_weight(weights, edge), path, lambda bits, entry: bits + bit[_placed(entry, edge)])
+
+    def last_merge(edge: Column) -> Column:
+        return _placed(F.try_element_at(_weight(weights, edge), F.lit(-1)), edge)
 
-    def extended(best: Column, edge: Column) -> Column:
-        weight, shift = weights[edge.bitwiseAND(LENGTH_UNIT - 1)], edge.bitwiseAND(RANK_UNIT - START_UNIT)
-        path = best[F.col("ended")[F.shiftright(shift, START_UNIT.bit_length() - 1)]]
-        if model.is_bpe:
-            return F.sort_array(F.concat(path, F.transform(weight, lambda entry: entry - shift)), asc=False)
-        entries = F.array_append(F.slice(path, 2, LONGEST_WORD), weight[1] - shift)
-        return F.concat(F.array(path[0] + weight[0]), entries)
+    narrow = let(F.sort_array(F.array_compact(F.transform("edges", last_merge))), as_bits)
+    return F.when(F.size("edges") <= _PATH_BITS, narrow).otherwise(_best_path(F.array(zero), add_merges))
+
+
+def _best_path(empty: Column, extend: Callable[[Column, Column], Column]) -> Column:
+    """The greatest path over ``edges``, where ``extend`` adds an edge to a path.
+
+    The state lists the best path over the first 0, 1, 2, ... letters. A path that is replaced moves on
+    to later letters, for which it is a valid path as well, until their own edges come.
+    """
 
     def relax(best: Column, edge: Column) -> Column:
-        return F.concat(best, F.array(F.greatest(last(best), extended(best, edge))))
-
-    def last(best: Column) -> Column:
-        return F.element_at(best, -1)
-
-    # Sorted in among the edges, a position stands behind all that have ended before it.
-    positions = F.sequence(F.lit(RANK_UNIT), F.length("letters") * RANK_UNIT, F.lit(RANK_UNIT))
-    merged = F.sort_array(F.concat("edges", positions))
-    ended = F.transform(positions, lambda position, at: F.array_position("merged", position) - at - 1)
-    empty = F.array(F.array(F.lit(0).cast("long")))
-    return (
-        lattices.withColumn("merged", unfiltered(merged))
-        .withColumn("ended", unfiltered(ended.cast("array<int>")))
-        .withColumn("path", unfiltered(F.aggregate("edges", empty, relax, last)))
-    )
+        start = F.shiftright(edge.bitwiseAND(RANK_UNIT - START_UNIT), START_UNIT.bit_length() - 1)
+        end = F.shiftright(edge, RANK_UNIT.bit_length() - 1).cast("int")
+        path = F.greatest(best[end - 1], F.get(best, end), extend(best[start], edge))
+        return F.array_insert(best, end + 1, path)
+
+    return F.aggregate("edges", F.array(empty, empty), relax)[F.length("letters")]
+
+
+def _weight(weights: Column, edge: Column) -> Column:
+    return weights[edge.bitwiseAND(LENGTH_UNIT - 1)]
+
+
+def _placed(entry: Column, edge: Column) -> Column:
+    """An entry of a piece's weight, moved to where an edge starts."""
+    return entry - edge.bitwiseAND(RANK_UNIT - START_UNIT)
 
 
 def _word_ids(

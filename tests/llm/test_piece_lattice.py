@@ -1,6 +1,7 @@
 """The lattice against the SentencePiece library, and the round trip."""
 
 import random
+import re
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -93,6 +94,22 @@ def test_edges_are_never_shuffled(spark, model):
     assert plan.toString().count("Exchange hashpartitioning") == 1
 
 
+def test_substrings_are_joined_by_one_number(spark, model):
+    plan = encode_words(frame(spark, [("one",)], "word string"), model)._jdf.queryExecution().executedPlan()
+    assert re.search(r"BroadcastHashJoin \[xxhash64\(piece#\d+, 42\)\]", plan.toString())
+
+
+def test_words_with_few_and_with_many_edges_get_the_ids_of_the_library(spark, model):
+    # Made-up words of every length around the one from which a path no longer fits into a number.
+    runs = ["thereinandonthe" * 5, "a" * 70, "zq" * 35, "оно" * 24]
+    texts = [run[:length] for run in runs for length in range(1, 70)]
+    words = frame(spark, [(model.prefix + text,) for text in set(texts)], "word string")
+    library = SentencePieceProcessor(model_file=str(MODEL_FILE))
+    assert dict(encode_words(words, model).collect()) == {
+        model.prefix + text: library.encode(text) for text in texts
+    }
+
+
 def test_an_empty_table(spark, model):
     assert results(decode(encode(corpus(spark, []), model), model), "doc_id") == []
 
