@@ -1,14 +1,16 @@
 """Choosing the rows of a large table by more keys than can be broadcast, without shuffling all of it.
 
-The keys set bits in a table of fixed size, which is broadcast instead. A row whose bit is clear has none
-of the keys and stays where it is. Only the others go through the exact join.
+The keys set bits in a table of fixed size, which is broadcast instead: one bit in each of its layers. A row
+whose bit is clear in any layer has none of the keys and stays where it is. Only the others go through the
+exact join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With 64 bits a word, a million keys let 3% of the other rows through to the exact join.
+# With 64 bits a word, two million keys let 6% of the other rows through one layer and 0.04% through all.
 SIEVE_WORDS = 2**19
+_LAYERS = 3
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -45,13 +47,18 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may have one of the keys and those that cannot. Null equals null."""
     # Equal numbers of different widths hash alike only as text.
     hashed = F.xxhash64(*(F.col(name).cast("string") for name in keys.columns))
-    word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    word = F.pmod(F.shiftright(hashed, 6 * _LAYERS), SIEVE_WORDS)
+    bits = {f"_bits{layer}": _bit(F.shiftright(hashed, 6 * layer)) for layer in range(_LAYERS)}
+    layers = (F.bit_or(bit).alias(name) for name, bit in bits.items())
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(*layers))
+    is_set = [word == F.col("_word"), *(bit.bitwiseAND(F.col(name)) != 0 for name, bit in bits.items())]
     return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
+def _bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+
+
 def sift_repeated(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """Split stored rows into those whose key may occur again and those whose key cannot."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))

@@ -9,7 +9,7 @@ from reeldex.functions.ids import packed_id, unpacked_id
 from reeldex.jobs.changes import refresh_touched, upsert_newer
 from reeldex.operators.documents import build_documents, narrow_to_films, persons_per_film
 from reeldex.operators.edits import apply_facts, decided_facts, touched_films, without_deleted_films
-from reeldex.operators.sieve import with_keys, with_optional, without_keys
+from reeldex.operators.sieve import sift, with_keys, with_optional, without_keys
 from reeldex.operators.versions import disagreements, with_outcomes
 from reeldex.plans import inputs
 from reeldex.search.index import SearchIndex, dictionary_with_documents
@@ -122,6 +122,13 @@ def test_a_crowded_sieve_still_joins_exactly(spark, monkeypatch):
     assert_same_rows(records(with_optional(rows, extras, "id")), records(rows.join(extras, "id", "left")))
 
 
+def test_millions_of_keys_let_few_other_rows_through_the_sieve(spark):
+    keys, strangers = spark.range(2_000_000), spark.range(-1_000_000, 0)
+    suspects, _ = sift(keys.union(strangers), keys)
+    passed = dict(suspects.groupBy(F.col("id") >= 0).count().collect())
+    assert passed[True] == 2_000_000 and passed[False] < 1000
+
+
 def test_postings_of_common_terms_are_weighed_where_they_lie(spark, documents, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "60k"})
     index = SearchIndex.build(documents, Analyzer(), ["id", "description"])
